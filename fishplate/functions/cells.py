@@ -91,6 +91,10 @@ def to_number(name: str) -> Column:
     return F.expr(number_sql(identifier(name)))
 
 
+def to_date(name: str) -> Column:
+    return F.expr(date_sql(identifier(name)))
+
+
 def all_present(fields: Iterable[StructField]) -> Column:
     return F.expr(" AND ".join(map(present_sql, fields)) or "true")
 

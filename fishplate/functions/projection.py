@@ -23,9 +23,11 @@ class LambertConic:
         cone = self._cone_constant()
         first = self.parallels[0]
         scale = self.radius * math.cos(math.radians(first)) * _stretch(first) ** cone / cone
-        origin_from_apex = scale / _stretch(self.origin_latitude) ** cone
-
-        from_apex = scale / F.pow(F.tan(math.pi / 4 + F.radians(latitude) / 2), cone)
+        # Both by the same expression, so that the origin falls exactly on its coordinates.
+        from_apex, origin_from_apex = (
+            scale / F.pow(F.tan(math.pi / 4 + F.radians(degrees) / 2), cone)
+            for degrees in (latitude, F.lit(self.origin_latitude))
+        )
         eastward = F.pmod(longitude - self.origin_longitude + 180, 360) - 180
         bearing = cone * F.radians(eastward)
         return (

@@ -67,6 +67,16 @@ class Encoder:
         columns = [*map(F.col, self.features.numeric), *map(self.category_code, self.features.categorical)]
         return [column.cast("double") for column in columns]
 
+    def standardized(self, train: DataFrame) -> list[Column]:
+        """Inputs for gradient methods: numbers with mean 0 and deviation 1 over ``train``, then indicators."""
+        inputs = []
+        if numeric := self.features.numeric:
+            moments = train.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in numeric]).first()
+            inputs += [(F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(numeric, moments)]
+        for name, values in self.categories.items():
+            inputs += [(F.col(name) == value).cast("double") for value in values[:MAX_INDICATORS]]
+        return inputs
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), ensure_ascii=False, indent=2)
 

@@ -48,7 +48,8 @@ def filter_outliers(spark: SparkSession, source: str) -> DataFrame:
 
 def filter_large_groups(spark: SparkSession, source: str, *, min_rows: int = railroad.MIN_TRAINING_GROUP) -> DataFrame:
     """Keep the usable rail records of the subdivisions that have enough of them to train on."""
-    usable = usable_rail(spark, source, railroad.FOUR_FEATURES, required=[*railroad.RAIL_REGION, railroad.RAIL_LABEL])
+    required = [*railroad.RAIL_REGION, railroad.RAIL_LABEL]
+    usable = usable_rail(tables.rail_defects(spark, source), railroad.FOUR_FEATURES, required)
     return cleaning.keep_large_groups(usable, railroad.RAIL_REGION, min_rows)
 
 

@@ -9,6 +9,7 @@ from fishplate import railroad
 from fishplate.ml.features import Features
 from fishplate.operators.cleaning import below, complete_records
 from fishplate.operators.encoding import family_of, with_split
+from fishplate.runtime.parallel import spread
 from fishplate.sources import tables
 from fishplate.sources.schemas import ROW_ID
 
@@ -16,20 +17,17 @@ SUPERCLASS = "superclass"
 
 
 def usable_rail(
-    spark: SparkSession,
-    source: str,
-    features: Features,
-    required: Sequence[str] = (railroad.RAIL_LABEL,),
-    carry: Sequence[str] = (),
+    raw: DataFrame, features: Features, required: Sequence[str] = (railroad.RAIL_LABEL,), carry: Sequence[str] = ()
 ) -> DataFrame:
     """The rail records within the bounds for models that have all ``features`` and ``required`` columns."""
-    in_bounds = tables.rail_defects(spark, source).filter(below(railroad.model_bounds(features)))
+    in_bounds = raw.filter(below(railroad.model_bounds(features)))
     return complete_records(in_bounds, [*required, *features.names], carry=[ROW_ID, *carry])
 
 
 def rail_examples(spark: SparkSession, source: str, features: Features, by: Sequence[str] = ()) -> DataFrame:
     """The usable labelled rail records that have the columns ``by``, split by ``is_test``."""
-    return with_split(usable_rail(spark, source, features, [*by, railroad.RAIL_LABEL]), ROW_ID)
+    raw = spread(tables.rail_defects(spark, source))
+    return with_split(usable_rail(raw, features, [*by, railroad.RAIL_LABEL]), ROW_ID)
 
 
 def with_superclass(records: DataFrame) -> DataFrame:
@@ -38,9 +36,9 @@ def with_superclass(records: DataFrame) -> DataFrame:
     return records.filter(label.isin(*railroad.FAMILY_TYPES)).withColumn(SUPERCLASS, family_of(label, railroad.FAMILIES))
 
 
-def family_examples(spark: SparkSession, source: str) -> DataFrame:
-    """The examples that the family models and the two-level classifier share."""
-    return with_superclass(rail_examples(spark, source, railroad.THREE_FEATURES))
+def family_examples(spark: SparkSession, source: str, features: Features) -> DataFrame:
+    """The ``rail_examples`` whose type belongs to a family, with their ``superclass``."""
+    return with_superclass(rail_examples(spark, source, features))
 
 
 def usable_geometry(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:

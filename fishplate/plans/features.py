@@ -37,9 +37,9 @@ def category_dictionary(spark: SparkSession, source: str) -> DataFrame:
 def prepare_features(spark: SparkSession, source: str) -> DataFrame:
     """The rail feature matrix. Categories are coded over all records, so cleaning does not move a code."""
     numeric, categorical = railroad.SIX_FEATURES.numeric, railroad.SIX_FEATURES.categorical
-    all_records = clean(tables.rail_defects(spark, source), [ROW_ID, *categorical])
-    dictionary = encoding.first_seen_dictionary(all_records, categorical, ROW_ID)
-    coded = encoding.with_codes(usable_rail(spark, source, railroad.SIX_FEATURES), dictionary, categorical)
+    raw = tables.rail_defects(spark, source)
+    dictionary = encoding.first_seen_dictionary(clean(raw, [ROW_ID, *categorical]), categorical, ROW_ID)
+    coded = encoding.with_codes(usable_rail(raw, railroad.SIX_FEATURES), dictionary, categorical)
     vector = encoding.as_vector([*numeric, *[f"{name}_code" for name in categorical]])
     return coded.select(ROW_ID, RAIL_LABEL, vector.alias("features"))
 

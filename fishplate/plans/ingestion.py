@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishplate.functions.cells import to_text
-from fishplate.runtime.parallel import concurrently
 from fishplate.runtime.storage import checkpoint
 from fishplate.sources import libsvm, staged_csv, tables, workbooks
 from fishplate.sources.deliveries import DeliveryTable, in_order_of_arrival
@@ -22,20 +21,18 @@ CURRENT_COLUMNS = {
 }
 
 
-def stage_workbooks(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, staging_dir: str | None = None
-) -> DataFrame:
+def stage_workbooks(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Convert each workbook's Sheet1 to CSV once, and say what became of every delivery.
 
-    Give the same ``staging_dir`` to later runs, and they reuse the finished conversions.
+    A later run with the same ``output_dir`` reuses the finished conversions.
     """
     output = Output(spark, output_dir)
-    staging = StagingArea(spark, staging_dir or output.path("staging"))
+    staging = StagingArea(spark, output.path("staging"))
     deliveries = tables.workbooks(spark, source)
     staging.stage(deliveries)
     outcomes = staging.manifest().join(deliveries, "workbook_id", "semi")
-    output.table("unusable_workbooks", outcomes.filter(F.isnotnull("problem")))
-    return outcomes.drop("problem")
+    unusable = outcomes.filter(F.isnotnull("problem"))
+    return output.for_this_run().tables(outcomes=outcomes.drop("problem"), unusable_workbooks=unusable)["outcomes"]
 
 
 def ingest_workbooks(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
@@ -48,21 +45,22 @@ def ingest_workbooks(spark: SparkSession, source: str, output_dir: str | None =
 
 
 def merge_workbook_deliveries(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, table_dir: str | None = None, batches: int = 2
+    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Keep the rail records current: each file's latest usable delivery replaces all its earlier rows.
 
-    Deliveries are applied in ``batches``. Give the same ``table_dir`` to a later run, and it applies only
-    those that are new or that a stop interrupted.
+    Deliveries are applied in ``batches``. A later run with the same ``output_dir`` applies only those
+    that are new or that a stop interrupted.
     """
     output = Output(spark, output_dir)
-    table = DeliveryTable(spark, table_dir or output.path("deliveries"))
+    table = DeliveryTable(spark, output.path("deliveries"))
     for batch in in_order_of_arrival(tables.workbooks(spark, source, "rail"), batches):
         table.apply(batch)
     cells = {name: F.get("cells", RAIL_COLUMNS.index(column)) for name, column in CURRENT_COLUMNS.items()}
     texts = [to_text(name).alias(name) for name in cells]
     current = table.current().withColumns(cells).select("file_name", "row_no", "workbook_id", *texts)
-    return output.tables(current_records=current, unusable_workbooks=table.unusable())["current_records"]
+    written = output.for_this_run().tables(current_records=current, unusable_workbooks=table.unusable())
+    return written["current_records"]
 
 
 def load_rail_csv(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
@@ -97,11 +95,5 @@ def export_libsvm(
     lines = tables.numbered_lines(spark, source, tables.NUMERIC_CSV)
     converted = checkpoint(libsvm.from_numeric_csv(lines, label_position, header))
     rejected = converted.filter(F.isnull("libsvm_line")).drop("libsvm_line")
-    concurrently(
-        spark,
-        {
-            "accepted": lambda: output.text("examples", converted.select("libsvm_line").dropna()),
-            "rejected": lambda: output.table("rejected_lines", rejected),
-        },
-    )
+    output.save(texts={"examples": converted.select("libsvm_line").dropna()}, tables={"rejected_lines": rejected})
     return converted.select("line_id", "libsvm_line")

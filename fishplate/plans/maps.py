@@ -7,7 +7,6 @@ from fishplate import railroad
 from fishplate.operators import encoding, geo, profiling
 from fishplate.operators.counting import count_by
 from fishplate.railroad import GEOMETRY_LABEL
-from fishplate.runtime.parallel import concurrently
 from fishplate.runtime.storage import checkpoint
 from fishplate.sources import locations, staged_csv, tables
 from fishplate.sources.outputs import Output
@@ -24,13 +23,10 @@ def export_defect_locations(spark: SparkSession, source: str, output_dir: str |
     texts = staged_csv.read_positions(lines, len(GEOMETRY_COLUMNS), positions).records
     records = checkpoint(geo.parse_locations(texts, GEOMETRY_LABEL, carry=["line_id"]))
     points = records.dropna()
-    concurrently(
-        spark,
-        {
-            "files": lambda: output.text("locations", locations.format_locations(points, GEOMETRY_LABEL)),
-            "kept": lambda: output.report("located", profiling.completeness(records, {"location": LOCATION_COLUMNS})),
-            "types": lambda: output.table("located_per_type", count_by(points, GEOMETRY_LABEL)),
-        },
+    output.save(
+        texts={"locations": locations.format_locations(points, GEOMETRY_LABEL)},
+        tables={"located_per_type": count_by(points, GEOMETRY_LABEL)},
+        reports={"completeness": profiling.completeness(records, {"location": LOCATION_COLUMNS})},
     )
     return points
 

@@ -35,18 +35,15 @@ def geometry_profile_job(spark: SparkSession, source: str, output_dir: str | Non
     return _profile(Output(spark, output_dir), lines, GEOMETRY_COLUMNS, railroad.GEOMETRY_LABEL, railroad.GEOMETRY_FOCUS)
 
 
-def rail_profile_job(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, staging_dir: str | None = None
-) -> DataFrame:
+def rail_profile_job(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Stage rail workbooks, profile the staged files and count their types in the same three cohorts.
 
-    Give the same ``staging_dir`` to later runs, and they reuse the files that are already staged there.
+    A later run with the same ``output_dir`` reuses the files that are already staged there.
     """
     output = Output(spark, output_dir)
-    staging = StagingArea(spark, staging_dir or output.path("staging"))
-    deliveries = tables.workbooks(spark, source, "rail")
-    staging.stage(deliveries)
-    return _profile(output, staging.lines(deliveries), RAIL_HEADERS, railroad.RAIL_LABEL, railroad.RAIL_FOCUS)
+    staging = StagingArea(spark, output.path("rail_staging"))
+    staging.stage(tables.workbooks(spark, source, "rail"))
+    return _profile(output.for_this_run(), staging.lines(), RAIL_HEADERS, railroad.RAIL_LABEL, railroad.RAIL_FOCUS)
 
 
 def column_profile(spark: SparkSession, source: str) -> DataFrame:

@@ -11,6 +11,8 @@ GEOMETRY_REGION = ("division", "subdivision")
 # The busiest subdivision, which reports single out, as each dataset names it.
 RAIL_FOCUS = {"division": "AP", "sub_division": "BIG SANDY"}
 GEOMETRY_FOCUS = {"division": "APPALACHIAN", "subdivision": "BIG SANDY"}
+# Geometry records spell out the division that rail records abbreviate.
+DIVISION_CODES = {"APPALACHIAN": "AP"}
 # The commonest rail defect type, whose scores the histograms show.
 FOCUS_TYPE = "TDD"
 
@@ -29,6 +31,8 @@ CHART_BOUNDS = {"size": 700, "age": 100}
 MIN_TRAINING_GROUP = 700
 # Subdivisions at most this far apart in chi-squared distance are merged.
 MERGE_THRESHOLD = 0.2
+# The depth of the trees that are meant to be read, and of those on a few categories.
+SHALLOW_DEPTH = 5
 
 SIX_FEATURES = Features(numeric=("size", "weight", "mgt", "age"), categorical=("track_type", "curve_tang"))
 FOUR_FEATURES = Features(numeric=("size", "weight", "mgt", "age"))

@@ -5,6 +5,7 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -37,7 +38,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows. The limit tells Catalyst so, and it removes joins against the table."""
     return spark.createDataFrame([], schema).limit(0)
 
@@ -47,6 +48,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme or host."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.exists(located)

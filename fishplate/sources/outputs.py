@@ -2,7 +2,11 @@
 
 import json
 import logging
+import uuid
+from collections.abc import Mapping
+from datetime import UTC, datetime
 from functools import partial
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +17,8 @@ from fishplate.sources.tables import read_table, table_path
 
 MAX_REPORT_ROWS = 1000
 
+Named = Mapping[str, DataFrame]
+
 log = logging.getLogger(__name__)
 
 
@@ -23,9 +29,19 @@ class Output:
         self.spark = spark
         self.folder = str(folder) if folder else storage.fresh_folder(spark, "output")
 
+    def for_this_run(self) -> "Output":
+        """A new subfolder, for the reports of a job that is run again and again on the same folder."""
+        return Output(self.spark, self.path(f"run-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"))
+
     def path(self, name: str) -> str:
         return storage.join(self.folder, name)
 
+    def holds(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` are read from files, all of which are in this folder."""
+        inside = storage.absolute_path(self.spark, self.folder) + "/"
+        files = [unquote(urlparse(uri).path) for uri in rows.inputFiles()]
+        return bool(files) and all(file.startswith(inside) for file in files)
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``<name>.parquet`` and return it as stored. The folder can be another job's source."""
         rows.write.parquet(table_path(self.folder, name))
@@ -36,6 +52,12 @@ class Output:
         """Write several tables side by side."""
         return concurrently(self.spark, {name: partial(self.table, name, rows) for name, rows in tables.items()})
 
+    def save(self, tables: Named | None = None, texts: Named | None = None, reports: Named | None = None) -> None:
+        """Write tables, text files and reports side by side."""
+        kinds = [(self.table, tables), (self.text, texts), (self.report, reports)]
+        steps = {name: partial(write, name, rows) for write, named in kinds for name, rows in (named or {}).items()}
+        concurrently(self.spark, steps)
+
     def text(self, name: str, lines: DataFrame) -> None:
         """Write a one-column table as UTF-8 text files in the folder ``name``."""
         lines.write.text(self.path(name))

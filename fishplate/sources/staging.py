@@ -53,8 +53,8 @@ class StagingArea:
             lines = _csv_lines(decoded.join(staged, "workbook_id", "semi"))
             lines.write.partitionBy("workbook_id").text(storage.join(batch, "sheets"))
 
-    def lines(self, deliveries: DataFrame) -> DataFrame:
-        """The staged files of these deliveries' file names as numbered lines, the workbook being ``file_id``.
+    def lines(self) -> DataFrame:
+        """All staged files as numbered lines, with the workbook as ``file_id``.
 
         A file is read whole because its cells may hold line breaks. It is no larger than its workbook's sheet.
         """
@@ -63,11 +63,8 @@ class StagingArea:
             return storage.empty_table(self.spark, "line_id bigint, file_id bigint, line_no bigint, line_text string")
         files = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
         workbook = F.regexp_extract("_metadata.file_path", r"/workbook_id=(-?\d+)/[^/]+$", 1).cast("long")
-        wanted = self.manifest().filter(F.col("status") == STAGED).join(deliveries.select("file_name").distinct(), "file_name")
-        files = Lookup.of(wanted.select(F.col("workbook_id").alias("file_id"))).join_onto(
-            files.select(workbook.alias("file_id"), "value"), ["file_id"], "semi"
-        )
-        lines = files.select("file_id", F.posexplode(csv.split_records(F.col("value"))).alias("position", "line_text"))
+        records = F.posexplode(csv.split_records(F.col("value"))).alias("position", "line_text")
+        lines = files.select(workbook.alias("file_id"), records)
         return lines.select(
             F.xxhash64("file_id", "position").alias("line_id"),
             "file_id",

@@ -31,7 +31,7 @@ class SubsetStore:
         keys = spark.range(1, numPartitions=1).select(*[_folder_name(F.lit(name).cast("string")) for name in names])
         path = storage.join(self.folder, *[f"{level}_key={key}" for level, key in zip(self.levels, keys.first())])
         if not storage.exists(spark, path):
-            return spark.createDataFrame([], self.schema)
+            return storage.empty_table(spark, self.schema)
         return spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
 
 
