@@ -1,12 +1,12 @@
 """Choosing tree splits by Gini impurity, from label counts per feature value."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-# A feature's distinct values in order, and for each the weight of every label.
-Histogram = tuple[np.ndarray, np.ndarray]
+# One feature's values at a node, with the label code and the weight that go with each.
+Observations = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -21,31 +21,32 @@ class GiniSplitter:
     max_depth: int
     min_leaf_rows: int
 
-    def histogram(self, values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Histogram:
-        distinct, position = np.unique(values, return_inverse=True)
-        counts = np.bincount(position * self.n_labels + labels, weights, len(distinct) * self.n_labels)
-        return distinct, counts.reshape(-1, self.n_labels)
-
-    def decide(self, node: int, totals: np.ndarray, histograms: Iterator[Histogram]) -> dict:
+    def decide(self, node: int, features: Iterable[Observations]) -> dict:
         """The node's best split, or a leaf with its label shares if no split lowers the impurity."""
+        features = list(features)
+        totals = np.bincount(*features[0][1:], self.n_labels)
         best = {"node": node, "scores": (totals / totals.sum()).tolist()}
         if node >= 2**self.max_depth or np.count_nonzero(totals) < 2 or totals.sum() < 2 * self.min_leaf_rows:
             return best
+
+        # Counts are kept only for the labels that reach the node.
+        label_row, totals = (totals > 0).cumsum() - 1, totals[totals > 0]
         best_purity = _purity(totals) * (1 + 1e-12)
-        for feature, (values, counts) in enumerate(histograms):
-            is_numeric = feature < self.n_numeric
-            for order in [slice(None)] if is_numeric else _category_orders(counts):
-                purity, n_left = self._best_cut(counts[order], totals)
-                if purity > best_purity:
-                    left = values[order][:n_left]
-                    rule = {"threshold": left[-1]} if is_numeric else {"left_codes": left.tolist()}
-                    best, best_purity = {"node": node, "feature": feature, **rule}, purity
+        for feature, (values, labels, weights) in enumerate(features):
+            distinct, position = np.unique(values, return_inverse=True)
+            if len(distinct) < 2:
+                continue
+            cells = label_row[labels] * len(distinct) + position
+            counts = np.bincount(cells, weights, len(totals) * len(distinct)).reshape(len(totals), -1)
+            split = self._split_ordered if feature < self.n_numeric else self._split_categories
+            purity, rule = split(distinct, counts)
+            if purity > best_purity:
+                best, best_purity = {"node": node, "feature": feature, **rule}, purity
         return best
 
     def grow(self, node: int, values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Iterator[dict]:
         """All nodes of the subtree under ``node``, from the rows that reach it."""
-        totals = np.bincount(labels, weights, self.n_labels)
-        decided = self.decide(node, totals, (self.histogram(column, labels, weights) for column in values.T))
+        decided = self.decide(node, ((column, labels, weights) for column in values.T))
         yield decided
         if "feature" in decided:
             column = values[:, decided["feature"]]
@@ -53,23 +54,25 @@ class GiniSplitter:
             for child, side in enumerate([left, ~left], start=2 * node):
                 yield from self.grow(child, values[side], labels[side], weights[side])
 
-    def _best_cut(self, counts: np.ndarray, totals: np.ndarray) -> tuple[float, int]:
-        """The highest purity of any cut through ordered values, and how many values lie left of it."""
-        if len(counts) < 2:
-            return 0.0, 0
-        left = counts[:-1].cumsum(axis=0)
-        right = totals - left
-        large_enough = np.minimum(left.sum(axis=1), right.sum(axis=1)) >= self.min_leaf_rows
-        purity = (_purity(left) + _purity(right)) * large_enough
-        return purity.max(), purity.argmax() + 1
+    def _split_ordered(self, distinct: np.ndarray, counts: np.ndarray) -> tuple[float, dict]:
+        purities = self._cut_purities(counts)
+        return purities.max(), {"threshold": distinct[purities.argmax()]}
 
+    def _split_categories(self, distinct: np.ndarray, counts: np.ndarray) -> tuple[float, dict]:
+        """Try the categories in order of each label's share. For two labels this finds the best subset."""
+        orders = (counts / counts.sum(axis=0)).argsort(kind="stable")
+        purities = self._cut_purities(counts[:, orders])
+        order, cut = np.unravel_index(purities.argmax(), purities.shape)
+        return purities.max(), {"left_codes": distinct[orders[order, : cut + 1]].tolist()}
 
-def _purity(counts: np.ndarray) -> np.ndarray:
-    """Rows times one minus their Gini impurity."""
-    return np.square(counts).sum(axis=-1) / counts.sum(axis=-1)
+    def _cut_purities(self, counts: np.ndarray) -> np.ndarray:
+        """The purity after each cut along the last axis of counts by label; 0 if a side would be too small."""
+        running = counts.cumsum(axis=-1)
+        left, right = running[..., :-1], running[..., -1:] - running[..., :-1]
+        large_enough = np.minimum(left.sum(axis=0), right.sum(axis=0)) >= self.min_leaf_rows
+        return (_purity(left) + _purity(right)) * large_enough
 
 
-def _category_orders(counts: np.ndarray) -> Sequence[np.ndarray]:
-    """The categories sorted by each label's share. For two labels the best subset is a prefix of these."""
-    shares = counts[:, counts.any(axis=0)] / counts.sum(axis=1, keepdims=True)
-    return np.unique(shares.argsort(axis=0, kind="stable").T, axis=0)
+def _purity(counts: np.ndarray) -> np.ndarray:
+    """Rows times one minus their Gini impurity, from counts by label."""
+    return np.square(counts).sum(axis=0) / counts.sum(axis=0)

@@ -23,7 +23,7 @@ from fishplate.ml.mllib import TREE_BINS, TREE_DEPTH
 from fishplate.operators.joins import Lookup, union_all
 from fishplate.runtime import limits
 from fishplate.runtime.parallel import group_for_python
-from fishplate.runtime.storage import checkpoint
+from fishplate.runtime.storage import scratch_table
 
 MIN_LEAF_ROWS = 5
 CUT_ACCURACY = 1000
@@ -75,7 +75,7 @@ def weighted_points(train: DataFrame, encoder: Encoder, by: Sequence[str]) -> Da
     if _oversize(points, by).isEmpty():
         return points.withColumn("weight", F.lit(1).cast("long"))
     binned = _snap_to_quantiles(points, by, list(values)[: len(encoder.features.numeric)])
-    return checkpoint(binned.groupBy(*points.columns).agg(F.count("*").alias("weight")))
+    return scratch_table(binned.groupBy(*points.columns).agg(F.count("*").alias("weight")))
 
 
 def grow(points: DataFrame, encoder: Encoder, by: Sequence[str], max_depth: int) -> GroupedTrees:
@@ -127,7 +127,7 @@ def _descend(rows: DataFrame, splits: Lookup, by: Sequence[str], values: Sequenc
     rules = splits.select(*by, "node", "feature", "threshold", "left_codes")
     others = [name for name in rows.columns if name != "node"]
     moved = rules.join_onto(rows, [*by, "node"]).selectExpr(*map(identifier, others), child)
-    return moved if splits.is_small else checkpoint(moved)
+    return moved if splits.is_small else scratch_table(moved)
 
 
 def _decide_from_counts(points: DataFrame, by: Sequence[str], values: Sequence[str], splitter: GiniSplitter) -> DataFrame:
@@ -135,9 +135,8 @@ def _decide_from_counts(points: DataFrame, by: Sequence[str], values: Sequence[s
 
     def decide(counts: pa.Table) -> pa.Table:
         feature, *columns = (counts[name].to_numpy() for name in ("feature", "value", "label_code", "weight"))
-        histograms = [splitter.histogram(*(column[feature == index] for column in columns)) for index in range(len(values))]
-        totals = histograms[0][1].sum(axis=0)
-        return _with_group(counts, by, [splitter.decide(counts["node"][0].as_py(), totals, histograms)])
+        features = [tuple(column[feature == index] for column in columns) for index in range(len(values))]
+        return _with_group(counts, by, [splitter.decide(counts["node"][0].as_py(), features)])
 
     entries = points.select(*by, "node", "label_code", "weight", F.posexplode(F.array(*values)).alias("feature", "value"))
     counts = entries.groupBy(*by, "node", "feature", "value", "label_code").agg(F.sum("weight").alias("weight"))

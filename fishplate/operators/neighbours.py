@@ -27,7 +27,7 @@ from fishplate.operators.joins import TILE, stack, tile
 from fishplate.operators.ranking import first_per_group
 from fishplate.runtime import limits
 from fishplate.runtime.parallel import group_for_python
-from fishplate.runtime.storage import checkpoint
+from fishplate.runtime.storage import scratch_table
 
 LEAF_POINTS = 128
 SAMPLE_PER_CELL = 256
@@ -58,7 +58,7 @@ def nearest(points: DataFrame, queries: DataFrame, k: int, metric: Metric = SQUA
         return tile_queries.select(["space", "id"]).append_column("neighbours", lists)
 
     # Of identical points only the k lowest ids can ever be chosen, which disarms a hot point.
-    points = checkpoint(first_per_group(points, ["space", "vector"], ["id"], k, "copy").drop("copy"))
+    points = scratch_table(first_per_group(points, ["space", "vector"], ["id"], k, "copy").drop("copy"))
     tiles, is_divided = _cogroup(points, queries, metric, k, lambda tree, at, _: tree.reached(at, tree.radii(at, k)))
     neighbour = f"struct<compared: double, id: {_type(points, 'id')}, distance: double>"
     found = _apply(tiles, search, space=_type(queries, "space"), id=_type(queries, "id"), neighbours=f"array<{neighbour}>")
@@ -85,7 +85,7 @@ def single_linkage(points: DataFrame, metric: Metric) -> DataFrame:
         both = both.take(order)
         return pa.table({"space": both["space"], "node": both["id"], "root": both["id"].take(roots)})
 
-    points = checkpoint(points)
+    points = scratch_table(points)
     tiles, _ = _cogroup(points, points, metric, 1, lambda tree, at, rows: tree.reached(at, rows["radius"].to_numpy()))
     edges = _apply(tiles, link, space=_type(points, "space"), node=_type(points, "id"), root=_type(points, "id"))
     roots = connected_components(edges, within=["space"]).withColumnRenamed("node", "id")
@@ -153,7 +153,7 @@ def _to_cells(rows: DataFrame, trees: dict[int, KdTree], route: Router) -> DataF
                 yield part.take(np.concatenate(positions)).drop_columns("tree").append_column("cell", cell)
 
     schema = StructType(list(rows.schema)).add("cell", LongType())
-    return checkpoint(rows.withColumn("tree", F.xxhash64("space")).mapInArrow(route_batches, schema))
+    return scratch_table(rows.withColumn("tree", F.xxhash64("space")).mapInArrow(route_batches, schema))
 
 
 def _by_tree(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:

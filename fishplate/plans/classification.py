@@ -13,7 +13,7 @@ from fishplate.operators import profiling
 from fishplate.operators.cleaning import below, clean, is_complete, matches
 from fishplate.operators.counting import count_by
 from fishplate.operators.encoding import with_split
-from fishplate.plans.datasets import rail_examples, usable_geometry, usable_rail
+from fishplate.plans.datasets import as_examples, rail_examples, usable_geometry, usable_rail
 from fishplate.railroad import FOUR_FEATURES, GEOMETRY_FEATURES, GEOMETRY_LABEL, RAIL_LABEL, SIX_FEATURES
 from fishplate.runtime import storage
 from fishplate.runtime.parallel import spread
@@ -55,7 +55,7 @@ def linear_svm(spark: SparkSession, source: str, output_dir: str | None = None)
 def bagged_knn(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Predict the test records' types with ten nearest-neighbour voters. Training records get no prediction."""
     output = Output(spark, output_dir)
-    examples = storage.checkpoint(rail_examples(spark, source, SIX_FEATURES))
+    examples = rail_examples(spark, source, SIX_FEATURES)
     voters = knn.BaggedKnn(training_rows(examples), Encoder.fit(training_rows(examples), SIX_FEATURES, RAIL_LABEL), ROW_ID)
     known = [ROW_ID, RAIL_LABEL, "is_test"]
     voted = voters.predict(held_out_rows(examples)).select(*known, "prediction", F.array_max("votes").alias("n_votes"))
@@ -67,7 +67,7 @@ def bagged_knn(spark: SparkSession, source: str, output_dir: str | None = None)
 
 def knn_fill_labels(spark: SparkSession, source: str, *, k: int = knn.NEIGHBOURS) -> DataFrame:
     """Suggest a type for each unlabelled rail record from its nearest labelled records."""
-    usable = usable_rail(spread(tables.rail_defects(spark, source)), FOUR_FEATURES, required=[], carry=[RAIL_LABEL])
+    usable = usable_rail(tables.rail_defects(spark, source), FOUR_FEATURES, required=[], carry=[RAIL_LABEL])
     labelled, unlabelled = usable.filter(F.isnotnull(RAIL_LABEL)), usable.filter(F.isnull(RAIL_LABEL))
     suggestions = knn.suggest_labels(labelled, unlabelled, FOUR_FEATURES.numeric, RAIL_LABEL, ROW_ID, k)
     return suggestions.withColumnRenamed("prediction", "predicted_type")
@@ -94,7 +94,7 @@ def geometry_subdivision_tree(
 def describe_tree(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Fit a shallow defect-type tree on all usable rail records and list its rules, one row per node."""
     folder = Output(spark, output_dir).path("model")
-    usable = usable_rail(spread(tables.rail_defects(spark, source)), FOUR_FEATURES)
+    usable = storage.scratch_table(usable_rail(spread(tables.rail_defects(spark, source)), FOUR_FEATURES))
     mllib.save_tree(spark, fit(SHALLOW_TREE, usable, FOUR_FEATURES, RAIL_LABEL), folder)
     nodes = rules.as_table(spark, rules.read_rules(spark, folder))
     return nodes.drop("categories").withColumnRenamed("prediction", "predicted_type")
@@ -111,8 +111,8 @@ def score_with_saved_model(
     output = Output(spark, output_dir)
     raw = spread(tables.rail_defects(spark, source))
     if model_dir is None:
-        model_dir = output.path("model")
-        mllib.save_tree(spark, fit(mllib.decision_tree, usable_rail(raw, SIX_FEATURES), SIX_FEATURES, RAIL_LABEL), model_dir)
+        model_dir, usable = output.path("model"), storage.scratch_table(usable_rail(raw, SIX_FEATURES))
+        mllib.save_tree(spark, fit(mllib.decision_tree, usable, SIX_FEATURES, RAIL_LABEL), model_dir)
 
     model = mllib.load_tree(spark, model_dir)
     needed = [RAIL_LABEL, *model.encoder.features.names]
@@ -126,8 +126,8 @@ def libsvm_tree_job(spark: SparkSession, source: str, output_dir: str | None = N
     """Train and test a binary tree on sparse examples, describe it, save it, and score with the saved copy."""
     output = Output(spark, output_dir)
     parsed = libsvm.read_examples(tables.numbered_lines(spark, source, tables.LIBSVM)).records
-    dense, names = libsvm.densify(storage.checkpoint(parsed.filter("label = 0 OR label = 1")))
-    examples = with_split(dense.withColumn("label", F.expr("string(int(label))")), "line_id")
+    dense, names = libsvm.densify(storage.scratch_table(parsed.filter("label = 0 OR label = 1")))
+    examples = storage.scratch_table(with_split(dense.withColumn("label", F.expr("string(int(label))")), "line_id"))
     tree = fit(SHALLOW_TREE, training_rows(examples), Features(numeric=names), "label")
 
     folder = output.path("model")
@@ -154,7 +154,7 @@ def _fit_and_report(output: Output, learner: Learner, examples: DataFrame, featu
 
 def _geometry_tree(output: Output, raw: DataFrame) -> DataFrame:
     output.report("completeness", profiling.completeness(raw, {"model": [GEOMETRY_LABEL, *GEOMETRY_FEATURES.names]}))
-    examples = with_split(usable_geometry(raw), ROW_ID)
+    examples = as_examples(usable_geometry(raw))
     return _pairs(_fit_and_report(output, SHALLOW_TREE, examples, GEOMETRY_FEATURES, GEOMETRY_LABEL), GEOMETRY_LABEL)
 
 

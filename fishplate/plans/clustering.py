@@ -10,6 +10,7 @@ from fishplate.operators.cleaning import complete_records
 from fishplate.plans.datasets import usable_rail
 from fishplate.railroad import THREE_FEATURES
 from fishplate.runtime.parallel import spread
+from fishplate.runtime.storage import scratch_table
 from fishplate.sources import tables
 from fishplate.sources.outputs import Output
 from fishplate.sources.schemas import RAIL_NUMBERS, ROW_ID
@@ -24,7 +25,8 @@ def kmeans_job(
     spark: SparkSession, source: str, output_dir: str | None = None, *, k: int = 8, starts: int = 10, iterations: int = 20
 ) -> DataFrame:
     """Cluster the rail records on all their numeric columns, keeping the best of several random starts."""
-    points = complete_records(spread(tables.rail_defects(spark, source)), RAIL_NUMBERS, carry=[ROW_ID])
+    raw = spread(tables.rail_defects(spark, source))
+    points = scratch_table(complete_records(raw, RAIL_NUMBERS, carry=[ROW_ID]))
     drawn = kmeans.random_starts(points, RAIL_NUMBERS, ROW_ID, k, starts)
     centres = kmeans.refine(points, RAIL_NUMBERS, drawn, iterations).centres.tolist()
     assigned = kmeans.assign(points, RAIL_NUMBERS, centres)

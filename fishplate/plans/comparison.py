@@ -12,7 +12,6 @@ from fishplate.operators.joins import stack
 from fishplate.plans.datasets import rail_examples
 from fishplate.railroad import FOCUS_TYPE, JOINT_WELD_FEATURES, RAIL_LABEL, SIX_FEATURES
 from fishplate.runtime.parallel import concurrently
-from fishplate.runtime.storage import checkpoint
 from fishplate.sources.outputs import Output
 from fishplate.sources.schemas import ROW_ID
 
@@ -35,7 +34,7 @@ def compare_models_joint_weld(spark: SparkSession, source: str, output_dir: str
 
 
 def _compare(spark: SparkSession, source: str, output: Output, features: Features) -> DataFrame:
-    examples = checkpoint(rail_examples(spark, source, features))
+    examples = rail_examples(spark, source, features)
 
     def outcomes(learner: Learner) -> DataFrame:
         model = fit(learner, training_rows(examples), features, RAIL_LABEL)

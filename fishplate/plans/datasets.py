@@ -10,12 +10,18 @@ from fishplate.ml.features import Features
 from fishplate.operators.cleaning import below, complete_records
 from fishplate.operators.encoding import family_of, with_split
 from fishplate.runtime.parallel import spread
+from fishplate.runtime.storage import scratch_table
 from fishplate.sources import tables
 from fishplate.sources.schemas import ROW_ID
 
 SUPERCLASS = "superclass"
 
 
+def as_examples(records: DataFrame) -> DataFrame:
+    """Split cleaned records by ``is_test`` and store them, since training and testing read them many times."""
+    return scratch_table(with_split(records, ROW_ID))
+
+
 def usable_rail(
     raw: DataFrame, features: Features, required: Sequence[str] = (railroad.RAIL_LABEL,), carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -27,7 +33,7 @@ def usable_rail(
 def rail_examples(spark: SparkSession, source: str, features: Features, by: Sequence[str] = ()) -> DataFrame:
     """The usable labelled rail records that have the columns ``by``, split by ``is_test``."""
     raw = spread(tables.rail_defects(spark, source))
-    return with_split(usable_rail(raw, features, [*by, railroad.RAIL_LABEL]), ROW_ID)
+    return as_examples(usable_rail(raw, features, [*by, railroad.RAIL_LABEL]))
 
 
 def with_superclass(records: DataFrame) -> DataFrame:
@@ -38,7 +44,7 @@ def with_superclass(records: DataFrame) -> DataFrame:
 
 def family_examples(spark: SparkSession, source: str, features: Features) -> DataFrame:
     """The ``rail_examples`` whose type belongs to a family, with their ``superclass``."""
-    return with_superclass(rail_examples(spark, source, features))
+    return as_examples(with_superclass(usable_rail(spread(tables.rail_defects(spark, source)), features)))
 
 
 def usable_geometry(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishplate.functions.cells import to_text
-from fishplate.runtime.storage import checkpoint
+from fishplate.runtime.storage import scratch_table
 from fishplate.sources import libsvm, staged_csv, tables, workbooks
 from fishplate.sources.deliveries import DeliveryTable, in_order_of_arrival
 from fishplate.sources.outputs import Output
@@ -37,7 +37,7 @@ def stage_workbooks(spark: SparkSession, source: str, output_dir: str | None = N
 
 def ingest_workbooks(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Read all workbooks into one table of sheet rows, tagged with their file and row number."""
-    decoded = checkpoint(workbooks.decode(tables.workbooks(spark, source)))
+    decoded = scratch_table(workbooks.decode(tables.workbooks(spark, source)))
     under_header = F.slice("cells", 1, F.col("header_width")).alias("cells")
     rows = workbooks.records(decoded).select("workbook_id", "row_no", "file_name", "dataset", under_header)
     written = Output(spark, output_dir).tables(sheet_rows=rows, unusable_workbooks=workbooks.unusable(decoded))
@@ -93,7 +93,7 @@ def export_libsvm(
     """
     output = Output(spark, output_dir)
     lines = tables.numbered_lines(spark, source, tables.NUMERIC_CSV)
-    converted = checkpoint(libsvm.from_numeric_csv(lines, label_position, header))
+    converted = scratch_table(libsvm.from_numeric_csv(lines, label_position, header))
     rejected = converted.filter(F.isnull("libsvm_line")).drop("libsvm_line")
     output.save(texts={"examples": converted.select("libsvm_line").dropna()}, tables={"rejected_lines": rejected})
     return converted.select("line_id", "libsvm_line")

@@ -7,7 +7,7 @@ from fishplate import railroad
 from fishplate.operators import encoding, geo, profiling
 from fishplate.operators.counting import count_by
 from fishplate.railroad import GEOMETRY_LABEL
-from fishplate.runtime.storage import checkpoint
+from fishplate.runtime.storage import scratch_table
 from fishplate.sources import locations, staged_csv, tables
 from fishplate.sources.outputs import Output
 from fishplate.sources.schemas import GEOMETRY_COLUMNS, ROW_ID
@@ -21,7 +21,7 @@ def export_defect_locations(spark: SparkSession, source: str, output_dir: str |
     lines = tables.numbered_lines(spark, source, tables.GEOMETRY_CSV)
     positions = {name: GEOMETRY_COLUMNS.index(name) for name in LOCATION_COLUMNS}
     texts = staged_csv.read_positions(lines, len(GEOMETRY_COLUMNS), positions).records
-    records = checkpoint(geo.parse_locations(texts, GEOMETRY_LABEL, carry=["line_id"]))
+    records = scratch_table(geo.parse_locations(texts, GEOMETRY_LABEL, carry=["line_id"]))
     points = records.dropna()
     output.save(
         texts={"locations": locations.format_locations(points, GEOMETRY_LABEL)},

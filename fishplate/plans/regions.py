@@ -13,12 +13,10 @@ from fishplate.ml.features import Features
 from fishplate.ml.grouped_trees import grouped_trees
 from fishplate.operators import counting, similarity
 from fishplate.operators.cleaning import complete_records, matches
-from fishplate.operators.encoding import with_split
 from fishplate.operators.joins import Lookup, stack
-from fishplate.plans.datasets import rail_examples, usable_geometry
+from fishplate.plans.datasets import as_examples, rail_examples, usable_geometry
 from fishplate.railroad import GEOMETRY_LABEL, GEOMETRY_REGION, MERGE_THRESHOLD, RAIL_LABEL, RAIL_REGION
 from fishplate.runtime.parallel import concurrently
-from fishplate.runtime.storage import checkpoint
 from fishplate.sources import tables
 from fishplate.sources.outputs import Output
 from fishplate.sources.schemas import ROW_ID
@@ -85,7 +83,7 @@ def models_by_merged_region(
     groups = Lookup.of(similarity.merge_regions(profiles, GEOMETRY_REGION, [threshold]))
     usable = usable_geometry(tables.geometry_defects(spark, source), by=GEOMETRY_REGION)
     grouped = groups.select(*GEOMETRY_REGION, "region_group").join_onto(usable, GEOMETRY_REGION)
-    examples = checkpoint(with_split(grouped, ROW_ID))
+    examples = as_examples(grouped)
     learner = partial(grouped_trees, by=MERGED_REGION, max_depth=railroad.SHALLOW_DEPTH)
     trees = fit(learner, training_rows(examples), railroad.GEOMETRY_FEATURES, GEOMETRY_LABEL)
 
@@ -105,8 +103,7 @@ def global_vs_regional_models(spark: SparkSession, source: str) -> DataFrame:
 
     All schemes share the split, the learner and its depth. A region without training rows uses the global tree.
     """
-    examples = checkpoint(rail_examples(spark, source, railroad.FOUR_FEATURES, by=RAIL_REGION))
-    examples = examples.withColumn("railroad", F.lit(True))
+    examples = rail_examples(spark, source, railroad.FOUR_FEATURES, by=RAIL_REGION).withColumn("railroad", F.lit(True))
     schemes = {"global": ["railroad"], "division": ["division"], "subdivision": RAIL_REGION}
     fit_by = partial(fit, train=training_rows(examples), features=railroad.FOUR_FEATURES, label=RAIL_LABEL)
     trees = concurrently(spark, {name: partial(fit_by, partial(grouped_trees, by=by)) for name, by in schemes.items()})

@@ -60,7 +60,8 @@ def stream_score_defects(
     saved = BatchFolder(spark, output.path("classifier"))
     if not saved.paths("model"):
         history = spread(tables.rail_defects(spark, source)).filter(F.col("date_found") < F.to_date(F.lit(train_before)))
-        trained = TwoLevelClassifier.fit(usable_rail(history, THREE_FEATURES), THREE_FEATURES, RAIL_LABEL, FAMILIES)
+        usable = storage.scratch_table(usable_rail(history, THREE_FEATURES))
+        trained = TwoLevelClassifier.fit(usable, THREE_FEATURES, RAIL_LABEL, FAMILIES)
         with saved.new_batch() as batch:
             trained.save(spark, storage.join(batch, "model"))
 

@@ -33,11 +33,24 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor. Meant for aggregates."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for records: as Parquet, which is far smaller and lets readers skip columns.
+
+    The table's folder is new, and is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "scratch")
+    rows.write.parquet(path)
+    file_system, located = _locate(spark, path)
+    file_system.deleteOnExit(located)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows. The limit tells Catalyst so, and it removes joins against the table."""
     return spark.createDataFrame([], schema).limit(0)

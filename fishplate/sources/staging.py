@@ -44,7 +44,7 @@ class StagingArea:
             deliveries = staged_names.join_onto(unseen, ["file_name"], "anti")
             reused = staged_names.join_onto(unseen, ["file_name"], "semi")
 
-        decoded = storage.checkpoint(workbooks.decode(deliveries))
+        decoded = storage.scratch_table(workbooks.decode(deliveries))
         reused = reused.select("workbook_id", "file_name", F.lit(REUSED).alias("status"))
         with self.batches.new_batch() as batch:
             entries = storage.join(batch, "manifest")

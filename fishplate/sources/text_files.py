@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fishplate.operators.joins import Lookup
-from fishplate.runtime.storage import checkpoint
+from fishplate.runtime.storage import scratch_table
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -13,7 +13,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file is still read in parallel splits. Ids are consecutive within a split, so a line's number is
     its offset in the split plus the lines of the file's earlier splits.
     """
-    lines = checkpoint(
+    lines = scratch_table(
         spark.read.text(path).select(
             F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_path").alias("file_id"),

@@ -49,7 +49,7 @@ def query(source: str, statement: str) -> pa.Table:
             path = Path(tables.table_path(source, name))
             if path.exists():
                 connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(sql.expand(statement)).to_arrow_table()
+        return connection.sql(sql.expand(statement)).to_arrow_table()
 
 
 def read_output(folder: Path, name: str) -> list[dict]:
