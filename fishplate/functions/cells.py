@@ -4,7 +4,7 @@ A cell is missing when it is null, blank text or a non-finite double. The rules
 templates, which serve both inside array lambdas and across forty columns in one call to the JVM.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ WHITE_SPACE = ASCII_WHITE_SPACE + "".join(map(chr, OTHER_WHITE_SPACE))
 NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# Up to this many columns are tested one by one, which lets Parquet skip nulls. More would generate a method
+# too long for the JVM to compile, so they are tested in a loop.
+MAX_INLINED_TESTS = 12
+
 
 def identifier(name: str) -> str:
     """A column name as SQL."""
@@ -26,8 +30,8 @@ def identifier(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """A string constant as SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string constant as SQL. A dollar sign is escaped too, or Spark would substitute ``${setting}``."""
+    return "'" + text.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\044"}) + "'"
 
 
 def string_array_sql(texts: Iterable[str]) -> str:
@@ -71,13 +75,10 @@ def clean_sql(field: StructField) -> str:
 
 
 def present_sql(field: StructField) -> str:
-    """Whether an uncleaned column holds a value; never null.
-
-    Text that starts with a visible ASCII character is settled by comparison, without trimming it.
-    """
+    """Whether an uncleaned column holds a value; never null."""
     cell = identifier(field.name)
     if isinstance(field.dataType, StringType):
-        return f"({cell} IS NOT NULL AND ({cell} >= '!' AND {cell} <= '~' OR {trim_sql(cell)} <> ''))"
+        return _has_text(cell)
     if isinstance(field.dataType, (DoubleType, FloatType)):
         return f"({cell} IS NOT NULL AND abs({cell}) < double('inf'))"
     return f"({cell} IS NOT NULL)"
@@ -95,18 +96,24 @@ def to_date(name: str) -> Column:
     return F.expr(date_sql(identifier(name)))
 
 
-def all_present(fields: Iterable[StructField]) -> Column:
-    return F.expr(" AND ".join(map(present_sql, fields)) or "true")
+def presence(fields: Sequence[StructField]) -> Column:
+    """An array that says of each column whether it holds a value."""
+    texts = [
+        identifier(field.name) if isinstance(field.dataType, StringType) else f"if({present_sql(field)}, 'x', NULL)"
+        for field in fields
+    ]
+    return F.expr(f"transform(array({', '.join(texts)}), cell -> {_has_text('cell')})")
 
 
-def count_missing(fields: Iterable[StructField]) -> Column:
-    return F.expr(" + ".join(f"int(NOT {present_sql(field)})" for field in fields) or "0")
+def all_present(fields: Sequence[StructField]) -> Column:
+    if len(fields) > MAX_INLINED_TESTS:
+        return ~F.array_contains(presence(fields), False)
+    return F.expr(" AND ".join(map(present_sql, fields)) or "true")
 
 
-def missing_names(fields: Iterable[StructField]) -> Column:
-    """The names of a row's missing columns, joined by commas."""
-    names = ", ".join(f"if({present_sql(field)}, NULL, {literal(field.name)})" for field in fields)
-    return F.expr(f"concat_ws(',', {names})")
+def _has_text(cell: str) -> str:
+    """Text that starts with a visible ASCII character is settled by comparison, without trimming it."""
+    return f"({cell} IS NOT NULL AND ({cell} >= '!' AND {cell} <= '~' OR btrim({cell}, {literal(WHITE_SPACE)}) <> ''))"
 
 
 def _spells(cell: str, pattern: str) -> str:

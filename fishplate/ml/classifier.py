@@ -24,10 +24,14 @@ class Classifier(ABC):
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add ``scores``: one probability or margin for each of ``labels``."""
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``scores``, the highest as ``confidence``, and the lowest label that has it as ``prediction``."""
+    def with_prediction(self, scored: DataFrame) -> DataFrame:
+        """Add ``prediction``: the label with the highest score, ties to the lowest."""
         best = f"get({string_array_sql(self.labels)}, int(array_position(scores, array_max(scores))) - 1)"
-        return self.with_scores(rows).withColumns({"confidence": F.array_max("scores"), "prediction": F.expr(best)})
+        return scored.withColumn("prediction", F.expr(best))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``scores``, ``prediction`` and the prediction's score as ``confidence``."""
+        return self.with_prediction(self.with_scores(rows)).withColumn("confidence", F.array_max("scores"))
 
     def score_of(self, label: str) -> Column:
         """One label's entry in ``scores``; 0 for a label that the model has never seen."""

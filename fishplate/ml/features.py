@@ -13,7 +13,7 @@ from fishplate.operators.profiling import melt
 from fishplate.operators.ranking import first_per_group
 
 MAX_LABELS = 1000
-# A model tells this many values of a feature apart. Rarer and unseen values share one further code.
+# A model tells this many values of a feature apart. Rarer and unseen values share the last one's code.
 MAX_CATEGORIES = 255
 # The commonest categories that get an indicator of their own in a linear model or a network.
 MAX_INDICATORS = 32
@@ -60,7 +60,7 @@ class Encoder:
         return _code(name, self.categories[name])
 
     def arity(self, name: str) -> int:
-        return len(self.categories[name]) + 1
+        return len(self.categories[name])
 
     def values(self) -> list[Column]:
         """One double per feature: the numbers as they are, then the category codes."""
@@ -87,6 +87,6 @@ class Encoder:
 
 
 def _code(name: str, values: Sequence[str]) -> Column:
-    """The position of a cell in ``values``, or one past the end."""
+    """The position of a cell in ``values``, or the last position if it is not among them."""
     position = f"array_position({string_array_sql(values)}, {identifier(name)})"
-    return F.expr(f"int(pmod({position} - 1, {len(values) + 1}))")
+    return F.expr(f"int(pmod({position} - 1, {max(len(values), 1)}))")

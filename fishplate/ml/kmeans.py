@@ -89,14 +89,22 @@ def _totals(blocks: RowBlocks, centres: np.ndarray) -> np.ndarray:
 
 def _block_totals(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     # Measuring from the block's middle keeps the expanded square from cancelling on large coordinates.
-    middle = np.median(points, axis=0)
-    shifted, rows = points - middle, np.arange(len(points))
-    lengths = np.square(shifted).sum(axis=1, keepdims=True)
-    summed = np.column_stack([points, np.ones((len(points), 2))])
+    middle = np.median(points[:100], axis=0)
+    shifted = (points - middle).T
+    expanded = np.vstack([-2 * shifted, np.square(shifted).sum(axis=0), np.ones(len(points))])
+    counted = np.column_stack([points, np.ones(len(points))])
     totals = []
     for start in centres - middle:
-        squared = lengths + np.square(start).sum(axis=1) - 2 * (shifted @ start.T)
-        nearest = squared.round(DECIMALS).argmin(axis=1)
-        summed[:, -1] = squared[rows, nearest].clip(min=0)
-        totals.append(np.eye(len(start))[:, nearest] @ summed)
+        squared = np.column_stack([start, np.ones(len(start)), np.square(start).sum(axis=1)]) @ expanded
+        members = _first_minimum(np.rint(squared * 10**DECIMALS))
+        totals.append(np.column_stack([members @ counted, np.einsum("kn,kn->k", members, squared).clip(min=0)]))
     return np.array(totals)
+
+
+def _first_minimum(table: np.ndarray) -> np.ndarray:
+    """1 at the first of the least entries of each column, and 0 elsewhere."""
+    is_least, taken = table == table.min(axis=0), np.zeros(table.shape[1], dtype=bool)
+    for row in is_least:
+        row &= ~taken
+        taken |= row
+    return is_least.astype(float)

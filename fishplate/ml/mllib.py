@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fishplate.functions.cells import string_array_sql
 from fishplate.functions.draws import SEED
 from fishplate.ml.classifier import Classifier, Untrained
 from fishplate.ml.features import Encoder
@@ -41,10 +42,19 @@ class MllibClassifier(Classifier):
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add ``scores``, which are null where a feature is missing."""
-        has_features = is_complete(rows, self.encoder.features.names).alias("has_features")
-        packed = rows.select(F.struct("*").alias("row"), has_features, self.vector)
-        scored = self.model.transform(packed)
-        return scored.select("row.*", F.when(F.col("has_features"), vector_to_array("probability")).alias("scores"))
+        return self._with_output(rows, "probabilityCol", "scores", vector_to_array("output"))
+
+    def with_prediction(self, scored: DataFrame) -> DataFrame:
+        """Ask the model directly, so that a job that never reads ``scores`` does not pay for them."""
+        label = F.expr(f"get({string_array_sql(self.labels)}, int(output))")
+        return self._with_output(scored, "predictionCol", "prediction", label)
+
+    def _with_output(self, rows: DataFrame, wanted: str, name: str, value: Column) -> DataFrame:
+        outputs = {"predictionCol": "", "rawPredictionCol": "", "probabilityCol": "", wanted: "output"}
+        has_features = is_complete(rows, self.encoder.features.names)
+        vectors = rows.select("*", self.vector)
+        scored = self.model.transform(vectors, {self.model.getParam(key): column for key, column in outputs.items()})
+        return scored.select(*rows.columns, F.when(has_features, value).alias(name))
 
 
 def decision_tree(train: DataFrame, encoder: Encoder, max_depth: int = TREE_DEPTH) -> MllibClassifier:
@@ -94,7 +104,7 @@ def load_tree(spark: SparkSession, folder: str) -> Classifier:
 
 def _vector(values: Sequence[Column]) -> Column:
     """A vector cannot hold null. The scores of a row that needs the zero are discarded."""
-    return array_to_vector(F.array(*map(F.zeroifnull, values)))
+    return array_to_vector(F.array(*[F.coalesce(value, F.lit(0.0)) for value in values]))
 
 
 def _tree_vector(encoder: Encoder) -> Column:

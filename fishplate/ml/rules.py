@@ -14,7 +14,6 @@ RULES = (
     "node_id int, feature string, threshold double, categories array<string>, "
     "n_rows bigint, prediction string, gini double"
 )
-OTHER_CATEGORY = "(any other)"
 
 
 class Rule(NamedTuple):
@@ -45,7 +44,8 @@ def read_rules(spark: SparkSession, folder: str) -> list[Rule]:
             return
         feature, left = encoder.features.names[node.split.featureIndex], node.split.leftCategoriesOrThreshold
         if feature in encoder.categories:
-            values = [*encoder.categories[feature], OTHER_CATEGORY]
+            *common, rarest = encoder.categories[feature]
+            values = [*common, f"{rarest} or any rarer value"]
             yield Rule(node_id, feature, None, sorted(values[int(code)] for code in left), *outcome)
         else:
             yield Rule(node_id, feature, left[0], None, *outcome)

@@ -28,7 +28,8 @@ class LinearClassifier(Classifier):
         self.inputs, self.weights = inputs, weights
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
-        inputs = {f"_input_{index}": column for index, column in enumerate(self.inputs)}
+        # Inputs that cannot be null spare every product a check, and keep the generated code short.
+        inputs = {f"_input_{index}": F.coalesce(column, F.lit(0.0)) for index, column in enumerate(self.inputs)}
         margins = [" + ".join(f"{weight!r}D * {name}" for weight, name in zip(row, inputs)) for row in self.weights.tolist()]
         return rows.withColumns(inputs).select(*rows.columns, F.expr(f"array({', '.join(margins)}) AS scores"))
 
@@ -56,15 +57,16 @@ def linear_svm(train: DataFrame, encoder: Encoder, penalty: float = 1.0, iterati
 
 def _gram_of_violators(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Per label, the products of inputs and sign over the rows that lie inside its margin."""
-    inputs, codes = block[:, :-1], block[:, -1]
-    grams = []
-    for code, margins in enumerate(weights @ inputs.T):
-        signs = np.where(codes == code, 1.0, -1.0)
-        inside = signs * margins < 1
-        violators = block[inside]
-        violators[:, -1] = signs[inside]
-        grams.append(violators.T @ violators)
-    return np.array(grams)
+    columns = np.ascontiguousarray(block.T)
+    inputs, size = columns[:-1], len(columns) - 1
+    signs = 2.0 * (columns[-1] == np.arange(len(weights))[:, None]) - 1
+    inside = (signs * (weights @ inputs) < 1).astype(float)
+    gram = np.empty((len(weights), size + 1, size + 1))
+    for first in range(size):
+        gram[:, first, first:size] = gram[:, first:size, first] = inside @ (inputs[first] * inputs[first:]).T
+    gram[:, size, :size] = gram[:, :size, size] = (inside * signs) @ inputs.T
+    gram[:, size, size] = inside.sum(axis=1)
+    return gram
 
 
 def _loss(gram: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:

@@ -90,15 +90,19 @@ def funnels(rows: DataFrame, name: str, stages: Mapping[str, Mapping[str, Column
 
 
 def missing_by_row(rows: DataFrame, columns: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    return rows.select(*carry, cells.count_missing(fields(rows, columns)).alias("n_missing"))
+    return rows.select(*carry, F.size(F.array_remove(cells.presence(fields(rows, columns)), True)).alias("n_missing"))
 
 
 def missing_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each combination of missing columns that occurs, with its row count and share."""
-    checked = fields(rows, columns)
-    pattern = cells.missing_names(checked).alias("missing_columns"), cells.count_missing(checked).alias("n_missing")
-    counts = checkpoint(rows.groupBy(*pattern).agg(F.count("*").alias("n_rows")))
-    return counts.withColumn("share", F.col("n_rows") / counts.agg(F.sum("n_rows")).scalar())
+    """Each combination of missing columns that occurs, joined by commas, with its row count and share."""
+    counts = checkpoint(rows.groupBy(cells.presence(fields(rows, columns)).alias("present")).count())
+    missing = F.filter(_names(columns), lambda _, position: ~F.col("present")[position])
+    return counts.select(
+        F.array_join(missing, ",").alias("missing_columns"),
+        F.size(missing).alias("n_missing"),
+        F.col("count").alias("n_rows"),
+        (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"),
+    )
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
