@@ -22,16 +22,18 @@ from fishplate.ml.features import Encoder
 from fishplate.ml.mllib import TREE_BINS, TREE_DEPTH
 from fishplate.operators.joins import Lookup, union_all
 from fishplate.runtime import limits
-from fishplate.runtime.parallel import group_for_python
+from fishplate.runtime.parallel import GroupSizes, group_for_python, group_sizes
 from fishplate.runtime.storage import scratch_table
 
+# The numbers of deeper nodes would not fit in 32 bits.
+DEPTH_LIMIT = 29
 MIN_LEAF_ROWS = 5
 CUT_ACCURACY = 1000
 
 # A split has a feature and either a threshold or left codes. A leaf has only its label shares.
 _NODE = pa.schema(
     {
-        "node": pa.int64(),
+        "node": pa.int32(),
         "feature": pa.int32(),
         "threshold": pa.float64(),
         "left_codes": pa.list_(pa.float64()),
@@ -46,51 +48,60 @@ class GroupedTrees(Classifier):
     def __init__(self, encoder: Encoder, by: Sequence[str], nodes: DataFrame, depth: int):
         super().__init__(encoder)
         self.by, self.depth = list(by), depth
-        splits, leaves = Lookup.parts(nodes, [F.isnotnull("feature"), F.isnull("feature")])
-        self.splits, self.leaves = splits, leaves.select(*by, "node", "scores")
+        self.splits, self.leaves = _splits_and_leaves(nodes)
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         values = _value_columns(self.encoder)
-        routed = rows.withColumns({**values, "node": F.lit(1).cast("long")})
+        routed = rows.withColumns({**values, "node": F.lit(1)})
         for _ in range(self.depth):
             routed = _descend(routed, self.splits, self.by, list(values))
-        return self.leaves.join_onto(routed, [*self.by, "node"]).select(*rows.columns, "scores")
+        at_node = [*self.by, "node"]
+        return self.leaves.select(*at_node, "scores").join_onto(routed, at_node).select(*rows.columns, "scores")
 
 
-def grouped_trees(
-    train: DataFrame, encoder: Encoder, by: Sequence[str], max_depth: int = TREE_DEPTH
-) -> GroupedTrees:
+def grouped_trees(train: DataFrame, encoder: Encoder, by: Sequence[str], max_depth: int = TREE_DEPTH) -> GroupedTrees:
     """Fit a tree for each value of the columns ``by``, on that group's rows alone."""
-    return grow(weighted_points(train, encoder, by), encoder, by, max_depth)
+    return grow(*weighted_points(train, encoder, by), encoder, by, max_depth)
 
 
-def weighted_points(train: DataFrame, encoder: Encoder, by: Sequence[str]) -> DataFrame:
-    """Encoded training rows with a ``label_code`` and a ``weight``.
+def weighted_points(train: DataFrame, encoder: Encoder, by: Sequence[str]) -> tuple[DataFrame, GroupSizes]:
+    """Encoded training rows with a ``label_code`` and a ``weight``, and how many there are.
 
     In groups that exceed a task, numbers are moved up to the group's next quantile, as MLlib bins them, and
     equal rows are merged. Later passes then cost no more than the grid has points, however many rows it had.
     """
     values = _value_columns(encoder)
     points = train.withColumns({**values, "label_code": encoder.label_code()}).select(*by, *values, "label_code")
-    if _oversize(points, by).isEmpty():
-        return points.withColumn("weight", F.lit(1).cast("long"))
+    sizes = group_sizes(points, by)
+    if not sizes.exceed_a_task:
+        return points.withColumn("weight", F.lit(1).cast("long")), sizes
     binned = _snap_to_quantiles(points, by, list(values)[: len(encoder.features.numeric)])
-    return scratch_table(binned.groupBy(*points.columns).agg(F.count("*").alias("weight")))
+    merged = scratch_table(binned.groupBy(*points.columns).agg(F.count("*").alias("weight")))
+    return merged, group_sizes(merged, by)
 
 
-def grow(points: DataFrame, encoder: Encoder, by: Sequence[str], max_depth: int) -> GroupedTrees:
+def grow(points: DataFrame, sizes: GroupSizes, encoder: Encoder, by: Sequence[str], max_depth: int) -> GroupedTrees:
     """Fit a tree for each value of the columns ``by`` in the result of ``weighted_points``."""
+    if not 0 <= max_depth <= DEPTH_LIMIT:
+        raise ValueError(f"the depth must be between 0 and {DEPTH_LIMIT}, not {max_depth}")
     splitter = GiniSplitter(len(encoder.features.numeric), len(encoder.labels), max_depth, MIN_LEAF_ROWS)
     values, at_node = list(_value_columns(encoder)), [*by, "node"]
-    points = points.withColumn("node", F.lit(1).cast("long"))
+    points = points.withColumn("node", F.lit(1))
     upper_levels = []
-    while not (oversize := _oversize(points, at_node)).isEmpty():
-        crowded = Lookup.of(oversize).join_onto(points, at_node, "semi")
-        level = _decide_from_counts(crowded, by, values, splitter)
-        splits, leaves = Lookup.parts(level, [F.isnotnull("feature"), F.isnull("feature")])
+    while sizes.exceed_a_task:
+        oversize = Lookup.of(_oversize(points, at_node))
+        if oversize.table.isEmpty():
+            break
+        level = _decide_from_counts(oversize.join_onto(points, at_node, "semi"), by, values, splitter)
+        splits, leaves = _splits_and_leaves(level)
         upper_levels += [splits.table, leaves.table]
         points = _descend(leaves.join_onto(points, at_node, "anti"), splits, by, values)
-    return GroupedTrees(encoder, by, union_all([*upper_levels, _grow_subtrees(points, by, values, splitter)]), max_depth)
+    subtrees = _grow_subtrees(points, sizes.total, by, values, splitter)
+    return GroupedTrees(encoder, by, union_all([*upper_levels, subtrees]), max_depth)
+
+
+def _splits_and_leaves(nodes: DataFrame) -> list[Lookup]:
+    return Lookup.parts(nodes, [F.isnotnull("feature"), F.isnull("feature")])
 
 
 def _value_columns(encoder: Encoder) -> dict[str, Column]:
@@ -143,13 +154,15 @@ def _decide_from_counts(points: DataFrame, by: Sequence[str], values: Sequence[s
     return counts.groupBy(*by, "node").applyInArrow(decide, _node_schema(points, by))
 
 
-def _grow_subtrees(points: DataFrame, by: Sequence[str], values: Sequence[str], splitter: GiniSplitter) -> DataFrame:
+def _grow_subtrees(
+    points: DataFrame, n_points: int, by: Sequence[str], values: Sequence[str], splitter: GiniSplitter
+) -> DataFrame:
     def grow_subtree(rows: pa.Table) -> pa.Table:
         columns = to_matrix(rows["values"]), rows["label_code"].to_numpy(), rows["weight"].to_numpy()
         return _with_group(rows, by, list(splitter.grow(rows["node"][0].as_py(), *columns)))
 
     packed = points.select(*by, "node", "label_code", "weight", F.array(*values).alias("values"))
-    return group_for_python(packed, [*by, "node"]).applyInArrow(grow_subtree, _node_schema(points, by))
+    return group_for_python(packed, [*by, "node"], n_points).applyInArrow(grow_subtree, _node_schema(points, by))
 
 
 def _with_group(rows: pa.Table, by: Sequence[str], nodes: list[dict]) -> pa.Table:

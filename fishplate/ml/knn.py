@@ -10,6 +10,8 @@ from fishplate.ml.classifier import Classifier
 from fishplate.ml.features import Encoder
 from fishplate.operators import neighbours
 from fishplate.operators.encoding import as_vector
+from fishplate.operators.joins import Lookup
+from fishplate.runtime.storage import scratch_table
 
 NEIGHBOURS = 5
 
@@ -34,8 +36,13 @@ class BaggedKnn(Classifier):
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add ``scores``, and the counts behind them as ``votes``."""
-        found = neighbours.nearest(self.points, rows.select(F.col(self.key).alias("id"), self.views), self.k)
-        ballots = found.select(F.col("id").alias(self.key), F.explode("neighbours.id.label_code").alias("vote"))
+        views = neighbours.with_place(rows.select(self.key, self.views))
+        # Few features leave few distinct views, so each is searched once and its answer joined back.
+        places = scratch_table(views.select("space", "vector").distinct()).withColumn("id", F.col("vector"))
+        found = neighbours.nearest(self.points, places, self.k)
+        answers = neighbours.with_place(found.selectExpr("space", "id AS vector", "neighbours.id.label_code AS codes"))
+        answered = Lookup.of(answers).join_onto(views, neighbours.PLACE, "inner")
+        ballots = answered.select(self.key, F.explode("codes").alias("vote"))
         per_label = ", ".join(f"int(count_if(vote = {code}))" for code in range(len(self.labels)))
         counted = ballots.groupBy(self.key).agg(F.expr(f"array({per_label}) AS votes"), F.count("*").alias("_cast"))
         shares = counted.select(self.key, "votes", F.expr("transform(votes, n -> n / _cast) AS scores"))

@@ -14,22 +14,23 @@ ANSWERS = ("no", "yes")
 
 
 class LabelDetectors:
-    """The trees are one model grouped by ``target``, so they share all passes over the records."""
+    """The trees are one model, grouped by the code of their target, so they share all passes over the records."""
 
     def __init__(self, train: DataFrame, features: Features, label: str, max_depth: int = TREE_DEPTH):
         encoder = Encoder.fit(train, features, label)
-        self.targets = F.expr(string_array_sql(encoder.labels))
+        self.targets = F.posexplode(F.expr(string_array_sql(encoder.labels))).alias("target_code", "target")
         # The rows are condensed once, before they are repeated for every target.
-        points = grouped_trees.weighted_points(train.withColumn("whole", F.lit(True)), encoder, ["whole"])
-        per_target = points.select("*", F.posexplode(self.targets).alias("target_code", "target"))
-        answered = per_target.withColumn("label_code", F.expr("int(label_code = target_code)")).drop("target_code", "whole")
-        self.trees = grouped_trees.grow(answered, replace(encoder, labels=ANSWERS), ["target"], max_depth)
+        points, sizes = grouped_trees.weighted_points(train.withColumn("whole", F.lit(True)), encoder, ["whole"])
+        answered = points.select("*", self.targets).withColumn("label_code", F.expr("int(label_code = target_code)"))
+        sizes = sizes._replace(total=sizes.total * len(encoder.labels))
+        self.trees = grouped_trees.grow(answered, sizes, replace(encoder, labels=ANSWERS), ["target_code"], max_depth)
 
     def verdicts(self, rows: DataFrame) -> DataFrame:
         """Each row once per ``target``, with that tree's ``probability`` and whether it ``accepts``."""
-        scored = self.trees.with_scores(rows.withColumn("target", F.explode(self.targets)))
+        scored = self.trees.with_scores(rows.select("*", self.targets))
         probability = self.trees.score_of("yes")
-        return scored.withColumns({"probability": probability, "accepts": probability > 0.5}).drop("scores")
+        verdict = probability.alias("probability"), (probability > 0.5).alias("accepts")
+        return scored.select(*rows.columns, "target", *verdict)
 
     def with_shortlist(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``shortlist``, the accepting targets in code point order. ``key`` is unique per row."""

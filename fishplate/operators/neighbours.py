@@ -26,10 +26,11 @@ from fishplate.operators.components import connected_components
 from fishplate.operators.joins import TILE, stack, tile
 from fishplate.operators.ranking import first_per_group
 from fishplate.runtime import limits
-from fishplate.runtime.parallel import group_for_python
+from fishplate.runtime.parallel import group_for_python, group_sizes
 from fishplate.runtime.storage import scratch_table
 
-LEAF_POINTS = 128
+PLACE = ("place_hash", "space", "vector")
+LEAF_POINTS = 96
 SAMPLE_PER_CELL = 256
 # The sample holds at most this many coordinates, whatever the size of the input.
 MAX_SAMPLE_VALUES = 8_000_000
@@ -58,7 +59,7 @@ def nearest(points: DataFrame, queries: DataFrame, k: int, metric: Metric = SQUA
         return tile_queries.select(["space", "id"]).append_column("neighbours", lists)
 
     # Of identical points only the k lowest ids can ever be chosen, which disarms a hot point.
-    points = scratch_table(first_per_group(points, ["space", "vector"], ["id"], k, "copy").drop("copy"))
+    points = scratch_table(first_per_group(with_place(points), PLACE, ["id"], k, "copy").select(*points.columns))
     tiles, is_divided = _cogroup(points, queries, metric, k, lambda tree, at, _: tree.reached(at, tree.radii(at, k)))
     neighbour = f"struct<compared: double, id: {_type(points, 'id')}, distance: double>"
     found = _apply(tiles, search, space=_type(queries, "space"), id=_type(queries, "id"), neighbours=f"array<{neighbour}>")
@@ -68,6 +69,11 @@ def nearest(points: DataFrame, queries: DataFrame, k: int, metric: Metric = SQUA
     return found.groupBy("space", "id").agg(best_of_all_tiles.alias("neighbours"))
 
 
+def with_place(rows: DataFrame) -> DataFrame:
+    """Complete the ``PLACE`` columns. Sorting by them seldom has to look beyond the leading hash."""
+    return rows.withColumn("place_hash", F.xxhash64("space", "vector"))
+
+
 def single_linkage(points: DataFrame, metric: Metric) -> DataFrame:
     """``space``, ``id`` and ``root``: the lowest id that each point reaches by a chain of short links.
 
@@ -96,9 +102,8 @@ def _cogroup(
     points: DataFrame, queries: DataFrame, metric: Metric, min_cell: int, reach: Router
 ) -> tuple[PandasCogroupedOps, bool]:
     """Bring each query together with all points in its reach, and say whether spaces had to be divided."""
-    limit = limits.rows_per_task(points.sparkSession)
     sides = stack("side", {"points": points.select("space"), "queries": queries.select("space")})
-    is_divided = not sides.groupBy("side", "space").count().filter(F.col("count") > limit).isEmpty()
+    n_rows, is_divided = group_sizes(sides, ["side", "space"])
     keys = ["space"]
     if is_divided:
         trees = _sample_trees(points, metric, min_cell)
@@ -107,7 +112,7 @@ def _cogroup(
         keys = ["space", "cell", *TILE]
     # Fresh attributes keep the two sides apart when they stem from one table.
     queries = queries.toDF(*queries.columns)
-    return group_for_python(points, keys).cogroup(group_for_python(queries, keys)), is_divided
+    return group_for_python(points, keys, n_rows).cogroup(group_for_python(queries, keys, n_rows)), is_divided
 
 
 def _apply(tiles: PandasCogroupedOps, work: Callable[[pa.Table, pa.Table], pa.Table], **types: str) -> DataFrame:

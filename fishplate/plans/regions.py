@@ -19,7 +19,6 @@ from fishplate.railroad import GEOMETRY_LABEL, GEOMETRY_REGION, MERGE_THRESHOLD,
 from fishplate.runtime.parallel import concurrently
 from fishplate.sources import tables
 from fishplate.sources.outputs import Output
-from fishplate.sources.schemas import ROW_ID
 
 SWEPT_THRESHOLDS = (0.05, 0.1, 0.2, 0.3, 0.5)
 MERGED_REGION = ("division", "region_group")

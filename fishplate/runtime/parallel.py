@@ -2,12 +2,17 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+
+from fishplate.runtime.limits import rows_per_task
 
 MAX_CONCURRENT_STEPS = 8
+MIN_ROWS_PER_PYTHON_TASK = 8000
+TASKS_PER_CORE = 4
 
 Result = TypeVar("Result")
 
@@ -23,12 +28,24 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
-def group_for_python(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group by ``keys`` over a fixed number of tasks.
+def group_for_python(rows: DataFrame, keys: Sequence[str], n_rows: int) -> GroupedData:
+    """Group about ``n_rows`` rows by ``keys``, over enough tasks that uneven groups even out.
 
     Adaptive execution sizes tasks by bytes, and would pack groups that are small but slow into one.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
+    tasks = min(n_rows // MIN_ROWS_PER_PYTHON_TASK + 1, TASKS_PER_CORE * task_count(rows.sparkSession))
+    return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
+class GroupSizes(NamedTuple):
+    total: int
+    exceed_a_task: bool
+
+
+def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    """Count the rows, and find out whether any group has more than one task may hold."""
+    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    return GroupSizes(total or 0, (largest or 0) > rows_per_task(rows.sparkSession))
 
 
 def concurrently(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
