@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+FLOAT_NOISE = 1e-12
+
 # One feature's values at a node, with the label code and the weight that go with each.
 Observations = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -13,25 +15,26 @@ Observations = tuple[np.ndarray, np.ndarray, np.ndarray]
 class GiniSplitter:
     """Nodes are numbered from the root, 1; node i sends rows to 2i (left) and 2i + 1.
 
-    The first ``n_numeric`` features are ordered, and the others are category codes.
+    The first ``n_numeric`` features are ordered, and the others are category codes. A threshold lies midway
+    between two values, unless ``is_binned`` says that the values are the upper edges of bins.
     """
 
     n_numeric: int
     n_labels: int
     max_depth: int
-    min_leaf_rows: int
+    is_binned: bool = False
 
     def decide(self, node: int, features: Iterable[Observations]) -> dict:
-        """The node's best split, or a leaf with its label shares if no split lowers the impurity."""
+        """The best split, ties to the first feature, or a leaf with label shares if none lowers the impurity."""
         features = list(features)
         totals = np.bincount(*features[0][1:], self.n_labels)
         best = {"node": node, "scores": (totals / totals.sum()).tolist()}
-        if node >= 2**self.max_depth or np.count_nonzero(totals) < 2 or totals.sum() < 2 * self.min_leaf_rows:
+        if node >= 2**self.max_depth or np.count_nonzero(totals) < 2:
             return best
 
         # Counts are kept only for the labels that reach the node.
         label_row, totals = (totals > 0).cumsum() - 1, totals[totals > 0]
-        best_purity = _purity(totals) * (1 + 1e-12)
+        best_purity = _purity(totals)
         for feature, (values, labels, weights) in enumerate(features):
             distinct, position = np.unique(values, return_inverse=True)
             if len(distinct) < 2:
@@ -40,7 +43,7 @@ class GiniSplitter:
             counts = np.bincount(cells, weights, len(totals) * len(distinct)).reshape(len(totals), -1)
             split = self._split_ordered if feature < self.n_numeric else self._split_categories
             purity, rule = split(distinct, counts)
-            if purity > best_purity:
+            if purity > best_purity * (1 + FLOAT_NOISE):
                 best, best_purity = {"node": node, "feature": feature, **rule}, purity
         return best
 
@@ -55,22 +58,23 @@ class GiniSplitter:
                 yield from self.grow(child, values[side], labels[side], weights[side])
 
     def _split_ordered(self, distinct: np.ndarray, counts: np.ndarray) -> tuple[float, dict]:
-        purities = self._cut_purities(counts)
-        return purities.max(), {"threshold": distinct[purities.argmax()]}
+        purities = _cut_purities(counts)
+        below, above = distinct[purities.argmax() :][:2]
+        middle = below / 2 + above / 2
+        return purities.max(), {"threshold": middle if below <= middle < above and not self.is_binned else below}
 
     def _split_categories(self, distinct: np.ndarray, counts: np.ndarray) -> tuple[float, dict]:
         """Try the categories in order of each label's share. For two labels this finds the best subset."""
         orders = (counts / counts.sum(axis=0)).argsort(kind="stable")
-        purities = self._cut_purities(counts[:, orders])
+        purities = _cut_purities(counts[:, orders])
         order, cut = np.unravel_index(purities.argmax(), purities.shape)
         return purities.max(), {"left_codes": distinct[orders[order, : cut + 1]].tolist()}
 
-    def _cut_purities(self, counts: np.ndarray) -> np.ndarray:
-        """The purity after each cut along the last axis of counts by label; 0 if a side would be too small."""
-        running = counts.cumsum(axis=-1)
-        left, right = running[..., :-1], running[..., -1:] - running[..., :-1]
-        large_enough = np.minimum(left.sum(axis=0), right.sum(axis=0)) >= self.min_leaf_rows
-        return (_purity(left) + _purity(right)) * large_enough
+
+def _cut_purities(counts: np.ndarray) -> np.ndarray:
+    """The purity of both sides together, for each cut along the last axis of counts by label."""
+    running = counts.cumsum(axis=-1)
+    return _purity(running[..., :-1]) + _purity(running[..., -1:] - running[..., :-1])
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ group is never gathered in one place. The trees are kept as a table and applied
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,6 @@ from fishplate.runtime.storage import scratch_table
 
 # The numbers of deeper nodes would not fit in 32 bits.
 DEPTH_LIMIT = 29
-MIN_LEAF_ROWS = 5
 CUT_ACCURACY = 1000
 
 # A split has a feature and either a threshold or left codes. A leaf has only its label shares.
@@ -65,7 +65,7 @@ def grouped_trees(train: DataFrame, encoder: Encoder, by: Sequence[str], max_dep
 
 
 def weighted_points(train: DataFrame, encoder: Encoder, by: Sequence[str]) -> tuple[DataFrame, GroupSizes]:
-    """Encoded training rows with a ``label_code`` and a ``weight``, and how many there are.
+    """Encoded training rows with ``label_code``, ``is_binned`` and ``weight``, and how many there are.
 
     In groups that exceed a task, numbers are moved up to the group's next quantile, as MLlib bins them, and
     equal rows are merged. Later passes then cost no more than the grid has points, however many rows it had.
@@ -74,9 +74,9 @@ def weighted_points(train: DataFrame, encoder: Encoder, by: Sequence[str]) -> tu
     points = train.withColumns({**values, "label_code": encoder.label_code()}).select(*by, *values, "label_code")
     sizes = group_sizes(points, by)
     if not sizes.exceed_a_task:
-        return points.withColumn("weight", F.lit(1).cast("long")), sizes
+        return points.withColumns({"is_binned": F.lit(False), "weight": F.lit(1).cast("long")}), sizes
     binned = _snap_to_quantiles(points, by, list(values)[: len(encoder.features.numeric)])
-    merged = scratch_table(binned.groupBy(*points.columns).agg(F.count("*").alias("weight")))
+    merged = scratch_table(binned.groupBy(*binned.columns).agg(F.count("*").alias("weight")))
     return merged, group_sizes(merged, by)
 
 
@@ -84,7 +84,7 @@ def grow(points: DataFrame, sizes: GroupSizes, encoder: Encoder, by: Sequence[st
     """Fit a tree for each value of the columns ``by`` in the result of ``weighted_points``."""
     if not 0 <= max_depth <= DEPTH_LIMIT:
         raise ValueError(f"the depth must be between 0 and {DEPTH_LIMIT}, not {max_depth}")
-    splitter = GiniSplitter(len(encoder.features.numeric), len(encoder.labels), max_depth, MIN_LEAF_ROWS)
+    splitter = GiniSplitter(len(encoder.features.numeric), len(encoder.labels), max_depth)
     values, at_node = list(_value_columns(encoder)), [*by, "node"]
     points = points.withColumn("node", F.lit(1))
     upper_levels = []
@@ -115,7 +115,7 @@ def _oversize(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _snap_to_quantiles(points: DataFrame, by: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     if not numeric:
-        return points
+        return points.withColumn("is_binned", F.lit(False))
     fractions = [cut / TREE_BINS for cut in range(1, TREE_BINS + 1)]
     sketches = [F.percentile_approx(name, fractions, CUT_ACCURACY).alias(f"{name}_cuts") for name in numeric]
     large = Lookup.of(_oversize(points, by)).join_onto(points, by, "semi")
@@ -127,7 +127,7 @@ def _snap_to_quantiles(points: DataFrame, by: Sequence[str], numeric: Sequence[s
         passed = {name: f"{name} > get({name}_cuts, {name}_bin + {step - 1})" for name in numeric}
         searched = searched.withColumns({f"{n}_bin": F.expr(f"{n}_bin + if({passed[n]}, {step}, 0)") for n in numeric})
     snapped = {name: F.expr(f"coalesce(get({name}_cuts, {name}_bin), {name})") for name in numeric}
-    return searched.withColumns(snapped).select(*points.columns)
+    return searched.withColumns(snapped).select(*points.columns, F.isnotnull(f"{numeric[0]}_cuts").alias("is_binned"))
 
 
 def _descend(rows: DataFrame, splits: Lookup, by: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -143,11 +143,12 @@ def _descend(rows: DataFrame, splits: Lookup, by: Sequence[str], values: Sequenc
 
 def _decide_from_counts(points: DataFrame, by: Sequence[str], values: Sequence[str], splitter: GiniSplitter) -> DataFrame:
     """Decide each node from its counts per feature, bin and label, which is all that a task receives."""
+    on_bins = replace(splitter, is_binned=True)
 
     def decide(counts: pa.Table) -> pa.Table:
         feature, *columns = (counts[name].to_numpy() for name in ("feature", "value", "label_code", "weight"))
         features = [tuple(column[feature == index] for column in columns) for index in range(len(values))]
-        return _with_group(counts, by, [splitter.decide(counts["node"][0].as_py(), features)])
+        return _with_group(counts, by, [on_bins.decide(counts["node"][0].as_py(), features)])
 
     entries = points.select(*by, "node", "label_code", "weight", F.posexplode(F.array(*values)).alias("feature", "value"))
     counts = entries.groupBy(*by, "node", "feature", "value", "label_code").agg(F.sum("weight").alias("weight"))
@@ -159,9 +160,10 @@ def _grow_subtrees(
 ) -> DataFrame:
     def grow_subtree(rows: pa.Table) -> pa.Table:
         columns = to_matrix(rows["values"]), rows["label_code"].to_numpy(), rows["weight"].to_numpy()
-        return _with_group(rows, by, list(splitter.grow(rows["node"][0].as_py(), *columns)))
+        own_splitter = replace(splitter, is_binned=rows["is_binned"][0].as_py())
+        return _with_group(rows, by, list(own_splitter.grow(rows["node"][0].as_py(), *columns)))
 
-    packed = points.select(*by, "node", "label_code", "weight", F.array(*values).alias("values"))
+    packed = points.select(*by, "node", "is_binned", "label_code", "weight", F.array(*values).alias("values"))
     return group_for_python(packed, [*by, "node"], n_points).applyInArrow(grow_subtree, _node_schema(points, by))
 
 

@@ -44,7 +44,7 @@ def test_the_chosen_split_is_the_best_of_all(seed):
     sides = [values[:, 0] <= cut for cut in range(4)] + [np.isin(values[:, 1], subset) for subset in subsets]
     least = min(impurity(labels[left]) + impurity(labels[~left]) for left in sides if 0 < left.sum() < 40)
 
-    root = next(GiniSplitter(n_numeric=1, n_labels=2, max_depth=1, min_leaf_rows=1).grow(1, values, labels, np.ones(40)))
+    root = next(GiniSplitter(n_numeric=1, n_labels=2, max_depth=1).grow(1, values, labels, np.ones(40)))
     left = values[:, 0] <= root["threshold"] if root["feature"] == 0 else np.isin(values[:, 1], root["left_codes"])
     assert impurity(labels[left]) + impurity(labels[~left]) == pytest.approx(least)
 
