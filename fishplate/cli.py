@@ -35,14 +35,14 @@ def parser() -> argparse.ArgumentParser:
     commands = root.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("source", help="a folder of Parquet tables, or the text files or workbooks to read")
         command.add_argument("output_dir", help="the folder for the job's tables and reports")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, default=parameter.default, help="default: %(default)s", **_reader(parameter.default))
+                command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter.default))
     return root
 
 
@@ -63,10 +63,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show()
 
 
-def _reader(default: object) -> dict:
+def _option(default: object) -> dict:
     """How to read an option, going by its default. Lists are given as JSON."""
+    option = {"default": default, "help": "default: %(default)s"}
     if isinstance(default, bool):
-        return {"action": argparse.BooleanOptionalAction}
+        return option | {"action": argparse.BooleanOptionalAction}
     if isinstance(default, tuple):
-        return {"type": json.loads}
-    return {"type": str if default is None else type(default)}
+        return option | {"type": json.loads}
+    return option | {"type": str if default is None else type(default)}

@@ -15,7 +15,9 @@ DATE_FORMAT_IDS = frozenset([*range(14, 18), 22, *range(27, 32), *range(34, 37),
 # The limits of a sheet, and of a part once unpacked, which keep one workbook within a task's memory.
 MAX_ROWS, MAX_COLUMNS, MAX_PART_BYTES = 1_048_576, 16_384, 2**31
 
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError)
+# What a damaged archive raises, and what parts raise whose content makes no sense.
+_BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+_BAD_CONTENT = (ElementTree.ParseError, LookupError, ValueError)
 
 Rows = dict[int, dict[int, str]]
 
@@ -32,7 +34,7 @@ def read_sheet(content: bytes, sheet_name: str) -> Rows | None:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             return _Workbook(archive).sheet(sheet_name)
-    except _DAMAGE as error:
+    except _BAD_ARCHIVE + _BAD_CONTENT as error:
         raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error
 
 

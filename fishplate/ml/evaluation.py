@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fishplate.functions.binning import equal_width_bin
-from fishplate.functions.cells import string_array_sql
 from fishplate.ml.classifier import Classifier, held_out_rows, training_rows
-from fishplate.operators.counting import count_by, fill_zeros, rows_where, tally, with_share
+from fishplate.operators.counting import count_by, fill_zeros, rows_where, tally, total_rows, with_share
 from fishplate.operators.profiling import extremes
 from fishplate.operators.ranking import first_rows
+from fishplate.runtime.storage import small_table
 
 SCORE_BINS = 10
 PREVIEW_ROWS = 20
@@ -37,7 +37,7 @@ def holdout_scores(counts: DataFrame, label: str, by: Sequence[str] = ()) -> Dat
     """``n_rows``, ``n_test``, ``n_correct`` and ``accuracy``; the last two are null without test predictions."""
     correct = F.when(F.col("is_test"), (F.col("prediction") == F.col(label)).cast("long") * F.col("n_rows"))
     scores = counts.groupBy(*by).agg(
-        rows_where(F.lit(True)).alias("n_rows"), rows_where(F.col("is_test")).alias("n_test"), F.sum(correct).alias("n_correct")
+        total_rows(), rows_where(F.col("is_test")).alias("n_test"), F.sum(correct).alias("n_correct")
     )
     return scores.withColumn("accuracy", F.try_divide("n_correct", "n_test"))
 
@@ -45,7 +45,7 @@ def holdout_scores(counts: DataFrame, label: str, by: Sequence[str] = ()) -> Dat
 def accuracy(counts: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows``, ``n_correct``, ``accuracy`` and ``error_rate`` over all counted rows."""
     is_correct = F.col("prediction") == F.col(label)
-    scores = counts.groupBy(*by).agg(rows_where(F.lit(True)).alias("n_rows"), rows_where(is_correct).alias("n_correct"))
+    scores = counts.groupBy(*by).agg(total_rows(), rows_where(is_correct).alias("n_correct"))
     return scores.withColumns(
         {
             "accuracy": F.try_divide("n_correct", "n_rows"),
@@ -61,10 +61,11 @@ def confusion_matrix(counts: DataFrame, label: str, labels: Sequence[str] | None
     """
     types = counts.select(label)
     if labels is not None:
-        types = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.expr(string_array_sql(labels))))
+        types = small_table(counts.sparkSession, zip(labels), "label string")
     pair = F.col(label).alias("true_type"), F.col("prediction").alias("predicted_type")
-    pairs = counts.groupBy(*pair).agg(F.sum("n_rows").alias("n_rows"))
-    return with_share(fill_zeros(pairs, types.toDF("true_type"), types.toDF("predicted_type")), ["true_type"], "row_share")
+    pairs = counts.groupBy(*pair).agg(total_rows())
+    matrix = fill_zeros(pairs, types.toDF("true_type"), types.toDF("predicted_type"))
+    return with_share(matrix, ["true_type"], "row_share")
 
 
 def score_bin(score: Column) -> Column:
@@ -80,9 +81,9 @@ def rescaled_margin(rows: DataFrame, margin: str) -> Column:
 
 def score_histogram(counts: DataFrame, is_positive: Column) -> DataFrame:
     """For every ``bin_no``, empty ones included: ``n_rows``, and ``n_positive`` of the scored label."""
-    bins = counts.sparkSession.range(SCORE_BINS, numPartitions=1).select(F.col("id").cast("int").alias("bin_no"))
+    bins = small_table(counts.sparkSession, zip(range(SCORE_BINS)), "bin_no int")
     padded = counts.dropna(subset=["bin_no"]).unionByName(bins, allowMissingColumns=True)
-    return padded.groupBy("bin_no").agg(rows_where(F.lit(True)).alias("n_rows"), rows_where(is_positive).alias("n_positive"))
+    return padded.groupBy("bin_no").agg(total_rows(), rows_where(is_positive).alias("n_positive"))
 
 
 def detection_scores(verdict_counts: DataFrame, examples: DataFrame, label: str) -> DataFrame:
@@ -95,7 +96,7 @@ def detection_scores(verdict_counts: DataFrame, examples: DataFrame, label: str)
     accepted = verdict_counts.filter("accepts").groupBy("target")
     accepted = accepted.agg(rows_where(is_positive).alias("true_pos"), rows_where(~is_positive).alias("false_pos"))
     split = tally(examples, label, "is_test")
-    sizes = rows_where(F.lit(True)), rows_where(F.col("is_test"))
+    sizes = total_rows(), rows_where(F.col("is_test"))
     n_rows, n_test = split.agg(*sizes).first()
     labels = split.groupBy(label).agg(*sizes).toDF("target", "n_positive", "n_tested")
     scores = labels.join(accepted, "target", "left").fillna(0)
@@ -122,7 +123,7 @@ def shortlist_counts(shortlisted: DataFrame, label: str) -> DataFrame:
 def hit_rate(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From ``shortlist_counts``: ``n_rows``, ``n_hits``, ``n_empty`` and ``hit_rate``. An empty list misses."""
     rates = counts.groupBy(*by).agg(
-        rows_where(F.lit(True)).alias("n_rows"),
+        total_rows(),
         rows_where(F.col("hit")).alias("n_hits"),
         rows_where(F.col("is_empty")).alias("n_empty"),
     )

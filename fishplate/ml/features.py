@@ -83,7 +83,8 @@ class Encoder:
     @classmethod
     def from_json(cls, text: str) -> "Encoder":
         saved = json.loads(text)
-        return cls(**saved | {"features": Features(**{kind: tuple(names) for kind, names in saved["features"].items()})})
+        features = Features(**{kind: tuple(names) for kind, names in saved.pop("features").items()})
+        return cls(features, **saved)
 
 
 def _code(name: str, values: Sequence[str]) -> Column:

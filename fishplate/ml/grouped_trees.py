@@ -141,7 +141,9 @@ def _descend(rows: DataFrame, splits: Lookup, by: Sequence[str], values: Sequenc
     return moved if splits.is_small else scratch_table(moved)
 
 
-def _decide_from_counts(points: DataFrame, by: Sequence[str], values: Sequence[str], splitter: GiniSplitter) -> DataFrame:
+def _decide_from_counts(
+    points: DataFrame, by: Sequence[str], values: Sequence[str], splitter: GiniSplitter
+) -> DataFrame:
     """Decide each node from its counts per feature, bin and label, which is all that a task receives."""
     on_bins = replace(splitter, is_binned=True)
 
@@ -150,7 +152,7 @@ def _decide_from_counts(points: DataFrame, by: Sequence[str], values: Sequence[s
         features = [tuple(column[feature == index] for column in columns) for index in range(len(values))]
         return _with_group(counts, by, [on_bins.decide(counts["node"][0].as_py(), features)])
 
-    entries = points.select(*by, "node", "label_code", "weight", F.posexplode(F.array(*values)).alias("feature", "value"))
+    entries = points.select("*", F.posexplode(F.array(*values)).alias("feature", "value"))
     counts = entries.groupBy(*by, "node", "feature", "value", "label_code").agg(F.sum("weight").alias("weight"))
     return counts.groupBy(*by, "node").applyInArrow(decide, _node_schema(points, by))
 

@@ -29,7 +29,12 @@ class TwoLevelClassifier:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, features: Features, label: str, families: Families, learner: Learner = mllib.decision_tree
+        cls,
+        train: DataFrame,
+        features: Features,
+        label: str,
+        families: Families,
+        learner: Learner = mllib.decision_tree,
     ) -> "TwoLevelClassifier":
         """Fit on the rows whose label has a family. Each specialist learns from its true members."""
         train = train.withColumn("_family", family_of(F.col(label), families)).dropna(subset=["_family"])
@@ -44,12 +49,13 @@ class TwoLevelClassifier:
         for name, model in self.models.items():
             scored = model.predict(scored).select(*scored.columns, F.col("prediction").alias(name))
         choices = [F.when(F.col(ROUTER) == family, F.col(name)) for family, name in _specialists(self.families).items()]
-        return scored.select(*rows.columns, F.col(ROUTER).alias("predicted_family"), F.coalesce(*choices).alias("prediction"))
+        prediction = F.coalesce(*choices).alias("prediction")
+        return scored.select(*rows.columns, F.col(ROUTER).alias("predicted_family"), prediction)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the trees and then the hierarchy, whose presence marks the folder as whole."""
-        saves = {name: partial(mllib.save_tree, spark, tree, storage.join(folder, name)) for name, tree in self.models.items()}
-        concurrently(spark, saves)
+        paths = {name: storage.join(folder, name) for name in self.models}
+        concurrently(spark, {name: partial(mllib.save_tree, spark, self.models[name], paths[name]) for name in paths})
         storage.write_text(spark, storage.join(folder, "families.json"), json.dumps(dict(self.families), indent=2))
 
     @classmethod

@@ -77,7 +77,9 @@ def cost(assigned: DataFrame) -> DataFrame:
     """One row: the number of assigned points, and the sums of their distances and squared distances."""
     distance = F.col("distance")
     return assigned.agg(
-        F.count("*").alias("n_rows"), F.sum(distance).alias("sum_distance"), F.sum(distance * distance).alias("sum_squared")
+        F.count("*").alias("n_rows"),
+        F.sum(distance).alias("sum_distance"),
+        F.sum(distance * distance).alias("sum_squared"),
     ).fillna(0)
 
 

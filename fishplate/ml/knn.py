@@ -2,7 +2,7 @@
 
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fishplate.functions.draws import SEED, uniform
@@ -60,12 +60,11 @@ def suggest_labels(
     points = labelled.select(F.struct(F.col(key).alias("key"), F.col(label).alias("label")).alias("id"), *place)
     found = neighbours.nearest(points, unlabelled.select(F.col(key).alias("id"), *place), k)
     votes = F.col("neighbours.id.label")
-    tallied = F.transform(
-        votes, lambda vote: F.struct((-F.size(F.filter(votes, lambda other: other == vote))).alias("rank"), vote.alias("label"))
-    )
-    return found.withColumn("winner", F.array_min(tallied)).select(
-        F.col("id").alias(key),
-        F.col("neighbours.id.key").alias("neighbour_ids"),
-        F.col("winner.label").alias("prediction"),
-        (-F.col("winner.rank")).alias("n_votes"),
-    )
+
+    def ranked(vote: Column) -> Column:
+        n_votes = F.size(votes) - F.size(F.array_remove(votes, vote))
+        return F.struct(-n_votes, vote.alias("prediction"), n_votes.alias("n_votes"))
+
+    decided = found.withColumn("winner", F.array_min(F.transform(votes, ranked)))
+    neighbour_ids = F.col("neighbours.id.key").alias("neighbour_ids")
+    return decided.select(F.col("id").alias(key), neighbour_ids, "winner.prediction", "winner.n_votes")

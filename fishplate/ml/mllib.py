@@ -99,7 +99,8 @@ def load_tree(spark: SparkSession, folder: str) -> Classifier:
     encoder = Encoder.from_json(storage.read_text(spark, storage.join(folder, "codes.json")))
     if not encoder.labels:
         return Untrained(encoder)
-    return MllibClassifier(encoder, _tree_vector(encoder), DecisionTreeClassificationModel.load(storage.join(folder, "tree")))
+    model = DecisionTreeClassificationModel.load(storage.join(folder, "tree"))
+    return MllibClassifier(encoder, _tree_vector(encoder), model)
 
 
 def _vector(values: Sequence[Column]) -> Column:
@@ -117,7 +118,8 @@ def _tree_vector(encoder: Encoder) -> Column:
             for index, name in enumerate(features.categorical, start=len(features.numeric))
         ],
     }
-    described = {"attrs": {kind: listed for kind, listed in attributes.items() if listed}, "num_attrs": len(features.names)}
+    present = {kind: listed for kind, listed in attributes.items() if listed}
+    described = {"attrs": present, "num_attrs": len(features.names)}
     return _vector(encoder.values()).alias("features", metadata={"ml_attr": described})
 
 

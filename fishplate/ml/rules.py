@@ -17,7 +17,10 @@ RULES = (
 
 
 class Rule(NamedTuple):
-    """Node i sends rows up to ``threshold``, or in ``categories``, to node 2i and the others to 2i + 1."""
+    """Node i sends rows up to ``threshold``, or in ``categories``, to node 2i and the others to 2i + 1.
+
+    A category that the tree does not know goes where the rarest known one goes.
+    """
 
     node_id: int
     feature: str | None
@@ -44,8 +47,7 @@ def read_rules(spark: SparkSession, folder: str) -> list[Rule]:
             return
         feature, left = encoder.features.names[node.split.featureIndex], node.split.leftCategoriesOrThreshold
         if feature in encoder.categories:
-            *common, rarest = encoder.categories[feature]
-            values = [*common, f"{rarest} or any rarer value"]
+            values = encoder.categories[feature]
             yield Rule(node_id, feature, None, sorted(values[int(code)] for code in left), *outcome)
         else:
             yield Rule(node_id, feature, left[0], None, *outcome)
@@ -56,7 +58,7 @@ def read_rules(spark: SparkSession, folder: str) -> list[Rule]:
 
 
 def as_table(spark: SparkSession, rules: list[Rule]) -> DataFrame:
-    return spark.createDataFrame(rules, RULES)
+    return storage.small_table(spark, rules, RULES)
 
 
 def as_text(rules: list[Rule]) -> str:

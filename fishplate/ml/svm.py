@@ -30,7 +30,7 @@ class LinearClassifier(Classifier):
     def with_scores(self, rows: DataFrame) -> DataFrame:
         # Inputs that cannot be null spare every product a check, and keep the generated code short.
         inputs = {f"_input_{index}": F.coalesce(column, F.lit(0.0)) for index, column in enumerate(self.inputs)}
-        margins = [" + ".join(f"{weight!r}D * {name}" for weight, name in zip(row, inputs)) for row in self.weights.tolist()]
+        margins = [" + ".join(f"{w!r}D * {name}" for w, name in zip(row, inputs)) for row in self.weights.tolist()]
         return rows.withColumns(inputs).select(*rows.columns, F.expr(f"array({', '.join(margins)}) AS scores"))
 
 

@@ -41,7 +41,8 @@ def _lowest_neighbours(edges: DataFrame, within: Sequence[str]) -> Lookup:
 def _large_star(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     """Link the higher neighbours of every node to its lowest neighbour."""
     lowest = _lowest_neighbours(edges, within).select(*within, F.col("node").alias("root"), "lowest")
-    return lowest.join_onto(edges, [*within, "root"]).select(*within, "node", F.coalesce("lowest", "root").alias("root"))
+    marked = lowest.join_onto(edges, [*within, "root"])
+    return marked.select(*within, "node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ def count_two_levels(rows: DataFrame, outer: str, inner: str) -> DataFrame:
     """Counts per ``outer`` value and per pair. ``is_outer`` tells a subtotal from a missing inner name."""
     pairs = count_by(rows, outer, inner)
     levels = pairs.groupingSets([[outer], [outer, inner]], outer, inner)
-    return levels.agg((F.grouping(inner) == 1).alias("is_outer"), F.sum("n_rows").alias("n_rows"))
+    return levels.agg((F.grouping(inner) == 1).alias("is_outer"), total_rows())
 
 
 def count_cohorts(counts: DataFrame, label: str, cohorts: Mapping[str, Column]) -> DataFrame:
@@ -37,6 +37,11 @@ def rows_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("n_rows"))), F.lit(0))
 
 
+def total_rows() -> Column:
+    """Aggregate over counts: their sum, again named ``n_rows``; 0 if there are none."""
+    return F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows")
+
+
 def most_common(counts: DataFrame, value: str, count: int) -> DataFrame:
     """The ``count`` commonest of counted values with their ``rank``; ties go to the lower value."""
     return first_rows(counts, [F.desc("n_rows"), value], count, "rank")
@@ -80,5 +85,5 @@ def crosstab(rows: DataFrame, axis: Sequence[str], label: str) -> DataFrame:
 def crosstab_of_commonest(rows: DataFrame, axis: str, label: str, count: int) -> DataFrame:
     """``crosstab`` for the ``count`` commonest labels. Rows without an axis value help to choose them."""
     counts = tally(rows, axis, label)
-    top = most_common(counts.groupBy(label).agg(F.sum("n_rows").alias("n_rows")), label, count)
+    top = most_common(counts.groupBy(label).agg(total_rows()), label, count)
     return fill_zeros(counts, counts.select(axis).dropna(), top.select(label))

@@ -9,7 +9,7 @@ from fishplate.functions import cells
 from fishplate.functions.draws import SEED, uniform
 from fishplate.functions.projection import LambertConic
 from fishplate.operators.cleaning import select_once
-from fishplate.operators.counting import count_by
+from fishplate.operators.counting import count_by, total_rows
 from fishplate.operators.ranking import commonest, first_per_group
 
 COORDINATES = ("latitude", "longitude")
@@ -39,7 +39,7 @@ def bounding_boxes(points: DataFrame, label: str) -> DataFrame:
         F.count("*").alias("n_rows"), *[edge(name).alias(side) for side, (edge, name) in sides.items()]
     )
     overall = per_label.agg(
-        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        total_rows(),
         *[edge(side).alias(side) for side, (edge, _) in sides.items()],
     )
     return per_label.unionByName(overall, allowMissingColumns=True)
@@ -52,7 +52,7 @@ def grid_density(projected: DataFrame, label: str, side: float) -> DataFrame:
         count_by(projected, *square, label)
         .groupBy("cell_x", "cell_y")
         .agg(
-            F.sum("n_rows").alias("n_rows"),
+            total_rows(),
             F.count("*").cast("int").alias("n_types"),
             commonest(label).alias("top_type"),
         )

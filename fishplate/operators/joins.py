@@ -72,7 +72,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         marked = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts))
     return dealt.join(salted(lookup, _every_part(salts)), [*keys, "_salt"], how).drop("_salt")
 
 

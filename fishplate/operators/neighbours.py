@@ -61,8 +61,8 @@ def nearest(points: DataFrame, queries: DataFrame, k: int, metric: Metric = SQUA
     # Of identical points only the k lowest ids can ever be chosen, which disarms a hot point.
     points = scratch_table(first_per_group(with_place(points), PLACE, ["id"], k, "copy").select(*points.columns))
     tiles, is_divided = _cogroup(points, queries, metric, k, lambda tree, at, _: tree.reached(at, tree.radii(at, k)))
-    neighbour = f"struct<compared: double, id: {_type(points, 'id')}, distance: double>"
-    found = _apply(tiles, search, space=_type(queries, "space"), id=_type(queries, "id"), neighbours=f"array<{neighbour}>")
+    listed = f"array<struct<compared: double, id: {_type(points, 'id')}, distance: double>>"
+    found = _apply(tiles, search, space=_type(queries, "space"), id=_type(queries, "id"), neighbours=listed)
     if not is_divided:
         return found
     best_of_all_tiles = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fishplate.functions import cells
 from fishplate.operators.cleaning import clean, fields, is_complete
-from fishplate.runtime.storage import checkpoint
+from fishplate.runtime.storage import checkpoint, small_table
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -36,10 +36,10 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its exact distinct count (missing is one value), missing count and missing ratio."""
-    unseen = rows.sparkSession.range(1).select(F.explode(_names(columns)).alias("column_name"), F.lit(0).alias("n_rows"))
+    every_column = small_table(rows.sparkSession, [(name, 0) for name in columns], "column_name string, n_rows bigint")
     totals = (
         value_counts(rows, columns)
-        .unionByName(unseen, allowMissingColumns=True)
+        .unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             F.count_if(F.col("n_rows") > 0).alias("n_distinct"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fishplate.functions.cells import string_array_sql
 from fishplate.kernels.kdtree import CHI_SQUARED
 from fishplate.operators import neighbours
-from fishplate.operators.counting import count_by
+from fishplate.operators.counting import count_by, total_rows
 from fishplate.operators.joins import matrix_cells
 from fishplate.runtime.limits import collect_at_most
 from fishplate.runtime.storage import checkpoint
@@ -24,7 +24,7 @@ def label_profiles(records: DataFrame, region: Sequence[str], label: str) -> Dat
     """Per region: its ``n_rows`` and the ``counts`` of its labels."""
     counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct(label, "n_rows"))))
     per_label = count_by(records, *region, label)
-    return checkpoint(per_label.groupBy(*region).agg(F.sum("n_rows").alias("n_rows"), counts.alias("counts")))
+    return checkpoint(per_label.groupBy(*region).agg(total_rows(), counts.alias("counts")))
 
 
 def distance_matrix(profiles: DataFrame, region: Sequence[str]) -> DataFrame:

@@ -24,44 +24,41 @@ from fishplate.sources.schemas import ROW_ID
 SHALLOW_TREE = partial(mllib.decision_tree, max_depth=railroad.SHALLOW_DEPTH)
 
 
-def decision_tree(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def decision_tree(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, max_depth: int = mllib.TREE_DEPTH
+) -> DataFrame:
     """Train one tree over all rail defect types, and pair each record's label with its prediction."""
-    examples = rail_examples(spark, source, SIX_FEATURES)
-    scored = _fit_and_report(Output(spark, output_dir), mllib.decision_tree, examples, SIX_FEATURES, RAIL_LABEL)
-    return _pairs(scored, RAIL_LABEL, confidence="probability")
+    return _rail_model(spark, source, output_dir, partial(mllib.decision_tree, max_depth=max_depth), "probability")
 
 
-def random_forest(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def random_forest(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, max_depth: int = mllib.TREE_DEPTH
+) -> DataFrame:
     """Predict rail defect types with a forest of ten trees."""
-    examples = rail_examples(spark, source, SIX_FEATURES)
-    scored = _fit_and_report(Output(spark, output_dir), mllib.random_forest, examples, SIX_FEATURES, RAIL_LABEL)
-    return _pairs(scored, RAIL_LABEL, confidence="probability")
+    return _rail_model(spark, source, output_dir, partial(mllib.random_forest, max_depth=max_depth), "probability")
 
 
 def mlp(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Predict rail defect types with a network that has hidden layers of five and two units."""
-    examples = rail_examples(spark, source, SIX_FEATURES)
-    scored = _fit_and_report(Output(spark, output_dir), mllib.perceptron, examples, SIX_FEATURES, RAIL_LABEL)
-    return _pairs(scored, RAIL_LABEL, confidence="probability")
+    return _rail_model(spark, source, output_dir, mllib.perceptron, "probability")
 
 
 def linear_svm(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Predict rail defect types with one linear support-vector classifier per type."""
-    examples = rail_examples(spark, source, SIX_FEATURES)
-    scored = _fit_and_report(Output(spark, output_dir), svm.linear_svm, examples, SIX_FEATURES, RAIL_LABEL)
-    return _pairs(scored, RAIL_LABEL, confidence="margin")
+    return _rail_model(spark, source, output_dir, svm.linear_svm, "margin")
 
 
 def bagged_knn(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Predict the test records' types with ten nearest-neighbour voters. Training records get no prediction."""
     output = Output(spark, output_dir)
     examples = rail_examples(spark, source, SIX_FEATURES)
-    voters = knn.BaggedKnn(training_rows(examples), Encoder.fit(training_rows(examples), SIX_FEATURES, RAIL_LABEL), ROW_ID)
+    train = training_rows(examples)
+    voters = knn.BaggedKnn(train, Encoder.fit(train, SIX_FEATURES, RAIL_LABEL), ROW_ID)
     known = [ROW_ID, RAIL_LABEL, "is_test"]
     voted = voters.predict(held_out_rows(examples)).select(*known, "prediction", F.array_max("votes").alias("n_votes"))
     tested = output.table("test_predictions", voted)
     output.report("test_accuracy", evaluation.accuracy(count_by(tested, RAIL_LABEL, "prediction"), RAIL_LABEL))
-    everyone = tested.unionByName(training_rows(examples).select(*known), allowMissingColumns=True)
+    everyone = tested.unionByName(train.select(*known), allowMissingColumns=True)
     return everyone.withColumnRenamed("prediction", "predicted_type")
 
 
@@ -93,11 +90,14 @@ def geometry_subdivision_tree(
 
 def describe_tree(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Fit a shallow defect-type tree on all usable rail records and list its rules, one row per node."""
-    folder = Output(spark, output_dir).path("model")
-    usable = storage.scratch_table(usable_rail(spread(tables.rail_defects(spark, source)), FOUR_FEATURES))
-    mllib.save_tree(spark, fit(SHALLOW_TREE, usable, FOUR_FEATURES, RAIL_LABEL), folder)
-    nodes = rules.as_table(spark, rules.read_rules(spark, folder))
-    return nodes.drop("categories").withColumnRenamed("prediction", "predicted_type")
+    usable = usable_rail(spread(tables.rail_defects(spark, source)), FOUR_FEATURES)
+    return _rules(Output(spark, output_dir), usable, FOUR_FEATURES, RAIL_LABEL).drop("categories")
+
+
+def describe_geometry_tree(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+    """List the rules of a shallow tree over all usable geometry records, whose splits are sets of categories."""
+    usable = usable_geometry(spread(tables.geometry_defects(spark, source)))
+    return _rules(Output(spark, output_dir), usable, GEOMETRY_FEATURES, GEOMETRY_LABEL).drop("threshold")
 
 
 def score_with_saved_model(
@@ -137,7 +137,11 @@ def libsvm_tree_job(spark: SparkSession, source: str, output_dir: str | None = N
     output.report("test_accuracy", evaluation.accuracy(count_by(held_out_rows(scored), "label", "prediction"), "label"))
     rescored = mllib.load_tree(spark, folder).predict(scored.withColumnRenamed("prediction", "fitted"))
     return rescored.selectExpr(
-        "line_id", "int(label) AS label", "is_test", "int(fitted) AS prediction", "int(prediction) AS reloaded_prediction"
+        "line_id",
+        "int(label) AS label",
+        "is_test",
+        "int(fitted) AS prediction",
+        "int(prediction) AS reloaded_prediction",
     )
 
 
@@ -152,6 +156,20 @@ def _fit_and_report(output: Output, learner: Learner, examples: DataFrame, featu
     return model.predict(examples)
 
 
+def _rail_model(spark: SparkSession, source: str, output_dir: str | None, learner: Learner, score: str) -> DataFrame:
+    examples = rail_examples(spark, source, SIX_FEATURES)
+    scored = _fit_and_report(Output(spark, output_dir), learner, examples, SIX_FEATURES, RAIL_LABEL)
+    return _pairs(scored, RAIL_LABEL, confidence=score)
+
+
+def _rules(output: Output, records: DataFrame, features: Features, label: str) -> DataFrame:
+    spark, folder = output.spark, output.path("model")
+    mllib.save_tree(spark, fit(SHALLOW_TREE, storage.scratch_table(records), features, label), folder)
+    learned = rules.read_rules(spark, folder)
+    storage.write_text(spark, output.path("rules.txt"), rules.as_text(learned))
+    return rules.as_table(spark, learned).withColumnRenamed("prediction", "predicted_type")
+
+
 def _geometry_tree(output: Output, raw: DataFrame) -> DataFrame:
     output.report("completeness", profiling.completeness(raw, {"model": [GEOMETRY_LABEL, *GEOMETRY_FEATURES.names]}))
     examples = as_examples(usable_geometry(raw))

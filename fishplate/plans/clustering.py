@@ -10,7 +10,7 @@ from fishplate.operators.cleaning import complete_records
 from fishplate.plans.datasets import usable_rail
 from fishplate.railroad import THREE_FEATURES
 from fishplate.runtime.parallel import spread
-from fishplate.runtime.storage import scratch_table
+from fishplate.runtime.storage import scratch_table, small_table
 from fishplate.sources import tables
 from fishplate.sources.outputs import Output
 from fishplate.sources.schemas import RAIL_NUMBERS, ROW_ID
@@ -22,7 +22,13 @@ TYPICAL_FLAWS = ((15, 55, 40), (8, 10, 60), (35, 20, 65), (15, 25, 20))
 
 
 def kmeans_job(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, k: int = 8, starts: int = 10, iterations: int = 20
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 8,
+    starts: int = 10,
+    iterations: int = 20,
 ) -> DataFrame:
     """Cluster the rail records on all their numeric columns, keeping the best of several random starts."""
     raw = spread(tables.rail_defects(spark, source))
@@ -41,7 +47,8 @@ def kmeans_from_centres(
     found = kmeans.refine(_points(spark, source), THREE_FEATURES.numeric, [centres], iterations)
     clusters = zip(found.centres.tolist(), found.sizes.tolist(), found.costs.tolist())
     coordinates = ", ".join(f"centre_{name} double" for name in THREE_FEATURES.numeric)
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [(number, *centre, size, cost) for number, (centre, size, cost) in enumerate(clusters)],
         f"cluster_id int, {coordinates}, n_rows bigint, sum_squared double",
     )

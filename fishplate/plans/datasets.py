@@ -39,7 +39,8 @@ def rail_examples(spark: SparkSession, source: str, features: Features, by: Sequ
 def with_superclass(records: DataFrame) -> DataFrame:
     """The cleaned rail records whose type belongs to a family, with that family as ``superclass``."""
     label = F.col(railroad.RAIL_LABEL)
-    return records.filter(label.isin(*railroad.FAMILY_TYPES)).withColumn(SUPERCLASS, family_of(label, railroad.FAMILIES))
+    members = records.filter(label.isin(*railroad.FAMILY_TYPES))
+    return members.withColumn(SUPERCLASS, family_of(label, railroad.FAMILIES))
 
 
 def family_examples(spark: SparkSession, source: str, features: Features) -> DataFrame:

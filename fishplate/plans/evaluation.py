@@ -31,7 +31,8 @@ def confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
 def shortlist_hit_rate(spark: SparkSession, source: str) -> DataFrame:
     """How often the baseline's shortlist holds the true type: per type, and overall under a null type."""
     counts = checkpoint(evaluation.shortlist_counts(_scored(spark, source), RAIL_LABEL))
-    return evaluation.hit_rate(counts, by=[RAIL_LABEL]).unionByName(evaluation.hit_rate(counts), allowMissingColumns=True)
+    per_type = evaluation.hit_rate(counts, by=[RAIL_LABEL])
+    return per_type.unionByName(evaluation.hit_rate(counts), allowMissingColumns=True)
 
 
 def prediction_preview(spark: SparkSession, source: str, *, count: int = evaluation.PREVIEW_ROWS) -> DataFrame:

@@ -31,7 +31,14 @@ STATISTICS = {
 def rail_exploration_job(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """The descriptive study: write a report of key figures, and the table behind each chart."""
     output = Output(spark, output_dir)
-    charts = [numeric_histogram, lowest_values_histogram, crosstab_counts, top_labels_by_age, scatter_counts, hexbin_density]
+    charts = [
+        numeric_histogram,
+        lowest_values_histogram,
+        crosstab_counts,
+        top_labels_by_age,
+        scatter_counts,
+        hexbin_density,
+    ]
     parts = {"report": _report} | {chart.__name__: chart for chart in charts}
 
     def write(name: str) -> DataFrame:
@@ -84,10 +91,8 @@ def hexbin_density(spark: SparkSession, source: str) -> DataFrame:
 def scatter_counts(spark: SparkSession, source: str) -> DataFrame:
     """Reduce the two scatter charts of defect size to their visible points, each with its multiplicity."""
     raw = tables.rail_defects(spark, source)
-    plots = {
-        "age_size": histograms.point_counts(raw.filter("age >= 1 AND age < 100 AND size BETWEEN 1 AND 50"), "age", "size"),
-        "mgt_size": histograms.point_counts(raw.filter("size BETWEEN 0 AND 20"), "mgt", "size"),
-    }
+    views = {"age": "age >= 1 AND age < 100 AND size BETWEEN 1 AND 50", "mgt": "size BETWEEN 0 AND 20"}
+    plots = {f"{x}_size": histograms.point_counts(raw.filter(visible), x, "size") for x, visible in views.items()}
     return stack("plot", plots)
 
 

@@ -35,7 +35,8 @@ def superclass_model(spark: SparkSession, source: str, output_dir: str | None =
             "score_histogram": evaluation.score_histogram(counts, F.col(SUPERCLASS) == TRANSVERSE_FAMILY),
         },
     )
-    return tree.predict(examples).select(ROW_ID, SUPERCLASS, "is_test", F.col("prediction").alias("predicted_superclass"))
+    scored = tree.predict(examples)
+    return scored.select(ROW_ID, SUPERCLASS, "is_test", F.col("prediction").alias("predicted_superclass"))
 
 
 def models_by_superclass(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
@@ -74,7 +75,8 @@ def hierarchical_classifier(spark: SparkSession, source: str, output_dir: str |
 
 def hierarchical_confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Show which defect types the two-level classifier confuses on held-out records."""
-    counts = tally(_two_level_predictions(family_examples(spark, source, THREE_FEATURES)), "is_test", RAIL_LABEL, "prediction")
+    scored = _two_level_predictions(family_examples(spark, source, THREE_FEATURES))
+    counts = tally(scored, "is_test", RAIL_LABEL, "prediction")
     matrix = evaluation.confusion_matrix(held_out_rows(counts), RAIL_LABEL, FAMILY_TYPES)
     totals = counts.groupBy(F.col(RAIL_LABEL).alias("true_type")).agg(F.sum("n_rows").alias("n_true_rows"))
     cells = matrix.join(totals, "true_type", "left").fillna(0, ["n_true_rows"])

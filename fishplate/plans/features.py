@@ -50,7 +50,8 @@ def labeled_vectors(spark: SparkSession, source: str) -> DataFrame:
     dictionary = encoding.sorted_dictionary(records, CODED_GEOMETRY_COLUMNS)
     coded = encoding.with_codes(records, dictionary, CODED_GEOMETRY_COLUMNS)
     label, *features = [f"{name}_code" for name in CODED_GEOMETRY_COLUMNS]
-    return coded.select(ROW_ID, F.col(label).cast("double").alias("label"), encoding.as_vector(features).alias("features"))
+    vector = encoding.as_vector(features)
+    return coded.select(ROW_ID, F.col(label).cast("double").alias("label"), vector.alias("features"))
 
 
 def binary_label(spark: SparkSession, source: str, *, target: str = railroad.FOCUS_TYPE) -> DataFrame:

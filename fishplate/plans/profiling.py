@@ -32,7 +32,8 @@ FEATURE_SETS = {
 def geometry_profile_job(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Profile geometry CSV files, and count types overall, among complete records and in one subdivision."""
     lines = tables.numbered_lines(spark, source, tables.GEOMETRY_CSV)
-    return _profile(Output(spark, output_dir), lines, GEOMETRY_COLUMNS, railroad.GEOMETRY_LABEL, railroad.GEOMETRY_FOCUS)
+    output = Output(spark, output_dir)
+    return _profile(output, lines, GEOMETRY_COLUMNS, railroad.GEOMETRY_LABEL, railroad.GEOMETRY_FOCUS)
 
 
 def rail_profile_job(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
@@ -46,6 +47,14 @@ def rail_profile_job(spark: SparkSession, source: str, output_dir: str | None =
     return _profile(output.for_this_run(), staging.lines(), RAIL_HEADERS, railroad.RAIL_LABEL, railroad.RAIL_FOCUS)
 
 
+def cohort_label_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Count the types in the rail table overall, among complete records and in one subdivision."""
+    raw = tables.rail_defects(spark, source)
+    keys = [*railroad.RAIL_REGION, railroad.RAIL_LABEL, "is_complete"]
+    counts = counting.count_by(clean(raw.withColumn("is_complete", is_complete(raw, RAIL_COLUMNS)), keys), *keys)
+    return _label_histograms(counts, railroad.RAIL_LABEL, railroad.RAIL_FOCUS)
+
+
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
     """The distinct count and missing ratio of every column of both datasets."""
     rail = profiling.column_profile(spread(tables.rail_defects(spark, source)), RAIL_COLUMNS)
@@ -145,23 +154,25 @@ def distinct_labels_by_region(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _profile(output: Output, lines: DataFrame, columns: Sequence[str], label: str, focus: Mapping[str, str]) -> DataFrame:
+def _label_histograms(counts: DataFrame, label: str, focus: Mapping[str, str]) -> DataFrame:
+    cohorts = {"n_all": F.lit(True), "n_complete": F.col("is_complete"), "n_subdivision": matches(focus)}
+    return counting.count_cohorts(counts, label, cohorts)
+
+
+def _profile(
+    output: Output, lines: DataFrame, columns: Sequence[str], label: str, focus: Mapping[str, str]
+) -> DataFrame:
     """Parse the lines once. One pass over the records profiles the columns, and one feeds all counts."""
     records, malformed = staged_csv.read_by_header(lines, columns)
     records = output.tables(records=records, quarantine=malformed)["records"]
     counts = counting.tally(records, *HEADER_REGION, label, "is_complete")
-    cohorts = {
-        "n_all": F.lit(True),
-        "n_complete": F.col("is_complete"),
-        "n_subdivision": matches(dict(zip(HEADER_REGION, focus.values()))),
-    }
-    n_rows, n_complete = counting.rows_where(F.lit(True)), counting.rows_where(F.col("is_complete"))
+    n_rows, n_complete = counting.total_rows(), counting.rows_where(F.col("is_complete"))
     written = output.tables(
-        label_histograms=counting.count_cohorts(counts, label, cohorts),
-        division_counts=counts.groupBy("division").agg(n_rows.alias("n_rows")),
-        subdivision_counts=counts.groupBy(*HEADER_REGION).agg(n_rows.alias("n_rows")),
+        label_histograms=_label_histograms(counts, label, dict(zip(HEADER_REGION, focus.values()))),
+        division_counts=counts.groupBy("division").agg(n_rows),
+        subdivision_counts=counts.groupBy(*HEADER_REGION).agg(n_rows),
         completeness=counts.agg(
-            n_rows.alias("n_rows"), n_complete.alias("n_complete"), F.try_divide(n_complete, n_rows).alias("kept_ratio")
+            n_rows, n_complete.alias("n_complete"), F.try_divide(n_complete, n_rows).alias("kept_ratio")
         ),
         column_profile=profiling.column_profile(records, columns),
     )

@@ -1,6 +1,6 @@
 """Jobs that compare subdivisions by their defects, merge those that are alike, and train a tree per region."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fishplate import railroad
 from fishplate.ml import evaluation
-from fishplate.ml.classifier import WithFallback, fit, training_rows
+from fishplate.ml.classifier import Classifier, WithFallback, fit, training_rows
 from fishplate.ml.features import Features
 from fishplate.ml.grouped_trees import grouped_trees
 from fishplate.operators import counting, similarity
@@ -98,20 +98,45 @@ def models_by_merged_region(
 
 
 def global_vs_regional_models(spark: SparkSession, source: str) -> DataFrame:
-    """Find out whether a tree per division or subdivision beats one tree for the whole railroad.
+    """Find out whether a tree per division or subdivision beats one tree for the whole railroad."""
+    examples = rail_examples(spark, source, railroad.FOUR_FEATURES, by=RAIL_REGION)
+    return _compare_groupings(examples, {"division": ["division"], "subdivision": RAIL_REGION})
 
-    All schemes share the split, the learner and its depth. A region without training rows uses the global tree.
+
+def merged_vs_separate_regions(spark: SparkSession, source: str, *, threshold: float = MERGE_THRESHOLD) -> DataFrame:
+    """Find out whether merging alike subdivisions gives better rail defect trees than keeping them apart.
+
+    The groups are formed from training rows alone, so the test rows have no say in them.
+    """
+    examples = rail_examples(spark, source, railroad.FOUR_FEATURES, by=RAIL_REGION)
+    profiles = similarity.label_profiles(training_rows(examples), RAIL_REGION, RAIL_LABEL)
+    groups = Lookup.of(similarity.merge_regions(profiles, RAIL_REGION, [threshold]).drop("threshold"))
+    grouped = groups.join_onto(examples, RAIL_REGION)
+    return _compare_groupings(grouped, {"subdivision": RAIL_REGION, "merged": MERGED_REGION})
+
+
+def _compare_groupings(examples: DataFrame, groupings: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Score one global tree and the trees of each grouping, all with the same split, learner and depth.
+
+    A group without training rows uses the global tree.
     """
-    examples = rail_examples(spark, source, railroad.FOUR_FEATURES, by=RAIL_REGION).withColumn("railroad", F.lit(True))
-    schemes = {"global": ["railroad"], "division": ["division"], "subdivision": RAIL_REGION}
-    fit_by = partial(fit, train=training_rows(examples), features=railroad.FOUR_FEATURES, label=RAIL_LABEL)
-    trees = concurrently(spark, {name: partial(fit_by, partial(grouped_trees, by=by)) for name, by in schemes.items()})
-    models = {name: trees[name] if name == "global" else WithFallback(trees[name], trees["global"]) for name in trees}
-    counts = concurrently(spark, {name: partial(evaluation.holdout_counts, models[name], examples) for name in models})
-    return stack("scheme", {name: evaluation.holdout_scores(counts[name], RAIL_LABEL) for name in counts})
+    spark, examples = examples.sparkSession, examples.withColumn("railroad", F.lit(True))
+    schemes = {"global": ["railroad"], **groupings}
+
+    def train(by: Sequence[str]) -> Classifier:
+        return fit(partial(grouped_trees, by=by), training_rows(examples), railroad.FOUR_FEATURES, RAIL_LABEL)
+
+    def test(scheme: str) -> DataFrame:
+        model = trees[scheme] if scheme == "global" else WithFallback(trees[scheme], trees["global"])
+        return evaluation.holdout_scores(evaluation.holdout_counts(model, examples), RAIL_LABEL)
 
+    trees = concurrently(spark, {scheme: partial(train, by) for scheme, by in schemes.items()})
+    return stack("scheme", concurrently(spark, {scheme: partial(test, scheme) for scheme in schemes}))
 
-def _regional_models(spark: SparkSession, source: str, output: Output, features: Features, by: Sequence[str]) -> DataFrame:
+
+def _regional_models(
+    spark: SparkSession, source: str, output: Output, features: Features, by: Sequence[str]
+) -> DataFrame:
     examples = rail_examples(spark, source, features, by)
     trees = fit(partial(grouped_trees, by=by), training_rows(examples), features, RAIL_LABEL)
     counts = evaluation.holdout_counts(trees, examples, by)

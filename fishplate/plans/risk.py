@@ -31,9 +31,9 @@ def section_defect_risk(
     """
     output = Output(spark, output_dir)
     rail = _events(tables.rail_defects(spark, source), railroad.RAIL_REGION, F.col("milepost"), F.col("date_found"))
-    geometry = _events(
-        tables.geometry_defects(spark, source), railroad.GEOMETRY_REGION, to_number("location_mp"), to_date("exception_date")
-    ).replace(railroad.DIVISION_CODES, subset=["division"])
+    raw_geometry = tables.geometry_defects(spark, source)
+    geometry = _events(raw_geometry, railroad.GEOMETRY_REGION, to_number("location_mp"), to_date("exception_date"))
+    geometry = geometry.replace(railroad.DIVISION_CODES, subset=["division"])
     monthly = tally(stack("kind", dict(zip(KINDS, [rail, geometry]))), *SECTION, "kind", "month")
 
     latest = monthly.filter("kind = 'rail'").agg(F.max("month")).first()[0] or 0

@@ -59,7 +59,7 @@ def stream_score_defects(
     output = Output(spark, output_dir)
     saved = BatchFolder(spark, output.path("classifier"))
     if not saved.paths("model"):
-        history = spread(tables.rail_defects(spark, source)).filter(F.col("date_found") < F.to_date(F.lit(train_before)))
+        history = spread(tables.rail_defects(spark, source)).filter(F.col("date_found") < train_before)
         usable = storage.scratch_table(usable_rail(history, THREE_FEATURES))
         trained = TwoLevelClassifier.fit(usable, THREE_FEATURES, RAIL_LABEL, FAMILIES)
         with saved.new_batch() as batch:

@@ -3,8 +3,11 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -51,9 +54,15 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as a table. Passed as Arrow they become part of the plan, and need no Python task."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    named = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, arrow_schema), schema)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows. The limit tells Catalyst so, and it removes joins against the table."""
-    return spark.createDataFrame([], schema).limit(0)
+    return small_table(spark, [], schema)
 
 
 def join(folder: str, *names: str) -> str:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fishplate.runtime import storage
 from fishplate.runtime.limits import collect_at_most
 from fishplate.runtime.parallel import concurrently
-from fishplate.sources.tables import read_table, table_path
 
 MAX_REPORT_ROWS = 1000
 
@@ -44,9 +43,10 @@ class Output:
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``<name>.parquet`` and return it as stored. The folder can be another job's source."""
-        rows.write.parquet(table_path(self.folder, name))
-        log.info("wrote %s", table_path(self.folder, name))
-        return read_table(self.spark, self.folder, name, rows.schema)
+        path = self.path(f"{name}.parquet")
+        rows.write.parquet(path)
+        log.info("wrote %s", path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Write several tables side by side."""

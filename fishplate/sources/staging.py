@@ -97,7 +97,8 @@ def _csv_lines(sheet_rows: DataFrame) -> DataFrame:
     """Each sheet's lines in order, the records numbered from 0 under an empty header cell."""
     by_sheet = sheet_rows.repartition(task_count(sheet_rows.sparkSession), "workbook_id")
     line = csv.format_record(F.array_prepend("cells", _record_number())).alias("line")
-    return by_sheet.select("workbook_id", "sheet_row", line).sortWithinPartitions("workbook_id", "sheet_row").drop("sheet_row")
+    lines = by_sheet.select("workbook_id", "sheet_row", line)
+    return lines.sortWithinPartitions("workbook_id", "sheet_row").drop("sheet_row")
 
 
 def _record_number() -> Column:

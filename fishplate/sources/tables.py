@@ -1,7 +1,7 @@
 """Opening a job's input.
 
-A job's ``source`` is a folder that holds its tables as ``<name>.parquet``. Jobs that start from text
-files or workbooks also accept the files themselves: a file, a folder or a glob.
+A job's ``source`` is a folder that holds its tables as ``<name>.parquet``, or the path of its only table.
+Jobs that start from text files or workbooks also accept the files themselves: a file, a folder or a glob.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ WORKBOOKS = "defect_workbooks"
 
 
 def table_path(source: str, name: str) -> str:
-    return storage.join(source, f"{name}.parquet")
+    return storage.join(source) if _is_table(source) else storage.join(source, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, source: str, name: str, schema: StructType) -> DataFrame:
@@ -71,5 +71,9 @@ def workbooks(spark: SparkSession, source: str, dataset: str | None = None) -> D
     )
 
 
+def _is_table(source: str) -> bool:
+    return storage.join(source).endswith(".parquet")
+
+
 def _holds_tables(spark: SparkSession, source: str) -> bool:
-    return bool(storage.glob(spark, source, "*.parquet"))
+    return _is_table(source) or bool(storage.glob(spark, source, "*.parquet"))

@@ -16,16 +16,17 @@ PADDING = ["", "", "", " ", "\t", "\N{NO-BREAK SPACE}", "\N{EM SPACE} ", "\N{IDE
 BLANKS = [None, "", " ", "  ", "\t", "\N{NO-BREAK SPACE}"]
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 NUMBER_SPELLINGS = ["25", "25.0", "1e-2", "+.5", "-0", "7.", "0", "-3.25", "1E3"]
-NOT_NUMBERS = ["N/A", "nan", "inf", "2D", "1F", ">3", "37,5", "1e999", "0x10", "1_0", ".", "\N{ARABIC-INDIC DIGIT THREE}"]
+NOT_NUMBERS = "N/A nan inf 2D 1F >3 37,5 1e999 0x10 1_0 . \N{ARABIC-INDIC DIGIT THREE}".split()
 DATES = ["2011-03-04", "2012-02-29", "2010-12-31", "2011-02-29", "2011-3-4", "2011-03-04 10:00", "04/03/2011"]
-# The last two sort differently by code point and by UTF-16 unit.
-WORDS = ["A", "a", "O'Hara", 'say "when"', "x, y", "a/b=c", "back\\slash", "É", "\N{FULLWIDTH TILDE}", "\N{STEAM LOCOMOTIVE}"]
+# These two sort differently by code point and by UTF-16 unit.
+FAR_LETTERS = ["\N{FULLWIDTH TILDE}", "\N{STEAM LOCOMOTIVE}"]
+WORDS = ["A", "a", "O'Hara", 'say "when"', "x, y", "a/b=c", "back\\slash", "É", *FAR_LETTERS]
 
 CHOICES = {
     "division": ["AP"] * 4 + ["01", "a/b"],
     "sub_division": ["BIG SANDY"] * 8 + ["Big Sandy", *WORDS],
     "subdivision": ["BIG SANDY"] * 4 + ["Big Sandy", *WORDS[:4]],
-    "defect_type": ["TDD"] * 5 + ["tdd", "TD", "BHB", "BB", "HW", "SW", "TW", *WORDS[-2:]],
+    "defect_type": ["TDD"] * 5 + ["tdd", "TD", "BHB", "BB", "HW", "SW", "TW", *FAR_LETTERS],
     "exception_type": ["DIP"] * 5 + WORDS,
     "prefix": ["P", "Q"],
     "joint_weld": ["J", "W", " ", None],
@@ -101,7 +102,8 @@ def _csv_file(header: list[str], rows: list[list]) -> list[str]:
 
 def _rail_file(chance: random.Random, records: list[dict]) -> list[str]:
     others = ["NA", " #N/A ", "NULL", "NaN", "null", *NOT_NUMBERS, *DATES]
-    rows = [[chance.choice(others) if chance.random() < 0.2 else r[name] for name in schemas.RAIL_COLUMNS] for r in records]
+    rows = [[record[name] for name in schemas.RAIL_COLUMNS] for record in records]
+    rows = [[chance.choice(others) if chance.random() < 0.2 else cell for cell in row] for row in rows]
     return _csv_file(["not", "a", "real header"], rows)
 
 
@@ -115,7 +117,7 @@ def _geometry_files(records: list[dict]) -> list[list[str]]:
     return [
         file(columns, columns, records[:120]),
         file(columns[::-1], columns[::-1], records[120:150]),
-        file(["curve", "remarks", "curve", "exception_type"], ["curve", "car", "track", "exception_type"], records[150:170]),
+        file("curve remarks curve exception_type".split(), "curve car track exception_type".split(), records[150:170]),
         [',"CUT HEADER', *file(columns, columns, records[170:])[1:]],
     ]
 

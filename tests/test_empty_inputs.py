@@ -18,6 +18,7 @@ FIXED_ROWS = {
     "global_vs_regional_models": 3,
     "hierarchical_confusion_matrix": 121,
     "kmeans_from_centres": 4,
+    "merged_vs_separate_regions": 3,
     "numeric_columns": 41,
     "preprocessing_funnel": 4,
     "rail_exploration_job": 12,

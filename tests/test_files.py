@@ -30,7 +30,8 @@ def test_profiling_a_csv_file_from_the_command_line(spark, tmp_path):
     (tmp_path / "in.csv").write_text("\r\n".join(lines))
     output = tmp_path / "out"
     cli.main(["geometry_profile_job", str(tmp_path / "in.csv"), str(output)])
-    assert read_output(output, "label_histograms") == [dict(exception_type="DIP", n_all=2, n_complete=1, n_subdivision=1)]
+    (counts,) = read_output(output, "label_histograms")
+    assert counts == {"exception_type": "DIP", "n_all": 2, "n_complete": 1, "n_subdivision": 1}
     assert [(row["line_no"], row["problem"]) for row in read_output(output, "quarantine")] == [(4, "broken quoting")]
     profile = {row.pop("column_name"): row for row in read_output(output, "column_profile")}
     assert profile["subdivision"] == {"n_distinct": 2, "n_missing": 1, "missing_ratio": 0.5}
@@ -56,7 +57,8 @@ def test_profiling_a_folder_of_workbooks_from_the_command_line(spark, tmp_path):
 def test_converting_to_sparse_examples_from_the_command_line(spark, tmp_path, options, expected):
     (tmp_path / "in.csv").write_text("0.0,1.50,,0,7\n2,0,3\n1,2F,3\n")
     cli.main(["export_libsvm", str(tmp_path / "in.csv"), str(tmp_path / "out"), *options])
-    assert sorted(line for file in tmp_path.glob("out/examples/part-*") for line in file.read_text().splitlines()) == expected
+    written = "".join(file.read_text() for file in tmp_path.glob("out/examples/part-*"))
+    assert sorted(written.splitlines()) == expected
     assert [row["line_no"] for row in read_output(tmp_path / "out", "rejected_lines")] == [3]
 
 
@@ -84,7 +86,7 @@ def test_the_map_job_reads_the_exported_locations(spark, sample_tables, tmp_path
 @pytest.mark.parametrize("table", ["rail_csv", "geometry_csv"])
 def test_every_line_is_loaded_or_quarantined(spark, awkward_tables, tmp_path, table):
     loaded = getattr(ingestion, f"load_{table}")(spark, awkward_tables, tmp_path)
-    handled = [row.line_id for row in loaded.collect()] + [row["line_id"] for row in read_output(tmp_path, "quarantine")]
+    handled = [row["line_id"] for row in loaded.collect() + read_output(tmp_path, "quarantine")]
     lines = query(awkward_tables, f"SELECT line_id FROM {table}_lines WHERE line_no > 1 ORDER BY ALL")
     assert sorted(handled) == lines["line_id"].to_pylist()
 
@@ -97,7 +99,8 @@ def test_an_earlier_output_is_never_overwritten(spark, awkward_tables, tmp_path)
 
 
 def test_a_region_is_fetched_from_its_own_files(spark, tmp_path):
-    regions = [("AP", "BIG SANDY"), ("AP", "Big Sandy"), ("AP", None), (None, "missing"), ("01", "É/*" * 200), ("1", "x")]
+    regions = [("AP", "BIG SANDY"), ("AP", "Big Sandy"), ("AP", None)]
+    regions += [(None, "missing"), ("01", "É/*" * 200), ("1", "x")]
     store = SubsetStore(str(tmp_path / "store"), StructType.fromDDL("outer string, inner string"), ["outer", "inner"])
     store.write(spark.createDataFrame(regions, store.schema))
     for names in [*regions, ("AP",), ("nowhere",)]:

@@ -84,7 +84,7 @@ def test_a_shortlist_is_empty_where_no_label_prevails(spark):
 
 def test_a_saved_tree_handles_many_and_unseen_categories(spark, tmp_path):
     rare = "if(id % 2 = 0, kind, concat('rare ', id))"
-    rows = table(spark, "'unset'", 1200).withColumn("kind", F.expr(rare)).withColumn("label", F.expr("string(kind = 'b')"))
+    rows = table(spark, f"string({rare} = 'b')", 1200).withColumn("kind", F.expr(rare))
     mllib.save_tree(spark, fit(mllib.decision_tree, rows, MIXED, "label"), str(tmp_path))
     unseen = rows.filter("label = 'false'").withColumn("kind", F.lit("unseen"))
     assert misses(mllib.load_tree(spark, str(tmp_path)), rows.union(unseen)) == 0
@@ -133,7 +133,7 @@ def lloyd(points: np.ndarray, centres: np.ndarray, iterations: int) -> tuple[np.
         squared = np.square(points[:, None] - centres).sum(axis=2)
         nearest = squared.round(6).argmin(axis=1)
         if step < iterations:
-            centres = np.array([points[nearest == i].mean(axis=0) if i in nearest else c for i, c in enumerate(centres)])
+            centres = np.array([points[nearest == i].mean(0) if i in nearest else c for i, c in enumerate(centres)])
     return centres, squared.min(axis=1).sum()
 
 

@@ -5,7 +5,18 @@ import pandas as pd
 import pytest
 
 from fishplate import railroad
-from fishplate.plans import classification, clustering, comparison, families, features, maps, regions, risk, shortlists, study
+from fishplate.plans import (
+    classification,
+    clustering,
+    comparison,
+    families,
+    features,
+    maps,
+    regions,
+    risk,
+    shortlists,
+    study,
+)
 from fishplate.sources.schemas import RAIL_NUMBERS
 from tests.support import query, read_output
 from tests.test_learners import lloyd
@@ -84,7 +95,8 @@ def test_a_rail_classifier_beats_the_commonest_type(spark, sample_tables, rail,
 def test_a_geometry_tree_beats_the_commonest_type(spark, sample_tables, tmp_path, job, region):
     scored = by_id(getattr(classification, job)(spark, sample_tables, tmp_path))
     regions_of = "(SELECT row_id, division = 'APPALACHIAN' AND subdivision = 'BIG SANDY' AS is_focus FROM {{geometry}})"
-    used = query(sample_tables, "FROM {{usable_geometry}} JOIN " + f"{regions_of} USING (row_id) WHERE {region}").to_pandas()
+    statement = "FROM {{usable_geometry}} JOIN " + f"{regions_of} USING (row_id) WHERE {region}"
+    used = query(sample_tables, statement).to_pandas()
     assert sorted(used.row_id) == list(scored.index)
     alike = used.join(scored.predicted_type, on="row_id").groupby(list(railroad.GEOMETRY_FEATURES.names))
     assert (alike.predicted_type.nunique() == 1).all()
@@ -93,16 +105,26 @@ def test_a_geometry_tree_beats_the_commonest_type(spark, sample_tables, tmp_path
     assert sum(cell["n_rows"] for cell in read_output(tmp_path, "confusion_matrix")) == scored.is_test.sum()
 
 
-def test_the_listed_rules_describe_the_records(spark, sample_tables, rail):
-    nodes = {node.node_id: node for node in classification.describe_tree(spark, sample_tables).collect()}
-    reaching = {1: usable(rail, railroad.FOUR_FEATURES)}
+def test_the_rail_rules_describe_the_records(spark, sample_tables, rail):
+    records = usable(rail, railroad.FOUR_FEATURES)
+    assert_rules(classification.describe_tree(spark, sample_tables), records, "defect_type")
+
+
+def test_the_geometry_rules_describe_the_records(spark, sample_tables):
+    records = query(sample_tables, "FROM {{usable_geometry}}").to_pandas()
+    assert_rules(classification.describe_geometry_tree(spark, sample_tables), records, "exception_type")
+
+
+def assert_rules(listed, records: pd.DataFrame, label: str) -> None:
+    nodes, reaching = {node.node_id: node for node in listed.collect()}, {1: records}
     for number, node in sorted(nodes.items()):
         rows = reaching.pop(number)
-        shares = rows.defect_type.value_counts(normalize=True)
+        shares = rows[label].value_counts(normalize=True)
         assert (node.n_rows, shares[node.predicted_type]) == (len(rows), shares.max())
         assert node.gini == pytest.approx(1 - np.square(shares).sum())
         if node.feature:
-            left = rows[node.feature] <= node.threshold
+            values = rows[node.feature]
+            left = values.isin(node.categories) if "categories" in node else values <= node.threshold
             reaching |= {2 * number: rows[left], 2 * number + 1: rows[~left]}
     assert not reaching and 16 <= max(nodes) < 64
 
@@ -128,7 +150,11 @@ def test_the_sparse_tree_survives_saving(spark, sample_tables, tmp_path):
     ("job", "feature_set", "least_lifts"),
     [
         (comparison.compare_models, railroad.SIX_FEATURES, dict.fromkeys(comparison.LEARNERS, 0.1)),
-        (comparison.compare_models_joint_weld, railroad.JOINT_WELD_FEATURES, {"decision_tree": 0.15, "random_forest": 0.15}),
+        (
+            comparison.compare_models_joint_weld,
+            railroad.JOINT_WELD_FEATURES,
+            {"decision_tree": 0.15, "random_forest": 0.15},
+        ),
     ],
 )
 def test_models_are_compared_on_one_split(spark, sample_tables, rail, tmp_path, job, feature_set, least_lifts):
@@ -141,12 +167,14 @@ def test_models_are_compared_on_one_split(spark, sample_tables, rail, tmp_path,
 
 
 def test_models_by_division(spark, sample_tables, rail):
-    assert_scores(regions.models_by_division(spark, sample_tables), usable(rail, railroad.SIX_FEATURES), ["division"], 0.15)
+    scores = regions.models_by_division(spark, sample_tables)
+    assert_scores(scores, usable(rail, railroad.SIX_FEATURES), ["division"], 0.15)
 
 
 def test_models_by_subdivision(spark, sample_tables, rail, tmp_path):
     examples = usable(rail, railroad.FOUR_FEATURES)
-    assert_scores(regions.models_by_subdivision(spark, sample_tables, tmp_path), examples, ["division", "sub_division"], 0.05)
+    scores = regions.models_by_subdivision(spark, sample_tables, tmp_path)
+    assert_scores(scores, examples, ["division", "sub_division"], 0.05)
     in_focus = examples.query("division == 'AP' and sub_division == 'BIG SANDY' and is_test")
     assert sum(cell["n_rows"] for cell in read_output(tmp_path, "focus_confusion_matrix")) == len(in_focus)
 
@@ -159,7 +187,8 @@ def test_models_by_merged_region(spark, sample_tables):
     expected = query(
         sample_tables,
         """
-        WITH records AS (SELECT row_id, division, subdivision AS sub_division, exception_type AS label FROM {{geometry}}),
+        WITH
+        records AS (SELECT row_id, division, subdivision AS sub_division, exception_type AS label FROM {{geometry}}),
         labelled AS (SELECT * EXCLUDE (row_id) FROM records WHERE COLUMNS(*) IS NOT NULL),
         thresholds AS (SELECT 0.2 AS threshold)
         SELECT division, region_group, count(DISTINCT sub_division) AS group_size, count(curve) AS n_rows,
@@ -181,6 +210,13 @@ def test_global_and_regional_models_are_scored_alike(spark, sample_tables, rail)
         assert_score(row, usable(rail, railroad.FOUR_FEATURES).dropna(subset=list(railroad.RAIL_REGION)), 0.2)
 
 
+def test_merging_small_subdivisions_improves_their_trees(spark, sample_tables, rail):
+    scores = {row.scheme: row for row in regions.merged_vs_separate_regions(spark, sample_tables).collect()}
+    for row in scores.values():
+        assert_score(row, usable(rail, railroad.FOUR_FEATURES).dropna(subset=list(railroad.RAIL_REGION)), 0.2)
+    assert scores["merged"].accuracy > scores["subdivision"].accuracy
+
+
 def test_detector_scores_follow_from_the_shortlists(spark, sample_tables, rail, tmp_path):
     listed = by_id(shortlists.shortlist_labels(spark, sample_tables, tmp_path))
     tested = listed[listed.is_test]
@@ -192,7 +228,8 @@ def test_detector_scores_follow_from_the_shortlists(spark, sample_tables, rail,
     scores = shortlists.one_vs_rest(spark, sample_tables).collect()
     assert {row.defect_type: row.n_positive for row in scores} == listed.defect_type.value_counts().to_dict()
     for row in scores:
-        accepted, actual = np.array([row.defect_type in types for types in tested.shortlist]), tested.defect_type == row.defect_type
+        accepted = np.array([row.defect_type in types for types in tested.shortlist])
+        actual = tested.defect_type == row.defect_type
         outcomes = [accepted & actual, accepted & ~actual, ~accepted & actual, ~accepted & ~actual]
         assert [row.true_pos, row.false_pos, row.false_neg, row.true_neg] == [outcome.sum() for outcome in outcomes]
 
@@ -210,9 +247,10 @@ def test_the_two_level_jobs_agree(spark, sample_tables, in_families):
     assert (scored.predicted_type.map(FAMILY_OF) == scored.predicted_superclass).all()
     assert lift(scored, "defect_type", "predicted_type") >= 0.3
 
-    pairs, totals = scored[scored.is_test].value_counts(["defect_type", "predicted_type"]), scored.defect_type.value_counts()
+    pairs = scored[scored.is_test].value_counts(["defect_type", "predicted_type"])
+    totals, types = scored.defect_type.value_counts(), sorted(FAMILY_OF)
     matrix = families.hierarchical_confusion_matrix(spark, sample_tables).collect()
-    assert sorted(matrix) == [(a, b, totals[a], pairs.get((a, b), 0)) for a in sorted(FAMILY_OF) for b in sorted(FAMILY_OF)]
+    assert sorted(matrix) == [(a, b, totals[a], pairs.get((a, b), 0)) for a in types for b in types]
 
     schemes = {row.scheme: row for row in families.flat_vs_hierarchical(spark, sample_tables).collect()}
     assert schemes["hierarchical"].n_correct == sum(cell.n_test for cell in matrix if cell[0] == cell[1])

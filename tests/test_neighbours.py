@@ -59,7 +59,8 @@ def test_linkage_joins_chains_and_keeps_gaps(spark, any_limits):
 def test_bagged_votes_equal_brute_force(spark):
     chance = np.random.default_rng(5)
     features = Features(numeric=("a", "b", "c"), categorical=("kind",))
-    records = [(i, *chance.integers(0, 6, 3).astype(float).tolist(), "xyz"[i % 3], "PQRS"[i % 7 % 4]) for i in range(260)]
+    numbers = chance.integers(0, 6, (260, 3)).astype(float).tolist()
+    records = [(i, *values, "xyz"[i % 3], "PQRS"[i % 7 % 4]) for i, values in enumerate(numbers)]
     rows = spark.createDataFrame(records, "key long, a double, b double, c double, kind string, label string")
     train, test = rows.filter("key >= 60"), rows.filter("key < 60")
     voters = BaggedKnn(train, Encoder.fit(train, features, "label"), "key")

@@ -54,5 +54,6 @@ def test_the_model_of_earlier_years_types_most_later_defects(spark, sample_table
     scored = streams.stream_score_defects(spark, sample_tables).toPandas().merge(records, validate="1:1")
     assert len(scored) == len(records)
     assert (scored.predicted_type.isna() == scored[list(railroad.THREE_FEATURES.names)].isna().any(axis=1)).all()
-    later = scored[(scored.year == 2012) & scored.defect_type.isin(railroad.FAMILY_TYPES)].dropna(subset="predicted_type")
+    later = scored[(scored.year == 2012) & scored.defect_type.isin(railroad.FAMILY_TYPES)]
+    later = later.dropna(subset="predicted_type")
     assert (later.predicted_type == later.defect_type).mean() > 0.5

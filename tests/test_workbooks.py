@@ -124,7 +124,7 @@ def test_the_first_usable_delivery_is_staged_once(spark, tmp_path, any_limits):
 
 
 def test_profile_ignores_what_a_stopped_run_left_and_repeats_from_staged_files(spark, tmp_path):
-    records = [["AP", "BIG SANDY", "TDD"], ["AP", "Big Sandy", "TDD ", None], ["AP", " ", "two\nlines"], ["AP", "BIG SANDY"]]
+    records = [["AP", "BIG SANDY", "TDD"], ["AP", "Big Sandy", "TDD "], ["AP", " ", "two\nlines"], ["AP", "BIG SANDY"]]
     reordered = [["DEFECT TYPE", None, "DIVISION", "SUBDIVISION"], ["TDD", None, "AP", "BIG SANDY", "unnamed"]]
     deliveries = [
         delivery(1, "a.xlsx", 1, workbook([HEADER, *records])),
@@ -138,9 +138,8 @@ def test_profile_ignores_what_a_stopped_run_left_and_repeats_from_staged_files(s
         raise InterruptedError
 
     for _ in range(2):
-        assert_rows(
-            profiling.rail_profile_job(spark, source, output), [("TDD", 3, 3, 2), ("two\nlines", 1, 0, 0), (None, 1, 0, 1)]
-        )
+        counts = profiling.rail_profile_job(spark, source, output)
+        assert_rows(counts, [("TDD", 3, 3, 2), ("two\nlines", 1, 0, 0), (None, 1, 0, 1)])
     run = next(output.glob("run-*"))
     assert read_output(run, "completeness") == [{"n_rows": 5, "n_complete": 3, "kept_ratio": 0.6}]
     assert read_output(run, "division_counts") == [{"division": "AP", "n_rows": 5}]
@@ -148,7 +147,8 @@ def test_profile_ignores_what_a_stopped_run_left_and_repeats_from_staged_files(s
 
 def test_staged_sample_workbooks_hold_the_ingested_records(spark, sample_tables):
     staged = {row[0]: row[4] for row in rows_of(ingestion.stage_workbooks(spark, sample_tables)) if row[2] == "staged"}
-    sheet_rows = [row for row in ingestion.ingest_workbooks(spark, sample_tables).collect() if row.workbook_id in staged]
+    ingested = ingestion.ingest_workbooks(spark, sample_tables).collect()
+    sheet_rows = [row for row in ingested if row.workbook_id in staged]
     assert Counter(row.workbook_id for row in sheet_rows) == Counter(staged)
     assert len(staged) > len(query(sample_tables, "SELECT DISTINCT file_name FROM defect_workbooks")) / 2
 

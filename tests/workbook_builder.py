@@ -5,6 +5,8 @@ import zipfile
 from datetime import date, datetime
 from xml.sax.saxutils import escape
 
+from fishplate.sources.schemas import WORKBOOKS
+
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE_LINKS = "http://schemas.openxmlformats.org/package/2006/relationships"
@@ -38,12 +40,12 @@ def workbook(rows: list[list], sheet: str = "Sheet1", shared: bool = True, prope
         return f't="s"><v>{len(strings) - 1}</v>'
 
     def row(number: int, values: list) -> str:
-        cells = [f'<c r="{_letters(i)}{number}" {cell(value)}</c>' for i, value in enumerate(values) if value is not None]
+        cells = [f'<c r="{_letters(i)}{number}" {cell(v)}</c>' for i, v in enumerate(values) if v is not None]
         return f'<row r="{number}">{"".join(cells)}</row>' if values else ""
 
     data = "".join(row(number, values) for number, values in enumerate(rows, 1))
-    targets = [("worksheet", "notes.xml"), ("worksheet", "/xl/data.xml"), ("styles", "looks.xml"), ("sharedStrings", "text.xml")]
-    links = "".join(f'<Relationship Id="r{i}" Type="{LINKS}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets))
+    kinds = {"notes.xml": "worksheet", "/xl/data.xml": "worksheet", "looks.xml": "styles", "text.xml": "sharedStrings"}
+    links = "".join(f'<Relationship Id="r{i}" Type="{LINKS}/{kinds[to]}" Target="{to}"/>' for i, to in enumerate(kinds))
     sheets = f'<sheets><sheet name="Notes" r:id="r0"/><sheet name="{sheet}" r:id="r1"/></sheets>'
     parts = {
         "workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}{sheets}</workbook>',
@@ -62,7 +64,7 @@ def workbook(rows: list[list], sheet: str = "Sheet1", shared: bool = True, prope
 
 def delivery(workbook_id: int, file_name: str, day: int, content: bytes, dataset: str = "rail") -> dict:
     received_at = datetime(2012, 5, day)
-    return dict(workbook_id=workbook_id, file_name=file_name, dataset=dataset, received_at=received_at, file_bytes=content)
+    return dict(zip(WORKBOOKS.names, (workbook_id, file_name, dataset, received_at, content)))
 
 
 def _letters(column: int) -> str:
