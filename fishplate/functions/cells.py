@@ -19,9 +19,9 @@ WHITE_SPACE = ASCII_WHITE_SPACE + "".join(map(chr, OTHER_WHITE_SPACE))
 NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-# Up to this many columns are tested one by one, which lets Parquet skip nulls. More would generate a method
-# too long for the JVM to compile, so they are tested in a loop.
-MAX_INLINED_TESTS = 12
+# Up to this many text columns are tested one by one, which lets Parquet skip nulls. More would generate a
+# method too long for the JVM to compile, so they are tested in a loop.
+MAX_INLINED_TESTS = 8
 
 
 def identifier(name: str) -> str:
@@ -38,10 +38,13 @@ def string_array_sql(texts: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(literal, texts))}) AS ARRAY<STRING>)"
 
 
+def white_space_sql(text: str) -> str:
+    """The white space that ``text`` can hold. Trimming takes time in proportion to the size of this set."""
+    return f"if(length({text}) = octet_length({text}), {literal(ASCII_WHITE_SPACE)}, {literal(WHITE_SPACE)})"
+
+
 def trim_sql(cell: str) -> str:
-    """Trimming takes time in proportion to the set of characters, so ASCII text gets the short set."""
-    is_ascii = f"length({cell}) = octet_length({cell})"
-    return f"btrim({cell}, if({is_ascii}, {literal(ASCII_WHITE_SPACE)}, {literal(WHITE_SPACE)}))"
+    return f"btrim({cell}, {white_space_sql(cell)})"
 
 
 def text_sql(cell: str) -> str:
@@ -106,9 +109,14 @@ def presence(fields: Sequence[StructField]) -> Column:
 
 
 def all_present(fields: Sequence[StructField]) -> Column:
-    if len(fields) > MAX_INLINED_TESTS:
-        return ~F.array_contains(presence(fields), False)
-    return F.expr(" AND ".join(map(present_sql, fields)) or "true")
+    """Whether every column holds a value; never null."""
+    texts = [field for field in fields if isinstance(field.dataType, StringType)]
+    if len(texts) <= MAX_INLINED_TESTS:
+        return F.expr(" AND ".join(map(present_sql, fields)) or "true")
+    listed = f"array({', '.join(identifier(field.name) for field in texts)})"
+    # Most missing cells are null or empty, and one search finds those before any cell is examined.
+    tests = [f"array_contains({listed}, '') <=> false", f"forall({listed}, cell -> {_has_text('cell')})"]
+    return F.expr(" AND ".join([present_sql(field) for field in fields if field not in texts] + tests))
 
 
 def _has_text(cell: str) -> str:

@@ -8,8 +8,6 @@ possessive, so a cell of any length is matched in one pass without backtracking.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fishplate.functions.cells import text_sql
-
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
@@ -33,10 +31,14 @@ def split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
-def cell_sql(field: str) -> str:
-    """The text of a field from ``split_fields``: unquoted, trimmed, and null if blank."""
-    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if(startswith({field}, '"'), {text_sql(unquoted)}, {text_sql(field)})"""
+def field_texts(fields: Column, white_space: Column) -> Column:
+    """Fields from ``split_fields`` without their quotes, trimmed of the characters in ``white_space``."""
+
+    def text(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.btrim(F.when(field.startswith('"'), inside).otherwise(field), white_space)
+
+    return F.transform(fields, text)
 
 
 def split_records(text: Column) -> Column:

@@ -12,7 +12,7 @@ from fishplate.operators.counting import count_by
 from fishplate.operators.profiling import melt
 from fishplate.operators.ranking import first_per_group
 
-MAX_LABELS = 1000
+MAX_LABELS = 500
 # A model tells this many values of a feature apart. Rarer and unseen values share the last one's code.
 MAX_CATEGORIES = 255
 # The commonest categories that get an indicator of their own in a linear model or a network.

@@ -76,9 +76,9 @@ def numbers_and_texts(rows: DataFrame, columns: Sequence[str], carry: Sequence[s
 
 
 def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Like ``select``, for costly columns that are filtered afterwards.
+    """Like ``select``, for costly columns that are afterwards filtered or used in a lambda.
 
-    Catalyst moves a filter below a projection by copying the projected expressions into it, which would
-    parse each cell once per test. It does not move one below a generator.
+    Catalyst copies projected expressions into such places, which would parse a cell once per test. It does
+    not copy them out of a generator.
     """
     return rows.select(F.inline(F.array(F.struct(*columns))))

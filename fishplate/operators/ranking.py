@@ -40,7 +40,8 @@ def first_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFram
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
-    Spark applies the limit before the shuffle too, so a hot group sends ``count`` rows per input task.
+    Up to a count of 1000, Spark applies the limit before the shuffle too, so that a hot group sends only
+    ``count`` rows per input task.
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, number).filter(F.col(name) <= count)

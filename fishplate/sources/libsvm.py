@@ -12,6 +12,7 @@ from fishplate.runtime.limits import collect_at_most
 from fishplate.sources.staged_csv import ParsedLines
 
 NO_LABEL = -1
+MAX_INDEX = 2**31 - 1
 MAX_DENSE_FEATURES = 4096
 
 _POSITION = ("line_id", "file_id", "line_no", "line_text")
@@ -21,27 +22,25 @@ _EXAMPLE = rf"\A{cells.NUMBER}(?: ++[0-9]++:{cells.NUMBER})*+\z"
 def read_examples(lines: DataFrame) -> ParsedLines:
     """``line_id``, ``label``, ``indices`` and ``feature_values``. Blank and ``#`` lines are skipped."""
     text = F.trim("line_text")
-    tokens = lines.filter((text != "") & ~text.startswith("#")).select(
-        *_POSITION, F.when(text.rlike(_EXAMPLE), F.array_remove(F.split(text, " "), "")).alias("tokens")
-    )
-    pairs = "slice(tokens, 2, size(tokens))"
-    value = cells.finite_sql("double(substring_index(pair, ':', -1))")
+    written = lines.filter((text != "") & ~text.startswith("#"))
+    matched = written.select(*_POSITION, F.when(text.rlike(_EXAMPLE), text).alias("example"))
     parsed = select_once(
-        tokens,
+        matched,
         *_POSITION,
-        F.expr(cells.finite_sql("double(tokens[0])")).alias("label"),
-        F.expr(f"transform({pairs}, pair -> try_cast(substring_index(pair, ':', 1) AS INT))").alias("indices"),
-        F.expr(f"transform({pairs}, pair -> {value})").alias("feature_values"),
+        F.substring_index("example", " ", 1).cast("double").alias("label"),
+        F.regexp_extract_all("example", F.lit(" ([0-9]++)")).cast("array<double>").alias("indices"),
+        F.regexp_extract_all("example", F.lit(":([^ ]++)")).cast("array<double>").alias("feature_values"),
     )
-    ascending = "array_sort(array_distinct(array_compact(indices))) = indices AND NOT array_contains(indices, 0)"
+    largest = F.greatest(F.abs("label"), F.array_max("feature_values"), -F.array_min("feature_values"))
     problem = (
         F.when(F.isnull("indices"), "not a label followed by index:value pairs")
-        .when(F.expr("label IS NULL OR size(array_compact(feature_values)) < size(indices)"), "number out of range")
-        .when(~F.expr(ascending), "indices are not positive and ascending")
+        .when(largest == float("inf"), "number out of range")
+        .when((F.array_min("indices") < 1) | (F.array_max("indices") > MAX_INDEX), "index out of range")
+        .when(F.sort_array(F.array_distinct("indices")) != F.col("indices"), "indices are not ascending")
     )
-    checked = parsed.withColumn("problem", problem)
+    checked, indices = parsed.withColumn("problem", problem), F.col("indices").try_cast("array<int>").alias("indices")
     return ParsedLines(
-        checked.filter(F.isnull("problem")).select("line_id", "label", "indices", "feature_values"),
+        checked.filter(F.isnull("problem")).select("line_id", "label", indices, "feature_values"),
         checked.filter(F.isnotnull("problem")).select(*_POSITION, "problem"),
     )
 
@@ -55,7 +54,7 @@ def with_dimension(examples: DataFrame) -> DataFrame:
 def densify(examples: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
     """One column ``feature_<index>`` for each index in use, 0 where absent, and the names of those columns."""
     in_use = examples.select(F.explode("indices").alias("index")).distinct()
-    indices = sorted(row["index"] for row in collect_at_most(in_use, MAX_DENSE_FEATURES, "features in use"))
+    indices = sorted(row["index"] for row in collect_at_most(in_use, MAX_DENSE_FEATURES, "features in use")) or [1]
     others = [name for name in examples.columns if name not in ("indices", "feature_values")]
     dense = examples.withColumn("entries", F.map_from_arrays("indices", "feature_values")).selectExpr(
         *others, *[f"coalesce(entries[{index}], 0) AS feature_{index}" for index in indices]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from fishplate.functions import csv
-from fishplate.functions.cells import identifier, literal, string_array_sql
-from fishplate.operators.cleaning import typed_sql
+from fishplate.functions.cells import identifier, literal, string_array_sql, white_space_sql
+from fishplate.operators.cleaning import select_once, typed_sql
 from fishplate.operators.joins import Lookup
 
 # What spreadsheets and data frames write for a missing value.
@@ -30,10 +30,9 @@ def read_positions(lines: DataFrame, width: int, positions: Mapping[str, int]) -
     """
     body = lines.filter(F.col("line_no") > 1)
     fits = csv.has_width(F.col("line_text"), width + 1)
-    fields = body.filter(fits).select("line_id", csv.split_fields(F.col("line_text")).alias("fields"))
-    picked = ", ".join(f"fields[{position + 1}]" for position in positions.values())
-    cells = fields.select("line_id", _cleaned(f"array({picked})").alias("cells"))
-    records = cells.selectExpr("line_id", *[f"cells[{i}] AS {identifier(name)}" for i, name in enumerate(positions)])
+    picked = F.expr(f"array({', '.join(f'fields[{position + 1}]' for position in positions.values())})")
+    named = [f"nullif(cells[{i}], '') AS {identifier(name)}" for i, name in enumerate(positions)]
+    records = _with_cells(body.filter(fits), picked).selectExpr("line_id", *named)
     return ParsedLines(records, _quarantine(body.filter(~fits), F.lit(width + 1)))
 
 
@@ -62,36 +61,32 @@ def read_by_header(lines: DataFrame, columns: Sequence[str]) -> ParsedLines:
     body = lines.filter(F.col("line_no") > 1)
     laid_out = Lookup.of(_layouts(lines, columns)).join_onto(body, ["file_id"])
     fits = F.coalesce(csv.field_count(F.col("line_text")) == F.col("width"), F.lit(False))
-    cells = (
-        laid_out.filter(fits)
-        .withColumn("fields", csv.split_fields(F.col("line_text")))
-        .withColumn("cells", _cleaned("fields"))
-        .withColumn("is_complete", F.expr("forall(named, position -> cells[position] IS NOT NULL)"))
-    )
-    picked = [f"cells[positions[{i}]] AS {identifier(name)}" for i, name in enumerate(columns)]
-    records = cells.selectExpr("line_id", *picked, "is_complete")
+    named = [f"nullif(cells[positions[{i}]], '') AS {identifier(name)}" for i, name in enumerate(columns)]
+    is_complete = "forall(named, position -> cells[position] <> '') AS is_complete"
+    records = _with_cells(laid_out.filter(fits), F.col("fields")).selectExpr("line_id", *named, is_complete)
     return ParsedLines(records, _quarantine(laid_out.filter(~fits), F.col("width")))
 
 
 def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file with a valid header: its width, where each wanted column is, and which cells have a name."""
-    headers = lines.filter(F.col("line_no") == 1).groupBy("file_id").agg(F.min_by("line_text", "line_id").alias("text"))
-    names = (
-        headers.filter(csv.is_valid(F.col("text")))
-        .select("file_id", csv.split_fields(F.col("text")).alias("fields"))
-        .select("file_id", _cleaned("slice(fields, 2, size(fields))").alias("names"))
-        .selectExpr("file_id", "transform(names, name -> replace(lower(name), ' ', '_')) AS names")
-    )
+    first_lines = lines.filter(F.col("line_no") == 1)
+    headers = first_lines.groupBy("file_id").agg(F.min_by("line_text", "line_id").alias("line_text"))
+    titles = _with_cells(headers.filter(csv.is_valid(F.col("line_text"))), F.expr("slice(fields, 2, size(fields))"))
+    names = titles.selectExpr("file_id", "transform(cells, title -> replace(lower(title), ' ', '_')) AS names")
     return names.selectExpr(
         "file_id",
         "size(names) + 1 AS width",
         f"transform({string_array_sql(columns)}, name -> nullif(int(array_position(names, name)), 0)) AS positions",
-        "array_compact(transform(names, (name, i) -> if(name IS NULL, NULL, i + 1))) AS named",
+        "array_compact(transform(names, (name, i) -> if(name = '', NULL, i + 1))) AS named",
     )
 
 
-def _cleaned(fields: str) -> Column:
-    return F.expr(f"transform({fields}, field -> {csv.cell_sql('field')})")
+def _with_cells(valid_lines: DataFrame, wanted: Column) -> DataFrame:
+    """Split lines into ``fields``, and add the trimmed text of the ``wanted`` ones as ``cells``."""
+    split = valid_lines.withColumns(
+        {"fields": csv.split_fields(F.col("line_text")), "white_space": F.expr(white_space_sql("line_text"))}
+    )
+    return select_once(split, "*").withColumn("cells", csv.field_texts(wanted, F.col("white_space")))
 
 
 def _quarantine(lines: DataFrame, width: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """The staging area, where each workbook file name is converted to CSV once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fishplate.functions import csv
@@ -11,6 +11,8 @@ from fishplate.sources import workbooks
 from fishplate.sources.batches import BatchFolder
 
 STAGED, REUSED = "staged", "reused"
+# Sheets are spread over subfolders, so that no folder grows huge and listing them takes few tasks.
+SHELVES_PER_TASK = 8
 COUNTS = ("n_columns", "n_rows", "n_cells")
 MANIFEST = (
     "workbook_id bigint, file_name string, status string, n_columns int, n_rows bigint, n_cells bigint, problem string"
@@ -51,7 +53,7 @@ class StagingArea:
             _manifest_entries(decoded).unionByName(reused, allowMissingColumns=True).write.parquet(entries)
             staged = self.spark.read.schema(MANIFEST).parquet(entries).filter(F.col("status") == STAGED)
             lines = _csv_lines(decoded.join(staged, "workbook_id", "semi"))
-            lines.write.partitionBy("workbook_id").text(storage.join(batch, "sheets"))
+            lines.write.partitionBy("shelf", "workbook_id").text(storage.join(batch, "sheets"))
 
     def lines(self) -> DataFrame:
         """All staged files as numbered lines, with the workbook as ``file_id``.
@@ -94,13 +96,10 @@ def _manifest_entries(decoded: DataFrame) -> DataFrame:
 
 
 def _csv_lines(sheet_rows: DataFrame) -> DataFrame:
-    """Each sheet's lines in order, the records numbered from 0 under an empty header cell."""
-    by_sheet = sheet_rows.repartition(task_count(sheet_rows.sparkSession), "workbook_id")
-    line = csv.format_record(F.array_prepend("cells", _record_number())).alias("line")
-    lines = by_sheet.select("workbook_id", "sheet_row", line)
-    return lines.sortWithinPartitions("workbook_id", "sheet_row").drop("sheet_row")
-
-
-def _record_number() -> Column:
-    position = F.row_number().over(Window.partitionBy("workbook_id").orderBy("sheet_row"))
-    return F.when(F.col("sheet_row") > 1, position - 2).cast("string")
+    """Each sheet's ``shelf`` and lines in order, the records numbered from 0 under an empty header cell."""
+    tasks, sheet = task_count(sheet_rows.sparkSession), ["shelf", "workbook_id"]
+    shelved = sheet_rows.withColumn("shelf", F.pmod(F.xxhash64("workbook_id"), SHELVES_PER_TASK * tasks))
+    position = F.row_number().over(Window.partitionBy(*sheet).orderBy("sheet_row"))
+    number = F.when(F.col("sheet_row") > 1, position - 2).cast("string")
+    lines = shelved.repartition(tasks, "shelf").withColumn("line", csv.format_record(F.array_prepend("cells", number)))
+    return lines.sortWithinPartitions(*sheet, "sheet_row").select(*sheet, "line")

@@ -49,7 +49,7 @@ def numbered_lines(spark: SparkSession, source: str, name: str) -> DataFrame:
 def plain_lines(spark: SparkSession, source: str, name: str) -> DataFrame:
     """``line_text`` alone, from the table ``name`` or from text files."""
     if _holds_tables(spark, source):
-        return read_table(spark, source, name, schemas.PLAIN_LINES)
+        return spread(read_table(spark, source, name, schemas.PLAIN_LINES))
     return spark.read.schema(schemas.PLAIN_LINES).text(source)
 
 

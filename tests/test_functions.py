@@ -65,12 +65,11 @@ def test_csv_survives_formatting_and_splitting(spark):
     line = F.col("line")
     for row in lines.select(
         "*",
-        strict_csv.split_fields(line).alias("fields"),
-        F.expr(f"transform(fields, field -> {strict_csv.cell_sql('field')}) AS parsed"),
+        strict_csv.field_texts(strict_csv.split_fields(line), F.lit(cells.WHITE_SPACE)).alias("parsed"),
         strict_csv.field_count(line).alias("width"),
         strict_csv.has_width(line, 4).alias("fits"),
     ).collect():
-        assert (row.parsed, row.width, row.fits) == ([cell.strip() or None for cell in row.cells], 4, True)
+        assert (row.parsed, row.width, row.fits) == ([cell.strip() for cell in row.cells], 4, True)
         if len(row.line) < csv.field_size_limit():
             assert next(csv.reader(io.StringIO(row.line))) == row.cells
 

@@ -107,7 +107,7 @@ def test_the_first_usable_delivery_is_staged_once(spark, tmp_path, any_limits):
     source, output = write_tables(tmp_path, defect_workbooks=deliveries), tmp_path / "out"
     assert_rows(ingestion.stage_workbooks(spark, source, output), expected)
 
-    (staged,) = output.glob("staging/*/sheets/workbook_id=3/part-*")
+    (staged,) = output.glob("staging/*/sheets/*/workbook_id=3/part-*")
     with staged.open(encoding="utf-8", newline="") as file:
         assert list(csv.reader(file)) == [
             ["", *HEADER, "", ""],
@@ -116,11 +116,11 @@ def test_the_first_usable_delivery_is_staged_once(spark, tmp_path, any_limits):
             ["2", "", "", "", "", " "],
         ]
 
-    files = set(output.glob("staging/*/sheets/*/part-*"))
+    files = set(output.glob("staging/*/sheets/*/*/part-*"))
     assert_rows(ingestion.stage_workbooks(spark, source, output), expected)
     write_tables(tmp_path, part=1, defect_workbooks=[delivery(20, "a.xlsx", 9, workbook(SHEET))])
     assert_rows(ingestion.stage_workbooks(spark, source, output), [*expected, (20, "a.xlsx", "reused", *[None] * 3)])
-    assert set(output.glob("staging/*/sheets/*/part-*")) == files
+    assert set(output.glob("staging/*/sheets/*/*/part-*")) == files
 
 
 def test_profile_ignores_what_a_stopped_run_left_and_repeats_from_staged_files(spark, tmp_path):
