@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+LEAF_POINTS = 96
 QUERIES_PER_BLOCK = 4096
 
 
@@ -59,10 +60,13 @@ class KdTree:
     so that they also hold for the points that were not drawn.
     """
 
-    def __init__(self, points: np.ndarray, metric: Metric, min_leaf: int, max_leaf: int, is_sample: bool = False):
+    def __init__(
+        self, points: np.ndarray, metric: Metric, min_leaf: int, max_leaf: int = LEAF_POINTS, is_sample: bool = False
+    ):
         self.points, self.metric = points, metric
         unbounded = np.full(points.shape[1], np.inf)
         self.nodes = [_Node(np.arange(len(points)), -unbounded, unbounded)]
+        # Dividing a node appends its children, which this loop then reaches in turn.
         for node in self.nodes:
             inside = points[node.members]
             low, high = inside.min(axis=0), inside.max(axis=0)

@@ -9,6 +9,7 @@ this reach holds enough points. A cell that is still too full, of points or of q
 """
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql.types import LongType, StructType
 from fishplate.functions.draws import uniform
 from fishplate.kernels.arrays import to_matrix
 from fishplate.kernels.kdtree import SQUARED_EUCLIDEAN, KdTree, Metric
+from fishplate.kernels.linkage import chain_roots
 from fishplate.operators.components import connected_components
 from fishplate.operators.joins import TILE, stack, tile
 from fishplate.operators.ranking import first_per_group
@@ -30,13 +32,14 @@ from fishplate.runtime.parallel import group_for_python, group_sizes
 from fishplate.runtime.storage import scratch_table
 
 PLACE = ("place_hash", "space", "vector")
-LEAF_POINTS = 96
 SAMPLE_PER_CELL = 256
 # The sample holds at most this many coordinates, whatever the size of the input.
 MAX_SAMPLE_VALUES = 8_000_000
+# Descending a large tree costs time per node, so many Arrow batches descend together.
+BATCHES_PER_DESCENT = 50
 
 # Given a tree, vectors and the rows they come from: the cells, each with the positions that go there.
-Router = Callable[[KdTree, np.ndarray, pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]
+Router = Callable[[KdTree, np.ndarray, pa.Table], Iterator[tuple[int, np.ndarray]]]
 
 
 def nearest(points: DataFrame, queries: DataFrame, k: int, metric: Metric = SQUARED_EUCLIDEAN) -> DataFrame:
@@ -49,7 +52,7 @@ def nearest(points: DataFrame, queries: DataFrame, k: int, metric: Metric = SQUA
     def search(tile_points: pa.Table, tile_queries: pa.Table) -> pa.Table:
         tile_points = tile_points.sort_by("id")
         vectors, sought = to_matrix(tile_points["vector"]), to_matrix(tile_queries["vector"])
-        found = KdTree(vectors, metric, k, LEAF_POINTS).nearest(sought, k)
+        found = KdTree(vectors, metric, min_leaf=k).nearest(sought, k)
         distances = metric.exact(sought[:, None], vectors[found]).ravel()
         neighbours = pa.StructArray.from_arrays(
             [distances.round(metric.decimals), tile_points["id"].take(found.ravel()).combine_chunks(), distances],
@@ -82,14 +85,12 @@ def single_linkage(points: DataFrame, metric: Metric) -> DataFrame:
     """
 
     def link(tile_points: pa.Table, tile_queries: pa.Table) -> pa.Table:
-        tree = KdTree(to_matrix(tile_points["vector"]), metric, 1, LEAF_POINTS)
         both = pa.concat_tables([side.select(["space", "id"]) for side in (tile_points, tile_queries)])
-        order = pc.sort_indices(both, [("id", "ascending")]).to_numpy()
-        rank, roots = order.argsort(), np.arange(len(both))
-        for query, point in tree.matches(to_matrix(tile_queries["vector"]), tile_queries["radius"].to_numpy()):
-            _unite(roots, rank[point], rank[len(tile_points) + query])
-        both = both.take(order)
-        return pa.table({"space": both["space"], "node": both["id"], "root": both["id"].take(roots)})
+        by_id = pc.sort_indices(both, [("id", "ascending")]).to_numpy()
+        vectors = to_matrix(tile_points["vector"]), to_matrix(tile_queries["vector"])
+        roots = chain_roots(*vectors, tile_queries["radius"].to_numpy(), by_id.argsort(), metric)
+        ids = both["id"].take(by_id)
+        return pa.table({"space": both["space"], "node": ids, "root": ids.take(roots)})
 
     points = scratch_table(points)
     tiles, _ = _cogroup(points, points, metric, 1, lambda tree, at, rows: tree.reached(at, rows["radius"].to_numpy()))
@@ -150,30 +151,23 @@ def _to_cells(rows: DataFrame, trees: dict[int, KdTree], route: Router) -> DataF
         return rows.withColumn("cell", F.lit(0).cast("long"))
 
     def route_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, part in _by_tree(batch):
+        while chunk := list(islice(batches, BATCHES_PER_DESCENT)):
+            for key, part in _by_tree(pa.Table.from_batches(chunk)):
                 whole = [(0, np.arange(len(part)))]
                 cells, positions = zip(*(route(trees[key], to_matrix(part["vector"]), part) if key in trees else whole))
                 cell = pa.array(np.repeat(cells, list(map(len, positions))))
-                yield part.take(np.concatenate(positions)).drop_columns("tree").append_column("cell", cell)
+                routed = part.take(np.concatenate(positions)).drop_columns("tree").append_column("cell", cell)
+                yield from routed.to_batches()
 
     schema = StructType(list(rows.schema)).add("cell", LongType())
     return scratch_table(rows.withColumn("tree", F.xxhash64("space")).mapInArrow(route_batches, schema))
 
 
-def _by_tree(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+def _by_tree(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
     rows = rows.sort_by("tree")
     keys, starts, sizes = np.unique(rows["tree"].to_numpy(), return_index=True, return_counts=True)
     return ((int(key), rows.slice(start, size)) for key, start, size in zip(keys, starts, sizes))
 
 
-def _unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
-    """Merge the sets of each two positions, keeping ``roots`` at every set's lowest position."""
-    while (roots[first] != roots[second]).any():
-        np.minimum.at(roots, np.maximum(roots[first], roots[second]), np.minimum(roots[first], roots[second]))
-        while (roots != roots[roots]).any():
-            roots[:] = roots[roots]
-
-
 def _type(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()

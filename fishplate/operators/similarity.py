@@ -81,7 +81,7 @@ def merge_regions(profiles: DataFrame, region: Sequence[str], thresholds: Sequen
     return groups.select("space.*", F.col("id").alias(inner), F.col("root").alias("region_group"))
 
 
-def group_sizes(groups: DataFrame, outer: str) -> DataFrame:
+def member_counts(groups: DataFrame, outer: str) -> DataFrame:
     """The number of inner regions in each group of ``merge_regions``."""
     return groups.groupBy(outer, "threshold", "region_group").agg(F.count("*").cast("int").alias("group_size"))
 

@@ -44,7 +44,7 @@ def merge_regions(spark: SparkSession, source: str, *, threshold: float = MERGE_
     """Merge the subdivisions of a division whose rail defect distributions are alike."""
     profiles = _rail_profiles(spark, source)
     groups = similarity.merge_regions(profiles, RAIL_REGION, [threshold])
-    sized = groups.join(similarity.group_sizes(groups, "division"), list(MERGED_REGION))
+    sized = groups.join(similarity.member_counts(groups, "division"), list(MERGED_REGION))
     return sized.join(profiles, list(RAIL_REGION)).select(*RAIL_REGION, "n_rows", "region_group", "group_size")
 
 
@@ -54,7 +54,7 @@ def merge_threshold_sweep(
     """Help to choose the merge threshold, by showing how each division groups at several values."""
     groups = similarity.merge_regions(_rail_profiles(spark, source), RAIL_REGION, thresholds)
     return (
-        similarity.group_sizes(groups, "division")
+        similarity.member_counts(groups, "division")
         .groupBy("division", "threshold")
         .agg(
             F.count("*").cast("int").alias("n_groups"),
@@ -87,7 +87,7 @@ def models_by_merged_region(
     trees = fit(learner, training_rows(examples), railroad.GEOMETRY_FEATURES, GEOMETRY_LABEL)
 
     counts = evaluation.holdout_counts(trees, examples, by=MERGED_REGION)
-    sizes = similarity.group_sizes(groups.table, "division")
+    sizes = similarity.member_counts(groups.table, "division")
     scores = sizes.join(evaluation.holdout_scores(counts, GEOMETRY_LABEL, MERGED_REGION), list(MERGED_REGION), "left")
     written = Output(spark, output_dir).tables(
         distances=similarity.distance_matrix(profiles, GEOMETRY_REGION),

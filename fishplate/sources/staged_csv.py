@@ -42,14 +42,16 @@ def read_typed(lines: DataFrame, schema: StructType, missing: Sequence[str] = MI
     A cell that is neither missing nor of its column's type becomes null and counts in ``n_bad_cells``.
     """
     texts, malformed = read_positions(lines, len(schema), {field.name: i for i, field in enumerate(schema)})
-    markers = ", ".join(map(literal, ["", *missing]))
-    names = [identifier(field.name) for field in schema]
-    texts = texts.selectExpr("line_id", *[f"if({name} IN ({markers}), NULL, {name}) AS {name}" for name in names])
+    names, markers = [identifier(field.name) for field in schema], string_array_sql(missing)
+    unmarked = [f"if(array_contains({markers}, {name}), NULL, {name}) AS {name}" for name in names]
+    texts = texts.selectExpr("line_id", *unmarked)
 
+    # The bad cells are those that are filled before conversion and empty after it.
     conversions = {identifier(field.name): typed_sql(field) for field in schema if field.dataType != StringType()}
-    n_filled = " + ".join(["0", *[f"int({name} IS NOT NULL)" for name in conversions]])
-    typed = texts.selectExpr("line_id", *[f"{conversions.get(n, n)} AS {n}" for n in names], f"{n_filled} AS _filled")
-    return ParsedLines(typed.selectExpr("line_id", *names, f"_filled - ({n_filled}) AS n_bad_cells"), malformed)
+    n_filled = " + ".join(f"int({name} IS NOT NULL)" for name in conversions) or "0"
+    converted = [f"{conversions.get(name, name)} AS {name}" for name in names]
+    typed = texts.selectExpr("line_id", f"{n_filled} AS filled_before", *converted)
+    return ParsedLines(typed.selectExpr("line_id", *names, f"filled_before - ({n_filled}) AS n_bad_cells"), malformed)
 
 
 def read_by_header(lines: DataFrame, columns: Sequence[str]) -> ParsedLines:
@@ -61,9 +63,9 @@ def read_by_header(lines: DataFrame, columns: Sequence[str]) -> ParsedLines:
     body = lines.filter(F.col("line_no") > 1)
     laid_out = Lookup.of(_layouts(lines, columns)).join_onto(body, ["file_id"])
     fits = F.coalesce(csv.field_count(F.col("line_text")) == F.col("width"), F.lit(False))
-    named = [f"nullif(cells[positions[{i}]], '') AS {identifier(name)}" for i, name in enumerate(columns)]
+    texts = [f"nullif(cells[positions[{i}]], '') AS {identifier(name)}" for i, name in enumerate(columns)]
     is_complete = "forall(named, position -> cells[position] <> '') AS is_complete"
-    records = _with_cells(laid_out.filter(fits), F.col("fields")).selectExpr("line_id", *named, is_complete)
+    records = _with_cells(laid_out.filter(fits), F.col("fields")).selectExpr("line_id", *texts, is_complete)
     return ParsedLines(records, _quarantine(laid_out.filter(~fits), F.col("width")))
 
 
