@@ -19,6 +19,7 @@ from fishplate.functions.draws import SEED
 from fishplate.ml.classifier import Classifier, Untrained
 from fishplate.ml.features import Encoder
 from fishplate.operators.cleaning import is_complete
+from fishplate.operators.counting import tally
 from fishplate.runtime import storage
 
 TREE_DEPTH = 8
@@ -36,7 +37,9 @@ class MllibClassifier(Classifier):
     def fit(cls, estimator: Estimator, train: DataFrame, encoder: Encoder, vector: Column) -> "MllibClassifier":
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(encoder.labels)}}
         label = encoder.label_code().cast("double").alias("label", metadata=nominal)
-        model = estimator.fit(train.select(label, vector))
+        is_weighted = estimator.hasParam("weightCol") and estimator.isSet("weightCol")
+        weight = [estimator.getOrDefault("weightCol")] if is_weighted else []
+        model = estimator.fit(train.select(label, vector, *weight))
         _drop_summary(model, train.sparkSession)
         return cls(encoder, vector, model)
 
@@ -60,6 +63,10 @@ class MllibClassifier(Classifier):
 def decision_tree(train: DataFrame, encoder: Encoder, max_depth: int = TREE_DEPTH) -> MllibClassifier:
     """A Gini tree. Categories are split as unordered sets."""
     tree = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=_bins(encoder), seed=SEED)
+    if not encoder.features.numeric:
+        # Categories alone allow few distinct rows, and their counts give the same tree as all the rows.
+        train = tally(train, encoder.label, *encoder.features.categorical)
+        tree.setWeightCol("n_rows")
     return MllibClassifier.fit(tree, train, encoder, _tree_vector(encoder))
 
 
@@ -84,8 +91,12 @@ def perceptron(
 
 def logistic_regression(train: DataFrame, encoder: Encoder, iterations: int = 20) -> MllibClassifier:
     """A lightly penalized logistic regression, for when the probabilities themselves are the result."""
-    regression = LogisticRegression(regParam=1e-4, maxIter=iterations, tol=1e-4)
-    return MllibClassifier.fit(regression, train, encoder, _vector(encoder.standardized(train)).alias("features"))
+    return any_estimator(train, encoder, LogisticRegression(regParam=1e-4, maxIter=iterations, tol=1e-4))
+
+
+def any_estimator(train: DataFrame, encoder: Encoder, estimator: Estimator) -> MllibClassifier:
+    """Fit any MLlib classifier that gives probabilities, on standardized numbers and category indicators."""
+    return MllibClassifier.fit(estimator, train, encoder, _vector(encoder.standardized(train)).alias("features"))
 
 
 def save_tree(spark: SparkSession, tree: Classifier, folder: str) -> None:

@@ -41,7 +41,7 @@ def read_rules(spark: SparkSession, folder: str) -> list[Rule]:
 
     def walk(saved_id: int, node_id: int) -> Iterator[Rule]:
         node = nodes[saved_id]
-        outcome = node.rawCount, encoder.labels[int(node.prediction)], max(node.impurity, 0.0)
+        outcome = round(sum(node.impurityStats)), encoder.labels[int(node.prediction)], max(node.impurity, 0.0)
         if node.leftChild < 0:
             yield Rule(node_id, None, None, None, *outcome)
             return

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fishplate.ml import evaluation, knn, mllib
 from fishplate.ml.classifier import Learner, fit, training_rows
 from fishplate.ml.features import Features
+from fishplate.operators.encoding import TEST_FRACTION
 from fishplate.operators.joins import stack
 from fishplate.plans.datasets import rail_examples
 from fishplate.railroad import FOCUS_TYPE, JOINT_WELD_FEATURES, RAIL_LABEL, SIX_FEATURES
@@ -23,18 +24,25 @@ LEARNERS: dict[str, Learner] = {
 }
 
 
-def compare_models(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Train four kinds of classifier on six rail features and compare their accuracy."""
-    return _compare(spark, source, Output(spark, output_dir), SIX_FEATURES)
+def compare_models(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, test_fraction: float = TEST_FRACTION
+) -> DataFrame:
+    """Train four kinds of classifier on six rail features and compare their accuracy.
 
+    Besides the scores it writes each model's histogram of one type's probability and the tree's confusion matrix.
+    """
+    return _compare(spark, source, Output(spark, output_dir), SIX_FEATURES, test_fraction)
 
-def compare_models_joint_weld(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+
+def compare_models_joint_weld(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, test_fraction: float = TEST_FRACTION
+) -> DataFrame:
     """Compare the four classifiers on the few records that say whether the flaw is at a joint or a weld."""
-    return _compare(spark, source, Output(spark, output_dir), JOINT_WELD_FEATURES)
+    return _compare(spark, source, Output(spark, output_dir), JOINT_WELD_FEATURES, test_fraction)
 
 
-def _compare(spark: SparkSession, source: str, output: Output, features: Features) -> DataFrame:
-    examples = rail_examples(spark, source, features)
+def _compare(spark: SparkSession, source: str, output: Output, features: Features, test_fraction: float) -> DataFrame:
+    examples = rail_examples(spark, source, features, test_fraction=test_fraction)
 
     def outcomes(learner: Learner) -> DataFrame:
         model = fit(learner, training_rows(examples), features, RAIL_LABEL)

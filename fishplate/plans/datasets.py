@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fishplate import railroad
 from fishplate.ml.features import Features
 from fishplate.operators.cleaning import below, complete_records
-from fishplate.operators.encoding import family_of, with_split
+from fishplate.operators.encoding import TEST_FRACTION, family_of, with_split
 from fishplate.runtime.parallel import spread
 from fishplate.runtime.storage import scratch_table
 from fishplate.sources import tables
@@ -17,9 +17,9 @@ from fishplate.sources.schemas import ROW_ID
 SUPERCLASS = "superclass"
 
 
-def as_examples(records: DataFrame) -> DataFrame:
+def as_examples(records: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Split cleaned records by ``is_test`` and store them, since training and testing read them many times."""
-    return scratch_table(with_split(records, ROW_ID))
+    return scratch_table(with_split(records, ROW_ID, test_fraction))
 
 
 def usable_rail(
@@ -30,10 +30,12 @@ def usable_rail(
     return complete_records(in_bounds, [*required, *features.names], carry=[ROW_ID, *carry])
 
 
-def rail_examples(spark: SparkSession, source: str, features: Features, by: Sequence[str] = ()) -> DataFrame:
+def rail_examples(
+    spark: SparkSession, source: str, features: Features, by: Sequence[str] = (), test_fraction: float = TEST_FRACTION
+) -> DataFrame:
     """The usable labelled rail records that have the columns ``by``, split by ``is_test``."""
     raw = spread(tables.rail_defects(spark, source))
-    return as_examples(usable_rail(raw, features, [*by, railroad.RAIL_LABEL]))
+    return as_examples(usable_rail(raw, features, [*by, railroad.RAIL_LABEL]), test_fraction)
 
 
 def with_superclass(records: DataFrame) -> DataFrame:

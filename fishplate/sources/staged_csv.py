@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from fishplate.functions import csv
-from fishplate.functions.cells import identifier, literal, string_array_sql, white_space_sql
+from fishplate.functions.cells import identifier, string_array_sql, white_space_sql
 from fishplate.operators.cleaning import select_once, typed_sql
 from fishplate.operators.joins import Lookup
 
