@@ -9,3 +9,8 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
     return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def to_lists(values: pa.Array, length: int) -> pa.ListArray:
+    """Consecutive values as lists of equal ``length``."""
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length), values)

@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fishplate.kernels.arrays import to_lists, to_matrix
 from fishplate.ml.blocks import row_blocks
 from fishplate.ml.classifier import Classifier
 from fishplate.ml.features import Encoder
@@ -28,10 +30,15 @@ class LinearClassifier(Classifier):
         self.inputs, self.weights = inputs, weights
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
-        # Inputs that cannot be null spare every product a check, and keep the generated code short.
-        inputs = {f"_input_{index}": F.coalesce(column, F.lit(0.0)) for index, column in enumerate(self.inputs)}
-        margins = [" + ".join(f"{w!r}D * {name}" for w, name in zip(row, inputs)) for row in self.weights.tolist()]
-        return rows.withColumns(inputs).select(*rows.columns, F.expr(f"array({', '.join(margins)}) AS scores"))
+        """One matrix product per batch. As an expression it would be a method too long for the JVM to compile."""
+        weights = self.weights
+
+        @F.arrow_udf("array<double>")
+        def margins(inputs: pa.Array) -> pa.Array:
+            # Unlike BLAS, einsum adds in the same order for every row, so equal rows get equal margins.
+            return to_lists(pa.array(np.einsum("ri,li->rl", to_matrix(inputs), weights).ravel()), len(weights))
+
+        return rows.withColumn("scores", margins(F.array(*self.inputs)))
 
 
 def linear_svm(train: DataFrame, encoder: Encoder, penalty: float = 1.0, iterations: int = 15) -> LinearClassifier:

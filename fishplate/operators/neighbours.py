@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructType
 
 from fishplate.functions.draws import uniform
-from fishplate.kernels.arrays import to_matrix
+from fishplate.kernels.arrays import to_lists, to_matrix
 from fishplate.kernels.kdtree import SQUARED_EUCLIDEAN, KdTree, Metric
 from fishplate.kernels.linkage import chain_roots
 from fishplate.operators.components import connected_components
@@ -58,7 +58,7 @@ def nearest(points: DataFrame, queries: DataFrame, k: int, metric: Metric = SQUA
             [distances.round(metric.decimals), tile_points["id"].take(found.ravel()).combine_chunks(), distances],
             ["compared", "id", "distance"],
         )
-        lists = pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1]), neighbours)
+        lists = to_lists(neighbours, found.shape[1])
         return tile_queries.select(["space", "id"]).append_column("neighbours", lists)
 
     # Of identical points only the k lowest ids can ever be chosen, which disarms a hot point.
