@@ -41,16 +41,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, for records: as Parquet, which is far smaller and lets readers skip columns.
-
-    The table's folder is new, and is removed when the application ends.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared folder, which is removed when the application ends."""
     path = fresh_folder(spark, "scratch")
-    rows.write.parquet(path)
     file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
     file_system.deleteOnExit(located)
+    return file_system.makeQualified(located).toString()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for records: as Parquet, which is far smaller and lets readers skip columns."""
+    spark = rows.sparkSession
+    path = join(scratch_folder(spark), "rows")
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
