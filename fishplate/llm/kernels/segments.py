@@ -46,7 +46,7 @@ class Similarity:
 
     def bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A pair meets in the band of its smaller set. Returns each set's number once per band, and those bands."""
-        lowest = _band_of(-(-sizes * self.threshold.denominator // self.threshold.numerator))
+        lowest = _band_of(-(-sizes * self.threshold.numerator // self.threshold.denominator))
         counts = np.where(sizes > 0, _band_of(sizes) - lowest + 1, 0)
         return owners_of(counts), ranges(lowest, counts)
 
