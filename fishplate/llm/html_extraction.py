@@ -16,8 +16,9 @@ from fishplate.llm.kernels.dom import Forest
 from fishplate.llm.kernels.dom_features import Nodes
 from fishplate.llm.kernels.ragged import from_binaries, to_binaries
 from fishplate.llm.kernels.words import as_bytes
-from fishplate.llm.steps import bounded_sample, stored
+from fishplate.llm.steps import stored
 from fishplate.llm.tasks import map_chunks, text_function
+from fishplate.operators.ranking import bounded_sample
 
 MAX_TRAINING_NODES = 60_000
 N_TREES = 50

@@ -108,6 +108,18 @@ LOOKALIKES = (
     "See the LICENSE file for details",
 )
 
+# Phrases that stand beside notices of any family.
+NEUTRAL_PHRASES = (
+    "This work is licensed",
+    "This software is released",
+    "The text is available",
+    "License, version 2.0",
+    "License, version 3",
+    "or any later version",
+    "see the LICENSE file for details",
+    "Copyright the authors",
+)
+
 # Words that say nothing about a licence, alone or in pairs.
 FUNCTION_WORDS = frozenset(
     "a an and any are as at be by can for from her in into is it may no not of on one or she that the this to was "

@@ -7,22 +7,26 @@ once the paragraph also holds most of one of the family's templates.
 
 import json
 import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fishplate.functions.cells import literal
 from fishplate.functions.draws import uniform
-from fishplate.llm.columns import let, text_or_empty
-from fishplate.llm.licence_notices import FUNCTION_WORDS, LOOKALIKES, TEMPLATES
-from fishplate.llm.steps import bounded_sample, stored
+from fishplate.llm.columns import let
+from fishplate.llm.licence_notices import FUNCTION_WORDS, LOOKALIKES, NEUTRAL_PHRASES, TEMPLATES
+from fishplate.llm.steps import stored
+from fishplate.operators.ranking import bounded_sample
 
 UNKNOWN = "unknown"
 PARAGRAPH_BREAK = "\n"
+WORD = r"[\p{L}\d]+"
 MIN_SIMILARITY = 0.6
 MAX_BACKGROUND_DOCUMENTS = 300
 MAX_BACKGROUND_PARAGRAPHS = 2000
@@ -81,15 +85,13 @@ def fit_licence_model(
 
     sampled = bounded_sample(docs.select("text"), max_documents)
     paragraphs = stored(sampled.select(F.explode(F.split("text", PARAGRAPH_BREAK)).alias("text")).distinct())
-    background = bounded_sample(paragraphs, max_paragraphs).select(
-        F.lit(0).alias("label"), _features(_words(F.col("text")), vocabulary).alias("grams"), uniform("text").alias("lot")
-    )
+    background = bounded_sample(paragraphs, max_paragraphs).withColumns({"label": F.lit(0), "lot": uniform("text")})
+    variants = _variants(docs.sparkSession, [wordings[label] for label in classes]).withColumn("is_sure", F.lit(True))
+    examples = variants.unionByName(background, allowMissingColumns=True).repartition(1).sortWithinPartitions("lot")
+    examples = stored(examples.withColumn("grams", _features(PARAGRAPH_BREAK, vocabulary)[0]).drop("text"))
     every_template = _constant([grams for own in template_grams.values() for grams in own], "array<array<string>>")
     is_suspect = F.exists(every_template, lambda own: 3 * F.size(F.array_intersect(own, "grams")) > F.size(own))
-    variants = _variants(docs, [(classes.index(label), text) for label, own in wordings.items() for text in own])
-    variants = variants.select("label", _features(F.col("words"), vocabulary).alias("grams"), "lot")
-    examples = variants.union(background.filter(~is_suspect)).repartition(1).sortWithinPartitions("lot")
-    examples = stored(examples)
+    examples = examples.filter(F.col("is_sure") | ~is_suspect)
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     learner = LogisticRegression(family="multinomial", regParam=REGULARIZATION, standardization=False, tol=1e-4)
@@ -114,15 +116,14 @@ def scan_licences(
     repeated and all columns but ``name`` are unchanged.
     """
 
-    def notice(paragraph: Column, number: Column) -> Column:
-        grams = let(_words(paragraph), lambda words: _features(words, list(model.weights)))
-        return let(grams, lambda own: F.when(F.size(own) > 0, model.finding(own).withField("paragraph", number)))
+    def notice(grams: Column, number: Column) -> Column:
+        return F.when(F.size(grams) > 0, model.finding(grams).withField("paragraph", number))
 
     def confirmed(found: Column) -> Column:
         fields = (found[field].alias(field) for field in ("paragraph", "family", "probability", "similarity"))
         return F.struct(*fields, (found["similarity"] >= min_similarity).alias("confirmed"))
 
-    classified = F.transform(F.split(text_or_empty(), paragraph_break), notice)
+    classified = F.transform(_features(paragraph_break, list(model.weights)), notice)
     return docs.withColumn(name, F.transform(F.filter(classified, lambda found: found["family"] != UNKNOWN), confirmed))
 
 
@@ -131,20 +132,26 @@ def confirmed_families(notices: Column | str) -> Column:
     return F.array_sort(F.array_distinct(F.filter(notices, lambda notice: notice["confirmed"])["family"]))
 
 
-def _words(paragraph: Column) -> Column:
-    return F.regexp_extract_all(F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens")), F.lit(r"[\p{L}\d]+"), 0)
-
+def _features(paragraph_break: str, vocabulary: list[str]) -> Column:
+    """For each paragraph of ``text``, its distinct words and word pairs that the vocabulary holds.
 
-def _features(words: Column, vocabulary: list[str]) -> Column:
-    """The distinct words and word pairs that the vocabulary holds. Most paragraphs are settled by their words."""
+    Every entry of the vocabulary has a telling word, so a paragraph without any is settled before pairs are formed.
+    """
     telling = sorted({word for gram in vocabulary for word in gram.split() if _is_telling(word)})
-    pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
-    known = F.array_distinct(F.filter(F.concat(words, pairs), lambda gram: gram.isin(vocabulary)))
-    return F.when(F.exists(words, lambda word: word.isin(telling)), known).otherwise(F.array().cast("array<string>"))
+    is_telling, is_known = (f"gram -> gram IN ({', '.join(map(literal, own))})" for own in (telling, vocabulary))
+    paragraphs = f"split(coalesce(text, ''), {literal(paragraph_break)})"
+    words = f"regexp_extract_all(replace(lower(paragraph), 'licenc', 'licens'), {literal(WORD)}, 0)"
+    pairs = "transform(words, (word, place) -> word || ' ' || get(words, place + 1))"
+    known = f"if(exists(words, {is_telling}), array_distinct(filter(words || {pairs}, {is_known})), array())"
+    return F.expr(f"transform(transform({paragraphs}, paragraph -> {words}), words -> {known})")
+
+
+def _words_of(wording: str) -> list[str]:
+    return re.findall(r"[^\W_]+", wording.lower().replace("licenc", "licens"))
 
 
 def _grams_of(wording: str) -> list[str]:
-    words = re.findall(r"[^\W_]+", wording.lower().replace("licenc", "licens"))
+    words = _words_of(wording)
     return sorted({" ".join(gram) for gram in (*zip(words), *pairwise(words)) if any(map(_is_telling, gram))})
 
 
@@ -152,14 +159,24 @@ def _is_telling(word: str) -> bool:
     return len(word) > 1 and not word.isdigit() and word not in FUNCTION_WORDS
 
 
-def _variants(docs: DataFrame, wordings: list[tuple[int, str]]) -> DataFrame:
-    """Each wording with some words left out, and, as ``unknown``, each of its words alone."""
-    listed = _constant([{"label": label, "text": text} for label, text in wordings], "array<struct<label: int, text: string>>")
-    rows = docs.sparkSession.range(VARIANTS_PER_WORDING, numPartitions=1).select("id", F.inline(listed))
-    words = _words(F.col("text"))
-    thinned = F.filter(words, lambda word, place: uniform("id", "text", place) >= WORD_DROPOUT)
-    alone = rows.filter(F.col("id") < F.size(words)).select(F.lit(0), F.array(words[F.col("id")]), uniform("text", "id"))
-    return rows.select("label", thinned.alias("words"), uniform("id", "text").alias("lot")).union(alone)
+def _variants(spark: SparkSession, wordings: Sequence[Sequence[str]]) -> DataFrame:
+    """``label``, ``text`` and a random ``lot`` for variants of the wordings of each label.
+
+    A variant gains a neutral phrase and loses some words, though none that few labels use. Each word alone is an
+    example of ``unknown``.
+    """
+    users = Counter(word for own in wordings for word in set(_words_of(" ".join(own))))
+    listed = [
+        {"label": label, "words": (words := _words_of(text)), "rare": [word for word in words if users[word] <= 2]}
+        for label, own in enumerate(wordings)
+        for text in own
+    ]
+    listed = _constant(listed, "array<struct<label: int, words: array<string>, rare: array<string>>>")
+    rows = spark.range(VARIANTS_PER_WORDING, numPartitions=1).select("id", F.inline(listed))
+    kept = F.filter("words", lambda word, at: F.array_contains("rare", word) | (uniform("id", "words", at) >= WORD_DROPOUT))
+    phrase = F.get(F.lit(list(NEUTRAL_PHRASES)), (F.col("id") % (2 * len(NEUTRAL_PHRASES))).cast("int"))
+    varied = rows.select("label", F.concat_ws(" ", kept, phrase).alias("text"), uniform("id", "words").alias("lot"))
+    return varied.union(rows.select(F.lit(0), F.get("words", F.col("id").cast("int")), uniform("words", "id"))).dropna()
 
 
 def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
