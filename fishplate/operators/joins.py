@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from fishplate.runtime import limits
 from fishplate.runtime.parallel import task_count
@@ -14,7 +15,7 @@ from fishplate.runtime.storage import checkpoint
 
 # A key outside the hottest ten thousand holds under a ten-thousandth of the rows and needs no salt.
 MAX_SALTED_KEYS = 10_000
-BYTES_PER_FIELD = 16
+BYTES_PER_VALUE = 16
 TILE = ("_left_part", "_right_part")
 
 
@@ -33,7 +34,7 @@ class Lookup:
     def parts(cls, table: DataFrame, conditions: Sequence[Column]) -> list["Lookup"]:
         """One lookup per condition on ``table``, all measured in the same pass."""
         table = checkpoint(table)
-        row_bytes = F.octet_length(F.struct("*").cast("string")) + BYTES_PER_FIELD * len(table.columns)
+        row_bytes = sum(_bytes(table[position], field.dataType) for position, field in enumerate(table.schema))
         sizes = table.agg(*[F.sum(F.when(condition, row_bytes)) for condition in conditions]).first()
         limit = limits.broadcast_bytes(table.sparkSession)
         return [cls(table.filter(condition), (size or 0) <= limit) for condition, size in zip(conditions, sizes)]
@@ -49,18 +50,20 @@ class Lookup:
         return salted_join(rows, self.table, keys, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", n_rows: Column | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join that deals the rows of each hot key over many tasks.
 
     Only the lookup rows of hot keys are copied, once per salt. The salt mixes in the partition, so even
-    identical rows spread out.
+    identical rows spread out. The keys are counted first, unless the lookup knows their ``n_rows``.
     """
     spark = rows.sparkSession
     limit = limits.rows_per_task(spark)
     key_hash = F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash).count() if n_rows is None else lookup.select(key_hash, n_rows)
     hot = checkpoint(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .count()
+        counts.toDF("_key_hash", "count")
         .filter(F.col("count") > limit)
         .orderBy(F.desc("count"))
         .limit(MAX_SALTED_KEYS)
@@ -129,5 +132,23 @@ def stack(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(table.select(F.lit(tag).alias(name), "*") for tag, table in tables.items())
 
 
+def _bytes(value: Column, data_type: DataType) -> Column:
+    """A generous figure for the memory that a value takes."""
+    match data_type:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_bytes(value[field.name], field.dataType) for field in data_type), F.lit(0))
+        case MapType(keyType=key_type, valueType=value_type):
+            content = _bytes(F.map_keys(value), ArrayType(key_type)) + _bytes(F.map_values(value), ArrayType(value_type))
+        case ArrayType(elementType=StringType() | BinaryType() | StructType() | MapType() | ArrayType() as inner):
+            content = F.aggregate(value, F.lit(0).cast("long"), lambda size, element: size + _bytes(element, inner))
+        case ArrayType():
+            content = F.array_size(value) * 8
+        case _:
+            content = F.lit(0)
+    return F.coalesce(content, F.lit(0)).cast("long") + BYTES_PER_VALUE
+
+
 def _every_part(parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), parts - 1))

@@ -14,11 +14,9 @@ from fishplate.kernels.kdtree import CHI_SQUARED
 from fishplate.operators import neighbours
 from fishplate.operators.counting import count_by, total_rows
 from fishplate.operators.joins import matrix_cells
-from fishplate.runtime.limits import collect_at_most
+from fishplate.runtime import limits
 from fishplate.runtime.storage import checkpoint
 
-MAX_DIMENSIONS = 10_000
-
 
 def label_profiles(records: DataFrame, region: Sequence[str], label: str) -> DataFrame:
     """Per region: its ``n_rows`` and the ``counts`` of its labels."""
@@ -54,7 +52,7 @@ def distance_matrix(profiles: DataFrame, region: Sequence[str]) -> DataFrame:
 
 def nearest_regions(profiles: DataFrame, region: Sequence[str], count: int) -> DataFrame:
     """Each region's ``count`` closest others anywhere, as ``peer_<column>`` with ``peer_rank`` and ``distance``."""
-    points = profiles.select(F.lit(0).alias("space"), F.struct(*region).alias("id"), _share_vector(profiles))
+    points = profiles.select(F.lit(0).alias("space"), F.struct(*region).alias("id"), _vector(profiles))
     found = neighbours.nearest(points, points, count + 1, CHI_SQUARED)
     others = F.slice(F.filter("neighbours", lambda neighbour: neighbour["id"] != F.col("id")), 1, count)
     return found.select("id", F.posexplode(others).alias("position", "peer")).select(
@@ -65,16 +63,19 @@ def nearest_regions(profiles: DataFrame, region: Sequence[str], count: int) -> D
     )
 
 
-def merge_regions(profiles: DataFrame, region: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
+def merge_regions(
+    profiles: DataFrame, region: Sequence[str], thresholds: Sequence[float], on_counts: bool = False
+) -> DataFrame:
     """For each ``threshold``, group the inner regions that a chain of distances up to it joins.
 
     A group stays within its outer region, and its ``region_group`` is the name of its lowest member.
+    Distances are between label shares, or with ``on_counts`` between the counts themselves.
     """
     outer, inner = region
     points = profiles.withColumn("threshold", F.explode(F.lit(sorted(set(map(float, thresholds)))))).select(
         F.struct(outer, "threshold").alias("space"),
         F.col(inner).alias("id"),
-        _share_vector(profiles),
+        _vector(profiles, on_counts),
         F.col("threshold").alias("radius"),
     )
     groups = neighbours.single_linkage(points, CHI_SQUARED)
@@ -86,7 +87,8 @@ def member_counts(groups: DataFrame, outer: str) -> DataFrame:
     return groups.groupBy(outer, "threshold", "region_group").agg(F.count("*").cast("int").alias("group_size"))
 
 
-def _share_vector(profiles: DataFrame) -> Column:
-    seen = profiles.select(F.explode(F.map_keys("counts"))).distinct()
-    labels = sorted(row[0] for row in collect_at_most(seen, MAX_DIMENSIONS, "labels in the distributions"))
-    return F.expr(f"transform({string_array_sql(labels)}, label -> coalesce(counts[label], 0) / n_rows) AS vector")
+def _vector(profiles: DataFrame, on_counts: bool = False) -> Column:
+    seen, most = profiles.select(F.explode(F.map_keys("counts"))).distinct(), limits.max_labels(profiles.sparkSession)
+    labels = sorted(row[0] for row in limits.collect_at_most(seen, most, f"labels; raise {limits.MAX_LABELS}"))
+    total = "1" if on_counts else "n_rows"
+    return F.expr(f"transform({string_array_sql(labels)}, label -> coalesce(counts[label], 0) / {total}) AS vector")

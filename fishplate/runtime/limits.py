@@ -1,9 +1,11 @@
-"""Size limits. They choose between ways of computing a result and never drop rows from it."""
+"""Size limits. They choose between ways of computing one and the same result, or stop a job; none alters a result."""
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 BROADCAST_BYTES = "spark.fishplate.broadcastBytes"
 ROWS_PER_TASK = "spark.fishplate.rowsPerTask"
+MAX_LABELS = "spark.fishplate.maxLabels"
+MAX_CATEGORIES = "spark.fishplate.maxCategories"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -16,6 +18,16 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "200000"))
 
 
+def max_labels(spark: SparkSession) -> int:
+    """The most labels that a classifier or a distribution may have. Every scored row holds a number for each."""
+    return int(spark.conf.get(MAX_LABELS, "10000"))
+
+
+def max_categories(spark: SparkSession) -> int:
+    """The most values that the categorical features of one model may have. The model has parameters for each."""
+    return int(spark.conf.get(MAX_CATEGORIES, "2000000"))
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is small by nature, and fail rather than truncate if it is not."""
     collected = rows.limit(limit + 1).collect()

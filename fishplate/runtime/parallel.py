@@ -14,6 +14,7 @@ MAX_CONCURRENT_STEPS = 8
 MIN_ROWS_PER_PYTHON_TASK = 8000
 TASKS_PER_CORE = 4
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 
@@ -48,7 +49,7 @@ def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     return GroupSizes(total or 0, (largest or 0) > rows_per_task(rows.sparkSession))
 
 
-def concurrently(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def concurrently(spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Run independent Spark actions side by side and return their results by name."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}

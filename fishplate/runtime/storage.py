@@ -50,12 +50,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return file_system.makeQualified(located).toString()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Like ``checkpoint``, for records: as Parquet, which is far smaller and lets readers skip columns."""
     spark = rows.sparkSession
     path = join(scratch_folder(spark), "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -74,12 +74,6 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """A path from the root of its file system, without scheme or host."""
-    file_system, located = _locate(spark, path)
-    return file_system.makeQualified(located).toUri().getPath()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.exists(located)
