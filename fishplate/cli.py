@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from fishplate import plans
 from fishplate.runtime.session import build_session
-from fishplate.sources.outputs import Output
+from fishplate.sources.outputs import Output, is_stored
 
 Job = Callable[..., DataFrame]
 
@@ -58,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
     result = job(spark, source, **options)
-    if not output.holds(result):
+    if not is_stored(result):
         result = output.table(job.__name__, result)
     result.show()
 

@@ -8,27 +8,28 @@ possessive, so a cell of any length is matched in one pass without backtracking.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
-
-def is_valid(record: Column) -> Column:
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+def has_width(record: Column, width: int, delimiter: str = ",") -> Column:
+    """Whether a record is valid and has exactly ``width`` fields."""
+    field, between = _patterns(delimiter)
+    return record.rlike(rf"\A{field}(?:{between}{field}){{{width - 1}}}+\z")
 
 
-def has_width(record: Column, width: int) -> Column:
-    """Whether a record is valid and has exactly ``width`` fields."""
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}+\z")
+def is_valid(record: Column, delimiter: str = ",") -> Column:
+    field, between = _patterns(delimiter)
+    return ~record.contains('"') | record.rlike(rf"\A{field}(?:{between}{field})*+\z")
 
 
-def field_count(record: Column) -> Column:
+def field_count(record: Column, delimiter: str = ",") -> Column:
     """The number of fields of a record, or null if it is not valid."""
-    unquoted = F.regexp_replace(record, '"[^"]*+"', "")
-    return F.when(is_valid(record), F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1)
+    return F.when(is_valid(record, delimiter), F.size(split_fields(record, delimiter)))
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: Column, delimiter: str = ",") -> Column:
     """The fields of a valid record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    field, between = _patterns(delimiter)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(f"({field}){between}"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, between))
 
 
 def field_texts(fields: Column, white_space: Column) -> Column:
@@ -41,11 +42,6 @@ def field_texts(fields: Column, white_space: Column) -> Column:
     return F.transform(fields, text)
 
 
-def split_records(text: Column) -> Column:
-    """The records of a file in which each ends with a line feed. Quoted line feeds stay in their cell."""
-    return F.regexp_extract_all(text, F.lit(r'((?:[^"\n]++|"[^"]*+")*+)\n'), 1)
-
-
 def format_record(cells: Column) -> Column:
     """An array of strings as one record, quoted only where needed. Null becomes an empty field."""
 
@@ -54,3 +50,11 @@ def format_record(cells: Column) -> Column:
         return F.when(cell.rlike('[",\r\n]'), quoted).otherwise(cell)
 
     return F.array_join(F.transform(cells, as_field), ",", "")
+
+
+def _patterns(delimiter: str) -> tuple[str, str]:
+    """Regular expressions for a field and for the delimiter."""
+    if len(delimiter) != 1 or delimiter == '"':
+        raise ValueError(f"the delimiter must be one character other than the quote, not {delimiter!r}")
+    between = delimiter if delimiter.isalnum() else f"\\{delimiter}"
+    return f'(?:"(?:[^"]++|"")*+"|[^"{between}]*+)', between

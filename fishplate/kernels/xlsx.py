@@ -7,33 +7,43 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
+from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 # The built-in number formats that show a date.
 DATE_FORMAT_IDS = frozenset([*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)])
-# The limits of a sheet, and of a part once unpacked, which keep one workbook within a task's memory.
-MAX_ROWS, MAX_COLUMNS, MAX_PART_BYTES = 1_048_576, 16_384, 2**31
+# The limits that the format sets for a sheet.
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
+# A sheet with more cells than this is read twice instead of being held in memory.
+MAX_HELD_CELLS = 500_000
 
 # What a damaged archive raises, and what parts raise whose content makes no sense.
 _BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
 _BAD_CONTENT = (ElementTree.ParseError, LookupError, ValueError)
 
-Rows = dict[int, dict[int, str]]
+Row = tuple[int, dict[int, str]]
+
+
+class Sheet(NamedTuple):
+    """``rows`` gives the number (from 1) of each row that is not empty, and its filled cells by column (from 0)."""
+
+    width: int
+    header_width: int
+    rows: Iterator[Row]
 
 
 class UnreadableWorkbook(Exception):
     """The bytes are not a whole xlsx workbook."""
 
 
-def read_sheet(content: bytes, sheet_name: str) -> Rows | None:
-    """The filled cells by row number (from 1) and column (from 0), or None if there is no such sheet.
+def open_sheet(content: bytes, sheet_name: str) -> Sheet | None:
+    """A sheet of any size that is known to be whole, or None if there is no such sheet.
 
     Text is verbatim, a date-formatted number is yyyy-MM-dd, and any other number is spelt as stored.
     """
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return _Workbook(archive).sheet(sheet_name)
+        return _Workbook(zipfile.ZipFile(io.BytesIO(content))).sheet(sheet_name)
     except _BAD_ARCHIVE + _BAD_CONTENT as error:
         raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error
 
@@ -47,22 +57,31 @@ class _Workbook:
         self.strings = [_text(item) for part in self._targets("sharedStrings") for item in self._elements(part, "si")]
         self.date_styles = {style for part in self._targets("styles") for style in _date_styles(self._part(part))}
 
-    def sheet(self, name: str) -> Rows | None:
+    def sheet(self, name: str) -> Sheet | None:
         entry = next((s for s in self.index.iterfind("{*}sheets/{*}sheet") if s.get("name") == name), None)
         if entry is None:
             return None
         link_id = {key.rpartition("}")[2]: value for key, value in entry.items()}["id"]
         part = {link["Id"]: link["Target"] for link in self.links}[link_id]
 
-        rows, number = {}, 0
+        held, width, header_width, n_cells = [], 0, 0, 0
+        for number, cells in self._rows(part):
+            width, n_cells = max(width, max(cells) + 1), n_cells + len(cells)
+            header_width = max(cells) + 1 if number == 1 else header_width
+            if n_cells <= MAX_HELD_CELLS:
+                held.append((number, cells))
+        return Sheet(width, header_width, iter(held) if n_cells <= MAX_HELD_CELLS else self._rows(part))
+
+    def _rows(self, part: str) -> Iterator[Row]:
+        number, seen = 0, set()
         for row in self._elements(part, "row"):
             number = int(row.get("r", number + 1))
             cells = dict(self._cells(row))
-            if not 0 < number <= MAX_ROWS or max(cells, default=0) >= MAX_COLUMNS:
-                raise ValueError(f"row {number} reaches outside the sheet")
+            if not 0 < number <= MAX_ROWS or max(cells, default=0) >= MAX_COLUMNS or number in seen:
+                raise ValueError(f"row {number} is repeated or reaches outside the sheet")
             if cells:
-                rows[number] = cells
-        return rows
+                seen.add(number)
+                yield number, cells
 
     def _cells(self, row: Element) -> Iterator[tuple[int, str]]:
         namespace, column = row.tag.removesuffix("row"), -1
@@ -92,10 +111,7 @@ class _Workbook:
         return [link["Target"] for link in self.links if link["Type"].endswith("/" + kind)]
 
     def _open(self, target: str):
-        entry = self.archive.getinfo(posixpath.normpath(posixpath.join("/xl", target)).lstrip("/"))
-        if entry.file_size > MAX_PART_BYTES:
-            raise ValueError(f"{entry.filename} unpacks to {entry.file_size} bytes")
-        return self.archive.open(entry)
+        return self.archive.open(posixpath.normpath(posixpath.join("/xl", target)).lstrip("/"))
 
     def _part(self, target: str) -> Element:
         with self._open(target) as stream:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishplate.functions.cells import to_text
+from fishplate.runtime.parallel import spread
 from fishplate.runtime.storage import scratch_table
 from fishplate.sources import libsvm, staged_csv, tables, workbooks
 from fishplate.sources.deliveries import DeliveryTable, in_order_of_arrival
@@ -37,7 +38,7 @@ def stage_workbooks(spark: SparkSession, source: str, output_dir: str | None = N
 
 def ingest_workbooks(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Read all workbooks into one table of sheet rows, tagged with their file and row number."""
-    decoded = scratch_table(workbooks.decode(tables.workbooks(spark, source)))
+    decoded = scratch_table(workbooks.decode(spread(tables.workbooks(spark, source))))
     under_header = F.slice("cells", 1, F.col("header_width")).alias("cells")
     rows = workbooks.records(decoded).select("workbook_id", "row_no", "file_name", "dataset", under_header)
     written = Output(spark, output_dir).tables(sheet_rows=rows, unusable_workbooks=workbooks.unusable(decoded))
@@ -63,25 +64,29 @@ def merge_workbook_deliveries(
     return written["current_records"]
 
 
-def load_rail_csv(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def load_rail_csv(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, delimiter: str = ","
+) -> DataFrame:
     """Load staged rail CSV files into a typed table by position, and quarantine malformed lines."""
-    records, malformed = staged_csv.read_typed(tables.numbered_lines(spark, source, tables.RAIL_CSV), RAIL_RECORD)
+    lines = tables.numbered_lines(spark, source, tables.RAIL_CSV)
+    records, malformed = staged_csv.read_typed(lines, RAIL_RECORD, delimiter)
     return Output(spark, output_dir).tables(rail_records=records, quarantine=malformed)["rail_records"]
 
 
-def load_geometry_csv(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def load_geometry_csv(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, delimiter: str = ","
+) -> DataFrame:
     """Load staged geometry CSV files as cleaned text by their own headers, and quarantine malformed lines."""
-    lines = tables.numbered_lines(spark, source, tables.GEOMETRY_CSV)
-    records, malformed = staged_csv.read_by_header(lines, GEOMETRY_COLUMNS)
-    written = Output(spark, output_dir).tables(geometry_records=records.drop("is_complete"), quarantine=malformed)
-    return written["geometry_records"]
+    lines = staged_csv.HeadedLines.parse(tables.numbered_lines(spark, source, tables.GEOMETRY_CSV), delimiter)
+    records = lines.records(GEOMETRY_COLUMNS).drop("is_complete")
+    return Output(spark, output_dir).tables(geometry_records=records, quarantine=lines.malformed())["geometry_records"]
 
 
 def scan_libsvm(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Read and validate sparse labelled examples, and quarantine malformed lines."""
     examples, malformed = libsvm.read_examples(tables.numbered_lines(spark, source, tables.LIBSVM))
-    written = Output(spark, output_dir).tables(examples=examples, quarantine=malformed)
-    return libsvm.with_dimension(written["examples"])
+    sized = libsvm.with_dimension(scratch_table(examples))
+    return Output(spark, output_dir).tables(examples=sized, quarantine=malformed)["examples"]
 
 
 def export_libsvm(

@@ -46,7 +46,7 @@ def stream_label_counts(spark: SparkSession, source: str, output_dir: str | None
     keys = [*RAIL_REGION, "month_start", RAIL_LABEL]
     groups = clean(marked, [*keys, "is_complete"]).groupBy(*keys)
     totals = groups.agg(F.count("*").alias("n_rows"), F.count_if("is_complete").alias("n_complete"))
-    return update_totals(totals, keys, Output(spark, output_dir).path("label_counts"))
+    return update_totals(totals, Output(spark, output_dir).path("label_counts"))
 
 
 def stream_score_defects(

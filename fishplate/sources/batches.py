@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fishplate.runtime import storage
 
 FINISHED = "_FINISHED"
+MAX_BATCHES = 32
 
 
 class BatchFolder:
     """Each batch writes its parts into a subfolder of its own, and counts once it is marked finished.
 
-    What a stopped batch left behind is never read and never removed. One writer at a time is assumed.
+    A compaction writes a base that stands for all batches before it, which are then no longer listed or read.
+    Nothing is ever removed, not even what a stopped batch left behind. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -24,16 +26,37 @@ class BatchFolder:
     @contextmanager
     def new_batch(self) -> Iterator[str]:
         """The path of a new batch, which is marked finished if the block ends without an error."""
-        path = storage.join(self.folder, f"batch-{uuid.uuid4().hex}")
-        yield path
-        storage.write_text(self.spark, storage.join(path, FINISHED), "")
+        with self._new("batch", self._generation()) as path:
+            yield path
+
+    def compact(self, **parts: DataFrame) -> None:
+        """Replace all finished batches by these Parquet tables."""
+        with self._new("base", self._generation() + 1) as path:
+            for part, rows in parts.items():
+                rows.write.parquet(storage.join(path, part))
+
+    def is_crowded(self) -> bool:
+        return len(self.paths("")) > MAX_BATCHES
 
     def paths(self, part: str) -> list[str]:
-        """Where ``part`` lies in each finished batch."""
-        marks = storage.glob(self.spark, self.folder, f"batch-*/{FINISHED}")
-        return [mark.removesuffix(FINISHED) + part for mark in marks]
+        """Where ``part`` lies in the latest base and in each finished batch after it."""
+        current = self._finished("base-*")[-1:] + self._finished(f"batch-{self._generation():06}-*")
+        return [storage.join(path, part) for path in current]
 
     def read(self, part: str, schema: str) -> DataFrame:
         """The Parquet table ``part`` over all finished batches."""
         paths = self.paths(part)
         return self.spark.read.schema(schema).parquet(*paths) if paths else storage.empty_table(self.spark, schema)
+
+    @contextmanager
+    def _new(self, kind: str, generation: int) -> Iterator[str]:
+        path = storage.join(self.folder, f"{kind}-{generation:06}-{uuid.uuid4().hex}")
+        yield path
+        storage.write_text(self.spark, storage.join(path, FINISHED), "")
+
+    def _generation(self) -> int:
+        return max((int(path.split("-")[-2]) for path in self._finished("base-*")), default=0)
+
+    def _finished(self, pattern: str) -> list[str]:
+        marks = storage.glob(self.spark, self.folder, f"{pattern}/{FINISHED}")
+        return [mark.removesuffix(f"/{FINISHED}") for mark in marks]

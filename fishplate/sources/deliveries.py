@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fishplate.operators.joins import Lookup
 from fishplate.runtime import storage
 from fishplate.sources import workbooks
 from fishplate.sources.batches import BatchFolder
@@ -17,7 +16,7 @@ class DeliveryTable:
 
     Applying a batch costs only that batch: its workbooks are decoded and appended, and no stored row is
     rewritten. Which delivery is current is decided on reading, from a ledger with one row per delivery, so
-    the order and grouping of batches cannot change the result.
+    the order and grouping of batches cannot change the result. Once there are many batches, they are compacted.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,16 +25,20 @@ class DeliveryTable:
 
     def apply(self, deliveries: DataFrame) -> None:
         """Store the deliveries that are not stored yet. Replaying a batch changes nothing."""
-        unseen = deliveries.select("workbook_id", "file_name", "received_at", "file_bytes")
-        if self.batches.paths("ledger"):
-            unseen = Lookup.of(self.ledger().select("workbook_id")).join_onto(unseen, ["workbook_id"], "anti")
-            if unseen.isEmpty():
-                return
+        unseen = workbooks.unseen(deliveries, self.ledger()) if self.batches.paths("ledger") else None
+        if unseen is not None and unseen.isEmpty():
+            return
         with self.batches.new_batch() as batch:
             sheet_rows = storage.join(batch, "sheet_rows")
-            workbooks.decode(unseen).write.parquet(sheet_rows)
+            workbooks.decode(workbooks.contents(deliveries, unseen)).write.parquet(sheet_rows)
             stored = self.spark.read.schema(SHEET_ROWS).parquet(sheet_rows)
             workbooks.outcomes(stored).write.parquet(storage.join(batch, "ledger"))
+        if self.batches.is_crowded():
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table as one batch without the rows that later deliveries have replaced."""
+        self.batches.compact(ledger=self.ledger(), sheet_rows=self._current_rows())
 
     def ledger(self) -> DataFrame:
         """Every delivery applied so far, with its ``status`` and ``problem``."""
@@ -46,9 +49,12 @@ class DeliveryTable:
 
     def current(self) -> DataFrame:
         """The records of each file's latest usable delivery; ties in time go to the highest workbook id."""
+        return workbooks.records(self._current_rows())
+
+    def _current_rows(self) -> DataFrame:
         usable = self.ledger().filter(F.col("status") == workbooks.USABLE)
         latest = usable.groupBy("file_name").agg(F.max(F.struct("received_at", "workbook_id")).alias("latest"))
-        stored = workbooks.records(self.batches.read("sheet_rows", SHEET_ROWS))
+        stored = self.batches.read("sheet_rows", SHEET_ROWS)
         return stored.join(latest.select("latest.workbook_id"), "workbook_id", "semi")
 
 

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from fishplate.functions import cells
 from fishplate.operators.cleaning import select_once
-from fishplate.runtime.limits import collect_at_most
 from fishplate.sources.staged_csv import ParsedLines
 
 NO_LABEL = -1
 MAX_INDEX = 2**31 - 1
-MAX_DENSE_FEATURES = 4096
 
 _POSITION = ("line_id", "file_id", "line_no", "line_text")
 _EXAMPLE = rf"\A{cells.NUMBER}(?: ++[0-9]++:{cells.NUMBER})*+\z"
@@ -51,17 +49,6 @@ def with_dimension(examples: DataFrame) -> DataFrame:
     return examples.withColumn("n_features", highest.scalar())
 
 
-def densify(examples: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
-    """One column ``feature_<index>`` for each index in use, 0 where absent, and the names of those columns."""
-    in_use = examples.select(F.explode("indices").alias("index")).distinct()
-    indices = sorted(row["index"] for row in collect_at_most(in_use, MAX_DENSE_FEATURES, "features in use")) or [1]
-    others = [name for name in examples.columns if name not in ("indices", "feature_values")]
-    dense = examples.withColumn("entries", F.map_from_arrays("indices", "feature_values")).selectExpr(
-        *others, *[f"coalesce(entries[{index}], 0) AS feature_{index}" for index in indices]
-    )
-    return dense, tuple(dense.columns[len(others) :])
-
-
 def from_numeric_csv(lines: DataFrame, label_position: int, has_header: bool) -> DataFrame:
     """Add ``libsvm_line`` to lines of comma-separated numbers; it is null where a cell is no number.
 

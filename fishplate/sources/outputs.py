@@ -6,9 +6,10 @@ import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
-from urllib.parse import unquote, urlparse
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fishplate.runtime import storage
 from fishplate.runtime.limits import collect_at_most
@@ -19,6 +20,19 @@ MAX_REPORT_ROWS = 1000
 Named = Mapping[str, DataFrame]
 
 log = logging.getLogger(__name__)
+_stored_tables: WeakSet[DataFrame] = WeakSet()
+
+
+def stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Open a result that a job has written."""
+    table = spark.read.schema(schema).parquet(path)
+    _stored_tables.add(table)
+    return table
+
+
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` is a ``stored_table`` itself, and not merely computed from one."""
+    return rows in _stored_tables
 
 
 class Output:
@@ -30,23 +44,20 @@ class Output:
 
     def for_this_run(self) -> "Output":
         """A new subfolder, for the reports of a job that is run again and again on the same folder."""
-        return Output(self.spark, self.path(f"run-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"))
+        return self.subfolder(f"run-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+
+    def subfolder(self, name: str) -> "Output":
+        return Output(self.spark, self.path(name))
 
     def path(self, name: str) -> str:
         return storage.join(self.folder, name)
 
-    def holds(self, rows: DataFrame) -> bool:
-        """Whether ``rows`` are read from files, all of which are in this folder."""
-        inside = storage.absolute_path(self.spark, self.folder) + "/"
-        files = [unquote(urlparse(uri).path) for uri in rows.inputFiles()]
-        return bool(files) and all(file.startswith(inside) for file in files)
-
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``<name>.parquet`` and return it as stored. The folder can be another job's source."""
         path = self.path(f"{name}.parquet")
         rows.write.parquet(path)
         log.info("wrote %s", path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return stored_table(self.spark, path, rows.schema)
 
     def tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Write several tables side by side."""

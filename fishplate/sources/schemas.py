@@ -62,6 +62,8 @@ RAIL_DEFECTS = StructType([StructField(ROW_ID, LongType()), *RAIL_RECORD])
 GEOMETRY_DEFECTS = _schema(row_id=LongType(), **_types(GEOMETRY_COLUMNS))
 NUMBERED_LINES = _schema(line_id=LongType(), file_id=LongType(), line_no=LongType(), line_text=StringType())
 PLAIN_LINES = _schema(line_text=StringType())
+DIVISION_CODES = _schema(division_id=LongType(), division_code=StringType(), division_name=StringType())
+TRACK_SECTIONS = _schema(section_id=LongType(), **_types(["division", "sub_division", "prefix"]), mile=LongType())
 WORKBOOKS = _schema(
     workbook_id=LongType(),
     file_name=StringType(),

@@ -1,6 +1,7 @@
 """Staged CSV: a header on line 1, and a row number as the first cell of every line."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from fishplate.functions import csv
 from fishplate.functions.cells import identifier, string_array_sql, white_space_sql
 from fishplate.operators.cleaning import select_once, typed_sql
 from fishplate.operators.joins import Lookup
+from fishplate.runtime.storage import scratch_table
 
 # What spreadsheets and data frames write for a missing value.
 MISSING_MARKERS = ("NA", "N/A", "#N/A", "NULL", "NaN", "nan")
@@ -23,25 +25,28 @@ class ParsedLines(NamedTuple):
     malformed: DataFrame
 
 
-def read_positions(lines: DataFrame, width: int, positions: Mapping[str, int]) -> ParsedLines:
+def read_positions(lines: DataFrame, width: int, positions: Mapping[str, int], delimiter: str = ",") -> ParsedLines:
     """Cleaned text cells by position, whatever the header says.
 
     ``width`` and ``positions`` (from 0) do not count the row number. Lines of another width are malformed.
     """
     body = lines.filter(F.col("line_no") > 1)
-    fits = csv.has_width(F.col("line_text"), width + 1)
+    fits = csv.has_width(F.col("line_text"), width + 1, delimiter)
     picked = F.expr(f"array({', '.join(f'fields[{position + 1}]' for position in positions.values())})")
     named = [f"nullif(cells[{i}], '') AS {identifier(name)}" for i, name in enumerate(positions)]
-    records = _with_cells(body.filter(fits), picked).selectExpr("line_id", *named)
-    return ParsedLines(records, _quarantine(body.filter(~fits), F.lit(width + 1)))
+    records = _with_cells(body.filter(fits), picked, delimiter).selectExpr("line_id", *named)
+    problem = _problem(csv.field_count(F.col("line_text"), delimiter), F.lit(width + 1)).alias("problem")
+    return ParsedLines(records, body.filter(~fits).select("line_id", "file_id", "line_no", "line_text", problem))
 
 
-def read_typed(lines: DataFrame, schema: StructType, missing: Sequence[str] = MISSING_MARKERS) -> ParsedLines:
+def read_typed(
+    lines: DataFrame, schema: StructType, delimiter: str = ",", missing: Sequence[str] = MISSING_MARKERS
+) -> ParsedLines:
     """Records with the names and types of ``schema``, assigned by position.
 
     A cell that is neither missing nor of its column's type becomes null and counts in ``n_bad_cells``.
     """
-    texts, malformed = read_positions(lines, len(schema), {field.name: i for i, field in enumerate(schema)})
+    texts, malformed = read_positions(lines, len(schema), {field.name: i for i, field in enumerate(schema)}, delimiter)
     names, markers = [identifier(field.name) for field in schema], string_array_sql(missing)
     unmarked = [f"if(array_contains({markers}, {name}), NULL, {name}) AS {name}" for name in names]
     texts = texts.selectExpr("line_id", *unmarked)
@@ -54,48 +59,73 @@ def read_typed(lines: DataFrame, schema: StructType, missing: Sequence[str] = MI
     return ParsedLines(typed.selectExpr("line_id", *names, f"filled_before - ({n_filled}) AS n_bad_cells"), malformed)
 
 
-def read_by_header(lines: DataFrame, columns: Sequence[str]) -> ParsedLines:
-    """Cleaned text records, with ``columns`` looked up in each file's own header.
+@dataclass(frozen=True)
+class HeadedLines:
+    """Lines that were split once into trimmed cells and stored, with the header of each file.
 
-    Header names match in lower case with underscores for spaces. A column that a header lacks is null, and
-    of a repeated name the first counts. ``is_complete`` says that no cell under any header name is missing.
+    ``body`` has the ``cells`` after the row number, or else the ``line_text`` and its ``problem``.
     """
-    body = lines.filter(F.col("line_no") > 1)
-    laid_out = Lookup.of(_layouts(lines, columns)).join_onto(body, ["file_id"])
-    fits = F.coalesce(csv.field_count(F.col("line_text")) == F.col("width"), F.lit(False))
-    texts = [f"nullif(cells[positions[{i}]], '') AS {identifier(name)}" for i, name in enumerate(columns)]
-    is_complete = "forall(named, position -> cells[position] <> '') AS is_complete"
-    records = _with_cells(laid_out.filter(fits), F.col("fields")).selectExpr("line_id", *texts, is_complete)
-    return ParsedLines(records, _quarantine(laid_out.filter(~fits), F.col("width")))
-
-
-def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per file with a valid header: its width, where each wanted column is, and which cells have a name."""
-    first_lines = lines.filter(F.col("line_no") == 1)
-    headers = first_lines.groupBy("file_id").agg(F.min_by("line_text", "line_id").alias("line_text"))
-    titles = _with_cells(headers.filter(csv.is_valid(F.col("line_text"))), F.expr("slice(fields, 2, size(fields))"))
-    names = titles.selectExpr("file_id", "transform(cells, title -> replace(lower(title), ' ', '_')) AS names")
-    return names.selectExpr(
-        "file_id",
-        "size(names) + 1 AS width",
-        f"transform({string_array_sql(columns)}, name -> nullif(int(array_position(names, name)), 0)) AS positions",
-        "array_compact(transform(names, (name, i) -> if(name = '', NULL, i + 1))) AS named",
-    )
+
+    body: DataFrame
+    headers: Lookup
+
+    @classmethod
+    def parse(cls, lines: DataFrame, delimiter: str = ",") -> "HeadedLines":
+        first_lines = lines.filter(F.col("line_no") == 1).groupBy("file_id")
+        first_lines = first_lines.agg(F.min_by("line_text", "line_id").alias("line_text"))
+        after_number = F.when(csv.is_valid(F.col("line_text"), delimiter), F.expr("slice(fields, 2, size(fields))"))
+        headers = Lookup.of(_with_cells(first_lines, after_number, delimiter).selectExpr("file_id", "cells AS titles"))
+        widths = headers.select("file_id", (F.array_size("titles") + 1).alias("width"))
+        split = _with_cells(widths.join_onto(lines.filter(F.col("line_no") > 1), ["file_id"]), after_number, delimiter)
+        judged = split.withColumn("problem", _problem(F.array_size("cells") + 1, F.col("width")))
+        either = "if(problem IS NULL, NULL, line_text) AS line_text", "if(problem IS NULL, cells, NULL) AS cells"
+        return cls(scratch_table(judged.selectExpr("line_id", "file_id", "line_no", *either, "problem")), headers)
+
+    def malformed(self) -> DataFrame:
+        return self.body.filter(F.isnotnull("problem")).drop("cells")
+
+    def records(self, columns: Sequence[str], only_named: bool = False) -> DataFrame:
+        """``line_id`` and ``columns``, which match header names in lower case with underscores for spaces.
+
+        A column that a header lacks is null, and of a repeated name the first counts. ``is_complete`` says that no
+        cell is missing; with ``only_named``, none under a header name.
+        """
+        places = f"transform({string_array_sql(columns)}, name -> nullif(int(array_position(names, name)), 0) - 1)"
+        layouts = self._names(as_spelt=False).select("file_id", F.expr(f"{places} AS places"), _places("name <> ''"))
+        texts = [f"nullif(cells[places[{i}]], '') AS {identifier(name)}" for i, name in enumerate(columns)]
+        is_complete = "forall(chosen, place -> cells[place] <> '')" if only_named else "NOT array_contains(cells, '')"
+        return self._records_with(layouts).selectExpr("line_id", *texts, f"{is_complete} AS is_complete")
+
+    def cells(self, as_spelt: bool = False) -> DataFrame:
+        """``column_name`` and ``cell_value`` for each record and each name of its header, be it known or not."""
+        first_named = _places("name <> '' AND array_position(names, name) = place + 1")
+        records = self._records_with(self._names(as_spelt).select("*", first_named))
+        cells = records.withColumn("place", F.explode("chosen"))
+        return cells.selectExpr("names[place] AS column_name", "nullif(cells[place], '') AS cell_value")
+
+    def _names(self, as_spelt: bool) -> Lookup:
+        names = "titles" if as_spelt else "transform(titles, title -> replace(lower(title), ' ', '_'))"
+        return self.headers.select("file_id", F.expr(names).alias("names"))
+
+    def _records_with(self, layouts: Lookup) -> DataFrame:
+        return layouts.join_onto(self.body.filter(F.isnull("problem")), ["file_id"])
+
+
+def _places(condition: str) -> Column:
+    return F.expr(f"array_compact(transform(names, (name, place) -> if({condition}, place, NULL))) AS chosen")
 
 
-def _with_cells(valid_lines: DataFrame, wanted: Column) -> DataFrame:
+def _with_cells(lines: DataFrame, wanted: Column, delimiter: str) -> DataFrame:
     """Split lines into ``fields``, and add the trimmed text of the ``wanted`` ones as ``cells``."""
-    split = valid_lines.withColumns(
-        {"fields": csv.split_fields(F.col("line_text")), "white_space": F.expr(white_space_sql("line_text"))}
+    split = lines.withColumns(
+        {"fields": csv.split_fields(F.col("line_text"), delimiter), "white_space": F.expr(white_space_sql("line_text"))}
     )
     return select_once(split, "*").withColumn("cells", csv.field_texts(wanted, F.col("white_space")))
 
 
-def _quarantine(lines: DataFrame, width: Column) -> DataFrame:
-    found = csv.field_count(F.col("line_text"))
-    problem = (
+def _problem(found: Column, width: Column) -> Column:
+    return (
         F.when(width.isNull(), "no valid header")
         .when(found.isNull(), "broken quoting")
-        .otherwise(F.format_string("%d cells instead of %d", found, width))
+        .when(found != width, F.format_string("%d cells instead of %d", found, width))
     )
-    return lines.select("line_id", "file_id", "line_no", "line_text", problem.alias("problem"))

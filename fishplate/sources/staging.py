@@ -14,6 +14,7 @@ STAGED, REUSED = "staged", "reused"
 # Sheets are spread over subfolders, so that no folder grows huge and listing them takes few tasks.
 SHELVES_PER_TASK = 8
 COUNTS = ("n_columns", "n_rows", "n_cells")
+LINES = "line_id bigint, file_id bigint, line_no bigint, line_text string"
 MANIFEST = (
     "workbook_id bigint, file_name string, status string, n_columns int, n_rows bigint, n_cells bigint, problem string"
 )
@@ -35,44 +36,32 @@ class StagingArea:
 
     def stage(self, deliveries: DataFrame) -> None:
         """Stage the deliveries that the manifest lacks. Those of a staged file name are not even opened."""
-        deliveries = deliveries.select("workbook_id", "file_name", "received_at", "file_bytes")
-        reused = storage.empty_table(self.spark, MANIFEST)
+        wanted, reused = None, storage.empty_table(self.spark, MANIFEST)
         if self.batches.paths("manifest"):
-            manifest = self.manifest()
-            unseen = Lookup.of(manifest.select("workbook_id")).join_onto(deliveries, ["workbook_id"], "anti")
+            unseen = storage.checkpoint(workbooks.unseen(deliveries, self.manifest()))
             if unseen.isEmpty():
                 return
-            staged_names = Lookup.of(manifest.filter(F.col("status") == STAGED).select("file_name"))
-            deliveries = staged_names.join_onto(unseen, ["file_name"], "anti")
-            reused = staged_names.join_onto(unseen, ["file_name"], "semi")
+            staged_names = Lookup.of(self.manifest().filter(F.col("status") == STAGED).select("file_name"))
+            wanted, reused = (staged_names.join_onto(unseen, ["file_name"], how) for how in ("anti", "semi"))
 
-        decoded = storage.scratch_table(workbooks.decode(deliveries))
+        decoded = storage.scratch_table(workbooks.decode(workbooks.contents(deliveries, wanted)))
         reused = reused.select("workbook_id", "file_name", F.lit(REUSED).alias("status"))
         with self.batches.new_batch() as batch:
             entries = storage.join(batch, "manifest")
             _manifest_entries(decoded).unionByName(reused, allowMissingColumns=True).write.parquet(entries)
             staged = self.spark.read.schema(MANIFEST).parquet(entries).filter(F.col("status") == STAGED)
-            lines = _csv_lines(decoded.join(staged, "workbook_id", "semi"))
-            lines.write.partitionBy("shelf", "workbook_id").text(storage.join(batch, "sheets"))
+            lines = storage.join(batch, "lines")
+            _csv_lines(decoded.join(staged, "workbook_id", "semi")).write.parquet(lines)
+            _write_sheets(self.spark.read.schema(LINES).parquet(lines), storage.join(batch, "sheets"))
+        if self.batches.is_crowded():
+            self.batches.compact(manifest=self.manifest(), lines=self.lines())
 
     def lines(self) -> DataFrame:
         """All staged files as numbered lines, with the workbook as ``file_id``.
 
-        A file is read whole because its cells may hold line breaks. It is no larger than its workbook's sheet.
+        They are read from one Parquet copy per batch, so that the many small CSV files are never listed.
         """
-        folders = self.batches.paths("sheets")
-        if not folders:
-            return storage.empty_table(self.spark, "line_id bigint, file_id bigint, line_no bigint, line_text string")
-        files = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
-        workbook = F.regexp_extract("_metadata.file_path", r"/workbook_id=(-?\d+)/[^/]+$", 1).cast("long")
-        records = F.posexplode(csv.split_records(F.col("value"))).alias("position", "line_text")
-        lines = files.select(workbook.alias("file_id"), records)
-        return lines.select(
-            F.xxhash64("file_id", "position").alias("line_id"),
-            "file_id",
-            (F.col("position") + 1).cast("long").alias("line_no"),
-            "line_text",
-        )
+        return self.batches.read("lines", LINES)
 
 
 def _manifest_entries(decoded: DataFrame) -> DataFrame:
@@ -96,10 +85,19 @@ def _manifest_entries(decoded: DataFrame) -> DataFrame:
 
 
 def _csv_lines(sheet_rows: DataFrame) -> DataFrame:
-    """Each sheet's ``shelf`` and lines in order, the records numbered from 0 under an empty header cell."""
-    tasks, sheet = task_count(sheet_rows.sparkSession), ["shelf", "workbook_id"]
-    shelved = sheet_rows.withColumn("shelf", F.pmod(F.xxhash64("workbook_id"), SHELVES_PER_TASK * tasks))
-    position = F.row_number().over(Window.partitionBy(*sheet).orderBy("sheet_row"))
-    number = F.when(F.col("sheet_row") > 1, position - 2).cast("string")
-    lines = shelved.repartition(tasks, "shelf").withColumn("line", csv.format_record(F.array_prepend("cells", number)))
-    return lines.sortWithinPartitions(*sheet, "sheet_row").select(*sheet, "line")
+    """Each sheet as numbered lines, its records numbered from 0 under an empty header cell."""
+    line_no = F.row_number().over(Window.partitionBy("workbook_id").orderBy("sheet_row")).cast("long")
+    number = F.when(F.col("sheet_row") > 1, F.col("line_no") - 2).cast("string")
+    return sheet_rows.withColumn("line_no", line_no).select(
+        F.xxhash64("workbook_id", "line_no").alias("line_id"),
+        F.col("workbook_id").alias("file_id"),
+        "line_no",
+        csv.format_record(F.array_prepend("cells", number)).alias("line_text"),
+    )
+
+
+def _write_sheets(lines: DataFrame, folder: str) -> None:
+    tasks, sheet = task_count(lines.sparkSession), ["shelf", "workbook_id"]
+    shelf = F.pmod(F.xxhash64("file_id"), SHELVES_PER_TASK * tasks)
+    shelved = lines.withColumns({"shelf": shelf, "workbook_id": F.col("file_id")}).repartition(tasks, "shelf")
+    shelved.sortWithinPartitions(*sheet, "line_no").select(*sheet, "line_text").write.partitionBy(*sheet).text(folder)

@@ -21,12 +21,22 @@ NUMERIC_CSV = "numeric_csv_lines"
 LIBSVM = "libsvm_lines"
 LOCATIONS = "location_lines"
 WORKBOOKS = "defect_workbooks"
+DIVISION_CODES = "division_codes"
+TRACK_SECTIONS = "track_sections"
 
 
 def table_path(source: str, name: str) -> str:
     return storage.join(source) if _is_table(source) else storage.join(source, f"{name}.parquet")
 
 
+def holds_tables(spark: SparkSession, source: str) -> bool:
+    return _is_table(source) or bool(storage.glob(spark, source, "*.parquet"))
+
+
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    return storage.exists(spark, table_path(source, name))
+
+
 def read_table(spark: SparkSession, source: str, name: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(source, name))
 
@@ -41,26 +51,27 @@ def geometry_defects(spark: SparkSession, source: str) -> DataFrame:
 
 def numbered_lines(spark: SparkSession, source: str, name: str) -> DataFrame:
     """``line_id``, ``file_id``, ``line_no`` and ``line_text``, from the table ``name`` or from text files."""
-    if _holds_tables(spark, source):
+    if holds_tables(spark, source):
         return spread(read_table(spark, source, name, schemas.NUMBERED_LINES))
     return read_numbered_lines(spark, source)
 
 
 def plain_lines(spark: SparkSession, source: str, name: str) -> DataFrame:
     """``line_text`` alone, from the table ``name`` or from text files."""
-    if _holds_tables(spark, source):
+    if holds_tables(spark, source):
         return spread(read_table(spark, source, name, schemas.PLAIN_LINES))
     return spark.read.schema(schemas.PLAIN_LINES).text(source)
 
 
 def workbooks(spark: SparkSession, source: str, dataset: str | None = None) -> DataFrame:
-    """Delivered workbooks, optionally of one dataset.
+    """Delivered workbooks, optionally of one dataset, each with the file that it is ``stored_in``.
 
     Plain ``.xlsx`` files are taken to belong to ``dataset`` and to have arrived when they were last changed.
     """
-    if _holds_tables(spark, source):
-        delivered = read_table(spark, source, WORKBOOKS, schemas.WORKBOOKS)
-        return spread(delivered if dataset is None else delivered.filter(F.col("dataset") == dataset))
+    stored_in = F.col("_metadata.file_path").alias("stored_in")
+    if holds_tables(spark, source):
+        delivered = read_table(spark, source, WORKBOOKS, schemas.WORKBOOKS).select("*", stored_in)
+        return delivered if dataset is None else delivered.filter(F.col("dataset") == dataset)
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup=True).load(source)
     return files.select(
         F.xxhash64("path", "modificationTime").alias("workbook_id"),
@@ -68,12 +79,9 @@ def workbooks(spark: SparkSession, source: str, dataset: str | None = None) -> D
         F.lit(dataset).cast("string").alias("dataset"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("content").alias("file_bytes"),
+        stored_in,
     )
 
 
 def _is_table(source: str) -> bool:
     return storage.join(source).endswith(".parquet")
-
-
-def _holds_tables(spark: SparkSession, source: str) -> bool:
-    return _is_table(source) or bool(storage.glob(spark, source, "*.parquet"))

@@ -1,5 +1,7 @@
 """Text files as numbered lines, so that headers can be found and bad lines reported by position."""
 
+from os.path import commonprefix
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,11 +12,17 @@ from fishplate.runtime.storage import scratch_table
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """A unique ``line_id``, the file's URI as ``file_id``, ``line_no`` from 1 and ``line_text``.
 
+    ``line_id`` follows from the line's number and its file's name below the folder that all the files share, so it
+    is the same however the files are split and wherever that folder lies.
+
     A large file is still read in parallel splits. Ids are consecutive within a split, so a line's number is
     its offset in the split plus the lines of the file's earlier splits.
     """
+    files = spark.read.text(path)
+    folder = commonprefix(files.inputFiles()).rpartition("/")[0]
+    first_id = F.shiftrightunsigned(F.xxhash64(F.substr("file_id", F.lit(len(folder.replace(":///", ":/")) + 1))), 2)
     lines = scratch_table(
-        spark.read.text(path).select(
+        files.select(
             F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -24,6 +32,5 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("file_id", "split").agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_id"))
     last_number = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split"))
     shifts = Lookup.of(splits.select("file_id", "split", (last_number - F.col("last_id")).alias("shift")))
-    return shifts.join_onto(lines, ["file_id", "split"]).select(
-        "line_id", "file_id", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    numbered = shifts.join_onto(lines, ["file_id", "split"]).withColumn("line_no", F.col("line_id") + F.col("shift"))
+    return numbered.select((first_id + F.col("line_no")).alias("line_id"), "file_id", "line_no", "line_text")

@@ -1,7 +1,7 @@
 """Workbooks as rows. A workbook is a zip archive and cannot be split, so tasks decode one at a time."""
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,10 +10,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from fishplate.kernels import xlsx
+from fishplate.operators.joins import Lookup
+from fishplate.runtime.parallel import spread
 
 SHEET_NAME = "Sheet1"
 USABLE, UNREADABLE, NO_SHEET = "usable", "unreadable", "no_sheet"
 ROWS_PER_BATCH = 5000
+DELIVERY = ("workbook_id", "file_name", "received_at", "file_bytes")
 
 _DECODED = pa.schema(
     {
@@ -50,6 +53,23 @@ def decode(workbooks: DataFrame, sheet_name: str = SHEET_NAME) -> DataFrame:
     return workbooks.mapInArrow(decode_batches, StructType([*carried, *from_arrow_schema(_DECODED)]))
 
 
+def unseen(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Id, name and place of the deliveries that a ledger lacks. No content is read to find them."""
+    keys = deliveries.select("workbook_id", "file_name", "stored_in")
+    return keys.join(ledger.select("workbook_id"), "workbook_id", "anti")
+
+
+def contents(deliveries: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The ``DELIVERY`` columns of all deliveries, or of the ``wanted`` ones, for which only their files are opened."""
+    if wanted is None:
+        return spread(deliveries.select(*DELIVERY))
+    wanted = Lookup.of(wanted.select("workbook_id", "stored_in"))
+    # These are some of the paths that Spark has listed for the scan anyway.
+    files = [row.stored_in for row in wanted.table.select("stored_in").distinct().collect()]
+    scan = spread(deliveries.filter(F.col("stored_in").isin(files)).select(*DELIVERY))
+    return wanted.select("workbook_id").join_onto(scan, ["workbook_id"], "semi")
+
+
 def outcomes(decoded: DataFrame) -> DataFrame:
     """One row per workbook, with its ``status`` and, unless it is usable, its ``problem``."""
     return decoded.filter(F.col("sheet_row") == 1).drop("sheet_row", "header_width", "cells")
@@ -67,14 +87,12 @@ def records(decoded: DataFrame) -> DataFrame:
 
 def _sheet_rows(content: bytes, sheet_name: str) -> Iterator[tuple]:
     try:
-        sheet = xlsx.read_sheet(content, sheet_name)
+        sheet = xlsx.open_sheet(content, sheet_name)
     except xlsx.UnreadableWorkbook as error:
         yield UNREADABLE, str(error), 1, 0, []
         return
     if sheet is None:
         yield NO_SHEET, f"no sheet is named {sheet_name}", 1, 0, []
         return
-    header_width = max(sheet.setdefault(1, {}), default=-1) + 1
-    width = max(max(cells, default=-1) for cells in sheet.values()) + 1
-    for number, cells in sheet.items():
-        yield USABLE, None, number, header_width, [cells.get(column) for column in range(width)]
+    for number, cells in sheet.rows if sheet.header_width else chain([(1, {})], sheet.rows):
+        yield USABLE, None, number, sheet.header_width, [cells.get(column) for column in range(sheet.width)]

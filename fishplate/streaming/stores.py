@@ -1,13 +1,12 @@
 """Stored tables that a stream keeps current. Each holds its data and the stream's progress in one folder."""
 
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructType
 
 from fishplate.runtime import storage
+from fishplate.sources.outputs import stored_table
 
 
 def append_arrivals(rows: DataFrame, folder: str) -> DataFrame:
@@ -17,26 +16,25 @@ def append_arrivals(rows: DataFrame, folder: str) -> DataFrame:
     """
     data = storage.join(folder, "data")
     _catch_up(rows.writeStream.format("parquet").option("path", data), folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(data)
+    return stored_table(rows.sparkSession, data, rows.schema)
 
 
-def update_totals(totals: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+def update_totals(totals: DataFrame, folder: str) -> DataFrame:
     """Bring the stored copy of a streaming aggregation up to date, and return it.
 
-    A batch appends the new totals of the groups it changed, and a group's latest batch counts. A batch that
-    is replayed after a stop writes the same totals again, so no row is counted twice.
+    Each batch writes a snapshot ``totals-<batch>-<attempt>`` with one row per group, and the last whole one is
+    current. A batch that is replayed after a stop writes the same totals again, so no row is counted twice.
     """
-    spark, changes = totals.sparkSession, storage.join(folder, "changes")
+    spark = totals.sparkSession
 
-    def store(changed: DataFrame, batch_no: int) -> None:
-        changed.withColumn("batch_no", F.lit(batch_no).cast("long")).write.mode("append").parquet(changes)
+    def store(snapshot: DataFrame, batch_no: int) -> None:
+        snapshot.write.parquet(storage.join(folder, f"totals-{batch_no:09}-{uuid.uuid4().hex[:8]}"))
 
-    _catch_up(totals.writeStream.outputMode("update").foreachBatch(store), folder)
-    if not storage.exists(spark, changes):
+    _catch_up(totals.writeStream.outputMode("complete").foreachBatch(store), folder)
+    whole = storage.glob(spark, folder, "totals-*/_SUCCESS")
+    if not whole:
         return storage.empty_table(spark, totals.schema)
-    stored = spark.read.schema(StructType(list(totals.schema)).add("batch_no", LongType())).parquet(changes)
-    latest = [F.max_by(name, "batch_no").alias(name) for name in totals.columns if name not in keys]
-    return stored.groupBy(*keys).agg(*latest)
+    return stored_table(spark, whole[-1].removesuffix("_SUCCESS"), totals.schema)
 
 
 def _catch_up(writer: DataStreamWriter, folder: str) -> None:
