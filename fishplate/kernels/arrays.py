@@ -5,10 +5,10 @@ import pyarrow as pa
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as a matrix with one row per list."""
+    """A non-empty column of equally long lists as a matrix with one row per list. Null becomes NaN."""
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
 def to_lists(values: pa.Array, length: int) -> pa.ListArray:

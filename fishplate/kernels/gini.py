@@ -6,6 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 
 FLOAT_NOISE = 1e-12
+# The numbers of deeper nodes would not fit in 32 bits.
+DEPTH_LIMIT = 29
 
 # One feature's values at a node, with the label code and the weight that go with each.
 Observations = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -16,13 +18,16 @@ class GiniSplitter:
     """Nodes are numbered from the root, 1; node i sends rows to 2i (left) and 2i + 1.
 
     The first ``n_numeric`` features are ordered, and the others are category codes. A threshold lies midway
-    between two values, unless ``is_binned`` says that the values are the upper edges of bins.
+    between two values.
     """
 
     n_numeric: int
     n_labels: int
     max_depth: int
-    is_binned: bool = False
+
+    def __post_init__(self):
+        if not 0 <= self.max_depth <= DEPTH_LIMIT:
+            raise ValueError(f"the depth must be between 0 and {DEPTH_LIMIT}, not {self.max_depth}")
 
     def decide(self, node: int, features: Iterable[Observations]) -> dict:
         """The best split, ties to the first feature, or a leaf with label shares if none lowers the impurity."""
@@ -61,7 +66,7 @@ class GiniSplitter:
         purities = _cut_purities(counts)
         below, above = distinct[purities.argmax() :][:2]
         middle = below / 2 + above / 2
-        return purities.max(), {"threshold": middle if below <= middle < above and not self.is_binned else below}
+        return purities.max(), {"threshold": middle if below <= middle < above else below}
 
     def _split_categories(self, distinct: np.ndarray, counts: np.ndarray) -> tuple[float, dict]:
         """Try the categories in order of each label's share. For two labels this finds the best subset."""

@@ -33,7 +33,8 @@ class RowBlocks:
             for batch in batches:
                 for block in batch["block"]:
                     total += statistic(np.frombuffer(block.as_buffer()).reshape(-1, width))
-            yield pa.record_batch({"position": np.arange(size), "value": total.ravel()})
+            filled = np.flatnonzero(total)
+            yield pa.record_batch({"position": filled, "value": total.ravel()[filled]})
 
         sums = self.packed.mapInArrow(sum_partition, _SUMS)
         if 16 * size * self.partitions > MAX_COLLECTED_BYTES:

@@ -54,6 +54,16 @@ def accuracy(counts: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame
     )
 
 
+def share_correct(model: Classifier, rows: DataFrame) -> float:
+    """The accuracy of a model on some labelled rows."""
+    return model.predict(rows).agg(F.avg((F.col("prediction") == F.col(model.encoder.label)).cast("int"))).first()[0]
+
+
+def holdout_matrix(counts: DataFrame, label: str) -> DataFrame:
+    """The ``confusion_matrix`` of the test rows, over the labels of all rows."""
+    return confusion_matrix(counts.withColumn("prediction", F.when(F.col("is_test"), F.col("prediction"))), label)
+
+
 def confusion_matrix(counts: DataFrame, label: str, labels: Sequence[str] | None = None) -> DataFrame:
     """``n_rows`` and ``row_share`` for every ``true_type`` and ``predicted_type``.
 
@@ -86,14 +96,13 @@ def score_histogram(counts: DataFrame, is_positive: Column) -> DataFrame:
     return padded.groupBy("bin_no").agg(total_rows(), rows_where(is_positive).alias("n_positive"))
 
 
-def detection_scores(verdict_counts: DataFrame, examples: DataFrame, label: str) -> DataFrame:
+def detection_scores(counts: DataFrame, examples: DataFrame, label: str) -> DataFrame:
     """Per label of ``examples``, the four test outcomes and the accuracy of its yes-or-no model.
 
-    ``verdict_counts`` counts test rows by ``target``, ``accepts`` and label. A label without a model is
-    never accepted.
+    ``counts`` counts test rows by ``shortlist`` and label. A label without a model is never accepted.
     """
     is_positive = F.col("target") == F.col(label)
-    accepted = verdict_counts.filter("accepts").groupBy("target")
+    accepted = counts.withColumn("target", F.explode("shortlist")).groupBy("target")
     accepted = accepted.agg(rows_where(is_positive).alias("true_pos"), rows_where(~is_positive).alias("false_pos"))
     split = tally(examples, label, "is_test")
     sizes = total_rows(), rows_where(F.col("is_test"))

@@ -4,19 +4,17 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishplate.functions.cells import identifier, string_array_sql
 from fishplate.operators.counting import count_by
 from fishplate.operators.profiling import melt
-from fishplate.operators.ranking import first_per_group
+from fishplate.runtime import limits, storage
 
-MAX_LABELS = 500
-# A model tells this many values of a feature apart. Rarer and unseen values share the last one's code.
-MAX_CATEGORIES = 255
-# The commonest categories that get an indicator of their own in a linear model or a network.
-MAX_INDICATORS = 32
+# A list up to this long is searched in generated code, and a longer one through a hash table.
+MAX_SEARCHED_VALUES = 256
 
 
 @dataclass(frozen=True)
@@ -33,7 +31,10 @@ class Features:
 
 @dataclass(frozen=True)
 class Encoder:
-    """The labels of some training rows in code point order, and their categories, commonest first."""
+    """The labels of some training rows in code point order, and all their categories, commonest first.
+
+    A category that training never saw counts as the commonest one.
+    """
 
     features: Features
     label: str
@@ -44,14 +45,14 @@ class Encoder:
     def fit(cls, train: DataFrame, features: Features, label: str) -> "Encoder":
         columns = [label, *features.categorical]
         counts = count_by(melt(train, columns).dropna(), "column_name", "cell_value")
-        leading = first_per_group(counts, ["column_name"], [F.desc("n_rows"), "cell_value"], MAX_LABELS + 1, "rank")
+        most_labels, most_values = limits.max_labels(train.sparkSession), limits.max_categories(train.sparkSession)
+        seen = limits.collect_at_most(counts, most_values, f"labels and categories; raise {limits.MAX_CATEGORIES}")
         values = {name: [] for name in columns}
-        for row in sorted(leading.collect(), key=lambda row: row.rank):
+        for row in sorted(seen, key=lambda row: (-row.n_rows, row.cell_value)):
             values[row.column_name].append(row.cell_value)
-        if len(values[label]) > MAX_LABELS:
-            raise ValueError(f"{label} has more than {MAX_LABELS} values, too many for a classifier")
-        categories = {name: values[name][:MAX_CATEGORIES] for name in features.categorical}
-        return cls(features, label, sorted(values[label]), categories)
+        if len(values[label]) > most_labels:
+            raise ValueError(f"{label} has more than {most_labels} values; raise {limits.MAX_LABELS}")
+        return cls(features, label, sorted(values[label]), {name: values[name] for name in features.categorical})
 
     def label_code(self) -> Column:
         return _code(self.label, self.labels)
@@ -73,21 +74,31 @@ class Encoder:
         if numeric := self.features.numeric:
             moments = train.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in numeric]).first()
             inputs += [(F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(numeric, moments)]
-        for name, values in self.categories.items():
-            inputs += [(F.col(name) == value).cast("double") for value in values[:MAX_INDICATORS]]
+        for name in self.categories:
+            code = self.category_code(name)
+            inputs += [(code == value).cast("double") for value in range(self.arity(name))]
         return inputs
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), ensure_ascii=False, indent=2)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Models write their codes last, so these also mark a model's folder as whole."""
+        text = json.dumps(asdict(self), ensure_ascii=False, indent=2)
+        storage.write_text(spark, storage.join(folder, "codes.json"), text)
 
     @classmethod
-    def from_json(cls, text: str) -> "Encoder":
-        saved = json.loads(text)
+    def load(cls, spark: SparkSession, folder: str) -> "Encoder":
+        saved = json.loads(storage.read_text(spark, storage.join(folder, "codes.json")))
         features = Features(**{kind: tuple(names) for kind, names in saved.pop("features").items()})
         return cls(features, **saved)
 
 
 def _code(name: str, values: Sequence[str]) -> Column:
-    """The position of a cell in ``values``, or the last position if it is not among them."""
-    position = f"array_position({string_array_sql(values)}, {identifier(name)})"
-    return F.expr(f"int(pmod({position} - 1, {max(len(values), 1)}))")
+    """The position of a cell in ``values``, or 0 if it is not among them."""
+    if len(values) <= MAX_SEARCHED_VALUES:
+        return F.expr(f"int(greatest(array_position({string_array_sql(values)}, {identifier(name)}) - 1, 0))")
+    index = pd.Index(values)
+
+    @F.pandas_udf("int")
+    def positions(cells: pd.Series) -> pd.Series:
+        return pd.Series(index.get_indexer(cells).clip(0))
+
+    return positions(name)

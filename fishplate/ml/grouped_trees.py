@@ -2,177 +2,146 @@
 
 The method is that of Panda et al., "PLANET" (VLDB 2009). A node with more rows than a task may hold is
 split from label counts that Spark aggregates, one pass per level for all such nodes of all trees. Once a
-node's rows fit in a task, its whole subtree is grown there. Small groups thus take one shuffle, and a hot
-group is never gathered in one place. The trees are kept as a table and applied by joins.
+node's rows fit in a task, its whole subtree is grown there. Both ways see the same counts of the same bins,
+so a tree does not depend on which is taken.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from fishplate.functions.cells import identifier
 from fishplate.kernels.arrays import to_matrix
+from fishplate.kernels.forest import NODE, Forest, bin_numbers
 from fishplate.kernels.gini import GiniSplitter
+from fishplate.ml.bins import MAX_BINS, binned_values, find_cuts
 from fishplate.ml.classifier import Classifier
 from fishplate.ml.features import Encoder
-from fishplate.ml.mllib import TREE_BINS, TREE_DEPTH
-from fishplate.operators.joins import Lookup, union_all
+from fishplate.ml.level_trees import grow_by_levels
+from fishplate.ml.mllib import TREE_DEPTH
+from fishplate.ml.tree_sets import NODES, TreeSet
+from fishplate.operators.cleaning import is_complete
+from fishplate.operators.joins import TILE, Lookup, tile, union_all
 from fishplate.runtime import limits
-from fishplate.runtime.parallel import GroupSizes, group_for_python, group_sizes
+from fishplate.runtime.parallel import group_for_python, group_sizes
 from fishplate.runtime.storage import scratch_table
 
-# The numbers of deeper nodes would not fit in 32 bits.
-DEPTH_LIMIT = 29
-CUT_ACCURACY = 1000
-
-# A split has a feature and either a threshold or left codes. A leaf has only its label shares.
-_NODE = pa.schema(
-    {
-        "node": pa.int32(),
-        "feature": pa.int32(),
-        "threshold": pa.float64(),
-        "left_codes": pa.list_(pa.float64()),
-        "scores": pa.list_(pa.float64()),
-    }
-)
+AT_NODE = ["tree", "node"]
 
 
 class GroupedTrees(Classifier):
-    """Scores each row with the tree of its group. Rows of a group without a tree get null."""
+    """Scores each row with the tree of its group. Rows that lack a tree or a feature get null."""
 
-    def __init__(self, encoder: Encoder, by: Sequence[str], nodes: DataFrame, depth: int):
-        super().__init__(encoder)
-        self.by, self.depth = list(by), depth
-        self.splits, self.leaves = _splits_and_leaves(nodes)
+    def __init__(self, trees: TreeSet, by: Sequence[str]):
+        super().__init__(trees.encoder)
+        self.by, self.nodes = list(by), Lookup.of(trees.nodes)
+        self.trees = TreeSet(trees.encoder, trees.cuts, self.nodes.table)
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
-        values = _value_columns(self.encoder)
-        routed = rows.withColumns({**values, "node": F.lit(1)})
-        for _ in range(self.depth):
-            routed = _descend(routed, self.splits, self.by, list(values))
-        at_node = [*self.by, "node"]
-        return self.leaves.select(*at_node, "scores").join_onto(routed, at_node).select(*rows.columns, "scores")
-
-
-def grouped_trees(train: DataFrame, encoder: Encoder, by: Sequence[str], max_depth: int = TREE_DEPTH) -> GroupedTrees:
-    """Fit a tree for each value of the columns ``by``, on that group's rows alone."""
-    return grow(*weighted_points(train, encoder, by), encoder, by, max_depth)
-
-
-def weighted_points(train: DataFrame, encoder: Encoder, by: Sequence[str]) -> tuple[DataFrame, GroupSizes]:
-    """Encoded training rows with ``label_code``, ``is_binned`` and ``weight``, and how many there are.
-
-    In groups that exceed a task, numbers are moved up to the group's next quantile, as MLlib bins them, and
-    equal rows are merged. Later passes then cost no more than the grid has points, however many rows it had.
+        """Trees that measure small travel to the rows. Otherwise rows and trees meet in one shuffle."""
+        tree = F.when(is_complete(rows, [*self.by, *self.encoder.features.names]), _tree_name(self.by))
+        values, cuts = F.array(*self.encoder.values()), self.trees.cuts
+        if not self.nodes.is_small:
+            return self._score_in_groups(rows, tree, values)
+        forest = Forest(self.nodes.table.toArrow())
+
+        @F.arrow_udf("array<double>")
+        def scores(names: pa.Array, lists: pa.Array) -> pa.Array:
+            return forest.scores_of(names, bin_numbers(to_matrix(lists), cuts))
+
+        return rows.withColumn("scores", scores(tree, values))
+
+    def _score_in_groups(self, rows: DataFrame, tree: Column, values: Column) -> DataFrame:
+        cuts, columns = self.trees.cuts, rows.columns
+
+        def score(asked: pa.Table, own_tree: pa.Table) -> pa.Table:
+            forest = Forest(pa.Table.from_struct_array(own_tree["nodes"].combine_chunks().flatten()))
+            scores = pa.array([], NODE.field("scores").type)
+            if len(asked):
+                numbers = bin_numbers(to_matrix(asked["_values"]), cuts)
+                scores = forest.scores_of(asked["_tree"].combine_chunks(), numbers)
+            return asked.select(columns).append_column("scores", scores)
+
+        row_hash = F.xxhash64(F.spark_partition_id(), F.struct("*").cast("string"))
+        asked = rows.withColumns({"_tree": F.coalesce(tree, F.lit("")), "_values": values, "_row_hash": row_hash})
+        packed = self.nodes.table.groupBy(F.col("tree").alias("_tree")).agg(
+            F.collect_list(F.struct(*NODE.names)).alias("nodes"), F.lit(0).alias("_row_hash")
+        )
+        asked, packed = (side.groupBy("_tree", *TILE) for side in tile(asked, packed, ["_tree"], "_row_hash"))
+        return asked.cogroup(packed).applyInArrow(score, StructType([*rows.schema, NODES["scores"]]))
+
+
+def grouped_trees(
+    train: DataFrame, encoder: Encoder, by: Sequence[str], max_depth: int = TREE_DEPTH, max_bins: int = MAX_BINS
+) -> GroupedTrees:
+    """Fit a tree for each value of the columns ``by``, on that group's rows alone.
+
+    All trees choose among the same ``max_bins`` bins of each number. Without any ``by`` there is one tree, which is
+    grown from counts throughout, so that no task is given the whole table.
     """
-    values = _value_columns(encoder)
-    points = train.withColumns({**values, "label_code": encoder.label_code()}).select(*by, *values, "label_code")
-    sizes = group_sizes(points, by)
-    if not sizes.exceed_a_task:
-        return points.withColumns({"is_binned": F.lit(False), "weight": F.lit(1).cast("long")}), sizes
-    binned = _snap_to_quantiles(points, by, list(values)[: len(encoder.features.numeric)])
-    merged = scratch_table(binned.groupBy(*binned.columns).agg(F.count("*").alias("weight")))
-    return merged, group_sizes(merged, by)
-
-
-def grow(points: DataFrame, sizes: GroupSizes, encoder: Encoder, by: Sequence[str], max_depth: int) -> GroupedTrees:
-    """Fit a tree for each value of the columns ``by`` in the result of ``weighted_points``."""
-    if not 0 <= max_depth <= DEPTH_LIMIT:
-        raise ValueError(f"the depth must be between 0 and {DEPTH_LIMIT}, not {max_depth}")
-    splitter = GiniSplitter(len(encoder.features.numeric), len(encoder.labels), max_depth)
-    values, at_node = list(_value_columns(encoder)), [*by, "node"]
-    points = points.withColumn("node", F.lit(1))
-    upper_levels = []
+    cuts = find_cuts(train, encoder, max_bins)
+    if not by:
+        return GroupedTrees(grow_by_levels(train, encoder, cuts, {"{}": range(len(encoder.labels))}, max_depth), by)
+
+    splitter = GiniSplitter(len(cuts), len(encoder.labels), max_depth)
+    encoded = {"tree": _tree_name(by), "values": binned_values(encoder, cuts), "label_code": encoder.label_code()}
+    points = train.select(*(column.alias(name) for name, column in encoded.items()), F.lit(1).alias("weight"))
+    sizes = group_sizes(train, by)
+    if sizes.exceed_a_task:
+        # Later passes then cost no more than the grid of bins has points, however many rows there were.
+        points = scratch_table(points.groupBy(*encoded).agg(F.count("*").alias("weight")))
+    points, upper_levels = points.withColumn("node", F.lit(1)), []
     while sizes.exceed_a_task:
-        oversize = Lookup.of(_oversize(points, at_node))
+        oversize = Lookup.of(_oversize(points))
         if oversize.table.isEmpty():
             break
-        level = _decide_from_counts(oversize.join_onto(points, at_node, "semi"), by, values, splitter)
-        splits, leaves = _splits_and_leaves(level)
+        level = _decide_from_counts(oversize.join_onto(points, AT_NODE, "semi"), splitter)
+        splits, leaves = Lookup.parts(level, [F.isnotnull("feature"), F.isnull("feature")])
         upper_levels += [splits.table, leaves.table]
-        points = _descend(leaves.join_onto(points, at_node, "anti"), splits, by, values)
-    subtrees = _grow_subtrees(points, sizes.total, by, values, splitter)
-    return GroupedTrees(encoder, by, union_all([*upper_levels, subtrees]), max_depth)
-
-
-def _splits_and_leaves(nodes: DataFrame) -> list[Lookup]:
-    return Lookup.parts(nodes, [F.isnotnull("feature"), F.isnull("feature")])
+        points = _descend(leaves.join_onto(points, AT_NODE, "anti"), splits)
+    subtrees = _grow_subtrees(points, sizes.total, splitter)
+    return GroupedTrees(TreeSet(encoder, cuts, union_all([*upper_levels, subtrees])), by)
 
 
-def _value_columns(encoder: Encoder) -> dict[str, Column]:
-    return {f"_value_{index}": value for index, value in enumerate(encoder.values())}
+def _tree_name(by: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*by))
 
 
-def _oversize(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sizes = points.groupBy(*keys).count()
+def _oversize(points: DataFrame) -> DataFrame:
+    sizes = points.groupBy(*AT_NODE).count()
     return sizes.filter(F.col("count") > limits.rows_per_task(points.sparkSession)).drop("count")
 
 
-def _snap_to_quantiles(points: DataFrame, by: Sequence[str], numeric: Sequence[str]) -> DataFrame:
-    if not numeric:
-        return points.withColumn("is_binned", F.lit(False))
-    fractions = [cut / TREE_BINS for cut in range(1, TREE_BINS + 1)]
-    sketches = [F.percentile_approx(name, fractions, CUT_ACCURACY).alias(f"{name}_cuts") for name in numeric]
-    large = Lookup.of(_oversize(points, by)).join_onto(points, by, "semi")
-    searched = Lookup.of(large.groupBy(*by).agg(*sketches)).join_onto(points, by)
-
-    # A binary search for the first cut at or above each value, unrolled so that it stays in generated code.
-    searched = searched.withColumns({f"{name}_bin": F.lit(0) for name in numeric})
-    for step in (2**power for power in reversed(range((TREE_BINS - 1).bit_length()))):
-        passed = {name: f"{name} > get({name}_cuts, {name}_bin + {step - 1})" for name in numeric}
-        searched = searched.withColumns({f"{n}_bin": F.expr(f"{n}_bin + if({passed[n]}, {step}, 0)") for n in numeric})
-    snapped = {name: F.expr(f"coalesce(get({name}_cuts, {name}_bin), {name})") for name in numeric}
-    return searched.withColumns(snapped).select(*points.columns, F.isnotnull(f"{numeric[0]}_cuts").alias("is_binned"))
-
-
-def _descend(rows: DataFrame, splits: Lookup, by: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Move the rows that are at one of ``splits`` to its left or right child."""
-    value = "CASE feature " + " ".join(f"WHEN {index} THEN {name}" for index, name in enumerate(values)) + " END"
-    goes_left = f"coalesce({value} <= threshold, array_contains(left_codes, {value}))"
-    child = f"coalesce(2 * node + int(NOT {goes_left}), node) AS node"
-    rules = splits.select(*by, "node", "feature", "threshold", "left_codes")
-    others = [name for name in rows.columns if name != "node"]
-    moved = rules.join_onto(rows, [*by, "node"]).selectExpr(*map(identifier, others), child)
+def _descend(points: DataFrame, splits: Lookup) -> DataFrame:
+    """Move the points that are at one of ``splits`` to its left or right child."""
+    goes_left = "coalesce(values[feature] <= threshold, array_contains(left_codes, values[feature]))"
+    child = F.expr(f"coalesce(2 * node + int(NOT {goes_left}), node)")
+    moved = splits.join_onto(points, AT_NODE).withColumn("node", child).select(*points.columns)
     return moved if splits.is_small else scratch_table(moved)
 
 
-def _decide_from_counts(
-    points: DataFrame, by: Sequence[str], values: Sequence[str], splitter: GiniSplitter
-) -> DataFrame:
+def _decide_from_counts(points: DataFrame, splitter: GiniSplitter) -> DataFrame:
     """Decide each node from its counts per feature, bin and label, which is all that a task receives."""
-    on_bins = replace(splitter, is_binned=True)
 
     def decide(counts: pa.Table) -> pa.Table:
         feature, *columns = (counts[name].to_numpy() for name in ("feature", "value", "label_code", "weight"))
-        features = [tuple(column[feature == index] for column in columns) for index in range(len(values))]
-        return _with_group(counts, by, [on_bins.decide(counts["node"][0].as_py(), features)])
+        features = [tuple(column[feature == index] for column in columns) for index in range(feature.max() + 1)]
+        return _of_tree(counts, [splitter.decide(counts["node"][0].as_py(), features)])
 
-    entries = points.select("*", F.posexplode(F.array(*values)).alias("feature", "value"))
-    counts = entries.groupBy(*by, "node", "feature", "value", "label_code").agg(F.sum("weight").alias("weight"))
-    return counts.groupBy(*by, "node").applyInArrow(decide, _node_schema(points, by))
+    entries = points.select("*", F.posexplode("values").alias("feature", "value"))
+    counts = entries.groupBy(*AT_NODE, "feature", "value", "label_code").agg(F.sum("weight").alias("weight"))
+    return counts.groupBy(*AT_NODE).applyInArrow(decide, NODES)
 
 
-def _grow_subtrees(
-    points: DataFrame, n_points: int, by: Sequence[str], values: Sequence[str], splitter: GiniSplitter
-) -> DataFrame:
+def _grow_subtrees(points: DataFrame, n_points: int, splitter: GiniSplitter) -> DataFrame:
     def grow_subtree(rows: pa.Table) -> pa.Table:
         columns = to_matrix(rows["values"]), rows["label_code"].to_numpy(), rows["weight"].to_numpy()
-        own_splitter = replace(splitter, is_binned=rows["is_binned"][0].as_py())
-        return _with_group(rows, by, list(own_splitter.grow(rows["node"][0].as_py(), *columns)))
-
-    packed = points.select(*by, "node", "is_binned", "label_code", "weight", F.array(*values).alias("values"))
-    return group_for_python(packed, [*by, "node"], n_points).applyInArrow(grow_subtree, _node_schema(points, by))
-
+        return _of_tree(rows, list(splitter.grow(rows["node"][0].as_py(), *columns)))
 
-def _with_group(rows: pa.Table, by: Sequence[str], nodes: list[dict]) -> pa.Table:
-    group = [rows[name].take([0] * len(nodes)) for name in by]
-    return pa.table([*group, *pa.Table.from_pylist(nodes, _NODE).columns], names=[*by, *_NODE.names])
+    return group_for_python(points, AT_NODE, n_points).applyInArrow(grow_subtree, NODES)
 
 
-def _node_schema(points: DataFrame, by: Sequence[str]) -> StructType:
-    return StructType([*(points.schema[name] for name in by), *from_arrow_schema(_NODE)]).toNullable()
+def _of_tree(rows: pa.Table, nodes: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(nodes, NODE).set_column(0, "tree", rows["tree"].take([0] * len(nodes)))

@@ -9,63 +9,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishplate.ml import mllib
-from fishplate.ml.classifier import Classifier, Learner, fit
-from fishplate.ml.features import Features
+from fishplate.ml.classifier import Classifier, fit
+from fishplate.ml.features import Encoder, Features
+from fishplate.ml.grouped_trees import GroupedTrees, grouped_trees
+from fishplate.ml.tree_sets import TreeSet
 from fishplate.operators.encoding import family_of
 from fishplate.runtime import storage
 from fishplate.runtime.parallel import concurrently
 
 Families = Mapping[str, Sequence[str]]
 
-ROUTER = "router"
+SUPERCLASS = "superclass"
 
 
 @dataclass(frozen=True)
 class TwoLevelClassifier:
-    """``models`` holds the router and one specialist per family."""
+    """The router predicts the column ``superclass``, and the specialists are grouped by it."""
 
     families: Families
-    models: Mapping[str, Classifier]
+    router: Classifier
+    specialists: GroupedTrees
 
     @classmethod
     def fit(
-        cls,
-        train: DataFrame,
-        features: Features,
-        label: str,
-        families: Families,
-        learner: Learner = mllib.decision_tree,
+        cls, train: DataFrame, features: Features, label: str, families: Families, max_depth: int = mllib.TREE_DEPTH
     ) -> "TwoLevelClassifier":
         """Fit on the rows whose label has a family. Each specialist learns from its true members."""
-        train = train.withColumn("_family", family_of(F.col(label), families)).dropna(subset=["_family"])
-        fits = {ROUTER: partial(fit, learner, train, features, "_family")}
-        for family, name in _specialists(families).items():
-            fits[name] = partial(fit, learner, train.filter(F.col("_family") == family), features, label)
-        return cls(families, concurrently(train.sparkSession, fits))
+        train = train.withColumn(SUPERCLASS, family_of(F.col(label), families)).dropna(subset=[SUPERCLASS])
+        fits = {
+            "router": lambda: fit(partial(mllib.decision_tree, max_depth=max_depth), train, features, SUPERCLASS),
+            "specialists": lambda: grouped_trees(train, Encoder.fit(train, features, label), [SUPERCLASS], max_depth),
+        }
+        return cls(families, **concurrently(train.sparkSession, fits))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_family`` and, from its specialist, ``prediction``. Works on streams; no shuffle."""
-        scored = rows
-        for name, model in self.models.items():
-            scored = model.predict(scored).select(*scored.columns, F.col("prediction").alias(name))
-        choices = [F.when(F.col(ROUTER) == family, F.col(name)) for family, name in _specialists(self.families).items()]
-        prediction = F.coalesce(*choices).alias("prediction")
-        return scored.select(*rows.columns, F.col(ROUTER).alias("predicted_family"), prediction)
+        routed = self.router.predict(rows).select(
+            F.struct(*rows.columns).alias("_row"), *self.router.encoder.features.names, F.col("prediction").alias(SUPERCLASS)
+        )
+        typed = self.specialists.predict(routed)
+        return typed.select("_row.*", F.col(SUPERCLASS).alias("predicted_family"), "prediction")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the trees and then the hierarchy, whose presence marks the folder as whole."""
-        paths = {name: storage.join(folder, name) for name in self.models}
-        concurrently(spark, {name: partial(mllib.save_tree, spark, self.models[name], paths[name]) for name in paths})
+        mllib.save_tree(spark, self.router, storage.join(folder, "router"))
+        self.specialists.trees.save(storage.join(folder, "specialists"))
         storage.write_text(spark, storage.join(folder, "families.json"), json.dumps(dict(self.families), indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TwoLevelClassifier":
         families = json.loads(storage.read_text(spark, storage.join(folder, "families.json")))
-        names = [ROUTER, *_specialists(families).values()]
-        loads = {name: partial(mllib.load_tree, spark, storage.join(folder, name)) for name in names}
-        return cls(families, concurrently(spark, loads))
-
-
-def _specialists(families: Families) -> dict[str, str]:
-    """A name for each family's model that is safe for a column and for a folder."""
-    return {family: f"specialist_{number}" for number, family in enumerate(families)}
+        specialists = GroupedTrees(TreeSet.load(spark, storage.join(folder, "specialists")), [SUPERCLASS])
+        return cls(families, mllib.load_tree(spark, storage.join(folder, "router")), specialists)

@@ -36,17 +36,22 @@ class BaggedKnn(Classifier):
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add ``scores``, and the counts behind them as ``votes``."""
-        views = neighbours.with_place(rows.select(self.key, self.views))
-        # Few features leave few distinct views, so each is searched once and its answer joined back.
+        views = neighbours.with_place(rows.select("*", self.views))
+        # Few features leave few distinct views, so each is searched and counted once.
         places = scratch_table(views.select("space", "vector").distinct()).withColumn("id", F.col("vector"))
         found = neighbours.nearest(self.points, places, self.k)
         answers = neighbours.with_place(found.selectExpr("space", "id AS vector", "neighbours.id.label_code AS codes"))
-        answered = Lookup.of(answers).join_onto(views, neighbours.PLACE, "inner")
-        ballots = answered.select(self.key, F.explode("codes").alias("vote"))
-        per_label = ", ".join(f"int(count_if(vote = {code}))" for code in range(len(self.labels)))
-        counted = ballots.groupBy(self.key).agg(F.expr(f"array({per_label}) AS votes"), F.count("*").alias("_cast"))
-        shares = counted.select(self.key, "votes", F.expr("transform(votes, n -> n / _cast) AS scores"))
-        return rows.join(shares, self.key, "left")
+        answered = Lookup.of(answers).join_onto(views, neighbours.PLACE)
+
+        # Features are carried as aggregates, which Spark drops if nobody reads them, and other columns as keys.
+        features, codes = self.encoder.features.names, range(len(self.labels))
+        ballots = [" + ".join(f"int(get(codes, {rank}) <=> {code})" for rank in range(self.k)) for code in codes]
+        counted = answered.groupBy(*(name for name in rows.columns if name not in features)).agg(
+            *(F.any_value(name).alias(name) for name in features),
+            F.array(*(F.expr(f"int(sum({ballot}))") for ballot in ballots)).alias("votes"),
+            F.sum(F.array_size("codes")).alias("_cast"),
+        )
+        return counted.select(*rows.columns, "votes", F.expr("transform(votes, n -> n / _cast) AS scores"))
 
 
 def suggest_labels(

@@ -8,13 +8,13 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fishplate.functions.cells import string_array_sql
 from fishplate.functions.draws import SEED
 from fishplate.ml.classifier import Classifier, Untrained
 from fishplate.ml.features import Encoder
@@ -24,6 +24,10 @@ from fishplate.runtime import storage
 
 TREE_DEPTH = 8
 TREE_BINS = 32
+# A gradient method stops when its loss no longer falls by this fraction. The iteration limit is a safety net.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 2000
+SAVED_KINDS = {"tree": DecisionTreeClassificationModel, "forest": RandomForestClassificationModel}
 
 
 class MllibClassifier(Classifier):
@@ -45,19 +49,13 @@ class MllibClassifier(Classifier):
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add ``scores``, which are null where a feature is missing."""
-        return self._with_output(rows, "probabilityCol", "scores", vector_to_array("output"))
-
-    def with_prediction(self, scored: DataFrame) -> DataFrame:
-        """Ask the model directly, so that a job that never reads ``scores`` does not pay for them."""
-        label = F.expr(f"get({string_array_sql(self.labels)}, int(output))")
-        return self._with_output(scored, "predictionCol", "prediction", label)
-
-    def _with_output(self, rows: DataFrame, wanted: str, name: str, value: Column) -> DataFrame:
-        outputs = {"predictionCol": "", "rawPredictionCol": "", "probabilityCol": "", wanted: "output"}
-        has_features = is_complete(rows, self.encoder.features.names)
+        outputs = {"predictionCol": "", "rawPredictionCol": "", "probabilityCol": "output"}
         vectors = rows.select("*", self.vector)
         scored = self.model.transform(vectors, {self.model.getParam(key): column for key, column in outputs.items()})
-        return scored.select(*rows.columns, F.when(has_features, value).alias(name))
+        return scored.select(*rows.columns, F.when(self.has_features(rows), vector_to_array("output")).alias("scores"))
+
+    def has_features(self, rows: DataFrame) -> Column:
+        return is_complete(rows, self.encoder.features.names)
 
 
 def decision_tree(train: DataFrame, encoder: Encoder, max_depth: int = TREE_DEPTH) -> MllibClassifier:
@@ -79,19 +77,19 @@ def random_forest(train: DataFrame, encoder: Encoder, trees: int = 10, max_depth
 
 
 def perceptron(
-    train: DataFrame, encoder: Encoder, hidden: Sequence[int] = (5, 2), iterations: int = 50
+    train: DataFrame, encoder: Encoder, hidden: Sequence[int] = (5, 2), max_iterations: int = MAX_ITERATIONS
 ) -> MllibClassifier:
     """A feed-forward network with sigmoid hidden layers, fitted by L-BFGS on standardized inputs."""
     inputs = encoder.standardized(train)
     network = MultilayerPerceptronClassifier(
-        layers=[len(inputs), *hidden, len(encoder.labels)], maxIter=iterations, solver="l-bfgs", seed=1
+        layers=[len(inputs), *hidden, len(encoder.labels)], maxIter=max_iterations, tol=TOLERANCE, seed=1
     )
     return MllibClassifier.fit(network, train, encoder, _vector(inputs).alias("features"))
 
 
-def logistic_regression(train: DataFrame, encoder: Encoder, iterations: int = 20) -> MllibClassifier:
+def logistic_regression(train: DataFrame, encoder: Encoder, max_iterations: int = MAX_ITERATIONS) -> MllibClassifier:
     """A lightly penalized logistic regression, for when the probabilities themselves are the result."""
-    return any_estimator(train, encoder, LogisticRegression(regParam=1e-4, maxIter=iterations, tol=1e-4))
+    return any_estimator(train, encoder, LogisticRegression(regParam=1e-4, maxIter=max_iterations, tol=TOLERANCE))
 
 
 def any_estimator(train: DataFrame, encoder: Encoder, estimator: Estimator) -> MllibClassifier:
@@ -100,18 +98,23 @@ def any_estimator(train: DataFrame, encoder: Encoder, estimator: Estimator) -> M
 
 
 def save_tree(spark: SparkSession, tree: Classifier, folder: str) -> None:
-    """Save a ``decision_tree`` with its label and category codes. The codes go last and mark it whole."""
+    """Save a ``decision_tree`` or a ``random_forest`` with its label and category codes."""
     if tree.labels:
-        tree.model.save(storage.join(folder, "tree"))
-    storage.write_text(spark, storage.join(folder, "codes.json"), tree.encoder.to_json())
+        kind = next(kind for kind, model_type in SAVED_KINDS.items() if isinstance(tree.model, model_type))
+        tree.model.save(storage.join(folder, kind))
+    tree.encoder.save(spark, folder)
 
 
 def load_tree(spark: SparkSession, folder: str) -> Classifier:
-    encoder = Encoder.from_json(storage.read_text(spark, storage.join(folder, "codes.json")))
+    encoder = Encoder.load(spark, folder)
     if not encoder.labels:
         return Untrained(encoder)
-    model = DecisionTreeClassificationModel.load(storage.join(folder, "tree"))
-    return MllibClassifier(encoder, _tree_vector(encoder), model)
+    return MllibClassifier(encoder, _tree_vector(encoder), load_model(spark, folder))
+
+
+def load_model(spark: SparkSession, folder: str) -> Model:
+    kind = next(kind for kind in SAVED_KINDS if storage.exists(spark, storage.join(folder, kind)))
+    return SAVED_KINDS[kind].load(storage.join(folder, kind))
 
 
 def _vector(values: Sequence[Column]) -> Column:

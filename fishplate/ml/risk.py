@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fishplate.ml.features import Features
-from fishplate.operators.counting import rows_where
+from fishplate.operators.counting import rows_where, total_rows
 
-LOOKBACK_MONTHS = (3, 12, 36)
+LOOKBACK_MONTHS = {"3m": 3, "12m": 12, "36m": 36, "ever": float("inf")}
+BUSY_SHARE = 0.25
 OUTCOME, HIT, CLEAR = "outcome", "hit", "clear"
 
 
 def history_features(kinds: Sequence[str]) -> Features:
-    return Features(numeric=tuple(f"log_{kind}_{months}m" for kind in kinds for months in LOOKBACK_MONTHS))
+    return Features(numeric=tuple(f"log_{kind}_{span}" for kind in kinds for span in LOOKBACK_MONTHS))
+
+
+def last_busy_month(monthly: DataFrame) -> int:
+    """The latest numbered ``month`` that has a fair share of the events of a typical month; 0 without events."""
+    totals = monthly.groupBy("month").agg(total_rows())
+    typical = totals.agg(F.percentile("n_rows", 0.5, F.col("n_rows"))).scalar()
+    return totals.filter(F.col("n_rows") >= BUSY_SHARE * typical).agg(F.max("month")).first()[0] or 0
 
 
 def histories(
@@ -22,14 +30,14 @@ def histories(
     """Each place as it was known at the start of each of ``months``, and what that month brought.
 
     ``monthly`` has ``n_rows`` per place, ``kind`` of event and numbered ``month``. The result has the counts
-    ``<kind>_<n>m`` over the n months before ``as_of``, their logarithms, and an ``outcome`` that says whether
+    ``<kind>_<span>`` over each span of months before ``as_of``, their logarithms, and an ``outcome`` that says whether
     a ``target`` event followed. A place is known from its first event on, so nothing leaks from the future.
     """
     aged = monthly.withColumn("as_of", F.explode(F.lit(list(months)))).withColumn("age", F.expr("as_of - month"))
     counts = {
-        f"{kind}_{lookback}m": (F.col("kind") == kind) & F.col("age").between(1, lookback)
+        f"{kind}_{span}": (F.col("kind") == kind) & F.col("age").between(1, lookback)
         for kind in kinds
-        for lookback in LOOKBACK_MONTHS
+        for span, lookback in LOOKBACK_MONTHS.items()
     }
     followed = F.bool_or((F.col("kind") == target) & (F.col("age") == 0))
     known = aged.groupBy(*place, "as_of").agg(

@@ -19,7 +19,7 @@ RULES = (
 class Rule(NamedTuple):
     """Node i sends rows up to ``threshold``, or in ``categories``, to node 2i and the others to 2i + 1.
 
-    A category that the tree does not know goes where the rarest known one goes.
+    A category that the tree does not know goes where the commonest one goes.
     """
 
     node_id: int
@@ -33,7 +33,7 @@ class Rule(NamedTuple):
 
 def read_rules(spark: SparkSession, folder: str) -> list[Rule]:
     """The nodes of the tree that ``mllib.save_tree`` wrote to ``folder``, each before its subtrees."""
-    encoder = Encoder.from_json(storage.read_text(spark, storage.join(folder, "codes.json")))
+    encoder = Encoder.load(spark, folder)
     if not encoder.labels:
         return []
     saved = spark.read.parquet(storage.join(folder, "tree", "data"))

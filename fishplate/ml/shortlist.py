@@ -1,39 +1,54 @@
 """One yes-or-no tree per label, and the shortlist of labels whose tree says yes."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fishplate.functions.cells import string_array_sql
-from fishplate.ml import grouped_trees
+from fishplate.kernels.arrays import to_lists, to_matrix
+from fishplate.kernels.forest import Forest, bin_numbers
+from fishplate.ml.bins import find_cuts
+from fishplate.ml.classifier import Classifier
 from fishplate.ml.features import Encoder, Features
+from fishplate.ml.level_trees import grow_by_levels
 from fishplate.ml.mllib import TREE_DEPTH
+from fishplate.ml.tree_sets import TreeSet
+from fishplate.operators.cleaning import is_complete
 
-ANSWERS = ("no", "yes")
 
+class LabelDetectors(Classifier):
+    """A label's score is the chance of a yes in its own tree. The labels and the depth bound the model's size."""
 
-class LabelDetectors:
-    """The trees are one model, grouped by the code of their target, so they share all passes over the records."""
+    def __init__(self, trees: TreeSet):
+        super().__init__(trees.encoder)
+        self.trees = trees
 
-    def __init__(self, train: DataFrame, features: Features, label: str, max_depth: int = TREE_DEPTH):
+    @classmethod
+    def fit(cls, train: DataFrame, features: Features, label: str, max_depth: int = TREE_DEPTH) -> "LabelDetectors":
         encoder = Encoder.fit(train, features, label)
-        self.targets = F.posexplode(F.expr(string_array_sql(encoder.labels))).alias("target_code", "target")
-        # The rows are condensed once, before they are repeated for every target.
-        points, sizes = grouped_trees.weighted_points(train.withColumn("whole", F.lit(True)), encoder, ["whole"])
-        answered = points.select("*", self.targets).withColumn("label_code", F.expr("int(label_code = target_code)"))
-        sizes = sizes._replace(total=sizes.total * len(encoder.labels))
-        self.trees = grouped_trees.grow(answered, sizes, replace(encoder, labels=ANSWERS), ["target_code"], max_depth)
-
-    def verdicts(self, rows: DataFrame) -> DataFrame:
-        """Each row once per ``target``, with that tree's ``probability`` and whether it ``accepts``."""
-        scored = self.trees.with_scores(rows.select("*", self.targets))
-        probability = self.trees.score_of("yes")
-        verdict = probability.alias("probability"), (probability > 0.5).alias("accepts")
-        return scored.select(*rows.columns, "target", *verdict)
-
-    def with_shortlist(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``shortlist``, the accepting targets in code point order. ``key`` is unique per row."""
-        accepted = self.verdicts(rows).filter("accepts")
-        shortlists = accepted.groupBy(key).agg(F.sort_array(F.collect_list("target")).alias("shortlist"))
-        return rows.join(shortlists, key, "left").withColumn("shortlist", F.coalesce("shortlist", F.array()))
+        answers = {target: [int(own == target) for own in encoder.labels] for target in encoder.labels}
+        return cls(grow_by_levels(train, encoder, find_cuts(train, encoder), answers, max_depth))
+
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """All trees are evaluated in one projection. ``scores`` is null where a feature is missing."""
+        scores = self._chances() if self.labels else F.array().cast("array<double>")
+        return rows.withColumn("scores", F.when(is_complete(rows, self.encoder.features.names), scores))
+
+    def with_shortlist(self, rows: DataFrame) -> DataFrame:
+        """Add ``scores`` and ``shortlist``, the labels that are likelier than not, in code point order."""
+        accepted = f"zip_with({string_array_sql(self.labels)}, scores, (label, score) -> if(score > 0.5, label, NULL))"
+        return self.with_scores(rows).withColumn("shortlist", F.array_compact(F.expr(accepted)))
+
+    def _chances(self) -> Column:
+        forest, cuts = Forest(self.trees.nodes.toArrow()), self.trees.cuts
+        chance_of_yes = pc.list_element(forest.scores, 1).to_numpy(zero_copy_only=False)
+
+        @F.arrow_udf("array<double>")
+        def chances(lists: pa.Array) -> pa.Array:
+            values = bin_numbers(to_matrix(lists), cuts)
+            leaves = np.column_stack([forest.leaves(root, values) for root in forest.roots])
+            return to_lists(pa.array(chance_of_yes[leaves].ravel()), len(forest.roots))
+
+        return chances(F.array(*self.encoder.values()))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishplate import railroad
-from fishplate.ml import evaluation, knn, mllib, rules, svm
+from fishplate.ml import evaluation, knn, mllib, rules, sparse, svm
 from fishplate.ml.classifier import Learner, fit, held_out_rows, training_rows
 from fishplate.ml.features import Encoder, Features
 from fishplate.operators import profiling
 from fishplate.operators.cleaning import below, clean, is_complete, matches
-from fishplate.operators.counting import count_by
+from fishplate.operators.counting import count_by, tally
 from fishplate.operators.encoding import with_split
 from fishplate.plans.datasets import as_examples, rail_examples, usable_geometry, usable_rail
 from fishplate.railroad import FOUR_FEATURES, GEOMETRY_FEATURES, GEOMETRY_LABEL, RAIL_LABEL, SIX_FEATURES
@@ -21,6 +21,7 @@ from fishplate.sources import libsvm, tables
 from fishplate.sources.outputs import Output
 from fishplate.sources.schemas import ROW_ID
 
+PREDICTED = ("prediction", "confidence")
 SHALLOW_TREE = partial(mllib.decision_tree, max_depth=railroad.SHALLOW_DEPTH)
 
 
@@ -38,9 +39,15 @@ def random_forest(
     return _rail_model(spark, source, output_dir, partial(mllib.random_forest, max_depth=max_depth), "probability")
 
 
-def mlp(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Predict rail defect types with a network that has hidden layers of five and two units."""
-    return _rail_model(spark, source, output_dir, mllib.perceptron, "probability")
+def mlp(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, max_iterations: int = mllib.MAX_ITERATIONS
+) -> DataFrame:
+    """Predict rail defect types with a network that has hidden layers of five and two units.
+
+    It is trained until it converges, for at most ``max_iterations``.
+    """
+    network = partial(mllib.perceptron, max_iterations=max_iterations)
+    return _rail_model(spark, source, output_dir, network, "probability")
 
 
 def linear_svm(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
@@ -126,16 +133,18 @@ def libsvm_tree_job(spark: SparkSession, source: str, output_dir: str | None = N
     """Train and test a binary tree on sparse examples, describe it, save it, and score with the saved copy."""
     output = Output(spark, output_dir)
     parsed = libsvm.read_examples(tables.numbered_lines(spark, source, tables.LIBSVM)).records
-    dense, names = libsvm.densify(storage.scratch_table(parsed.filter("label = 0 OR label = 1")))
-    examples = storage.scratch_table(with_split(dense.withColumn("label", F.expr("string(int(label))")), "line_id"))
-    tree = fit(SHALLOW_TREE, training_rows(examples), Features(numeric=names), "label")
+    used = storage.scratch_table(parsed.filter("label = 0 OR label = 1"))
+    features = sparse.features_in_use(used)
+    labelled = with_split(used.withColumn("label", F.expr("string(int(label))")), "line_id")
+    examples = sparse.with_vectors(labelled, features)
+    tree = fit(partial(sparse.sparse_tree, max_depth=railroad.SHALLOW_DEPTH), training_rows(examples), features, "label")
 
     folder = output.path("model")
     mllib.save_tree(spark, tree, folder)
     storage.write_text(spark, output.path("rules.txt"), rules.as_text(rules.read_rules(spark, folder)))
     scored = tree.predict(examples).select(*examples.columns, "prediction")
     output.report("test_accuracy", evaluation.accuracy(count_by(held_out_rows(scored), "label", "prediction"), "label"))
-    rescored = mllib.load_tree(spark, folder).predict(scored.withColumnRenamed("prediction", "fitted"))
+    rescored = sparse.load_sparse_tree(spark, folder).predict(scored.withColumnRenamed("prediction", "fitted"))
     return rescored.selectExpr(
         "line_id",
         "int(label) AS label",
@@ -146,14 +155,15 @@ def libsvm_tree_job(spark: SparkSession, source: str, output_dir: str | None = N
 
 
 def _fit_and_report(output: Output, learner: Learner, examples: DataFrame, features: Features, label: str) -> DataFrame:
-    """Fit on the training rows, write test accuracy and confusion matrix, and return all rows scored."""
+    """Fit on the training rows, score all rows once, and write the test accuracy and the confusion matrix."""
     model = fit(learner, training_rows(examples), features, label)
-    counts = evaluation.holdout_counts(model, examples)
+    scored = output.table("predictions", model.predict(examples).select(ROW_ID, label, "is_test", *PREDICTED))
+    counts = tally(scored, "is_test", label, "prediction")
     output.save(
         reports={"test_accuracy": evaluation.accuracy(held_out_rows(counts), label)},
-        tables={"confusion_matrix": evaluation.confusion_matrix(counts, label)},
+        tables={"confusion_matrix": evaluation.holdout_matrix(counts, label)},
     )
-    return model.predict(examples)
+    return scored
 
 
 def _rail_model(spark: SparkSession, source: str, output_dir: str | None, learner: Learner, score: str) -> DataFrame:

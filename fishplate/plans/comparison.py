@@ -25,30 +25,44 @@ LEARNERS: dict[str, Learner] = {
 
 
 def compare_models(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, test_fraction: float = TEST_FRACTION
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    test_fraction: float = TEST_FRACTION,
+    max_iterations: int = mllib.MAX_ITERATIONS,
 ) -> DataFrame:
     """Train four kinds of classifier on six rail features and compare their accuracy.
 
     Besides the scores it writes each model's histogram of one type's probability and the tree's confusion matrix.
+    The network is trained until it converges, for at most ``max_iterations``.
     """
-    return _compare(spark, source, Output(spark, output_dir), SIX_FEATURES, test_fraction)
+    examples = rail_examples(spark, source, SIX_FEATURES, test_fraction=test_fraction)
+    return compare(Output(spark, output_dir), examples, SIX_FEATURES, max_iterations)
 
 
 def compare_models_joint_weld(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, test_fraction: float = TEST_FRACTION
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    test_fraction: float = TEST_FRACTION,
+    max_iterations: int = mllib.MAX_ITERATIONS,
 ) -> DataFrame:
     """Compare the four classifiers on the few records that say whether the flaw is at a joint or a weld."""
-    return _compare(spark, source, Output(spark, output_dir), JOINT_WELD_FEATURES, test_fraction)
+    examples = rail_examples(spark, source, JOINT_WELD_FEATURES, test_fraction=test_fraction)
+    return compare(Output(spark, output_dir), examples, JOINT_WELD_FEATURES, max_iterations)
 
 
-def _compare(spark: SparkSession, source: str, output: Output, features: Features, test_fraction: float) -> DataFrame:
-    examples = rail_examples(spark, source, features, test_fraction=test_fraction)
-
+def compare(
+    output: Output, examples: DataFrame, features: Features, max_iterations: int = mllib.MAX_ITERATIONS
+) -> DataFrame:
     def outcomes(learner: Learner) -> DataFrame:
         model = fit(learner, training_rows(examples), features, RAIL_LABEL)
         return evaluation.holdout_counts(model, examples, scored_label=FOCUS_TYPE)
 
-    counts = concurrently(spark, {name: partial(outcomes, learner) for name, learner in LEARNERS.items()})
+    learners = LEARNERS | {"mlp": partial(mllib.perceptron, max_iterations=max_iterations)}
+    counts = concurrently(output.spark, {name: partial(outcomes, learner) for name, learner in learners.items()})
     is_focus = F.col(RAIL_LABEL) == FOCUS_TYPE
     written = output.tables(
         scores=stack("model", {name: evaluation.holdout_scores(counts[name], RAIL_LABEL) for name in counts}),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fishplate import railroad
 from fishplate.ml.features import Features
+from fishplate.ml.hierarchy import SUPERCLASS
 from fishplate.operators.cleaning import below, complete_records
 from fishplate.operators.encoding import TEST_FRACTION, family_of, with_split
 from fishplate.runtime.parallel import spread
@@ -14,8 +15,6 @@ from fishplate.runtime.storage import scratch_table
 from fishplate.sources import tables
 from fishplate.sources.schemas import ROW_ID
 
-SUPERCLASS = "superclass"
-
 
 def as_examples(records: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Split cleaned records by ``is_test`` and store them, since training and testing read them many times."""
@@ -45,9 +44,12 @@ def with_superclass(records: DataFrame) -> DataFrame:
     return members.withColumn(SUPERCLASS, family_of(label, railroad.FAMILIES))
 
 
-def family_examples(spark: SparkSession, source: str, features: Features) -> DataFrame:
+def family_examples(
+    spark: SparkSession, source: str, features: Features, test_fraction: float = TEST_FRACTION
+) -> DataFrame:
     """The ``rail_examples`` whose type belongs to a family, with their ``superclass``."""
-    return as_examples(with_superclass(usable_rail(spread(tables.rail_defects(spark, source)), features)))
+    usable = usable_rail(spread(tables.rail_defects(spark, source)), features)
+    return as_examples(with_superclass(usable), test_fraction)
 
 
 def usable_geometry(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishplate.ml import evaluation, mllib
-from fishplate.ml.classifier import fit, held_out_rows, training_rows
+from fishplate.ml.classifier import Classifier, fit, held_out_rows, training_rows
 from fishplate.ml.grouped_trees import grouped_trees
-from fishplate.ml.hierarchy import TwoLevelClassifier
+from fishplate.ml.hierarchy import SUPERCLASS, TwoLevelClassifier
+from fishplate.ml.mllib import TREE_DEPTH
 from fishplate.operators.counting import count_by, tally
+from fishplate.operators.encoding import TEST_FRACTION
 from fishplate.operators.joins import stack
-from fishplate.plans.datasets import SUPERCLASS, family_examples
+from fishplate.plans.datasets import family_examples
 from fishplate.railroad import FAMILIES, FAMILY_TYPES, RAIL_LABEL, THREE_FEATURES
 from fishplate.runtime.parallel import concurrently
 from fishplate.sources.outputs import Output
@@ -23,12 +25,76 @@ BOLT_FAMILY, BOLT_TYPE = "B", "BHB"
 TRANSVERSE_FAMILY = "T"
 
 
-def superclass_model(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def superclass_model(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    max_depth: int = TREE_DEPTH,
+    test_fraction: float = TEST_FRACTION,
+) -> DataFrame:
     """Train and test a tree that predicts a rail defect's family."""
+    examples = family_examples(spark, source, THREE_FEATURES, test_fraction)
+    tree = fit(partial(mllib.decision_tree, max_depth=max_depth), training_rows(examples), THREE_FEATURES, SUPERCLASS)
+    return score_router(Output(spark, output_dir), examples, tree)
+
+
+def models_by_superclass(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    max_depth: int = TREE_DEPTH,
+    test_fraction: float = TEST_FRACTION,
+) -> DataFrame:
+    """Train and score a specialist tree inside each family."""
+    examples = family_examples(spark, source, THREE_FEATURES, test_fraction)
+    learner = partial(grouped_trees, by=[SUPERCLASS], max_depth=max_depth)
+    specialists = fit(learner, training_rows(examples), THREE_FEATURES, RAIL_LABEL)
+    return score_specialists(Output(spark, output_dir), examples, specialists)
+
+
+def hierarchical_classifier(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    max_depth: int = TREE_DEPTH,
+    test_fraction: float = TEST_FRACTION,
+) -> DataFrame:
+    """Predict a rail defect's family first, then its type with the predicted family's specialist."""
+    examples = family_examples(spark, source, THREE_FEATURES, test_fraction)
+    return score_both_levels(Output(spark, output_dir), examples, fit_both_levels(examples, max_depth))
+
+
+def hierarchical_confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
+    """Show which defect types the two-level classifier confuses on held-out records."""
+    counts = _two_level_counts(family_examples(spark, source, THREE_FEATURES))
+    matrix = evaluation.confusion_matrix(held_out_rows(counts), RAIL_LABEL, FAMILY_TYPES)
+    totals = counts.groupBy(F.col(RAIL_LABEL).alias("true_type")).agg(F.sum("n_rows").alias("n_true_rows"))
+    cells = matrix.join(totals, "true_type", "left").fillna(0, ["n_true_rows"])
+    return cells.select("true_type", "predicted_type", "n_true_rows", F.col("n_rows").alias("n_test"))
+
+
+def flat_vs_hierarchical(spark: SparkSession, source: str) -> DataFrame:
+    """Compare one flat tree with the two-level classifier on the same records, features, split and depth."""
     examples = family_examples(spark, source, THREE_FEATURES)
-    tree = fit(mllib.decision_tree, training_rows(examples), THREE_FEATURES, SUPERCLASS)
+
+    def flat() -> DataFrame:
+        tree = fit(mllib.decision_tree, training_rows(examples), THREE_FEATURES, RAIL_LABEL)
+        return evaluation.holdout_counts(tree, examples)
+
+    counts = concurrently(spark, {"flat": flat, "hierarchical": partial(_two_level_counts, examples)})
+    return stack("scheme", {scheme: evaluation.holdout_scores(counts[scheme], RAIL_LABEL) for scheme in counts})
+
+
+def fit_both_levels(examples: DataFrame, max_depth: int = TREE_DEPTH) -> TwoLevelClassifier:
+    return TwoLevelClassifier.fit(training_rows(examples), THREE_FEATURES, RAIL_LABEL, FAMILIES, max_depth)
+
+
+def score_router(output: Output, examples: DataFrame, tree: Classifier) -> DataFrame:
     counts = evaluation.holdout_counts(tree, examples, scored_label=TRANSVERSE_FAMILY)
-    Output(spark, output_dir).save(
+    output.save(
         reports={"test_accuracy": evaluation.accuracy(held_out_rows(counts), SUPERCLASS)},
         tables={
             "confusion_matrix": evaluation.confusion_matrix(counts, SUPERCLASS, list(FAMILIES)),
@@ -39,13 +105,10 @@ def superclass_model(spark: SparkSession, source: str, output_dir: str | None =
     return scored.select(ROW_ID, SUPERCLASS, "is_test", F.col("prediction").alias("predicted_superclass"))
 
 
-def models_by_superclass(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Train and score a specialist tree inside each family."""
-    examples = family_examples(spark, source, THREE_FEATURES)
-    specialists = fit(partial(grouped_trees, by=[SUPERCLASS]), training_rows(examples), THREE_FEATURES, RAIL_LABEL)
+def score_specialists(output: Output, examples: DataFrame, specialists: Classifier) -> DataFrame:
     counts = evaluation.holdout_counts(specialists, examples, by=[SUPERCLASS], scored_label=BOLT_TYPE)
     bolts = counts.filter(F.col(SUPERCLASS) == BOLT_FAMILY)
-    written = Output(spark, output_dir).tables(
+    written = output.tables(
         scores=evaluation.holdout_scores(counts, RAIL_LABEL, by=[SUPERCLASS]),
         bolt_confusion_matrix=evaluation.confusion_matrix(bolts, RAIL_LABEL, FAMILIES[BOLT_FAMILY]),
         bolt_score_histogram=evaluation.score_histogram(bolts, F.col(RAIL_LABEL) == BOLT_TYPE),
@@ -53,50 +116,17 @@ def models_by_superclass(spark: SparkSession, source: str, output_dir: str | Non
     return written["scores"]
 
 
-def hierarchical_classifier(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Predict a rail defect's family first, then its type with the predicted family's specialist."""
-    scored = _two_level_predictions(family_examples(spark, source, THREE_FEATURES))
-    predictions = scored.select(
-        ROW_ID,
-        SUPERCLASS,
-        RAIL_LABEL,
-        "is_test",
-        F.col("predicted_family").alias("predicted_superclass"),
-        F.col("prediction").alias("predicted_type"),
-    )
-    Output(spark, output_dir).save(
-        reports={
-            "test_accuracy": evaluation.accuracy(count_by(held_out_rows(scored), RAIL_LABEL, "prediction"), RAIL_LABEL),
-            "preview": evaluation.preview(held_out_rows(predictions), ROW_ID),
-        }
+def score_both_levels(output: Output, examples: DataFrame, classifier: TwoLevelClassifier) -> DataFrame:
+    predicted = F.col("predicted_family").alias("predicted_superclass"), F.col("prediction").alias("predicted_type")
+    scored = classifier.predict(examples).select(ROW_ID, SUPERCLASS, RAIL_LABEL, "is_test", *predicted)
+    predictions = output.table("predictions", scored)
+    tested = held_out_rows(predictions)
+    counts = count_by(tested, RAIL_LABEL, F.col("predicted_type").alias("prediction"))
+    output.save(
+        reports={"test_accuracy": evaluation.accuracy(counts, RAIL_LABEL), "preview": evaluation.preview(tested, ROW_ID)}
     )
     return predictions
 
 
-def hierarchical_confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
-    """Show which defect types the two-level classifier confuses on held-out records."""
-    scored = _two_level_predictions(family_examples(spark, source, THREE_FEATURES))
-    counts = tally(scored, "is_test", RAIL_LABEL, "prediction")
-    matrix = evaluation.confusion_matrix(held_out_rows(counts), RAIL_LABEL, FAMILY_TYPES)
-    totals = counts.groupBy(F.col(RAIL_LABEL).alias("true_type")).agg(F.sum("n_rows").alias("n_true_rows"))
-    cells = matrix.join(totals, "true_type", "left").fillna(0, ["n_true_rows"])
-    return cells.select("true_type", "predicted_type", "n_true_rows", F.col("n_rows").alias("n_test"))
-
-
-def flat_vs_hierarchical(spark: SparkSession, source: str) -> DataFrame:
-    """Compare one flat tree with the two-level classifier on the same records, features, split and depth."""
-    examples = family_examples(spark, source, THREE_FEATURES)
-
-    def flat() -> DataFrame:
-        tree = fit(mllib.decision_tree, training_rows(examples), THREE_FEATURES, RAIL_LABEL)
-        return evaluation.holdout_counts(tree, examples)
-
-    def hierarchical() -> DataFrame:
-        return tally(_two_level_predictions(examples), "is_test", RAIL_LABEL, "prediction")
-
-    counts = concurrently(spark, {"flat": flat, "hierarchical": hierarchical})
-    return stack("scheme", {scheme: evaluation.holdout_scores(counts[scheme], RAIL_LABEL) for scheme in counts})
-
-
-def _two_level_predictions(examples: DataFrame) -> DataFrame:
-    return TwoLevelClassifier.fit(training_rows(examples), THREE_FEATURES, RAIL_LABEL, FAMILIES).predict(examples)
+def _two_level_counts(examples: DataFrame) -> DataFrame:
+    return tally(fit_both_levels(examples).predict(examples), "is_test", RAIL_LABEL, "prediction")

@@ -11,8 +11,10 @@ from fishplate.ml import evaluation
 from fishplate.ml.classifier import Classifier, WithFallback, fit, training_rows
 from fishplate.ml.features import Features
 from fishplate.ml.grouped_trees import grouped_trees
+from fishplate.ml.mllib import TREE_DEPTH
 from fishplate.operators import counting, similarity
 from fishplate.operators.cleaning import complete_records, matches
+from fishplate.operators.encoding import TEST_FRACTION
 from fishplate.operators.joins import Lookup, stack
 from fishplate.plans.datasets import as_examples, rail_examples, usable_geometry
 from fishplate.railroad import GEOMETRY_LABEL, GEOMETRY_REGION, MERGE_THRESHOLD, RAIL_LABEL, RAIL_REGION
@@ -40,10 +42,12 @@ def nearest_subdivisions(spark: SparkSession, source: str, *, count: int = 3) ->
     return similarity.nearest_regions(_rail_profiles(spark, source), RAIL_REGION, count)
 
 
-def merge_regions(spark: SparkSession, source: str, *, threshold: float = MERGE_THRESHOLD) -> DataFrame:
-    """Merge the subdivisions of a division whose rail defect distributions are alike."""
+def merge_regions(
+    spark: SparkSession, source: str, *, threshold: float = MERGE_THRESHOLD, on_counts: bool = False
+) -> DataFrame:
+    """Merge the subdivisions of a division whose rail defects are alike, by their shares or by their counts."""
     profiles = _rail_profiles(spark, source)
-    groups = similarity.merge_regions(profiles, RAIL_REGION, [threshold])
+    groups = similarity.merge_regions(profiles, RAIL_REGION, [threshold], on_counts)
     sized = groups.join(similarity.member_counts(groups, "division"), list(MERGED_REGION))
     return sized.join(profiles, list(RAIL_REGION)).select(*RAIL_REGION, "n_rows", "region_group", "group_size")
 
@@ -64,14 +68,30 @@ def merge_threshold_sweep(
     )
 
 
-def models_by_division(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def models_by_division(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    max_depth: int = TREE_DEPTH,
+    test_fraction: float = TEST_FRACTION,
+) -> DataFrame:
     """Train and score a separate rail defect-type tree for every division."""
-    return _regional_models(spark, source, Output(spark, output_dir), railroad.SIX_FEATURES, ["division"])
+    examples = rail_examples(spark, source, railroad.SIX_FEATURES, ["division"], test_fraction)
+    return score_regional_trees(Output(spark, output_dir), examples, railroad.SIX_FEATURES, ["division"], max_depth)
 
 
-def models_by_subdivision(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def models_by_subdivision(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    max_depth: int = TREE_DEPTH,
+    test_fraction: float = TEST_FRACTION,
+) -> DataFrame:
     """Train and score a separate rail defect-type tree for every subdivision, large or tiny."""
-    return _regional_models(spark, source, Output(spark, output_dir), railroad.FOUR_FEATURES, RAIL_REGION)
+    examples = rail_examples(spark, source, railroad.FOUR_FEATURES, RAIL_REGION, test_fraction)
+    return score_regional_trees(Output(spark, output_dir), examples, railroad.FOUR_FEATURES, RAIL_REGION, max_depth)
 
 
 def models_by_merged_region(
@@ -115,13 +135,25 @@ def merged_vs_separate_regions(spark: SparkSession, source: str, *, threshold: f
     return _compare_groupings(grouped, {"subdivision": RAIL_REGION, "merged": MERGED_REGION})
 
 
+def score_regional_trees(
+    output: Output, examples: DataFrame, features: Features, by: Sequence[str], max_depth: int = TREE_DEPTH
+) -> DataFrame:
+    trees = fit(partial(grouped_trees, by=by, max_depth=max_depth), training_rows(examples), features, RAIL_LABEL)
+    counts = evaluation.holdout_counts(trees, examples, by)
+    focus = counts.filter(matches({name: railroad.RAIL_FOCUS[name] for name in by}))
+    written = output.tables(
+        scores=evaluation.holdout_scores(counts, RAIL_LABEL, by),
+        focus_confusion_matrix=evaluation.confusion_matrix(focus, RAIL_LABEL),
+    )
+    return written["scores"]
+
+
 def _compare_groupings(examples: DataFrame, groupings: Mapping[str, Sequence[str]]) -> DataFrame:
     """Score one global tree and the trees of each grouping, all with the same split, learner and depth.
 
     A group without training rows uses the global tree.
     """
-    spark, examples = examples.sparkSession, examples.withColumn("railroad", F.lit(True))
-    schemes = {"global": ["railroad"], **groupings}
+    spark, schemes = examples.sparkSession, {"global": [], **groupings}
 
     def train(by: Sequence[str]) -> Classifier:
         return fit(partial(grouped_trees, by=by), training_rows(examples), railroad.FOUR_FEATURES, RAIL_LABEL)
@@ -134,20 +166,6 @@ def _compare_groupings(examples: DataFrame, groupings: Mapping[str, Sequence[str
     return stack("scheme", concurrently(spark, {scheme: partial(test, scheme) for scheme in schemes}))
 
 
-def _regional_models(
-    spark: SparkSession, source: str, output: Output, features: Features, by: Sequence[str]
-) -> DataFrame:
-    examples = rail_examples(spark, source, features, by)
-    trees = fit(partial(grouped_trees, by=by), training_rows(examples), features, RAIL_LABEL)
-    counts = evaluation.holdout_counts(trees, examples, by)
-    focus = counts.filter(matches({name: railroad.RAIL_FOCUS[name] for name in by}))
-    written = output.tables(
-        scores=evaluation.holdout_scores(counts, RAIL_LABEL, by),
-        focus_confusion_matrix=evaluation.confusion_matrix(focus, RAIL_LABEL),
-    )
-    return written["scores"]
-
-
 def _rail_profiles(spark: SparkSession, source: str) -> DataFrame:
     records = complete_records(tables.rail_defects(spark, source), [*RAIL_REGION, RAIL_LABEL])
     return similarity.label_profiles(records, RAIL_REGION, RAIL_LABEL)

@@ -5,34 +5,59 @@ from pyspark.sql import functions as F
 
 from fishplate.ml import evaluation
 from fishplate.ml.classifier import held_out_rows, training_rows
+from fishplate.ml.mllib import TREE_DEPTH
 from fishplate.ml.shortlist import LabelDetectors
 from fishplate.operators.counting import tally
+from fishplate.operators.encoding import TEST_FRACTION
 from fishplate.plans.datasets import rail_examples
 from fishplate.railroad import FOCUS_TYPE, FOUR_FEATURES, RAIL_LABEL
 from fishplate.sources.outputs import Output
 from fishplate.sources.schemas import ROW_ID
 
 
-def one_vs_rest(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def one_vs_rest(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    max_depth: int = TREE_DEPTH,
+    test_fraction: float = TEST_FRACTION,
+) -> DataFrame:
     """Train and score one yes-or-no tree for every defect type."""
-    examples = rail_examples(spark, source, FOUR_FEATURES)
-    verdicts = LabelDetectors(training_rows(examples), FOUR_FEATURES, RAIL_LABEL).verdicts(held_out_rows(examples))
-    counts = tally(verdicts, "target", "accepts", RAIL_LABEL, evaluation.score_bin(F.col("probability")))
-    focus_counts = counts.filter(F.col("target") == FOCUS_TYPE)
-    written = Output(spark, output_dir).tables(
+    examples = rail_examples(spark, source, FOUR_FEATURES, test_fraction=test_fraction)
+    return score_detectors(Output(spark, output_dir), examples, fit_detectors(examples, max_depth))
+
+
+def shortlist_labels(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    max_depth: int = TREE_DEPTH,
+    test_fraction: float = TEST_FRACTION,
+) -> DataFrame:
+    """Shortlist for each rail record every defect type whose tree accepts it: none, one or several."""
+    examples = rail_examples(spark, source, FOUR_FEATURES, test_fraction=test_fraction)
+    return write_shortlists(Output(spark, output_dir), examples, fit_detectors(examples, max_depth))
+
+
+def fit_detectors(examples: DataFrame, max_depth: int = TREE_DEPTH) -> LabelDetectors:
+    return LabelDetectors.fit(training_rows(examples), FOUR_FEATURES, RAIL_LABEL, max_depth)
+
+
+def score_detectors(output: Output, examples: DataFrame, detectors: LabelDetectors) -> DataFrame:
+    listed = detectors.with_shortlist(held_out_rows(examples))
+    counts = tally(listed, RAIL_LABEL, "shortlist", evaluation.score_bin(detectors.score_of(FOCUS_TYPE)))
+    written = output.tables(
         scores=evaluation.detection_scores(counts, examples, RAIL_LABEL),
-        score_histogram=evaluation.score_histogram(focus_counts, F.col(RAIL_LABEL) == FOCUS_TYPE),
+        score_histogram=evaluation.score_histogram(counts, F.col(RAIL_LABEL) == FOCUS_TYPE),
     )
     return written["scores"]
 
 
-def shortlist_labels(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Shortlist for each rail record every defect type whose tree accepts it: none, one or several."""
-    output = Output(spark, output_dir)
-    examples = rail_examples(spark, source, FOUR_FEATURES)
-    listed = LabelDetectors(training_rows(examples), FOUR_FEATURES, RAIL_LABEL).with_shortlist(examples, ROW_ID)
+def write_shortlists(output: Output, examples: DataFrame, detectors: LabelDetectors) -> DataFrame:
     columns = [ROW_ID, RAIL_LABEL, "is_test", "shortlist", evaluation.is_hit(RAIL_LABEL)]
-    shortlists = output.table("shortlists", listed.select(*columns))
+    shortlists = output.table("shortlists", detectors.with_shortlist(examples).select(*columns))
     tested = held_out_rows(shortlists)
     output.save(
         reports={
