@@ -7,17 +7,29 @@ from pyspark.sql import functions as F
 
 from fishplate.operators.joins import matrix_cells
 from fishplate.operators.ranking import first_per_group, first_rows, number_rows
-from fishplate.runtime.storage import checkpoint
+from fishplate.runtime.storage import checkpoint, scratch_table
 
 
-def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """``n_rows`` for each combination of ``keys``; null is a key like any other."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+def count_by(rows: DataFrame, *keys: Column | str, weight: str | None = None) -> DataFrame:
+    """``n_rows`` for each combination of ``keys``; null is a key like any other.
 
+    Here and in the operators built on it, ``weight`` names a column that says how many records a row stands for.
+    """
+    return rows.groupBy(*keys).agg((F.sum(weight) if weight else F.count("*")).alias("n_rows"))
 
-def tally(rows: DataFrame, *keys: Column | str) -> DataFrame:
+
+def tally(rows: DataFrame, *keys: Column | str, weight: str | None = None) -> DataFrame:
     """``count_by``, stored so that several reports can share one pass over the records."""
-    return checkpoint(count_by(rows, *keys))
+    return checkpoint(count_by(rows, *keys, weight=weight))
+
+
+def tally_each(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """A ``tally`` for each set of keys, all from one pass over the records."""
+    keys = list(dict.fromkeys(key for key_set in key_sets for key in key_set))
+    counts = rows.groupingSets(key_sets, *keys).agg(F.grouping_id().alias("key_set"), F.count("*").alias("n_rows"))
+    counts = scratch_table(counts)
+    ids = [sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in key_set) for key_set in key_sets]
+    return [counts.filter(F.col("key_set") == own).select(*key_set, "n_rows") for own, key_set in zip(ids, key_sets)]
 
 
 def count_two_levels(rows: DataFrame, outer: str, inner: str) -> DataFrame:
@@ -76,14 +88,14 @@ def fill_zeros(counts: DataFrame, row_axis: DataFrame, column_axis: DataFrame) -
     return grid.join(counts, keys, "left").select(*keys, F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
 
 
-def crosstab(rows: DataFrame, axis: Sequence[str], label: str) -> DataFrame:
+def crosstab(rows: DataFrame, axis: Sequence[str], label: str, weight: str | None = None) -> DataFrame:
     """Zero-filled counts of every observed ``axis`` value against every observed label."""
-    counts = tally(rows, *axis, label)
+    counts = tally(rows, *axis, label, weight=weight)
     return fill_zeros(counts, counts.select(*axis), counts.select(label))
 
 
-def crosstab_of_commonest(rows: DataFrame, axis: str, label: str, count: int) -> DataFrame:
+def crosstab_of_commonest(rows: DataFrame, axis: str, label: str, count: int, weight: str | None = None) -> DataFrame:
     """``crosstab`` for the ``count`` commonest labels. Rows without an axis value help to choose them."""
-    counts = tally(rows, axis, label)
+    counts = tally(rows, axis, label, weight=weight)
     top = most_common(counts.groupBy(label).agg(total_rows()), label, count)
     return fill_zeros(counts, counts.select(axis).dropna(), top.select(label))

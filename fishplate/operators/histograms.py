@@ -16,7 +16,7 @@ from fishplate.runtime.storage import checkpoint, empty_table
 HISTOGRAM = "column_name string, bin_no int, lower_edge double, upper_edge double, n_rows bigint"
 
 
-def histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
+def histograms(rows: DataFrame, bins: Mapping[str, int], weight: str | None = None) -> DataFrame:
     """Equal-width bins over each column's own range, empty ones included, in two passes for all columns.
 
     A constant column gets a range of width one around its value. A column without values gets no rows.
@@ -37,9 +37,10 @@ def histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
             (low + (number + 1) * (high - low) / bins[name]).alias("upper_edge"),
         )
 
-    names = list(ranges)
-    binned = clean(rows, names).select(*[equal_width_bin(F.col(n), *ranges[n], bins[n]).alias(n) for n in names])
-    counts = count_by(melt(binned, names), "column_name", F.col("cell_value").alias("bin_no"))
+    names, carried = list(ranges), _named(weight)
+    bin_numbers = {name: equal_width_bin(F.col(name), *ranges[name], bins[name]) for name in names}
+    binned = melt(clean(rows, names + carried).withColumns(bin_numbers), names, carried)
+    counts = count_by(binned, "column_name", F.col("cell_value").alias("bin_no"), weight=weight)
     every_bin = stack("column_name", {name: edges(name) for name in names})
     return every_bin.join(counts, ["column_name", "bin_no"], "left").fillna(0, ["n_rows"])
 
@@ -50,14 +51,14 @@ def lowest_values_histogram(rows: DataFrame, column: str, count: int, bins: int)
     return histograms(lowest, {column: bins}).drop("column_name")
 
 
-def point_counts(rows: DataFrame, x: str, y: str) -> DataFrame:
+def point_counts(rows: DataFrame, x: str, y: str, weight: str | None = None) -> DataFrame:
     """The distinct points of a scatter chart, each with the number of rows that lie on it."""
-    return count_by(complete_records(rows, [x, y]).toDF("x", "y"), "x", "y")
+    return count_by(complete_records(rows, [x, y], _named(weight)), x, y, weight=weight).toDF("x", "y", "n_rows")
 
 
-def hexagon_counts(rows: DataFrame, x: str, y: str, across: int) -> DataFrame:
+def hexagon_counts(rows: DataFrame, x: str, y: str, across: int, weight: str | None = None) -> DataFrame:
     """Rows per occupied hexagon of a grid that is ``across`` hexagons wide and spans the data."""
-    points = complete_records(rows, [x, y])
+    points = complete_records(rows, [x, y], _named(weight))
     ranges = extremes(points, [x, y]) or {x: (0.0, 0.0), y: (0.0, 0.0)}
     steps = {x: across, y: max(int(across / math.sqrt(3)), 1)}
 
@@ -70,5 +71,10 @@ def hexagon_counts(rows: DataFrame, x: str, y: str, across: int) -> DataFrame:
         return low + F.col(doubled) / 2 * (high - low) / steps[name]
 
     u2, v2 = nearest_hexagon(F.col("u"), F.col("v"))
-    counts = count_by(points.select(to_grid(x).alias("u"), to_grid(y).alias("v")), u2.alias("u2"), v2.alias("v2"))
+    on_grid = points.withColumns({"u": to_grid(x), "v": to_grid(y)})
+    counts = count_by(on_grid, u2.alias("u2"), v2.alias("v2"), weight=weight)
     return counts.select("u2", "v2", to_data("u2", x).alias("centre_x"), to_data("v2", y).alias("centre_y"), "n_rows")
+
+
+def _named(weight: str | None) -> list[str]:
+    return [weight] if weight else []

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from fishplate import railroad
 from fishplate.operators import counting, histograms, profiling
-from fishplate.operators.cleaning import below, complete_records
-from fishplate.operators.joins import stack
+from fishplate.operators.cleaning import below, clean, complete_records, is_complete
+from fishplate.operators.joins import stack, union_all
 from fishplate.railroad import RAIL_LABEL
 from fishplate.runtime.parallel import concurrently
 from fishplate.sources import tables
 from fishplate.sources.outputs import Output
 
 HISTOGRAM_BINS = {"rolled_year": 500, "age": 100}
+N_LOWEST, LOW_BINS = 100, 10
+N_FOLLOWED = 5
+COUNT = "n_rows"
 # Rail rolled in this year or before is too rare to chart by year.
 LAST_UNCHARTED_YEAR = 1940
 # Report items, and the column of the numeric description that each one shows.
@@ -30,21 +33,28 @@ STATISTICS = {
 
 def rail_exploration_job(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """The descriptive study: write a report of key figures, and the table behind each chart."""
-    output = Output(spark, output_dir)
-    charts = [
-        numeric_histogram,
-        lowest_values_histogram,
-        crosstab_counts,
-        top_labels_by_age,
-        scatter_counts,
-        hexbin_density,
-    ]
-    parts = {"report": _report} | {chart.__name__: chart for chart in charts}
+    return explore(Output(spark, output_dir), tables.rail_defects(spark, source))
+
+
+def explore(output: Output, raw: DataFrame) -> DataFrame:
+    """The records are read three times: for the moments, for the lowest years, and for all counts together."""
+    pairs = [("rolled_year", "track_type"), ("age", RAIL_LABEL), ("age", "size"), ("mgt", "size")]
+    years, ages, *sizes = counting.tally_each(clean(raw), pairs)
+    per_axis = zip((years, ages), HISTOGRAM_BINS.items())
+    parts = {
+        "report": partial(_report, raw, years, ages),
+        "numeric_histogram": lambda: union_all(histograms.histograms(own, dict([bins]), COUNT) for own, bins in per_axis),
+        "lowest_values_histogram": partial(histograms.lowest_values_histogram, raw, "rolled_year", N_LOWEST, LOW_BINS),
+        "crosstab_counts": partial(_by_year_and_track, years, COUNT),
+        "top_labels_by_age": partial(_commonest_by_age, ages, N_FOLLOWED, COUNT),
+        "scatter_counts": partial(_visible_points, *sizes, COUNT),
+        "hexbin_density": partial(_hexagons, *sizes, COUNT),
+    }
 
     def write(name: str) -> DataFrame:
-        return output.table(name, parts[name](spark, source))
+        return output.table(name, parts[name]())
 
-    return concurrently(spark, {name: partial(write, name) for name in parts})["report"]
+    return concurrently(output.spark, {name: partial(write, name) for name in parts})["report"]
 
 
 def numeric_histogram(spark: SparkSession, source: str) -> DataFrame:
@@ -52,21 +62,21 @@ def numeric_histogram(spark: SparkSession, source: str) -> DataFrame:
     return histograms.histograms(tables.rail_defects(spark, source), HISTOGRAM_BINS)
 
 
-def lowest_values_histogram(spark: SparkSession, source: str, *, count: int = 100, bins: int = 10) -> DataFrame:
+def lowest_values_histogram(
+    spark: SparkSession, source: str, *, count: int = N_LOWEST, bins: int = LOW_BINS
+) -> DataFrame:
     """Inspect low outliers with a histogram of the smallest rolled years."""
     return histograms.lowest_values_histogram(tables.rail_defects(spark, source), "rolled_year", count, bins)
 
 
 def crosstab_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count rail defects by rolled year after 1940 and by track type, with absent pairs as zero."""
-    records = complete_records(tables.rail_defects(spark, source), ["rolled_year", "track_type"])
-    return counting.crosstab(records, ["rolled_year"], "track_type").filter(F.col("rolled_year") > LAST_UNCHARTED_YEAR)
+    return _by_year_and_track(tables.rail_defects(spark, source))
 
 
-def top_labels_by_age(spark: SparkSession, source: str, *, count: int = 5) -> DataFrame:
+def top_labels_by_age(spark: SparkSession, source: str, *, count: int = N_FOLLOWED) -> DataFrame:
     """Follow the commonest defect types across rail ages, with absent pairs as zero."""
-    labelled = complete_records(tables.rail_defects(spark, source), [RAIL_LABEL], carry=["age"])
-    return counting.crosstab_of_commonest(labelled, "age", RAIL_LABEL, count)
+    return _commonest_by_age(tables.rail_defects(spark, source), count)
 
 
 def label_ranking(spark: SparkSession, source: str) -> DataFrame:
@@ -80,20 +90,13 @@ def label_ranking(spark: SparkSession, source: str) -> DataFrame:
 def hexbin_density(spark: SparkSession, source: str) -> DataFrame:
     """Count rail defects per hexagon, for size against age and size against tonnage."""
     raw = tables.rail_defects(spark, source)
-    any_age = {"size": railroad.CHART_BOUNDS["size"]}
-    plots = {
-        "age_size": histograms.hexagon_counts(raw.filter(below(railroad.CHART_BOUNDS)), "age", "size", across=25),
-        "mgt_size": histograms.hexagon_counts(raw.filter(below(any_age)), "mgt", "size", across=30),
-    }
-    return stack("plot", plots)
+    return _hexagons(raw, raw)
 
 
 def scatter_counts(spark: SparkSession, source: str) -> DataFrame:
     """Reduce the two scatter charts of defect size to their visible points, each with its multiplicity."""
     raw = tables.rail_defects(spark, source)
-    views = {"age": "age >= 1 AND age < 100 AND size BETWEEN 1 AND 50", "mgt": "size BETWEEN 0 AND 20"}
-    plots = {f"{x}_size": histograms.point_counts(raw.filter(visible), x, "size") for x, visible in views.items()}
-    return stack("plot", plots)
+    return _visible_points(raw, raw)
 
 
 def feature_correlations(spark: SparkSession, source: str) -> DataFrame:
@@ -111,13 +114,42 @@ def likely_defects_by_section(spark: SparkSession, source: str, *, count: int =
     return likely.select(*line, "mile", F.col("rank").alias("type_rank"), RAIL_LABEL, "n_rows", "share")
 
 
-def _report(spark: SparkSession, source: str) -> DataFrame:
-    raw = tables.rail_defects(spark, source)
+def _by_year_and_track(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    records = clean(rows.filter(is_complete(rows, ["rolled_year", "track_type"])))
+    counts = counting.crosstab(records, ["rolled_year"], "track_type", weight)
+    return counts.filter(F.col("rolled_year") > LAST_UNCHARTED_YEAR)
+
+
+def _commonest_by_age(rows: DataFrame, count: int, weight: str | None = None) -> DataFrame:
+    labelled = clean(rows.filter(is_complete(rows, [RAIL_LABEL])))
+    return counting.crosstab_of_commonest(labelled, "age", RAIL_LABEL, count, weight)
+
+
+def _hexagons(by_age: DataFrame, by_tonnage: DataFrame, weight: str | None = None) -> DataFrame:
+    any_age = {"size": railroad.CHART_BOUNDS["size"]}
+    plots = {
+        "age_size": histograms.hexagon_counts(by_age.filter(below(railroad.CHART_BOUNDS)), "age", "size", 25, weight),
+        "mgt_size": histograms.hexagon_counts(by_tonnage.filter(below(any_age)), "mgt", "size", 30, weight),
+    }
+    return stack("plot", plots)
+
+
+def _visible_points(by_age: DataFrame, by_tonnage: DataFrame, weight: str | None = None) -> DataFrame:
+    visible = {
+        "age": by_age.filter("age >= 1 AND age < 100 AND size BETWEEN 1 AND 50"),
+        "mgt": by_tonnage.filter("size BETWEEN 0 AND 20"),
+    }
+    return stack("plot", {f"{x}_size": histograms.point_counts(rows, x, "size", weight) for x, rows in visible.items()})
+
+
+def _report(raw: DataFrame, by_track: DataFrame, by_label: DataFrame) -> DataFrame:
+    def totals(counts: DataFrame, column: str) -> DataFrame:
+        return counting.count_by(counts, F.col(column).alias("item"), weight=COUNT).dropna()
+
     statistics = profiling.describe(raw, ["rolled_year", "age"]).select(
         F.col("column_name").alias("section"), *[F.col(column).alias(item) for item, column in STATISTICS.items()]
     )
-    track_types = counting.count_by(complete_records(raw, ["track_type"]).toDF("item"), "item")
-    labels = counting.count_by(complete_records(raw, [RAIL_LABEL]).toDF("item"), "item")
+    track_types, labels = totals(by_track, "track_type"), totals(by_label, RAIL_LABEL)
     counts = {
         "track_type": track_types,
         "most_common": counting.most_common(labels, "item", 8).drop("rank"),

@@ -1,49 +1,71 @@
 """The whole rail study, from CSV files to score tables."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fishplate import railroad
 from fishplate.ml import evaluation
+from fishplate.ml.features import Features
+from fishplate.ml.hierarchy import SUPERCLASS
+from fishplate.operators.cleaning import below
 from fishplate.operators.counting import count_by
+from fishplate.operators.encoding import with_split
 from fishplate.operators.joins import stack
 from fishplate.plans import comparison, exploration, families, regions, shortlists
-from fishplate.plans.datasets import SUPERCLASS
-from fishplate.railroad import RAIL_LABEL, RAIL_REGION
+from fishplate.plans.datasets import with_superclass
+from fishplate.railroad import FOUR_FEATURES, JOINT_WELD_FEATURES, RAIL_LABEL, RAIL_REGION, SIX_FEATURES, THREE_FEATURES
 from fishplate.runtime.parallel import concurrently
 from fishplate.sources import staged_csv, tables
 from fishplate.sources.outputs import Output
 from fishplate.sources.schemas import RAIL_RECORD, ROW_ID
 
-STEPS = (
-    comparison.compare_models,
-    comparison.compare_models_joint_weld,
-    regions.models_by_division,
-    regions.models_by_subdivision,
-    shortlists.one_vs_rest,
-    shortlists.shortlist_labels,
-    families.models_by_superclass,
-    families.superclass_model,
-    families.hierarchical_classifier,
-    exploration.rail_exploration_job,
-)
-
 
 def rail_study_job(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Load rail CSV files, describe the records, and run all six classification approaches on one split.
 
-    Each step writes its score tables, confusion matrices and histograms to a subfolder of its own. The
-    result sets every model's held-out accuracy side by side.
+    The records are cleaned and stored once, and each model is fitted once. Every step writes its score tables,
+    confusion matrices and histograms to a subfolder of its own. The result sets all held-out accuracies side by side.
     """
     output = Output(spark, output_dir)
     records, malformed = staged_csv.read_typed(tables.numbered_lines(spark, source, tables.RAIL_CSV), RAIL_RECORD)
-    output.save(tables={tables.RAIL_DEFECTS: records.withColumnRenamed("line_id", ROW_ID), "quarantine": malformed})
-
-    steps = {step.__name__: partial(step, spark, output.folder, output.path(step.__name__)) for step in STEPS}
+    written = output.tables(rail_defects=records.withColumnRenamed("line_id", ROW_ID), quarantine=malformed)
+    steps = {name: partial(step, output.subfolder(name)) for name, step in _steps(written["rail_defects"]).items()}
     return output.table("summary", _summary(concurrently(spark, steps)))
 
 
+def _steps(records: DataFrame) -> dict[str, Callable[[Output], DataFrame]]:
+    """Fit the models that several steps share, and name each step after the job that runs it alone."""
+
+    def examples(features: Features, by: Sequence[str] = ()) -> DataFrame:
+        complete = records.select(ROW_ID, *by, RAIL_LABEL, *features.names).dropna()
+        return with_split(complete.filter(below(railroad.model_bounds(features))), ROW_ID)
+
+    def compared(features: Features) -> Callable[[Output], DataFrame]:
+        return lambda output: comparison.compare(output, examples(features), features)
+
+    def regional(features: Features, by: Sequence[str]) -> Callable[[Output], DataFrame]:
+        return lambda output: regions.score_regional_trees(output, examples(features, by), features, by)
+
+    typed, in_families = examples(FOUR_FEATURES), with_superclass(examples(THREE_FEATURES))
+    fits = {"types": partial(shortlists.fit_detectors, typed), "levels": partial(families.fit_both_levels, in_families)}
+    detectors, levels = concurrently(records.sparkSession, fits).values()
+    return {
+        "compare_models": compared(SIX_FEATURES),
+        "compare_models_joint_weld": compared(JOINT_WELD_FEATURES),
+        "models_by_division": regional(SIX_FEATURES, ["division"]),
+        "models_by_subdivision": regional(FOUR_FEATURES, RAIL_REGION),
+        "one_vs_rest": lambda output: shortlists.score_detectors(output, typed, detectors),
+        "shortlist_labels": lambda output: shortlists.write_shortlists(output, typed, detectors),
+        "models_by_superclass": lambda output: families.score_specialists(output, in_families, levels.specialists),
+        "superclass_model": lambda output: families.score_router(output, in_families, levels.router),
+        "hierarchical_classifier": lambda output: families.score_both_levels(output, in_families, levels),
+        "rail_exploration_job": lambda output: exploration.explore(output, records),
+    }
+
+
 def _summary(results: dict[str, DataFrame]) -> DataFrame:
     def listed(scores: DataFrame, *names: str) -> DataFrame:
         return scores.select(F.concat_ws(" / ", *names).alias("model"), "n_rows", "n_test", "accuracy")
