@@ -37,19 +37,13 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its exact distinct count (missing is one value), missing count and missing ratio."""
     every_column = small_table(rows.sparkSession, [(name, 0) for name in columns], "column_name string, n_rows bigint")
-    totals = (
-        value_counts(rows, columns)
-        .unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.count_if(F.col("n_rows") > 0).alias("n_distinct"),
-            F.sum(F.when(F.isnull("cell_value"), F.col("n_rows"))).alias("n_missing"),
-            F.sum("n_rows").alias("n_rows"),
-        )
-    )
-    # Whole-number arithmetic takes the exact fraction half up to two decimals; a double may fall just short.
-    ratio = F.expr("((200 * n_missing + n_rows) DIV nullif(2 * n_rows, 0)) / 100")
-    return totals.withColumn("missing_ratio", ratio).drop("n_rows")
+    profile = _profile(value_counts(rows, columns).unionByName(every_column, allowMissingColumns=True))
+    return profile.select("column_name", "n_distinct", "n_missing", "missing_ratio")
+
+
+def cell_profile(melted: DataFrame) -> DataFrame:
+    """The ``column_profile`` of cleaned cells as ``column_name`` and ``cell_value``, with each column's ``n_records``."""
+    return _profile(melted.groupBy("column_name", "cell_value").agg(F.count("*").alias("n_rows")))
 
 
 def estimated_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -194,6 +188,17 @@ def summarize_sparse(vectors: DataFrame, indices: str, values: str) -> DataFrame
     return _vector_statistics(every_index.join(moments, "feature_index", "left").fillna(0), "feature_index")
 
 
+def _profile(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("column_name").agg(
+        F.sum("n_rows").alias("n_records"),
+        F.sum(F.when(F.isnull("cell_value"), F.col("n_rows")).otherwise(0)).alias("n_missing"),
+        F.count_if(F.col("n_rows") > 0).alias("n_distinct"),
+    )
+    # Whole-number arithmetic takes the exact fraction half up to two decimals; a double may fall just short.
+    ratio = F.expr("((200 * n_missing + n_records) DIV nullif(2 * n_records, 0)) / 100")
+    return totals.withColumn("missing_ratio", ratio)
+
+
 def _moments() -> list[Column]:
     value = F.col("value")
     return [

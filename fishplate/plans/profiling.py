@@ -12,14 +12,8 @@ from fishplate.operators import counting, profiling
 from fishplate.operators.cleaning import below, clean, complete_records, is_complete, matches
 from fishplate.operators.joins import stack
 from fishplate.runtime.parallel import spread
-from fishplate.sources import libsvm, schemas, staged_csv, tables
-from fishplate.sources.outputs import Output
+from fishplate.sources import libsvm, schemas, tables
 from fishplate.sources.schemas import GEOMETRY_COLUMNS, RAIL_COLUMNS, ROW_ID
-from fishplate.sources.staging import StagingArea
-
-# Headers spell the subdivision as one word in both datasets.
-HEADER_REGION = ("division", "subdivision")
-RAIL_HEADERS = tuple("subdivision" if name == "sub_division" else name for name in RAIL_COLUMNS)
 
 FEATURE_SETS = {
     "six": railroad.SIX_FEATURES,
@@ -29,30 +23,12 @@ FEATURE_SETS = {
 }
 
 
-def geometry_profile_job(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Profile geometry CSV files, and count types overall, among complete records and in one subdivision."""
-    lines = tables.numbered_lines(spark, source, tables.GEOMETRY_CSV)
-    output = Output(spark, output_dir)
-    return _profile(output, lines, GEOMETRY_COLUMNS, railroad.GEOMETRY_LABEL, railroad.GEOMETRY_FOCUS)
-
-
-def rail_profile_job(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Stage rail workbooks, profile the staged files and count their types in the same three cohorts.
-
-    A later run with the same ``output_dir`` reuses the files that are already staged there.
-    """
-    output = Output(spark, output_dir)
-    staging = StagingArea(spark, output.path("rail_staging"))
-    staging.stage(tables.workbooks(spark, source, "rail"))
-    return _profile(output.for_this_run(), staging.lines(), RAIL_HEADERS, railroad.RAIL_LABEL, railroad.RAIL_FOCUS)
-
-
 def cohort_label_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the types in the rail table overall, among complete records and in one subdivision."""
     raw = tables.rail_defects(spark, source)
     keys = [*railroad.RAIL_REGION, railroad.RAIL_LABEL, "is_complete"]
     counts = counting.count_by(clean(raw.withColumn("is_complete", is_complete(raw, RAIL_COLUMNS)), keys), *keys)
-    return _label_histograms(counts, railroad.RAIL_LABEL, railroad.RAIL_FOCUS)
+    return label_histograms(counts, railroad.RAIL_LABEL, railroad.RAIL_FOCUS)
 
 
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -154,26 +130,6 @@ def distinct_labels_by_region(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _label_histograms(counts: DataFrame, label: str, focus: Mapping[str, str]) -> DataFrame:
+def label_histograms(counts: DataFrame, label: str, focus: Mapping[str, str]) -> DataFrame:
     cohorts = {"n_all": F.lit(True), "n_complete": F.col("is_complete"), "n_subdivision": matches(focus)}
     return counting.count_cohorts(counts, label, cohorts)
-
-
-def _profile(
-    output: Output, lines: DataFrame, columns: Sequence[str], label: str, focus: Mapping[str, str]
-) -> DataFrame:
-    """Parse the lines once. One pass over the records profiles the columns, and one feeds all counts."""
-    records, malformed = staged_csv.read_by_header(lines, columns)
-    records = output.tables(records=records, quarantine=malformed)["records"]
-    counts = counting.tally(records, *HEADER_REGION, label, "is_complete")
-    n_rows, n_complete = counting.total_rows(), counting.rows_where(F.col("is_complete"))
-    written = output.tables(
-        label_histograms=_label_histograms(counts, label, dict(zip(HEADER_REGION, focus.values()))),
-        division_counts=counts.groupBy("division").agg(n_rows),
-        subdivision_counts=counts.groupBy(*HEADER_REGION).agg(n_rows),
-        completeness=counts.agg(
-            n_rows, n_complete.alias("n_complete"), F.try_divide(n_complete, n_rows).alias("kept_ratio")
-        ),
-        column_profile=profiling.column_profile(records, columns),
-    )
-    return written["label_histograms"]
