@@ -1,6 +1,7 @@
-"""The job that tells inspectors where to look next."""
+"""Jobs that link the two datasets by mile of line, and tell inspectors where to look next."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,38 +10,73 @@ from fishplate import railroad
 from fishplate.functions.cells import to_date, to_number
 from fishplate.ml import mllib, risk
 from fishplate.ml.classifier import fit
-from fishplate.operators.cleaning import clean, select_once
-from fishplate.operators.counting import tally
-from fishplate.operators.joins import stack
-from fishplate.runtime.storage import checkpoint
-from fishplate.sources import tables
+from fishplate.operators.as_of import with_latest_earlier
+from fishplate.operators.cleaning import clean, is_complete, select_once
+from fishplate.operators.counting import rows_where, tally, total_rows
+from fishplate.operators.joins import Lookup, stack
+from fishplate.runtime import storage
+from fishplate.sources import schemas, tables
 from fishplate.sources.outputs import Output
+from fishplate.sources.schemas import ROW_ID
 
 SECTION = ("division", "sub_division", "prefix", "mile")
 KINDS = ("rail", "geometry")
 
 
+def geometry_before_rail_defects(spark: SparkSession, source: str) -> DataFrame:
+    """Give each rail defect the number of geometry defects found before it on its mile of line, and the last one.
+
+    Of several on that day the highest ``row_id`` is the last. Records without a section or a day are left out.
+    """
+    rail, geometry = (records.dropna(subset=[*SECTION, "day"]) for records in _placed_defects(spark, source))
+    events = geometry.withColumn("defect", F.struct(ROW_ID, "label"))
+    return with_latest_earlier(rail, events, SECTION, "day", "defect").select(
+        ROW_ID,
+        F.col("label").alias(railroad.RAIL_LABEL),
+        "n_earlier",
+        F.col("latest.defect")[ROW_ID].alias("geometry_row_id"),
+        F.col("latest.defect.label").alias(railroad.GEOMETRY_LABEL),
+        F.datediff("day", "latest.day").alias("days_between"),
+    )
+
+
 def section_defect_risk(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, training_months: int = 6
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    training_months: int = 6,
+    last_month: str | None = None,
 ) -> DataFrame:
-    """The chance that each mile of line has a rail defect in the month after the latest record.
+    """The chance that each mile of line has a rail defect in the month after ``last_month``, given as yyyy-MM.
 
-    A logistic regression learns from a section's recent rail and geometry defects. It trains on the
-    ``training_months`` before the latest month and is tested on that month, which it has not seen. Every
-    section with a dated defect of either kind is scored.
+    By default that is the last month with a usual number of rail defects, so a mistyped date cannot move it. A
+    logistic regression learns from a section's earlier defects of both kinds. It trains on the ``training_months``
+    before the last month and is tested on that one. Every section with a dated defect is scored, and so is every
+    section of ``track_sections`` if the source has that table. The records that cannot be used are reported.
     """
     output = Output(spark, output_dir)
-    rail = _events(tables.rail_defects(spark, source), railroad.RAIL_REGION, F.col("milepost"), F.col("date_found"))
-    raw_geometry = tables.geometry_defects(spark, source)
-    geometry = _events(raw_geometry, railroad.GEOMETRY_REGION, to_number("location_mp"), to_date("exception_date"))
-    geometry = geometry.replace(railroad.DIVISION_CODES, subset=["division"])
-    monthly = tally(stack("kind", dict(zip(KINDS, [rail, geometry]))), *SECTION, "kind", "month")
+    defects = stack("kind", dict(zip(KINDS, _placed_defects(spark, source))))
+    monthly = tally(defects, *SECTION, "kind", (12 * F.year("day") + F.month("day") - 1).alias("month"))
+    usable = monthly.dropna()
+    if last_month:
+        first_day = date.fromisoformat(f"{last_month}-01")
+        latest = 12 * first_day.year + first_day.month - 1
+    else:
+        latest = risk.last_busy_month(usable.filter("kind = 'rail'"))
+    is_placed = is_complete(monthly, SECTION)
+    left_out = {"n_unplaced": ~is_placed, "n_undated": is_placed & F.isnull("month")}
+    left_out["n_later"] = is_placed & (F.col("month") > latest)
+    figures = (rows_where(condition).alias(name) for name, condition in left_out.items())
+    output.report("records", monthly.groupBy("kind").agg(total_rows(), *figures).orderBy("kind"))
 
-    latest = monthly.filter("kind = 'rail'").agg(F.max("month")).first()[0] or 0
+    known = usable.unionByName(_register(spark, source), allowMissingColumns=True)
     months = range(latest - training_months, latest + 2)
-    sections = checkpoint(risk.histories(monthly, SECTION, KINDS, "rail", months))
+    sections = storage.scratch_table(risk.histories(known, SECTION, KINDS, "rail", months))
     past = sections.filter(F.col("as_of") < latest)
     model = fit(mllib.logistic_regression, past, risk.history_features(KINDS), risk.OUTCOME)
+    if len(model.labels) == 1:
+        raise ValueError(f"every section is '{model.labels[0]}' in all training months; choose other months")
     scored = model.with_scores(sections).withColumn("risk", model.score_of(risk.HIT))
 
     output.report("backtest", risk.backtest(scored.filter(F.col("as_of") == latest), "risk"))
@@ -49,8 +85,32 @@ def section_defect_risk(
     return output.table("section_risk", forecast)
 
 
-def _events(raw: DataFrame, region: Sequence[str], milepost: Column, day: Column) -> DataFrame:
-    """The section and the numbered month of each record that has both."""
-    placed = clean(raw.select(*region, "prefix", milepost.alias("milepost"), day.alias("day")))
-    events = select_once(placed, *region, "prefix", F.floor("milepost"), 12 * F.year("day") + F.month("day") - 1)
-    return events.toDF(*SECTION, "month").dropna()
+def _placed_defects(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """The rail and the geometry records as ``row_id``, ``label``, section and ``day``, with divisions as codes."""
+
+    def placed(raw: DataFrame, label: str, region: Sequence[str], milepost: Column, day: Column) -> DataFrame:
+        typed = clean(raw.select(ROW_ID, label, *region, "prefix", milepost.alias("milepost"), day.alias("day")))
+        by_mile = select_once(typed, ROW_ID, label, *region, "prefix", F.floor("milepost"), "day")
+        return by_mile.toDF(ROW_ID, "label", *SECTION, "day")
+
+    rail = tables.rail_defects(spark, source), railroad.RAIL_LABEL, railroad.RAIL_REGION
+    geometry = tables.geometry_defects(spark, source), railroad.GEOMETRY_LABEL, railroad.GEOMETRY_REGION
+    named = placed(*geometry, to_number("location_mp"), to_date("exception_date"))
+    coded = Lookup.of(_division_codes(spark, source)).join_onto(named, ["division"]).withColumn("division", F.col("code"))
+    return placed(*rail, F.col("milepost"), F.col("date_found")), coded.drop("code")
+
+
+def _division_codes(spark: SparkSession, source: str) -> DataFrame:
+    """The ``code`` of each ``division`` name: the first that the source lists, or the known ones if it has no list."""
+    if not tables.has_table(spark, source, tables.DIVISION_CODES):
+        return storage.small_table(spark, railroad.DIVISION_CODES.items(), "division string, code string")
+    listed = clean(tables.read_table(spark, source, tables.DIVISION_CODES, schemas.DIVISION_CODES))
+    return listed.groupBy("division_name").agg(F.min_by("division_code", "division_id")).toDF("division", "code")
+
+
+def _register(spark: SparkSession, source: str) -> DataFrame:
+    """The listed sections, as known since the first ``month`` there is."""
+    listed = storage.empty_table(spark, schemas.TRACK_SECTIONS)
+    if tables.has_table(spark, source, tables.TRACK_SECTIONS):
+        listed = tables.read_table(spark, source, tables.TRACK_SECTIONS, schemas.TRACK_SECTIONS)
+    return clean(listed, SECTION).dropna().withColumn("month", F.lit(1))
