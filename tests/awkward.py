@@ -55,9 +55,11 @@ def tables() -> dict[str, list[dict]]:
         names.NUMERIC_CSV: numbered(["a,b,label", *[_numeric_line(chance) for _ in range(80)], "", "1,2", "1,2,"]),
         names.LIBSVM: numbered(SPARSE_LINES, SPARSE_LINES[:6] * 5),
         names.LOCATIONS: [{"line_text": _location_line(chance, record)} for record in geometry],
+        names.DIVISION_CODES: [dict(zip(schemas.DIVISION_CODES.names, row)) for row in DIVISION_CODES],
     }
 
 
+DIVISION_CODES = [(5, "01", "APPALACHIAN"), (2, "AP", " APPALACHIAN\t"), (3, "a/b", "B")]
 SPARSE_LINES = [
     *["1 1:2 3:-0.5", "0 1:0 2:1e2", "  1.0   2:+.5  9:1 ", "0", "-0 01:4", "2.5 1:1 7:3", "", "  ", "# 1 1:1"],
     *["? 1:1", "1 0:1", "1 2:1 1:1", "1 1:1 1:2", "1 1:", "1 50:nan", "1 1:1e999", "1e999 1:1", "1 99999999999:1"],

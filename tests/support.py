@@ -24,6 +24,8 @@ TABLES = {
     tables.LIBSVM: schemas.NUMBERED_LINES,
     tables.LOCATIONS: schemas.PLAIN_LINES,
     tables.WORKBOOKS: schemas.WORKBOOKS,
+    tables.DIVISION_CODES: schemas.DIVISION_CODES,
+    tables.TRACK_SECTIONS: schemas.TRACK_SECTIONS,
 }
 
 
@@ -73,6 +75,10 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def assert_matches_sql(result: DataFrame, source: str, statement: str) -> None:
     expected = query(source, statement)
     assert result.dtypes == [(f.name, f.dataType.simpleString()) for f in from_arrow_schema(expected.schema)]

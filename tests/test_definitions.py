@@ -12,6 +12,7 @@ SIZE_AWARE = [
     "accuracy_by_division",
     "encode_first_seen",
     "filter_large_groups",
+    "geometry_before_rail_defects",
     "knn_fill_labels",
     "label_ranking",
     "labeled_vectors",

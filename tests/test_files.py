@@ -1,5 +1,6 @@
 """Jobs on real files, through the command line, and what they leave in their output folder."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -7,11 +8,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from fishplate import cli
-from fishplate.plans import cleaning, ingestion, maps
+from fishplate.plans import cleaning, ingestion, maps, sql
 from fishplate.runtime import storage
 from fishplate.sources.subsets import SubsetStore
 from fishplate.sources.text_files import read_numbered_lines
-from tests.support import assert_rows, query, read_output, rows_of, settings
+from tests.support import assert_matches_sql, assert_rows, query, read_output, rows_of, settings
 from tests.workbook_builder import workbook
 
 
@@ -23,6 +24,9 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
         read = read_numbered_lines(spark, str(tmp_path))
     expected = [(name, *line) for name in files for line in enumerate(files[name], 1)]
     assert_rows(read.selectExpr("substring_index(file_id, '/', -1)", "line_no", "line_text"), expected)
+    assert_rows(read_numbered_lines(spark, str(tmp_path)), rows_of(read))
+    moved = shutil.copytree(tmp_path, tmp_path / "with space" / "moved")
+    assert_rows(read_numbered_lines(spark, str(moved)).drop("file_id"), rows_of(read.drop("file_id")))
 
 
 def test_profiling_a_csv_file_from_the_command_line(spark, tmp_path):
@@ -68,6 +72,19 @@ def test_the_command_line_stores_the_result_of_a_job_without_outputs(spark, awkw
     assert read_output(tmp_path, "clustering_cost")[0]["sum_squared"] == pytest.approx(expected[0])
 
 
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [
+        ("scan_libsvm", "examples.parquet"),
+        ("stream_label_counts", "label_counts/totals-*"),
+        ("region_subsets", "region_subsets.parquet"),
+    ],
+)
+def test_the_command_line_leaves_the_whole_result_on_disk(spark, awkward_tables, tmp_path, job, stored):
+    cli.main([job, awkward_tables, str(tmp_path)])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / stored)), awkward_tables, sql.definition(job))
+
+
 def test_exported_examples_read_back_in_spark(spark, sample_tables, tmp_path):
     ingestion.export_libsvm(spark, sample_tables, tmp_path)
     files = str(tmp_path / "examples")

@@ -1,6 +1,7 @@
 """Each learner on small rows whose right answer is known."""
 
 import itertools
+import re
 from collections import Counter
 from functools import partial
 
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 from fishplate.kernels.gini import GiniSplitter
 from fishplate.ml import blocks, kmeans, mllib, risk, rules, svm
 from fishplate.ml.classifier import WithFallback, fit
-from fishplate.ml.features import Features
+from fishplate.ml.features import Encoder, Features
 from fishplate.ml.grouped_trees import grouped_trees
 from fishplate.ml.hierarchy import TwoLevelClassifier
 from fishplate.ml.shortlist import LabelDetectors
 from fishplate.runtime import limits
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, plan_of, rows_of, settings
 
 MIXED = Features(numeric=("x",), categorical=("kind",))
 NUMERIC = Features(numeric=("x",))
@@ -69,6 +70,17 @@ def test_a_tree_is_the_same_whether_or_not_its_rows_fit_in_a_task(spark, broadca
         assert_rows(fit(learner, rows, MIXED, "label").predict(rows), in_one_task)
 
 
+def test_thousands_of_distinct_values_give_one_tree_however_it_is_grown(spark):
+    rows = table(spark, "string(pmod(if(pmod(hash(id), 4) = 0, hash(id, 1), int(id / 777) + ascii(kind)), 3))", 5000)
+    rows = rows.withColumns({"x": F.sqrt("id"), "region": F.lit(0)})
+    in_one_task = fit(partial(grouped_trees, by=["region"], max_depth=5), rows, MIXED, "label").predict(rows)
+    assert not re.search("Exchange|Join", plan_of(in_one_task))
+    with settings(spark, {limits.ROWS_PER_TASK: 400}):
+        for by in (["region"], []):
+            trees = fit(partial(grouped_trees, by=by, max_depth=5), rows.repartition(3), MIXED, "label")
+            assert_rows(trees.predict(rows), rows_of(in_one_task))
+
+
 def test_a_hot_group_is_learned_from_quantile_bins(spark):
     rows = spark.range(20_000).selectExpr("exp(id / 500) AS x", "0 AS region", "string(id >= 12345) AS label")
     with settings(spark, {limits.ROWS_PER_TASK: 20}):
@@ -78,8 +90,37 @@ def test_a_hot_group_is_learned_from_quantile_bins(spark):
 
 def test_a_shortlist_is_empty_where_no_label_prevails(spark):
     rows = table(spark, "if(x < 10, 'low', kind)")
-    listed = LabelDetectors(rows, NUMERIC, "label", max_depth=2).with_shortlist(rows, "id")
+    listed = LabelDetectors.fit(rows, NUMERIC, "label", max_depth=2).with_shortlist(rows)
     assert_rows(listed.selectExpr("x < 10", "shortlist").distinct(), [(True, ["low"]), (False, [])])
+    assert not re.search("Exchange|Join|Generate", plan_of(listed))
+
+
+def many_kinds(spark, n_kinds: int):
+    """A label that the category alone decides, with no order among the categories."""
+    rows = spark.range(5 * n_kinds).selectExpr("double(id % 7) AS x", f"concat('kind ', id % {n_kinds}) AS kind")
+    return rows.withColumn("label", F.expr("string(pmod(hash(kind), 2))"))
+
+
+def test_a_saved_tree_tells_a_thousand_categories_apart(spark, tmp_path):
+    rows = many_kinds(spark, 1000)
+    mllib.save_tree(spark, fit(mllib.decision_tree, rows, Features(categorical=("kind",)), "label"), str(tmp_path))
+    tree = mllib.load_tree(spark, str(tmp_path))
+    assert misses(tree, rows.union(rows.filter("kind = 'kind 0'").withColumn("kind", F.lit("unseen")))) == 0
+    root, left, _ = rules.read_rules(spark, str(tmp_path))
+    assert_rows(rows.filter(F.col("label") == left.prediction).select("kind").distinct(), zip(root.categories))
+
+
+@pytest.mark.parametrize("learner", [mllib.perceptron, svm.linear_svm])
+def test_every_category_has_an_indicator(spark, learner):
+    rows = many_kinds(spark, 100)
+    assert misses(fit(learner, rows, MIXED, "label"), rows) == 0
+
+
+def test_the_number_of_labels_is_a_setting(spark):
+    rows = table(spark, "string(id)")
+    assert len(Encoder.fit(rows, MIXED, "label").labels) == 600
+    with settings(spark, {limits.MAX_LABELS: 599}), pytest.raises(ValueError, match=limits.MAX_LABELS):
+        Encoder.fit(rows, MIXED, "label")
 
 
 def test_a_saved_tree_handles_many_and_unseen_categories(spark, tmp_path):

@@ -1,24 +1,31 @@
 """The model jobs on the sample tables: the right rows, their side outputs, and held-out accuracy."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from fishplate import railroad
+from fishplate.ml.classifier import fit, training_rows
+from fishplate.ml.features import Encoder
+from fishplate.ml.grouped_trees import grouped_trees
 from fishplate.plans import (
     classification,
     clustering,
     comparison,
+    datasets,
     families,
     features,
     maps,
     regions,
     risk,
     shortlists,
+    sql,
     study,
 )
 from fishplate.sources.schemas import RAIL_NUMBERS
-from tests.support import query, read_output
+from tests.support import assert_matches_sql, assert_rows, query, read_output, rows_of
 from tests.test_learners import lloyd
 
 FAMILY_OF = {member: family for family, members in railroad.FAMILIES.items() for member in members}
@@ -69,6 +76,20 @@ def assert_score(row, examples: pd.DataFrame, least_lift: float) -> None:
         assert row.accuracy >= commonest_share(examples.defect_type) + least_lift
 
 
+def assert_matrix(cells: list[dict], scored: pd.DataFrame) -> None:
+    """A stored confusion matrix holds the pairs of the test rows, and zeros elsewhere."""
+    counted = {(cell["true_type"], cell["predicted_type"]): cell["n_rows"] for cell in cells if cell["n_rows"]}
+    assert counted == scored[scored.is_test].value_counts(["defect_type", "prediction"]).to_dict()
+    assert len(cells) == len({cell["true_type"] for cell in cells}) ** 2
+
+
+def assert_histogram(bins: list[dict], scored: pd.DataFrame, model, label: str) -> None:
+    tested = scored[scored.is_test]
+    numbers = np.minimum((10 * np.stack(tested.scores)[:, model.labels.index(label)]).astype(int), 9)
+    counts = [np.bincount(own, minlength=10) for own in (numbers, numbers[tested.defect_type == label])]
+    assert sorted((row["bin_no"], row["n_rows"], row["n_positive"]) for row in bins) == list(zip(range(10), *counts))
+
+
 def test_the_split_is_uniform(rail):
     tenths = pd.qcut(rail.index, 10, labels=False)
     for groups in (rail.groupby("division"), rail.groupby("defect_type"), rail.groupby(tenths)):
@@ -166,9 +187,13 @@ def test_models_are_compared_on_one_split(spark, sample_tables, rail, tmp_path,
         assert tuple(histograms.loc[row.model]) == (10, row.n_test)
 
 
-def test_models_by_division(spark, sample_tables, rail):
-    scores = regions.models_by_division(spark, sample_tables)
+def test_models_by_division(spark, sample_tables, rail, tmp_path):
+    scores = regions.models_by_division(spark, sample_tables, tmp_path)
     assert_scores(scores, usable(rail, railroad.SIX_FEATURES), ["division"], 0.15)
+    examples = datasets.rail_examples(spark, sample_tables, railroad.SIX_FEATURES, ["division"])
+    trees = fit(partial(grouped_trees, by=["division"]), training_rows(examples), railroad.SIX_FEATURES, "defect_type")
+    scored = trees.predict(examples.filter("division = 'AP'")).toPandas()
+    assert_matrix(read_output(tmp_path, "focus_confusion_matrix"), scored)
 
 
 def test_models_by_subdivision(spark, sample_tables, rail, tmp_path):
@@ -179,11 +204,16 @@ def test_models_by_subdivision(spark, sample_tables, rail, tmp_path):
     assert sum(cell["n_rows"] for cell in read_output(tmp_path, "focus_confusion_matrix")) == len(in_focus)
 
 
-def test_models_by_superclass(spark, sample_tables, in_families):
-    assert_scores(families.models_by_superclass(spark, sample_tables), in_families, ["superclass"], 0.1)
+def test_models_by_superclass(spark, sample_tables, in_families, tmp_path):
+    assert_scores(families.models_by_superclass(spark, sample_tables, tmp_path), in_families, ["superclass"], 0.1)
+    examples = datasets.family_examples(spark, sample_tables, railroad.THREE_FEATURES)
+    specialists = families.fit_both_levels(examples).specialists
+    bolts = specialists.predict(examples.filter("superclass = 'B'")).toPandas()
+    assert_matrix(read_output(tmp_path, "bolt_confusion_matrix"), bolts)
+    assert_histogram(read_output(tmp_path, "bolt_score_histogram"), bolts, specialists, "BHB")
 
 
-def test_models_by_merged_region(spark, sample_tables):
+def test_models_by_merged_region(spark, sample_tables, tmp_path):
     expected = query(
         sample_tables,
         """
@@ -197,10 +227,17 @@ def test_models_by_merged_region(spark, sample_tables):
         GROUP BY division, region_group
         """,
     ).to_pandas()
-    scores = regions.models_by_merged_region(spark, sample_tables).toPandas()
+    scores = regions.models_by_merged_region(spark, sample_tables, tmp_path).toPandas()
     both = scores.merge(expected)
     assert len(both) == len(scores) == len(expected)
     assert ((both.n_test < 300) | (both.accuracy >= both.commonest_share + 0.05)).all()
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/distances.parquet"), sample_tables, sql.definition("chi2_distance"))
+    groups = pd.DataFrame(read_output(tmp_path, "groups"))
+    sizes = expected.set_index(["division", "region_group"]).group_size
+    assert groups.value_counts(["division", "region_group"]).to_dict() == sizes.to_dict()
+    group_of = groups.set_index(["division", "subdivision"]).region_group
+    for pair in pd.DataFrame(read_output(tmp_path, "distances")).query("share_distance <= 0.2").itertuples():
+        assert group_of[pair.division, pair.subdivision_a] == group_of[pair.division, pair.subdivision_b]
 
 
 def test_global_and_regional_models_are_scored_alike(spark, sample_tables, rail):
@@ -225,7 +262,10 @@ def test_detector_scores_follow_from_the_shortlists(spark, sample_tables, rail,
     assert read_output(tmp_path, "hit_rate")[0]["n_hits"] == tested.hit.sum()
     assert [row["row_id"] for row in read_output(tmp_path, "preview")] == list(tested.index[:20])
 
-    scores = shortlists.one_vs_rest(spark, sample_tables).collect()
+    scores = shortlists.one_vs_rest(spark, sample_tables, tmp_path).collect()
+    examples = datasets.rail_examples(spark, sample_tables, railroad.FOUR_FEATURES)
+    detectors = shortlists.fit_detectors(examples)
+    assert_histogram(read_output(tmp_path, "score_histogram"), detectors.with_scores(examples).toPandas(), detectors, "TDD")
     assert {row.defect_type: row.n_positive for row in scores} == listed.defect_type.value_counts().to_dict()
     for row in scores:
         accepted = np.array([row.defect_type in types for types in tested.shortlist])
@@ -295,8 +335,14 @@ def test_section_risk_beats_a_flat_rate_on_the_unseen_month(spark, sample_tables
     assert backtest["brier"] < backtest["brier_of_mean_rate"]
 
 
-def test_the_study_runs_every_approach(spark, sample_tables, tmp_path):
+def test_the_study_runs_every_approach_and_fits_each_model_once(spark, sample_tables, tmp_path, monkeypatch):
+    fitted, fit_codes = [], Encoder.fit
+    monkeypatch.setattr(Encoder, "fit", lambda *arguments: fitted.append(arguments) or fit_codes(*arguments))
     summary = study.rail_study_job(spark, sample_tables, tmp_path).toPandas().set_index(["approach", "model"])
     assert summary.index.is_unique and len(summary.groupby("approach")) == 9
     assert summary.accuracy["two_level", "decision_tree"] > 0.5
-    assert all(any((tmp_path / step.__name__).iterdir()) for step in study.STEPS)
+    assert len(fitted) == 2 * len(comparison.LEARNERS) + len(["division", "subdivision", "types", "router", "specialists"])
+    steps = [folder for folder in tmp_path.iterdir() if not folder.suffix]
+    assert len(steps) == 10 and all(any(folder.iterdir()) for folder in steps)
+    alone = regions.models_by_division(spark, str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/models_by_division/scores.parquet"), rows_of(alone))

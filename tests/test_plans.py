@@ -6,15 +6,14 @@ import pytest
 
 from fishplate.cli import jobs
 from fishplate.operators.encoding import with_split
-from tests.support import assert_rows, rows_of
+from fishplate.plans import exploration
+from fishplate.sources import tables
+from fishplate.sources.outputs import Output
+from tests.support import assert_rows, plan_of, rows_of
 
 JOBS = jobs()
 
 
-def plan_of(result) -> str:
-    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
-
-
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
@@ -38,6 +37,22 @@ def test_a_sample_is_limited_before_its_shuffle(spark, awkward_tables):
     assert "row_number(), 200, Partial" in plan_of(JOBS["map_point_sample"](spark, awkward_tables))
 
 
+def test_the_exploration_reads_its_records_three_times_for_the_same_charts(spark, awkward_tables, tmp_path):
+    raw, n_read = tables.rail_defects(spark, awkward_tables), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    exploration.explore(Output(spark, tmp_path), raw.mapInArrow(counted, raw.schema))
+    assert n_read.value == 3 * raw.count()
+    charts = {path.stem for path in tmp_path.iterdir()} - {"report"}
+    assert len(charts) == 6
+    for chart in charts:
+        assert_rows(spark.read.parquet(f"{tmp_path}/{chart}.parquet"), rows_of(JOBS[chart](spark, awkward_tables)))
+
+
 def test_the_split_does_not_depend_on_partitioning(spark):
     rows = spark.range(2**40, 2**40 + 500, numPartitions=1)
     assert_rows(with_split(rows.repartition(7), "id"), rows_of(with_split(rows, "id")))

@@ -57,6 +57,17 @@ def test_held_out_records_are_predicted(spark, planted_tables, job):
     assert scored.is_right[scored.is_test].mean() >= 0.95
 
 
+def test_a_sparse_tree_finds_one_index_among_twenty_thousand(spark, tmp_path):
+    def line(number: int) -> str:
+        noise = " ".join(f"{1 + 50 * number + step}:1" for step in range(50))
+        return f"{number % 2} {noise} {2**31 - 1}:{number % 2}"
+
+    source = write_tables(tmp_path, libsvm_lines=numbered(map(line, range(400))))
+    scored = JOBS["libsvm_tree_job"](spark, source, tmp_path / "out")
+    assert scored.filter("label = prediction AND label = reloaded_prediction").count() == 400
+    assert (tmp_path / "out" / "rules.txt").read_text().startswith(f"feature_{2**31 - 1} <= 0.5?")
+
+
 PER_GROUP = {
     "models_by_division": f"{SIX} AND division IS NOT NULL",
     "models_by_subdivision": PLACED,

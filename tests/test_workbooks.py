@@ -1,15 +1,18 @@
 import csv
+import tracemalloc
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from fishplate.kernels import xlsx
-from fishplate.plans import ingestion, profiling
-from fishplate.sources import tables
+from fishplate.plans import file_profiles, ingestion
+from fishplate.sources import batches, tables, workbooks
 from fishplate.sources.batches import BatchFolder
 from fishplate.sources.deliveries import DeliveryTable
-from tests.support import assert_rows, query, read_output, rows_of, write_tables
+from fishplate.sources.staging import StagingArea
+from tests.support import assert_rows, plan_of, query, read_output, rows_of, write_tables
 from tests.workbook_builder import Raw, delivery, workbook
 
 HEADER = ["DIVISION", " SUBDIVISION ", "DEFECT TYPE"]
@@ -26,13 +29,18 @@ CUT = workbook(SHEET)[:300]
 ILL_FORMED = workbook([HEADER, ["AP"], [Raw("><v>1")]])
 
 
+def read_sheet(content: bytes, name: str) -> dict | None:
+    sheet = xlsx.open_sheet(content, name)
+    return sheet and dict(sheet.rows)
+
+
 def rail_sheet(*labels: str) -> bytes:
     return workbook([["H"] * 10, *[[" AP ", "  ", *[None] * 5, label, 12, date(2010, 1, 2)] for label in labels]])
 
 
 @pytest.mark.parametrize("shared", [True, False])
 def test_cells_are_verbatim_and_never_shift(shared):
-    assert xlsx.read_sheet(workbook(SHEET, shared=shared), "Sheet1") == {
+    assert read_sheet(workbook(SHEET, shared=shared), "Sheet1") == {
         1: dict(enumerate(HEADER)),
         2: dict(enumerate(SHEET[1])),
         4: {1: "1.50", 2: "2011-03-04"},
@@ -54,12 +62,12 @@ def test_cells_are_verbatim_and_never_shift(shared):
     ],
 )
 def test_kinds_of_cell(cell, text):
-    assert xlsx.read_sheet(workbook([[*[None] * 27, Raw(cell)]]), "Sheet1") == {1: {27: text}}
+    assert read_sheet(workbook([[*[None] * 27, Raw(cell)]]), "Sheet1") == {1: {27: text}}
 
 
 def test_dates_may_count_from_1904():
     content = workbook([[Raw('s="1"><v>1</v>')]], properties='<workbookPr date1904="1"/>')
-    assert xlsx.read_sheet(content, "Sheet1") == {1: {0: "1904-01-02"}}
+    assert read_sheet(content, "Sheet1") == {1: {0: "1904-01-02"}}
 
 
 def test_any_damaged_byte_is_reported_rather_than_raised_as_something_else():
@@ -67,11 +75,21 @@ def test_any_damaged_byte_is_reported_rather_than_raised_as_something_else():
     for position in range(len(content)):
         damaged = content[:position] + bytes([content[position] ^ 0x5A]) + content[position + 1 :]
         try:
-            assert xlsx.read_sheet(damaged, "Sheet1") == xlsx.read_sheet(content, "Sheet1")
+            assert read_sheet(damaged, "Sheet1") == read_sheet(content, "Sheet1")
         except xlsx.UnreadableWorkbook:
             continue
 
 
+def test_a_large_sheet_is_streamed_rather_than_held(monkeypatch):
+    monkeypatch.setattr(xlsx, "MAX_HELD_CELLS", 100)
+    content = workbook([[f"{number:5000}"] for number in range(4000)], shared=False)
+    tracemalloc.start()
+    n_chars = sum(len(cells[0]) for _, cells in xlsx.open_sheet(content, "Sheet1").rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_chars == 4000 * 5000 and peak < n_chars / 5
+
+
 def test_ingest_gives_sheet_rows_and_reports_unusable_workbooks(spark, tmp_path):
     contents = [workbook(SHEET), CUT, b"", ILL_FORMED, workbook(SHEET, sheet="sheet1"), workbook([HEADER])]
     source = write_tables(tmp_path, defect_workbooks=[delivery(i, "a.xlsx", 1, c) for i, c in enumerate(contents)])
@@ -138,7 +156,7 @@ def test_profile_ignores_what_a_stopped_run_left_and_repeats_from_staged_files(s
         raise InterruptedError
 
     for _ in range(2):
-        counts = profiling.rail_profile_job(spark, source, output)
+        counts = file_profiles.rail_profile_job(spark, source, output)
         assert_rows(counts, [("TDD", 3, 3, 2), ("two\nlines", 1, 0, 0), (None, 1, 0, 1)])
     run = next(output.glob("run-*"))
     assert read_output(run, "completeness") == [{"n_rows": 5, "n_complete": 3, "kept_ratio": 0.6}]
@@ -153,7 +171,7 @@ def test_staged_sample_workbooks_hold_the_ingested_records(spark, sample_tables)
     assert len(staged) > len(query(sample_tables, "SELECT DISTINCT file_name FROM defect_workbooks")) / 2
 
     labels = Counter((row.cells[7] or "").strip() or None for row in sheet_rows if row.dataset == "rail")
-    assert_rows(profiling.rail_profile_job(spark, sample_tables).select("defect_type", "n_all"), labels.items())
+    assert_rows(file_profiles.rail_profile_job(spark, sample_tables).select("defect_type", "n_all"), labels.items())
 
 
 DELIVERIES = [
@@ -184,3 +202,30 @@ def test_late_and_replayed_batches_do_not_overwrite_newer_deliveries(spark, tmp_
     for batch in ["workbook_id IN (3, 5)", "workbook_id IN (3, 7, 4)", "true"]:
         table.apply(deliveries.filter(batch))
     assert_rows(table.current().select("workbook_id", "row_no"), [(3, 0), (6, 0), (6, 1)])
+
+
+def test_compaction_keeps_the_current_rows_and_drops_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_BATCHES", 1)
+    deliveries = tables.workbooks(spark, write_tables(tmp_path, defect_workbooks=DELIVERIES))
+    table, staging = DeliveryTable(spark, str(tmp_path / "table")), StagingArea(spark, str(tmp_path / "staging"))
+    for batch in ["workbook_id IN (7, 4)", "workbook_id < 6", "true"]:
+        table.apply(deliveries.filter(batch))
+        staging.stage(deliveries.filter(batch))
+    assert_rows(table.current().select("workbook_id", "row_no"), [(3, 0), (6, 0), (6, 1)])
+    (stored,) = table.batches.paths("sheet_rows")
+    assert {row.workbook_id for row in spark.read.parquet(stored).collect()} == {3, 5, 6}
+    assert table.ledger().count() == staging.manifest().count() == len(DELIVERIES)
+    assert_rows(staging.lines().groupBy("file_id").count(), [(7, 3), (4, 2), (6, 3)])
+    assert not any("workbook_id=" in file for file in staging.lines().inputFiles())
+
+
+def test_a_rerun_opens_only_the_files_with_new_deliveries(spark, tmp_path):
+    source = write_tables(tmp_path, defect_workbooks=DELIVERIES[:4])
+    ledger = spark.createDataFrame([[row["workbook_id"]] for row in DELIVERIES[:5]], "workbook_id long")
+    deliveries = tables.workbooks(spark, write_tables(tmp_path, 1, defect_workbooks=DELIVERIES[4:]))
+    unseen = workbooks.unseen(deliveries, ledger)
+    assert "file_bytes" not in plan_of(unseen)
+    wanted = workbooks.contents(deliveries, unseen)
+    # The old file is damaged on purpose, so that reading it would fail.
+    Path(source, "defect_workbooks.parquet", "0.parquet").write_bytes(b"damaged")
+    assert_rows(wanted, [[row[name] for name in workbooks.DELIVERY] for row in DELIVERIES[5:]])
