@@ -193,8 +193,12 @@ def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
 
 def _softmax(margins: Column, temperature: Column, unknown_shift: Column) -> Column:
     scaled = F.transform(margins, lambda margin, label: margin / temperature + (label == 0).cast("int") * unknown_shift)
-    odds = let(scaled, lambda values: F.transform(values, lambda value: F.exp(value - F.array_max(values))))
-    return let(odds, lambda values: F.transform(values, lambda odd: odd / F.reduce(values, F.lit(0.0), lambda a, b: a + b)))
+    odds = let(scaled, lambda own: let(F.array_max(own), lambda top: F.transform(own, lambda value: F.exp(value - top))))
+
+    def shares(own: Column) -> Column:
+        return F.aggregate(own, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(own, lambda odd: odd / total))
+
+    return let(odds, shares)
 
 
 def _constant(value: object, data_type: str) -> Column:
