@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 from fishplate.functions.draws import uniform
 from fishplate.llm.columns import digest, unused_name
 from fishplate.llm.components import roots_of
-from fishplate.llm.kernels.segments import Similarity
+from fishplate.llm.kernels.segments import SKETCH_WORDS, Similarity
 from fishplate.llm.kernels.words import as_bytes
 from fishplate.llm.segment_index import build_index, texts_worth_indexing
-from fishplate.llm.steps import attach, stored, total
+from fishplate.llm.steps import attach, rows_with_key, stored, total
 from fishplate.llm.tasks import text_function
-from fishplate.operators.joins import Lookup
+from fishplate.operators.joins import Lookup, salted_join
+from fishplate.operators.ranking import first_per_group
 from fishplate.runtime.parallel import task_count
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
-# How many members of a list the first pass tries, and by what factor each further pass tries more.
-FIRST_WIDTH = 4
-WIDENING = 8
+SHORT_LIST = 4
+# How many members of a long list the first trial takes, and by what factor each further one takes more.
+FIRST_WIDTH = 64
+WIDENING = 32
+MEMBERS_PER_TILE = 4096
+PAIR = ["node", "partner"]
 
 
 def find_near_duplicates(
@@ -42,25 +46,29 @@ def find_near_duplicates(
     A null or wordless text has an empty set and links to nothing. Repeated rows are copies like any other. A null
     id is never the lowest, and rows that share an id are not linked by that. Other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
-    docs = docs.select("doc_id", "text")
-    size_of = text_function(lambda texts: pa.array(similarity.hashed_sets(texts)[1]), "long")
-    members = stored(docs.select("doc_id", digest().alias("digest"), size_of("text").alias("n_shingles")))
-
-    promising = texts_worth_indexing(docs, total(members, "n_shingles"), similarity).withColumn("value", F.lit(True))
-    texts = attach(docs, F.xxhash64("text"), promising, "is_promising", "inner").select("text").distinct()
-    numbered = texts.repartition(task_count(docs.sparkSession), "text")
-    sets = stored(numbered.select(F.monotonically_increasing_id().alias("node"), digest().alias("digest"), "text"))
-    roots = _connect(sets, *build_index(sets, similarity), similarity)
-
-    linked = sets.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
-    lowest = members.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("lowest"))
-    per_root = linked.join(lowest, "digest").groupBy("root").agg(F.min("lowest").alias("lowest_linked"))
-    per_text = stored(lowest.join(linked.join(per_root, "root"), "digest", "left"))
+    join = _Join(docs, threshold, shingle_words)
+    roots = join.sets.join(join.roots(), "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
+    per_text = join.members.filter("n_shingles > 0").groupBy("digest")
+    per_text = per_text.agg(F.min("doc_id").alias("lowest"), F.count("*").alias("copies"))
+    grouped = stored(per_text.join(roots, "digest", "left").filter("copies > 1 OR root IS NOT NULL"))
+    per_root = Lookup.of(grouped.dropna(subset=["root"]).groupBy("root").agg(F.min("lowest").alias("lowest_linked")))
+    marked = salted_join(join.members, per_root.join_onto(grouped, ["root"]), ["digest"], n_rows=F.col("copies"))
     component_id = F.coalesce("lowest_linked", "lowest", "doc_id").alias("component_id")
-    return members.join(per_text, "digest", "left").select("doc_id", "n_shingles", component_id, "digest")
+    return marked.select("doc_id", "n_shingles", component_id, "digest")
+
+
+def find_links(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Every link between two different texts, as their ``digest`` and the greater ``partner_digest``.
+
+    Copies count as one text, and ``columns.digest`` tells which rows hold it. Odd rows are treated as in
+    ``find_near_duplicates``, which is far cheaper where large groups of texts all link to each other.
+    """
+    join = _Join(docs, threshold, shingle_words)
+    tested = join.verify(join.in_short_lists.union(join.close_pairs(join.probes, join.postings, join.longest)))
+    digests = join.sets.select("node", "digest")
+    ends = tested.filter("is_link").join(digests, "node").join(_as_partners(digests), "partner")
+    names = ["digest", "partner_digest"]
+    return ends.select(F.least(*names), F.greatest(*names)).toDF(*names)
 
 
 def drop_near_duplicates(
@@ -84,74 +92,107 @@ def drop_near_duplicates(
     return kept.union(marked.filter(name).withColumn(name, order).filter(F.col(name) == 1).drop(name))
 
 
-def _connect(sets: DataFrame, postings: DataFrame, probes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and ``root`` for every set that is not the lowest of its component."""
-    members = postings.withColumnsRenamed({"node": "partner", "size": "partner_size"})
-    width = FIRST_WIDTH
-    tested = _verify(probes.join(_some_of(members, width), "list"), None, sets, similarity)
-    roots = roots_of(_links(tested))
-
-    probes, members = stored(probes.filter(F.col("length") > width)), members.filter(F.col("length") > width)
-    n_probes, longest = probes.agg(F.count("*"), F.max("length")).first()
-    while n_probes:
-        width *= WIDENING
-        meetings, placed = _meetings(probes, members, roots)
-        n_open = total(meetings, "n_members")
-        if not n_open:
-            break
-        is_last = width >= longest or n_open <= width * n_probes // WIDENING
-        candidates = meetings.join(placed if is_last else _some_of(placed, width), ["list", "target"])
-        newly_tested = _verify(candidates, tested, sets, similarity)
-        tested, roots = tested.union(newly_tested), roots_of(roots.union(_links(newly_tested)))
-        if is_last:
-            break
-    return roots
-
-
-def _some_of(members: DataFrame, width: int) -> DataFrame:
-    """All members of a list of up to ``width``, and about that many of a longer one, the same in similar lists."""
-    return members.filter(uniform("partner") * F.col("length") < width)
-
-
-def _meetings(probes: DataFrame, members: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each probe with the larger components in its list as ``target``, and the members with their components.
-
-    Either set of a pair finds the other, so it is enough that the one in the smaller component looks. Pairs within
-    a component are never formed.
+class _Join:
+    """The index of a corpus. ``sets`` numbers the distinct texts that may have a partner, as ``node``.
+
+    ``in_short_lists`` are the candidate pairs of the short lists, and ``probes`` and ``postings`` make up the long ones.
     """
-    weights = roots.groupBy("root").agg((F.count("*") + 1).alias("weight"))
-    everyone = roots.union(weights.select(F.col("root").alias("node"), "root")).join(weights, "root")
-    components = Lookup.of(everyone.select("node", F.struct("weight", "root").alias("component")))
-
-    def with_component(rows: DataFrame, node: str, name: str) -> DataFrame:
-        alone = F.struct(F.lit(1).cast("long").alias("weight"), F.col(node).alias("root"))
-        marked = components.select(F.col("node").alias(node), F.col("component").alias(name)).join_onto(rows, [node])
-        return marked.withColumn(name, F.coalesce(name, alone))
-
-    placed = with_component(members, "partner", "target")
-    present = placed.groupBy("list", "target").agg(F.count("*").alias("n_members"))
-    meetings = with_component(probes.drop("length"), "node", "component").join(present, "list")
-    return meetings.filter(F.col("component") < F.col("target")), placed
-
-
-def _verify(candidates: DataFrame, tested: DataFrame | None, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node``, ``partner`` and ``is_link`` for the distinct pairs of fitting sizes that were not tested before."""
-    pairs = (
-        candidates.filter((F.col("node") != F.col("partner")) & _sizes_fit(similarity.threshold))
-        .select(F.greatest("node", "partner").alias("node"), F.least("node", "partner").alias("partner"))
-        .distinct()
-    )
-    if tested is not None:
-        pairs = pairs.join(tested, ["node", "partner"], "left_anti")
-    partners = sets.select(F.col("node").alias("partner"), F.col("text").alias("partner_text"))
-    with_texts = pairs.join(sets.select("node", "text"), "node").join(partners, "partner")
-    is_link = text_function(lambda *both: pa.array(map(similarity.links, *map(as_bytes, both))), "boolean")
-    return stored(with_texts.select("node", "partner", is_link("text", "partner_text").alias("is_link")))
-
-
-def _sizes_fit(threshold: Fraction) -> Column:
-    smaller, larger = (extreme("size", "partner_size").cast("long") for extreme in (F.least, F.greatest))
-    return smaller * threshold.denominator >= larger * threshold.numerator
+
+    def __init__(self, docs: DataFrame, threshold: float, shingle_words: int):
+        if not 0 < threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+        self.similarity = similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
+        size = text_function(lambda texts: pa.array(similarity.hashed_sets(texts)[1]), "long")("text")
+        self.members = stored(docs.select("doc_id", digest().alias("digest"), size.alias("n_shingles")))
+
+        promising = texts_worth_indexing(docs, total(self.members, "n_shingles"), similarity)
+        texts = rows_with_key(docs.select("text"), F.xxhash64("text"), promising).distinct()
+        sketch = text_function(similarity.sketches, "array<long>")("text")
+        facts = {"node": F.monotonically_increasing_id(), "digest": digest(), "sketch": sketch}
+        self.sets = stored(texts.repartition(task_count(docs.sparkSession), "text").withColumns(facts))
+
+        (postings, probes), is_short = build_index(self.sets, similarity), F.col("length") <= SHORT_LIST
+        meetings = probes.filter(is_short).join(_as_partners(postings.filter(is_short)), "list")
+        self.in_short_lists = meetings.filter(self._sizes_fit()).select(PAIR)
+        sketches = Lookup.of(self.sets.select("node", "sketch"))
+        probes, postings = probes.filter(~is_short), postings.filter(~is_short)
+        probed = stored(Lookup.of(probes.select("list").distinct()).join_onto(postings, ["list"], "semi"))
+        self.probes, self.postings = (sketches.join_onto(own, ["node"]) for own in (probes, probed))
+        self.n_probes, self.longest = probes.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(0))).first()
+
+    def roots(self) -> DataFrame:
+        """``node`` and ``root`` for every set that is not the lowest of its component."""
+        width = FIRST_WIDTH
+        tested = self.verify(self.in_short_lists.union(self._trial_pairs(self.probes, self.postings, width)))
+        roots, is_done = roots_of(_links(tested)), not self.n_probes
+        while not is_done:
+            probes, postings = self._open_probes(roots)
+            if not (n_comparisons := total(probes, "length")):
+                break
+            # A set that is still apart after a trial links to hardly one member in ``width``.
+            is_done, width = n_comparisons / width <= self.n_probes, width * WIDENING
+            pairs = self.close_pairs(probes, postings, self.longest) if is_done else self._trial_pairs(probes, postings, width)
+            newly_tested = self.verify(pairs, tested)
+            tested, roots = tested.union(newly_tested), roots_of(roots.union(_links(newly_tested)))
+        return roots
+
+    def close_pairs(self, probes: DataFrame, postings: DataFrame, width: int) -> DataFrame:
+        """Hold each probe against about ``width`` members of its list, the same ones in similar lists, or all if fewer.
+
+        A list is cut into tiles, and only the pairs whose sketches allow a link come out of the join.
+        """
+        n_tiles = F.ceil(F.least("length", F.lit(width)) / MEMBERS_PER_TILE)
+        members = postings.filter(uniform("node") * F.col("length") < width)
+        members = _as_partners(members.withColumn("tile", F.pmod(F.xxhash64("node"), n_tiles)))
+        meetings = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1))).join(members, ["list", "tile"])
+        if "component" in probes.columns:
+            meetings = meetings.filter(F.col("component") < F.col("partner_component"))
+        needed, whole = self.similarity.threshold.as_integer_ratio()
+        bits = " + ".join(f"bit_count(sketch[{word}] ^ partner_sketch[{word}])" for word in range(SKETCH_WORDS))
+        may_link = F.expr(f"({bits}) * {whole + needed}L <= (bigint(size) + partner_size) * {whole - needed}")
+        return meetings.filter(self._sizes_fit() & may_link).select(PAIR)
+
+    def verify(self, pairs: DataFrame, tested: DataFrame | None = None) -> DataFrame:
+        """``node``, ``partner`` and ``is_link`` for the distinct pairs that were not ``tested`` before."""
+        pairs = pairs.filter("node <> partner").select(F.greatest(*PAIR), F.least(*PAIR)).toDF(*PAIR).distinct()
+        if tested is not None:
+            pairs = pairs.join(tested, PAIR, "left_anti")
+        texts, links = self.sets.select("node", "text"), self.similarity.links
+        is_link = text_function(lambda *both: pa.array(map(links, *map(as_bytes, both))), "boolean")
+        with_texts = pairs.join(texts, "node").join(_as_partners(texts), "partner")
+        return stored(with_texts.select(*PAIR, is_link("text", "partner_text").alias("is_link")))
+
+    def _trial_pairs(self, probes: DataFrame, postings: DataFrame, width: int) -> DataFrame:
+        """One likely partner per set, out of ``width`` members of its longest list. All sets prefer the same ones."""
+        longest = first_per_group(probes, ["node"], [F.desc("length"), "list"], 1, "rank")
+        pairs = self.close_pairs(longest, postings, width).filter("node <> partner")
+        return pairs.groupBy("node").agg(F.min_by("partner", uniform("partner")).alias("partner"))
+
+    def _open_probes(self, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The probes whose list holds a larger component than their own, and the postings, both with ``component``.
+
+        Either set of a pair finds the other, so it is enough that the one in the smaller component looks. The
+        members of a large group thus stop probing as soon as they are connected.
+        """
+        weights = Lookup.of(roots.groupBy("root").agg((F.count("*") + 1).alias("weight")))
+        everyone = weights.join_onto(roots.union(weights.table.select(F.col("root").alias("node"), "root")), ["root"])
+        components = Lookup.of(everyone.select("node", F.struct("weight", "root").alias("component")))
+        alone = F.struct(F.lit(1).cast("long").alias("weight"), F.col("node").alias("root"))
+        probes, postings = (
+            components.join_onto(own, ["node"]).withColumn("component", F.coalesce("component", alone))
+            for own in (self.probes, self.postings)
+        )
+        largest = Lookup.of(postings.groupBy("list").agg(F.max("component").alias("largest")))
+        return stored(largest.join_onto(probes, ["list"]).filter("component < largest").drop("largest")), postings
+
+    def _sizes_fit(self) -> Column:
+        smaller, larger = (extreme("size", "partner_size").cast("long") for extreme in (F.least, F.greatest))
+        return smaller * self.similarity.threshold.denominator >= larger * self.similarity.threshold.numerator
+
+
+def _as_partners(rows: DataFrame) -> DataFrame:
+    names = {name: f"partner_{name}" for name in rows.columns if name not in ("list", "tile")}
+    return rows.withColumnsRenamed(names | {"node": "partner"})
 
 
 def _links(tested: DataFrame) -> DataFrame:

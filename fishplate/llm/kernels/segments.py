@@ -16,6 +16,7 @@ from fishplate.llm.kernels.words import LOWER_CASE, Words, gram_hashes, mix
 SMALLEST_BAND = 32
 # Segments beyond the necessary ones let a set pass over those that it shares with boilerplate.
 SPARE_SEGMENTS = Fraction(5, 4)
+SKETCH_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,15 @@ class Similarity:
         distinct = begins_run(owners, hashes)
         return hashes[distinct], np.bincount(owners[distinct], minlength=len(texts))
 
+    def sketches(self, texts: pa.Array) -> pa.Array:
+        """For each of 1024 fixed segments, whether a set has an odd number of shingles in it, as 64-bit words.
+
+        Two sets differ in at least as many shingles as their sketches differ in bits.
+        """
+        (hashes, sizes), n_bits = self.hashed_sets(texts), 64 * SKETCH_WORDS
+        counts = np.bincount(owners_of(sizes) * n_bits + hashes.view(np.int64) % n_bits, minlength=len(sizes) * n_bits)
+        return pa.FixedSizeListArray.from_arrays(np.packbits(counts & 1).view(np.int64), SKETCH_WORDS)
+
     def bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A pair meets in the band of its smaller set. Returns each set's number once per band, and those bands."""
         lowest = _band_of(-(-sizes * self.threshold.numerator // self.threshold.denominator))

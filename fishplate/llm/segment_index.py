@@ -16,6 +16,7 @@ from fishplate.llm.kernels.segments import Segments, Similarity, allocate
 from fishplate.llm.kernels.words import mix
 from fishplate.llm.steps import parts_for, stored, task_per_group
 from fishplate.llm.tasks import map_chunks
+from fishplate.operators.joins import salted_join
 
 SHINGLES_PER_BUCKET = 2_000_000
 ENTRIES_PER_TASK = 500_000
@@ -38,10 +39,9 @@ def texts_worth_indexing(docs: DataFrame, n_shingles: int, similarity: Similarit
         "bucket int, keys array<int>, holders array<long>, bands array<tinyint>, needed array<int>",
         SCREEN_CHUNK_BYTES,
     )
-    shared = task_per_group(packed, "bucket", n_buckets).applyInArrow(
-        _shared_segments, "key long, band tinyint, needed int, n_shared long"
-    )
-    per_band = shared.groupBy("key", "band", "needed").agg(F.sum("n_shared").alias("n_shared"))
+    buckets = task_per_group(packed, "bucket", n_buckets)
+    shared = buckets.applyInArrow(_shared_segments, "key long, band tinyint, needed int")
+    per_band = shared.groupBy("key", "band", "needed").agg(F.count("*").alias("n_shared"))
     return per_band.filter("n_shared >= needed").select("key").distinct()
 
 
@@ -56,8 +56,9 @@ def build_index(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     lengths = entries.groupBy("key").agg(
         F.count_if(~is_deletion).alias("n_subsets"), F.count_if(is_deletion).alias("n_deletions")
     )
-    # Hot keys are summed before the shuffle, and adaptive execution splits them in the join.
-    shared = stored(entries.join(lengths.filter("n_subsets > 0 AND n_subsets + n_deletions > 1"), "key"))
+    n_entries = F.col("n_subsets") + F.col("n_deletions")
+    lengths = stored(lengths.filter((F.col("n_subsets") > 0) & (n_entries > 1)))
+    shared = stored(salted_join(entries, lengths, ["key"], "inner", n_entries))
     postings = shared.select(
         F.when(is_deletion, F.bitwise_not("key")).otherwise(F.col("key")).alias("list"),
         F.when(is_deletion, F.col("n_deletions")).otherwise(F.col("n_subsets")).alias("length"),
@@ -96,16 +97,14 @@ def _packed_keys(chunk: pa.RecordBatch, similarity: Similarity, n_buckets: int)
 
 
 def _shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per holder and band, how many of its keys in this bucket another text holds too."""
+    """The holder and the band of each key in this bucket that another text holds too."""
     bucket = pa.concat_batches(list(batches))
     keys, holders, bands, needed = (bucket[name].flatten().to_numpy() for name in bucket.schema.names[1:])
     order = np.argsort(keys)
     first, counts = runs(keys[order])
     has_two_holders = np.minimum.reduceat(holders[order], first) != np.maximum.reduceat(holders[order], first)
     shared = order[np.repeat(has_two_holders | (keys[order[first]] == KNOWN_TO_BE_SHARED), counts)]
-    found = pa.table({"key": holders[shared], "band": bands[shared], "needed": needed[shared]})
-    counted = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
-    yield from counted.rename_columns({"count_all": "n_shared"}).to_batches()
+    yield pa.record_batch({"key": holders[shared], "band": bands[shared], "needed": needed[shared]})
 
 
 def _entries(chunk: pa.RecordBatch, similarity: Similarity) -> dict:

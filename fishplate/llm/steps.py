@@ -5,7 +5,6 @@ import math
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fishplate.functions.draws import uniform
 from fishplate.llm.columns import unused_name
 from fishplate.operators.joins import Lookup
 from fishplate.runtime.storage import scratch_table
@@ -37,13 +36,7 @@ def task_per_group(rows: DataFrame, group: str, n_groups: int) -> GroupedData:
     return rows.repartitionById(n_groups, group).groupBy(group)
 
 
-def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows chosen by their hash, the same for any partitioning. Meant for fitting models."""
-    luck = uniform(*rows.columns)
-    return rows.filter(luck < 2 * max_rows / max(rows.count(), 1)).orderBy(luck).limit(max_rows)
-
-
-def attach(rows: DataFrame, key: Column, results: DataFrame, name: str, how: str = "left") -> DataFrame:
+def attach(rows: DataFrame, key: Column, results: DataFrame, name: str) -> DataFrame:
     """Give each row, as the new column ``name``, the ``value`` that ``results`` holds for its ``key``.
 
     The results are measured. Small ones are broadcast, so that the texts stay where they are, and others are
@@ -51,4 +44,11 @@ def attach(rows: DataFrame, key: Column, results: DataFrame, name: str, how: str
     """
     key_name = unused_name(rows, f"{name}_key")
     lookup = Lookup.of(results.select(F.col("key").alias(key_name), F.col("value").alias(name)))
-    return lookup.join_onto(rows.withColumn(key_name, key), [key_name], how).drop(key_name)
+    return lookup.join_onto(rows.withColumn(key_name, key), [key_name]).drop(key_name)
+
+
+def rows_with_key(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is among the distinct ones of ``wanted``, joined in the way of ``attach``."""
+    name = unused_name(rows, "key")
+    lookup = Lookup.of(wanted.select(F.col("key").alias(name)))
+    return lookup.join_onto(rows.withColumn(name, key), [name], "semi").drop(name)

@@ -1,3 +1,4 @@
+import hashlib
 import random
 from fractions import Fraction
 from itertools import combinations
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fishplate.llm import jaccard_join, segment_index
 from fishplate.llm.components import roots_of
-from fishplate.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
+from fishplate.llm.jaccard_join import drop_near_duplicates, find_links, find_near_duplicates
 from fishplate.llm.kernels.segments import Similarity
 from fishplate.runtime import limits
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_survive, documents, edited, prose
@@ -53,6 +54,13 @@ def test_components_are_those_of_brute_force(spark, monkeypatch, threshold, widt
     assert_rows(found.drop("digest"), brute_force(families(), threshold, width))
 
 
+def test_links_are_those_of_brute_force(spark):
+    texts = list(dict.fromkeys(families() + [edited(prose("base", 90), seed, 1 + seed % 3) for seed in range(60)]))
+    digests = [hashlib.sha256((text or "").encode()).digest()[:16] for text in texts]
+    expected = [sorted(digests[number] for number in pair) for pair in links(texts, 0.75, 5)]
+    assert_rows(find_links(documents(spark, enumerate(texts * 2))), expected)
+
+
 def test_each_of_two_alike_sets_probes_a_list_that_holds_the_other(spark):
     base = prose("base", 90)
     texts = list(dict.fromkeys(families() + [edited(base, seed, 1 + seed % 5) for seed in range(80)]))
@@ -64,10 +72,10 @@ def test_each_of_two_alike_sets_probes_a_list_that_holds_the_other(spark):
 
 
 def test_a_large_group_is_connected_without_testing_all_its_pairs(spark, monkeypatch):
-    base, tested, verify = prose("hot", 120), [], jaccard_join._verify
+    base, tested, verify = prose("hot", 120), [], jaccard_join._Join.verify
     texts = [edited(base, seed, 1 if seed % 20 else 6) for seed in range(600)] + [base] * 300
     texts += [f"{prose('notice', 30)} {prose(seed, seed % 12)}" for seed in range(100)]
-    monkeypatch.setattr(jaccard_join, "_verify", lambda *arguments: tested.append(verify(*arguments)) or tested[-1])
+    monkeypatch.setattr(jaccard_join._Join, "verify", lambda *given: tested.append(verify(*given)) or tested[-1])
     assert_rows(find_near_duplicates(documents(spark, enumerate(texts))).drop("digest"), brute_force(texts))
     assert sum(pairs.count() for pairs in tested) < 600**2 / 10
 
