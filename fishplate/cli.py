@@ -6,7 +6,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,23 +18,24 @@ from fishplate.sources.outputs import Output, is_stored
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
-    """Every public function in ``fishplate.plans`` whose first parameters are a session and a source."""
+def jobs(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function whose first parameters are a session and a source; by default in ``fishplate.plans``."""
+    listed = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
     found = {}
-    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
+    for module in modules or [importlib.import_module(entry.name) for entry in listed]:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-            if function.__module__ == entry.name and not name.startswith("_") and required == ["spark", "source"]:
+            if function.__module__ == module.__name__ and not name.startswith("_") and required == ["spark", "source"]:
                 found[name] = function
     return found
 
 
-def parser() -> argparse.ArgumentParser:
+def parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword-only parameters."""
-    root = argparse.ArgumentParser(prog="fishplate", description="Spark jobs for railroad inspection records.")
+    root = argparse.ArgumentParser(prog="fishplate", description="Run one Spark job and store its result.")
     commands = root.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -46,9 +48,9 @@ def parser() -> argparse.ArgumentParser:
     return root
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run one job, store its result under the job's name unless the job has stored it, and show a few rows."""
-    options = vars(parser().parse_args(arguments))
+    options = vars(parser(offered or jobs()).parse_args(arguments))
     job, source, output_dir = options.pop("job"), options.pop("source"), options.pop("output_dir")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fishplate").setLevel(logging.INFO)

@@ -44,9 +44,8 @@ class TwoLevelClassifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_family`` and, from its specialist, ``prediction``. Works on streams; no shuffle."""
-        routed = self.router.predict(rows).select(
-            F.struct(*rows.columns).alias("_row"), *self.router.encoder.features.names, F.col("prediction").alias(SUPERCLASS)
-        )
+        whole_row, family = F.struct(*rows.columns).alias("_row"), F.col("prediction").alias(SUPERCLASS)
+        routed = self.router.predict(rows).select(whole_row, family, *self.router.encoder.features.names)
         typed = self.specialists.predict(routed)
         return typed.select("_row.*", F.col(SUPERCLASS).alias("predicted_family"), "prediction")
 

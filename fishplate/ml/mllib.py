@@ -24,8 +24,8 @@ from fishplate.runtime import storage
 
 TREE_DEPTH = 8
 TREE_BINS = 32
-# A gradient method stops when its loss no longer falls by this fraction. The iteration limit is a safety net.
-TOLERANCE = 1e-4
+# The network stops when twenty iterations gain less than this share of its first loss. The limit is a safety net.
+TOLERANCE = 1e-3
 MAX_ITERATIONS = 2000
 SAVED_KINDS = {"tree": DecisionTreeClassificationModel, "forest": RandomForestClassificationModel}
 
@@ -77,19 +77,23 @@ def random_forest(train: DataFrame, encoder: Encoder, trees: int = 10, max_depth
 
 
 def perceptron(
-    train: DataFrame, encoder: Encoder, hidden: Sequence[int] = (5, 2), max_iterations: int = MAX_ITERATIONS
+    train: DataFrame,
+    encoder: Encoder,
+    hidden: Sequence[int] = (5, 2),
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> MllibClassifier:
     """A feed-forward network with sigmoid hidden layers, fitted by L-BFGS on standardized inputs."""
     inputs = encoder.standardized(train)
     network = MultilayerPerceptronClassifier(
-        layers=[len(inputs), *hidden, len(encoder.labels)], maxIter=max_iterations, tol=TOLERANCE, seed=1
+        layers=[len(inputs), *hidden, len(encoder.labels)], maxIter=max_iterations, tol=tolerance, seed=1
     )
     return MllibClassifier.fit(network, train, encoder, _vector(inputs).alias("features"))
 
 
 def logistic_regression(train: DataFrame, encoder: Encoder, max_iterations: int = MAX_ITERATIONS) -> MllibClassifier:
     """A lightly penalized logistic regression, for when the probabilities themselves are the result."""
-    return any_estimator(train, encoder, LogisticRegression(regParam=1e-4, maxIter=max_iterations, tol=TOLERANCE))
+    return any_estimator(train, encoder, LogisticRegression(regParam=1e-4, maxIter=max_iterations, tol=1e-4))
 
 
 def any_estimator(train: DataFrame, encoder: Encoder, estimator: Estimator) -> MllibClassifier:

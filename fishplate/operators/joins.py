@@ -139,8 +139,9 @@ def _bytes(value: Column, data_type: DataType) -> Column:
             content = F.octet_length(value)
         case StructType():
             content = sum((_bytes(value[field.name], field.dataType) for field in data_type), F.lit(0))
-        case MapType(keyType=key_type, valueType=value_type):
-            content = _bytes(F.map_keys(value), ArrayType(key_type)) + _bytes(F.map_values(value), ArrayType(value_type))
+        case MapType():
+            entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+            content = _bytes(F.map_entries(value), ArrayType(entry))
         case ArrayType(elementType=StringType() | BinaryType() | StructType() | MapType() | ArrayType() as inner):
             content = F.aggregate(value, F.lit(0).cast("long"), lambda size, element: size + _bytes(element, inner))
         case ArrayType():

@@ -42,7 +42,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def cell_profile(melted: DataFrame) -> DataFrame:
-    """The ``column_profile`` of cleaned cells as ``column_name`` and ``cell_value``, with each column's ``n_records``."""
+    """The ``column_profile`` of cleaned rows of ``column_name`` and ``cell_value``, with ``n_records``."""
     return _profile(melted.groupBy("column_name", "cell_value").agg(F.count("*").alias("n_rows")))
 
 

@@ -137,7 +137,8 @@ def libsvm_tree_job(spark: SparkSession, source: str, output_dir: str | None = N
     features = sparse.features_in_use(used)
     labelled = with_split(used.withColumn("label", F.expr("string(int(label))")), "line_id")
     examples = sparse.with_vectors(labelled, features)
-    tree = fit(partial(sparse.sparse_tree, max_depth=railroad.SHALLOW_DEPTH), training_rows(examples), features, "label")
+    learner = partial(sparse.sparse_tree, max_depth=railroad.SHALLOW_DEPTH)
+    tree = fit(learner, training_rows(examples), features, "label")
 
     folder = output.path("model")
     mllib.save_tree(spark, tree, folder)

@@ -40,10 +40,9 @@ def explore(output: Output, raw: DataFrame) -> DataFrame:
     """The records are read three times: for the moments, for the lowest years, and for all counts together."""
     pairs = [("rolled_year", "track_type"), ("age", RAIL_LABEL), ("age", "size"), ("mgt", "size")]
     years, ages, *sizes = counting.tally_each(clean(raw), pairs)
-    per_axis = zip((years, ages), HISTOGRAM_BINS.items())
     parts = {
         "report": partial(_report, raw, years, ages),
-        "numeric_histogram": lambda: union_all(histograms.histograms(own, dict([bins]), COUNT) for own, bins in per_axis),
+        "numeric_histogram": partial(_histograms_of_counts, rolled_year=years, age=ages),
         "lowest_values_histogram": partial(histograms.lowest_values_histogram, raw, "rolled_year", N_LOWEST, LOW_BINS),
         "crosstab_counts": partial(_by_year_and_track, years, COUNT),
         "top_labels_by_age": partial(_commonest_by_age, ages, N_FOLLOWED, COUNT),
@@ -114,6 +113,10 @@ def likely_defects_by_section(spark: SparkSession, source: str, *, count: int =
     return likely.select(*line, "mile", F.col("rank").alias("type_rank"), RAIL_LABEL, "n_rows", "share")
 
 
+def _histograms_of_counts(**counts: DataFrame) -> DataFrame:
+    return union_all(histograms.histograms(counts[name], {name: bins}, COUNT) for name, bins in HISTOGRAM_BINS.items())
+
+
 def _by_year_and_track(rows: DataFrame, weight: str | None = None) -> DataFrame:
     records = clean(rows.filter(is_complete(rows, ["rolled_year", "track_type"])))
     counts = counting.crosstab(records, ["rolled_year"], "track_type", weight)

@@ -122,9 +122,8 @@ def score_both_levels(output: Output, examples: DataFrame, classifier: TwoLevelC
     predictions = output.table("predictions", scored)
     tested = held_out_rows(predictions)
     counts = count_by(tested, RAIL_LABEL, F.col("predicted_type").alias("prediction"))
-    output.save(
-        reports={"test_accuracy": evaluation.accuracy(counts, RAIL_LABEL), "preview": evaluation.preview(tested, ROW_ID)}
-    )
+    reports = {"test_accuracy": evaluation.accuracy(counts, RAIL_LABEL), "preview": evaluation.preview(tested, ROW_ID)}
+    output.save(reports=reports)
     return predictions
 
 

@@ -96,8 +96,8 @@ def _placed_defects(spark: SparkSession, source: str) -> tuple[DataFrame, DataFr
     rail = tables.rail_defects(spark, source), railroad.RAIL_LABEL, railroad.RAIL_REGION
     geometry = tables.geometry_defects(spark, source), railroad.GEOMETRY_LABEL, railroad.GEOMETRY_REGION
     named = placed(*geometry, to_number("location_mp"), to_date("exception_date"))
-    coded = Lookup.of(_division_codes(spark, source)).join_onto(named, ["division"]).withColumn("division", F.col("code"))
-    return placed(*rail, F.col("milepost"), F.col("date_found")), coded.drop("code")
+    coded = Lookup.of(_division_codes(spark, source)).join_onto(named, ["division"]).drop("division")
+    return placed(*rail, F.col("milepost"), F.col("date_found")), coded.withColumnRenamed("code", "division")
 
 
 def _division_codes(spark: SparkSession, source: str) -> DataFrame:

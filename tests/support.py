@@ -47,10 +47,8 @@ def numbered(*files: Iterable[str]) -> list[dict]:
 def query(source: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a source folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(tables.table_path(source, name))
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(source).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql.expand(statement)).to_arrow_table()
 
 

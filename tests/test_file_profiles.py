@@ -32,7 +32,9 @@ def test_unknown_columns_are_profiled_alike_in_both_kinds_of_file(spark, tmp_pat
         assert (counts["DIP"]["n_all"], counts["DIP"]["n_complete"]) == (1, n_complete)
 
 
-@pytest.mark.parametrize(("job", "label"), [("geometry_profile_job", "exception_type"), ("rail_profile_job", "defect_type")])
+@pytest.mark.parametrize(
+    ("job", "label"), [("geometry_profile_job", "exception_type"), ("rail_profile_job", "defect_type")]
+)
 def test_a_profile_job_takes_the_other_kind_of_file_too(spark, tmp_path, job, label):
     (tmp_path / "geometry_profile_job.xlsx").write_bytes(workbook([["EXCEPTION TYPE"], ["X"]]))
     (tmp_path / "rail_profile_job.txt").write_text("\tDEFECT TYPE\n0\tX\n")

@@ -231,7 +231,8 @@ def test_models_by_merged_region(spark, sample_tables, tmp_path):
     both = scores.merge(expected)
     assert len(both) == len(scores) == len(expected)
     assert ((both.n_test < 300) | (both.accuracy >= both.commonest_share + 0.05)).all()
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/distances.parquet"), sample_tables, sql.definition("chi2_distance"))
+    distances = spark.read.parquet(f"{tmp_path}/distances.parquet")
+    assert_matches_sql(distances, sample_tables, sql.definition("chi2_distance"))
     groups = pd.DataFrame(read_output(tmp_path, "groups"))
     sizes = expected.set_index(["division", "region_group"]).group_size
     assert groups.value_counts(["division", "region_group"]).to_dict() == sizes.to_dict()
@@ -265,7 +266,8 @@ def test_detector_scores_follow_from_the_shortlists(spark, sample_tables, rail,
     scores = shortlists.one_vs_rest(spark, sample_tables, tmp_path).collect()
     examples = datasets.rail_examples(spark, sample_tables, railroad.FOUR_FEATURES)
     detectors = shortlists.fit_detectors(examples)
-    assert_histogram(read_output(tmp_path, "score_histogram"), detectors.with_scores(examples).toPandas(), detectors, "TDD")
+    scored = detectors.with_scores(examples).toPandas()
+    assert_histogram(read_output(tmp_path, "score_histogram"), scored, detectors, "TDD")
     assert {row.defect_type: row.n_positive for row in scores} == listed.defect_type.value_counts().to_dict()
     for row in scores:
         accepted = np.array([row.defect_type in types for types in tested.shortlist])
@@ -341,7 +343,8 @@ def test_the_study_runs_every_approach_and_fits_each_model_once(spark, sample_ta
     summary = study.rail_study_job(spark, sample_tables, tmp_path).toPandas().set_index(["approach", "model"])
     assert summary.index.is_unique and len(summary.groupby("approach")) == 9
     assert summary.accuracy["two_level", "decision_tree"] > 0.5
-    assert len(fitted) == 2 * len(comparison.LEARNERS) + len(["division", "subdivision", "types", "router", "specialists"])
+    others = ["division", "subdivision", "types", "router", "specialists"]
+    assert len(fitted) == 2 * len(comparison.LEARNERS) + len(others)
     steps = [folder for folder in tmp_path.iterdir() if not folder.suffix]
     assert len(steps) == 10 and all(any(folder.iterdir()) for folder in steps)
     alone = regions.models_by_division(spark, str(tmp_path))

@@ -68,17 +68,18 @@ def test_saved_sets_score_every_record_that_has_its_features(spark, sample_table
     assert_rows(modelling.saved_model_sets_job(spark, sample_tables, model_dir=f"{tmp_path}/models"), rows_of(result))
 
 
-def defects(*days_and_miles: tuple[date | None, float]) -> list[dict]:
-    place = {"division": "AP", "sub_division": "S", "prefix": "P"}
-    return [place | {"row_id": n, "date_found": day, "milepost": mile} for n, (day, mile) in enumerate(days_and_miles)]
+def write_line(folder, days_and_miles: list[tuple]) -> str:
+    """Rail defects on one line, whose register also lists a mile without any."""
+    line = {"division": "AP", "sub_division": "S", "prefix": "P"}
+    rail = [line | {"row_id": n, "date_found": day, "milepost": mile} for n, (day, mile) in enumerate(days_and_miles)]
+    register = [line | {"section_id": 1, "prefix": " P", "mile": 99}]
+    return write_tables(folder, rail_defects=rail, track_sections=register, track_geometry_defects=[])
 
 
 def test_a_mistyped_date_leaves_the_forecast_intact_and_is_reported(spark, tmp_path):
-    usual = [(date(2012, month, 1), mile) for month in range(1, 13) for mile in range(30) if mile < 5 or mile == 2 * month]
-    register = [{"section_id": 1, "division": "AP", "sub_division": "S", "prefix": " P", "mile": 99}]
+    usual = [(date(2012, month, 1), mile) for month in range(1, 13) for mile in {*range(5), 2 * month}]
     odd = [(date(2021, 1, 1), 3), (None, 3), (date(2012, 1, 1), None)]
-    sources = [write_tables(tmp_path / name, rail_defects=defects(*own), track_sections=register, track_geometry_defects=[])
-               for name, own in (("usual", usual), ("odd", usual + odd))]
+    sources = [write_line(tmp_path / "usual", usual), write_line(tmp_path / "odd", usual + odd)]
     forecast = risk.section_defect_risk(spark, sources[1], tmp_path / "out")
     assert_rows(forecast, rows_of(risk.section_defect_risk(spark, sources[0], last_month="2012-12")))
     risks = {row.mile: row.risk for row in forecast.collect()}
