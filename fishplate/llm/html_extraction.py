@@ -66,7 +66,8 @@ def _nodes(html: pa.Array) -> Nodes:
 
 def _labelled_nodes(chunk: pa.RecordBatch) -> dict:
     nodes = _nodes(chunk["text"])
-    main_blocks = {root: set(text.split("\n")) for root, text in zip(nodes.forest.roots, chunk["main_text"].to_pylist())}
+    main_texts = zip(nodes.forest.roots, chunk["main_text"].to_pylist())
+    main_blocks = {root: set(text.split("\n")) for root, text in main_texts}
     is_main = np.array([text in main_blocks[root] for text, root in zip(nodes.forest.texts, nodes.roots)])
     has_text = nodes.below(nodes.chars) > 0
     features = nodes.features().T[has_text]

@@ -16,7 +16,7 @@ NEGLIGIBLE_GRADIENT = 0.002
 
 @dataclass(frozen=True)
 class Tree:
-    """A complete binary tree, in which node ``i`` sends values above its threshold to ``2i + 2``, others to ``2i + 1``."""
+    """A complete binary tree. Node ``i`` sends values above its threshold to ``2i + 2``, others to ``2i + 1``."""
 
     features: np.ndarray
     thresholds: np.ndarray

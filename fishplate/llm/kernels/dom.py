@@ -82,7 +82,7 @@ class Forest:
         self.roots.append(len(self.parents))
         self._open, self._n_open = [("", self._add(len(self.parents), 0, 0))], Counter()
         self._pieces, self._inlines, self._tags_in_block, self._in_link = [], [], 0, False
-        parts = MARKUP.split(html.removeprefix("﻿")) + [None, "br", ""]
+        parts = MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")) + [None, "br", ""]
         for text, tag, attributes in zip(parts[::4], parts[2::4], parts[3::4]):
             if text:
                 self._pieces.append((unescape(text), self._in_link, self._inlines[-1] if self._inlines else 0))

@@ -47,6 +47,11 @@ class Nodes:
         for marked in (is_content, is_article & ~in_aside, is_headline):
             context += [self.above(marked), self.below(marked), self.below(marked)[self.roots]]
         context.append(self.above(is_aside & (hints & ~HINT_OF["content"] != HINT_OF["header"])))
+        # The core is the element with the most plain text in its own blocks and in those of its children.
+        own = np.bincount(self.parents, plain * is_leaf, len(kinds))
+        near = own + np.bincount(self.parents, own * (self.parents != self.numbers), len(kinds))
+        nearness = _ratio(near, np.maximum.reduceat(near, self.forest.roots)[np.cumsum(self.roots == self.numbers) - 1])
+        context += [nearness, nearness[self.parents], self.above(nearness == 1), self.below(nearness == 1)]
         for amounts in (self.chars - link_chars, is_headline):
             before = offsets_of(amounts)
             whole = self.below(amounts)[self.roots]
@@ -58,7 +63,7 @@ class Nodes:
         return np.array([is_leaf, *density, *context, *family, *self._siblings(chars, link_density), *tokens], "f4")
 
     def decode(self, log_odds: np.ndarray) -> np.ndarray:
-        """The likeliest choice of nodes in which a chosen node has a chosen parent and, unless a leaf, a chosen child."""
+        """The likeliest choice in which every chosen node has a chosen parent and, unless a leaf, a chosen child."""
         parents, is_leaf = self.forest.parents, (self.chars > 0).tolist()
         worth, gains = log_odds.tolist(), [0.0] * len(parents)
         best_child = [-np.inf] * len(parents)

@@ -1,11 +1,13 @@
 """Labelled pages to train the extractor on, for crawls that come without any.
 
-A page is filler text in a random one of the common layouts: with semantic tags, with named boxes, or with no names
-at all. The extractor sees only lengths, punctuation and structure, so the filler needs no meaning.
+A page is filler text in a random one of the common layouts: with semantic tags, with named boxes, with no names at
+all, or with some names missing. The extractor sees only lengths, punctuation and structure, so the filler needs no
+meaning.
 """
 
 import random
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,27 +34,42 @@ class _Page:
         self.random = random.Random(seed)
         self.style = self.random.choice(["semantic", "semantic", "named", "named", "bare"])
         self.main_blocks: list[str] = []
+        self.paragraph_tag = self.random.choices(["p", "div", "span"], [6, 1, 1])[0]
+        self.unnamed_share = self.random.choice([0, 0, 0.5])
+        body = self._article(fewest_parts=1, boxed_share=0.3) if self._chance(0.08) else self._site_page()
+        self.html = f"<html><head><title>{self._words(5)}</title></head><body>{self._wrapped(body)}</body></html>"
+
+    def _site_page(self) -> str:
+        article = self._article(fewest_parts=3 if self.style == "bare" else 1, boxed_share=0.9)
         before = self._some(0.6, self._notice, self._header, self._menu, self._advert)
         after = self._some(0.45, self._comments, self._sidebar, self._form, self._advert)
-        column = self._article() + (after if (is_nested := self._chance(0.4)) else "")
+        column = article + (after if (is_nested := self._chance(0.4)) else "")
         if self._chance(0.5):
             column = f"<main>{column}</main>" if self.style == "semantic" else self._box("content", column)
-        middle = self._some(0.25, self._sidebar) + column + ("" if is_nested else after)
-        body = before + self._wrapped(middle) + self._some(0.85, self._footer) + self._some(0.15, self._notice)
-        self.html = f"<html><head><title>{self._words(5)}</title></head><body>{self._wrapped(body)}</body></html>"
+        columns = [self._some(0.25, self._sidebar), column, "" if is_nested else after]
+        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._chance(0.12) else "".join(columns)
+        return before + self._wrapped(middle) + self._some(0.85, self._footer) + self._some(0.15, self._notice)
 
-    def _article(self) -> str:
+    def _article(self, fewest_parts: int, boxed_share: float) -> str:
         if self.style != "bare" and self._chance(0.03):
             return ""
-        headline = self._main("h1", self._prose(1, 14)) if self._chance(0.85) else ""
+        headline = self._main("h1", self._prose(1, 14)) if self._chance(0.75) else ""
         is_outside = self.style != "semantic" and self._chance(0.2)
         if headline and self.style == "semantic" and self._chance(0.2):
             headline = f"<header>{headline}{self._some(0.5, lambda: self._box('header', self._words(4)))}</header>"
-        n_parts = self._amount(3 if self.style == "bare" else 1, 40)
-        body = "".join(self._article_part() for _ in range(n_parts))
+        # What stands inside an article without a name could not be told from it.
+        unnamed_share, self.unnamed_share = self.unnamed_share, 0
+        parts = [self._article_part() for _ in range(self._amount(fewest_parts, 40))]
+        self.unnamed_share = unnamed_share
+        if self._chance(0.2):
+            parts = [f"<section>{''.join(some)}</section>" for some in batched(parts, self._amount(2, 6))]
+        body = "".join(parts)
         body = self._box("content", body) if self._chance(0.25) else body
+        if not self._chance(boxed_share):
+            return headline + body
         inside = body if is_outside else headline + body
-        boxed = f"<article>{inside}</article>" if self.style == "semantic" else self._box("content", inside)
+        is_tagged = self.style == "semantic" and self._chance(0.8)
+        boxed = f"<article>{inside}</article>" if is_tagged else self._box("content", inside)
         return headline + boxed if is_outside else boxed
 
     def _article_part(self) -> str:
@@ -66,11 +83,10 @@ class _Page:
             return f"<table><tr>{'<tr>'.join(cells)}</table>"
         if lot < 0.19:
             return self._main(self.random.choice(["blockquote", "pre", "div", "section"]), self._prose(2, 120))
-        if lot < 0.22:
-            return self._main("span", self._prose(2, 120)) + "<br>"
-        if lot < 0.28 and self.style != "bare":
+        if lot < 0.25 and self.style != "bare":
             return self.random.choice([self._advert, self._sidebar, self._form, self._notice, self._comments])()
-        return self._main("p", self._prose(1, 12) if self._chance(0.25) else self._prose(10, 400))
+        text = self._prose(1, 12) if self._chance(0.25) else self._prose(10, 400)
+        return self._main(self.paragraph_tag, text) + "<br>" * (self.paragraph_tag == "span")
 
     def _main(self, tag: str, text: str) -> str:
         self.main_blocks.append(text)
@@ -119,7 +135,7 @@ class _Page:
         return self._box("comment", self._title() + "".join(comments))
 
     def _box(self, role: str, inside: str) -> str:
-        if self.style == "bare":
+        if self.style == "bare" or self._chance(self.unnamed_share):
             return f"<div>{inside}</div>"
         if self.style == "semantic" and role in SEMANTIC_TAGS and self._chance(0.8):
             return f"<{SEMANTIC_TAGS[role]}>{inside}</{SEMANTIC_TAGS[role]}>"

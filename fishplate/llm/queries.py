@@ -22,7 +22,7 @@ N_SHARDS = 16
 N_NEIGHBOURS = 5
 QUERY_EVERY = 50
 N_FOLDS, HELD_OUT_FOLD = 4, 2
-N_TRAINING_PAGES = 600
+N_TRAINING_PAGES = 1500
 
 
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
