@@ -7,6 +7,7 @@ n-grams, and a Viterbi pass with a penalty for switching turns those scores into
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
 MIN_SCORE = 0.3
 MAX_LANGUAGES = 256
+LANGUAGES_PER_FETCH = 8
 # A language is written in a script if that has this share of its letters.
 MIN_SCRIPT_SHARE = 0.02
 # The weight that the mean of all languages has in the n-gram frequencies of each.
@@ -93,9 +95,10 @@ def fit_language_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES)
     sizes = collect_at_most(summed.groupBy("lang").agg(F.sum("n").alias("n")), max_languages, "languages")
     languages = [row.lang for row in sorted(sizes, key=lambda row: (-row.n, row.lang))] or [UNDETERMINED]
 
-    table = summed.toArrow()
     counts = np.zeros((N_GRAM_SLOTS + N_SCRIPTS, len(languages)), np.float32)
-    counts[table["slot"].to_numpy(), pc.index_in(table["lang"], pa.array(languages)).to_numpy()] = table["n"].to_numpy()
+    for some in batched(languages, LANGUAGES_PER_FETCH):
+        lang, slot, n = summed.filter(F.col("lang").isin(*some)).toArrow().columns
+        counts[slot.to_numpy(), pc.index_in(lang, pa.array(languages)).to_numpy()] = n.to_numpy()
     counts[0] = 0
     grams, scripts = (part / np.maximum(part.sum(axis=0, dtype=float), 1) for part in np.split(counts, [N_GRAM_SLOTS]))
     mean = grams.mean(axis=1, keepdims=True)

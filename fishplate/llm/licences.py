@@ -173,7 +173,9 @@ def _variants(spark: SparkSession, wordings: Sequence[Sequence[str]]) -> DataFra
     ]
     listed = _constant(listed, "array<struct<label: int, words: array<string>, rare: array<string>>>")
     rows = spark.range(VARIANTS_PER_WORDING, numPartitions=1).select("id", F.inline(listed))
-    kept = F.filter("words", lambda word, at: F.array_contains("rare", word) | (uniform("id", "words", at) >= WORD_DROPOUT))
+    kept = F.filter(
+        "words", lambda word, place: F.array_contains("rare", word) | (uniform("id", "words", place) >= WORD_DROPOUT)
+    )
     phrase = F.get(F.lit(list(NEUTRAL_PHRASES)), (F.col("id") % (2 * len(NEUTRAL_PHRASES))).cast("int"))
     varied = rows.select("label", F.concat_ws(" ", kept, phrase).alias("text"), uniform("id", "words").alias("lot"))
     return varied.union(rows.select(F.lit(0), F.get("words", F.col("id").cast("int")), uniform("words", "id"))).dropna()
@@ -193,12 +195,14 @@ def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
 
 def _softmax(margins: Column, temperature: Column, unknown_shift: Column) -> Column:
     scaled = F.transform(margins, lambda margin, label: margin / temperature + (label == 0).cast("int") * unknown_shift)
-    odds = let(scaled, lambda own: let(F.array_max(own), lambda top: F.transform(own, lambda value: F.exp(value - top))))
+
+    def odds(own: Column) -> Column:
+        return let(F.array_max(own), lambda top: F.transform(own, lambda value: F.exp(value - top)))
 
     def shares(own: Column) -> Column:
         return F.aggregate(own, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(own, lambda odd: odd / total))
 
-    return let(odds, shares)
+    return let(let(scaled, odds), shares)
 
 
 def _constant(value: object, data_type: str) -> Column:

@@ -26,7 +26,8 @@ PAGES = [
     f"<header><h1>The Daily</h1><nav>{LINKS}</nav></header><main><article>{BODY}</article>"
     f"<section id=comments><article>{REMARK}</article><article>{REMARK}</article></section></main>"
     f"<aside>{REMARK}</aside><footer>Printed by The Daily.</footer>",
-    f"<div class='cookie-bar'>We use cookies to make this site work. <button>OK</button></div><div id=topNav>{LINKS}</div>"
+    "<div class='cookie-bar'>We use cookies to make this site work. <button>OK</button></div>"
+    f"<div id=topNav>{LINKS}</div>"
     f"<div class='layout with-sidebar'><div class=entry-content>{BODY}<div class=ad-slot>Buy two, get one free.</div>"
     f"</div><div class=sidebar>{LINKS}</div></div><form><label>Mail</label><input></form>",
     f"<div>{LINKS}</div><div><div>{BODY}</div></div><div><a href='/about'>About</a> | <a href='/jobs'>Jobs</a></div>",

@@ -95,9 +95,8 @@ def test_components_do_not_depend_on_how_many_links_a_task_holds(spark, any_limi
 
 def test_one_row_of_each_group_stays(spark):
     a, b, c, d = (prose(seed, 60) for seed in range(4))
-    rows = [(5, a), (3, a + " more"), (9, a), (None, a), (7, b), (7, b), (7, c), (None, d), (1, None), (2, None), (4, "")]
-    kept = drop_near_duplicates(documents(spark, rows))
     expected = [(3, a + " more"), (7, b), (7, c), (None, d), (1, None), (2, None), (4, "")]
+    kept = drop_near_duplicates(documents(spark, [*expected, (5, a), (9, a), (None, a), (7, b)]))
     assert_rows(kept.select("doc_id", "text"), expected)
     assert_other_columns_survive(kept)
 

@@ -8,6 +8,7 @@ from fishplate.llm.kernels.viterbi import best_labels
 from fishplate.llm.language import fit_language_model, identify_languages, keep_identified
 from fishplate.runtime.storage import small_table
 from tests.llm.corpus import assert_other_columns_survive, documents
+from tests.support import assert_rows
 
 # Languages made up for the test, by their syllables.
 SYLLABLES = {"ka": "ka ki ku ta ti na".split(), "st": "str ump ong fle ta na".split(), "zh": "жа ло ми пу".split()}
@@ -57,7 +58,8 @@ def test_mixed_text_is_cut_where_the_language_changes(spark, model):
     parts = [speech("st", 30) + " strump", "kikuka " + speech("ka", 90), "жало", speech("ka", 5)]
     text = " ".join(parts)
     [found] = identify(spark, model, [text])
-    assert [(span.lang, text[span.start : span.end]) for span in found.spans] == list(zip(["st", "ka", "zh", "ka"], parts))
+    assert [span.lang for span in found.spans] == ["st", "ka", "zh", "ka"]
+    assert [text[span.start : span.end] for span in found.spans] == parts
     assert found.lang == "ka" and 0.6 < found.score < 0.8
 
 
@@ -87,4 +89,4 @@ def test_the_filter_keeps_repeated_rows_and_other_columns(spark, model):
 def test_a_model_of_no_rows_rejects_only_letterless_texts(spark):
     untrained = fit_language_model(small_table(spark, [], LABELLED))
     assert [row.lang for row in identify(spark, untrained, ["words", None])] == ["und", "und"]
-    assert [row.doc_id for row in keep_identified(documents(spark, [(1, "words"), (2, "7")]), untrained).collect()] == [1]
+    assert_rows(keep_identified(documents(spark, [(1, "words"), (2, "7")]), untrained).select("doc_id"), [(1,)])

@@ -15,7 +15,8 @@ NOTICES = {
     "Our data is licensed under CC BY 4.0.": "cc-by",
     "(c) 1999 Example Ltd. All Rights Reserved.": "proprietary",
 }
-OTHERS = ["His license was taken away.", "An Apache helicopter flew by.", "The general public has rights.", "by nd", "MIT"]
+OTHERS = ["His license was taken away.", "An Apache helicopter flew by.", "The general public has rights."]
+OTHERS += ["by nd", "MIT"]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,8 @@ def test_other_texts_confirm_nothing(spark, model):
 
 
 def test_a_notice_is_placed_even_at_the_end_of_a_very_long_text(spark, model):
-    text = "All rights reserved.\n" + f"{prose(0, 10)}\n" * 20_000 + f"{prose(1, 50_000)} Released under the MIT License."
+    text = "All rights reserved.\n" + f"{prose(0, 10)}\n" * 20_000
+    text += f"{prose(1, 50_000)} Released under the MIT License."
     [row] = scanned(spark, model, [text])
     assert [(notice.paragraph, notice.family) for notice in row.notices] == [(0, "proprietary"), (20_001, "mit")]
     assert all(0.5 < notice.probability <= 1 and notice.similarity == 1 for notice in row.notices)

@@ -9,7 +9,7 @@ from fishplate.runtime import limits
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_survive, documents
 from tests.support import assert_rows, settings
 
-LINES = ["nine char", "ten chars.", " TEN chars.\r", " ten chars.", "é" * 9, "é" * 10, "É" * 10, "Ab" + "é" * 8]
+LINES = ["nine char", "ten chars.", " TEN chars.\r", "\xa0ten chars.", "é" * 9, "é" * 10, "É" * 10, "Ab" + "é" * 8]
 LINES += ["aB" + "é" * 8, "😀" * 9, "", *(f"line number {number}" for number in range(60))]
 
 

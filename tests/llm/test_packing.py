@@ -17,7 +17,8 @@ from fishplate.llm.packing import END_ID, TOKENIZER_FILE, assemble, cut_into_pie
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_survive, documents, prose
 from tests.support import assert_rows, rows_of
 
-TRICKY = [" ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1f", "a", "é", "'s", "'", "7", "!", ".", "語", "😀"]
+TRICKY = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1f"]
+TRICKY += ["a", "é", "'s", "'", "7", "!", ".", "語", "😀"]
 
 
 def definition(name: str = TOKENIZER_FILE) -> str:

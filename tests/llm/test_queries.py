@@ -3,35 +3,29 @@
 import html
 import re
 import zlib
-from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 import corpus_pipeline
+from fishplate import cli
 from fishplate.llm import definitions, queries, tables
 from fishplate.runtime.storage import small_table
 from tests.llm.corpus import assert_other_columns_survive, documents, edited, prose
-from tests.support import assert_rows, read_output, rows_of
+from tests.support import assert_matches_sql, assert_rows, read_output
 
 DEFINED = ["nearest_embeddings", "near_duplicate_groups", "benchmark_overlap", "repeated_substrings", "repeated_lines"]
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_a_query_equals_its_definition(spark, sample_tables, name):
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings", "benchmark"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{Path(sample_tables, table)}.parquet'")
-        expected = connection.sql(getattr(definitions, f"{name.upper()}_SQL")).to_arrow_table()
-    result = getattr(queries, name)(spark, sample_tables)
-    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)]
-    assert_rows(result, rows_of(expected))
+    statement = getattr(definitions, f"{name.upper()}_SQL")
+    assert_matches_sql(getattr(queries, name)(spark, sample_tables), sample_tables, statement)
 
 
 def test_held_out_documents_get_their_language(spark, sample_tables):
-    found = queries.document_languages(spark, sample_tables).join(tables.read(spark, sample_tables, "documents"), "doc_id")
+    docs = tables.read(spark, sample_tables, "documents")
+    found = queries.document_languages(spark, sample_tables).join(docs, "doc_id")
     rows = found.select("doc_id", "held_out", "score", F.expr("lang = lang_pred AS is_right")).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in rows)
     held_out = [row.is_right for row in rows if row.held_out]
@@ -69,6 +63,12 @@ def test_shards_report_the_size_and_checksum_of_every_text(spark, sample_tables)
     assert_rows(placed.select("shard").distinct(), zip(range(16)))
 
 
+def test_the_command_line_offers_every_query_and_stores_its_result(spark, sample_tables, tmp_path):
+    assert len(cli.jobs(queries)) == 10
+    cli.main(["nearest_embeddings", sample_tables, str(tmp_path)], cli.jobs(queries))
+    assert len(read_output(tmp_path, "nearest_embeddings")) == queries.nearest_embeddings(spark, sample_tables).count()
+
+
 def write_corpus(spark, folder, rows, items):
     docs = documents(spark, rows).selectExpr("*", "if(doc_id = 1, NULL, 'en') AS lang", "bigint(NULL) AS n_chars")
     docs.write.parquet(str(folder / "documents.parquet"))
@@ -87,7 +87,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     ids = [sorted(row["doc_id"] or 0 for row in stage) for stage in stages]
     assert ids == [[0, 1, 2, 3, 6, 7, 7], [0, 1, 2, 3, 6, 7, 7], [0, 1, 2, 6, 7], [0, 1, 2, 7]]
     assert all(list(stage[0]) == columns for stage in stages)
-    assert [(row["text"], row["n_chars"]) for row in stages[-1] if row["doc_id"] == 2] == [(prose(2, 50), len(prose(2, 50)))]
+    (shortened,) = [row for row in stages[-1] if row["doc_id"] == 2]
+    assert (shortened["text"], shortened["n_chars"]) == (prose(2, 50), len(prose(2, 50)))
     assert_other_columns_survive(spark.read.parquet(str(tmp_path / "out" / "decontamination.parquet")))
     assert {row.doc_id for row in packed.collect()} == {None, 1, 2, 7}
 

@@ -42,9 +42,9 @@ def test_the_words_removed_are_those_of_brute_force(spark, monkeypatch, width, i
     if is_huge:
         monkeypatch.setattr(substring_dedup, "HOME_WINDOWS", 16)
         monkeypatch.setattr(substring_dedup, "MAX_STRETCHES_PER_ANCHOR", 5)
-    texts = corpus(width)
+    texts, shard = corpus(width), 2000 if is_huge else 10**4
     with settings(spark, {limits.BROADCAST_BYTES: 0} if is_huge else {}):
-        found = find_repeated_spans(documents(spark, enumerate(texts)), width, words_per_shard=2000 if is_huge else 10**4)
+        found = find_repeated_spans(documents(spark, enumerate(texts)), width, words_per_shard=shard)
         repeats = [row.repeats for row in found.orderBy("doc_id").collect()]
 
     encoded = [(text or "").encode() for text in texts]
