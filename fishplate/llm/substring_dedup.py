@@ -19,8 +19,9 @@ from fishplate.llm.kernels.anchors import anchored_stretches
 from fishplate.llm.kernels.ragged import merged_spans, ranges, runs, to_lists, to_structs
 from fishplate.llm.kernels.suffix_automaton import SuffixAutomaton
 from fishplate.llm.kernels.words import AS_WRITTEN, Words, as_bytes
-from fishplate.llm.steps import attach, parts_for, stored, task_per_group, total
+from fishplate.llm.steps import attach, parts_for, rows_with_key, stored, task_per_group, total
 from fishplate.llm.tasks import broadcast, map_chunks, text_function
+from fishplate.operators.joins import salted_join
 from fishplate.runtime.limits import broadcast_bytes
 from fishplate.runtime.parallel import task_count
 
@@ -47,7 +48,7 @@ def find_repeated_spans(
     ids may be null. Every row is returned, with all columns but ``name`` unchanged.
     """
     texts = docs.select("text")
-    passages = stored(_passages(texts, _routes(texts, min_words), min_words))
+    passages = stored(_passages(texts, _routes(texts, min_words, words_per_shard), min_words))
     n_words = total(passages, "n_words")
     n_shards = parts_for(n_words, words_per_shard)
     shard = F.pmod(F.coalesce("home", F.xxhash64("passage")), F.lit(n_shards)).cast("int")
@@ -72,11 +73,12 @@ def drop_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     return find_repeated_spans(docs, min_words, name).withColumn("text", F.col(name)["text"]).drop(name)
 
 
-def _routes(texts: DataFrame, window: int) -> DataFrame:
+def _routes(texts: DataFrame, window: int, words_per_shard: int) -> DataFrame:
     """Per ``xxhash64`` of a text, its stretches whose anchor occurs twice, each with the anchor's home.
 
-    That is the block where the anchor stands in its first text. A hot anchor gets no home: its windows are
-    reduced to distinct ones and dealt over all shards.
+    That is the block where the anchor stands in its first text, which keeps long repeats in one piece. A common
+    anchor is a home by itself. One whose stretches could overfill a shard gets no home: its windows are reduced to
+    distinct ones and dealt over all shards.
     """
 
     def stretches_of(chunk: pa.RecordBatch) -> dict:
@@ -86,14 +88,17 @@ def _routes(texts: DataFrame, window: int) -> DataFrame:
     keyed = texts.select(F.xxhash64("text").alias("key"), "text")
     stretches = map_chunks(keyed, stretches_of, "anchor long, key long, start int, end int, anchor_recurs boolean")
     stretches = stored(stretches)
-    home = F.shiftleft(F.shiftright("key", 32), 32) + F.expr(f"start DIV {HOME_WINDOWS}")
-    is_hot = (F.count("*") > MAX_STRETCHES_PER_ANCHOR) & (F.min(home) != F.max(home))
+    block, n_stretches = F.shiftleft(F.shiftright("key", 32), 32) + F.expr(f"start DIV {HOME_WINDOWS}"), F.count("*")
+    shares_a_home = (n_stretches <= MAX_STRETCHES_PER_ANCHOR) | (F.min(block) == F.max(block))
+    fits_a_shard = n_stretches <= words_per_shard // (window + window // 2)
     homes = stretches.groupBy("anchor").agg(
-        F.when(~is_hot, F.xxhash64(F.min(home))).alias("home"),
-        ((F.count("*") > 1) | F.bool_or("anchor_recurs")).alias("occurs_twice"),
+        F.when(shares_a_home, F.xxhash64(F.min(block))).when(fits_a_shard, F.xxhash64("anchor")).alias("home"),
+        ((n_stretches > 1) | F.bool_or("anchor_recurs")).alias("occurs_twice"),
+        n_stretches.alias("n_stretches"),
     )
-    routed = stored(stretches.join(homes.filter("occurs_twice"), "anchor").select("key", "start", "end", "home"))
-    return routed.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end", "home")).alias("value"))
+    routed = salted_join(stretches, stored(homes.filter("occurs_twice")), ["anchor"], "inner", F.col("n_stretches"))
+    routed = routed.select("key", F.struct("start", "end", "home").alias("route")).distinct()
+    return stored(routed.groupBy("key").agg(F.collect_list("route").alias("routes")))
 
 
 def _passages(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
@@ -126,11 +131,11 @@ def _passages(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
             "starts": to_lists(np.repeat(np.arange(len(counts)), counts), len(counts), starts[order]),
         }
 
-    copies = attach(texts, F.xxhash64("text"), (routes := stored(routes)).withColumn("value", F.lit(1)), "one", "inner")
+    copies = rows_with_key(texts, F.xxhash64("text"), routes)
     distinct_texts = copies.groupBy("text").agg(F.count("*").alias("copies")).withColumn("key", F.xxhash64("text"))
     routed = distinct_texts.repartition(task_count(texts.sparkSession), "key").join(routes, "key")
     return map_chunks(
-        routed.select(digest().alias("key"), "copies", "text", F.col("value").alias("routes")),
+        routed.select(digest().alias("key"), "copies", "text", "routes"),
         passages_of,
         "key binary, copies long, home long, passage binary, n_words long, starts array<long>",
     )
@@ -142,8 +147,8 @@ def _match_by_broadcast(passages: DataFrame, reference: DataFrame, min_words: in
     automata = broadcast(passages.sparkSession, built)
 
     def spans_of(texts: pa.Array, shard_of: pa.Array) -> pa.Array:
-        streamed = zip(as_bytes(texts), shard_of.to_pylist())
-        return pa.array([automata.value[shard].repeated_spans(text, min_words) for text, shard in streamed], ARROW_SPANS)
+        streamed = zip(as_bytes(texts), (automata.value[shard] for shard in shard_of.to_pylist()))
+        return pa.array([automaton.repeated_spans(text, min_words) for text, automaton in streamed], ARROW_SPANS)
 
     return stored(passages.select("key", "starts", text_function(spans_of, SPANS)("passage", "shard").alias("spans")))
 
