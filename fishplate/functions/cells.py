@@ -6,7 +6,7 @@ templates, which serve both inside array lambdas and across forty columns in one
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
@@ -29,6 +29,14 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that hides none of the caller's."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def literal(text: str) -> str:
     """A string constant as SQL. A dollar sign is escaped too, or Spark would substitute ``${setting}``."""
     return "'" + text.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\044"}) + "'"

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 
 def has_width(record: Column, width: int, delimiter: str = ",") -> Column:
-    """Whether a record is valid and has exactly ``width`` fields."""
+    """Whether a record is valid and has exactly ``width`` fields. Without quotes, its delimiters are just counted."""
     field, between = _patterns(delimiter)
-    return record.rlike(rf"\A{field}(?:{between}{field}){{{width - 1}}}+\z")
+    n_delimiters = F.length(record) - F.length(F.replace(record, F.lit(delimiter)))
+    matches = record.rlike(rf"\A{field}(?:{between}{field}){{{width - 1}}}+\z")
+    return F.when(record.contains('"'), matches).otherwise(n_delimiters == width - 1)
 
 
 def is_valid(record: Column, delimiter: str = ",") -> Column:

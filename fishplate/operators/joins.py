@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from fishplate.functions.cells import identifier, unused_name
 from fishplate.runtime import limits
 from fishplate.runtime.parallel import task_count
 from fishplate.runtime.storage import checkpoint
@@ -62,22 +63,23 @@ def salted_join(
     limit = limits.rows_per_task(spark)
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash).count() if n_rows is None else lookup.select(key_hash, n_rows)
+    hashed, n_salts, salt = (unused_name(rows, name) for name in ("_key_hash", "_salts", "_salt"))
     hot = checkpoint(
-        counts.toDF("_key_hash", "count")
+        counts.toDF(hashed, "count")
         .filter(F.col("count") > limit)
         .orderBy(F.desc("count"))
         .limit(MAX_SALTED_KEYS)
-        .select("_key_hash", F.least(F.ceil(F.col("count") / limit), F.lit(task_count(spark))).alias("_salts"))
+        .select(hashed, F.least(F.ceil(F.col("count") / limit), F.lit(task_count(spark))).alias(n_salts))
     )
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.coalesce(n_salts, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+    def salted(side: DataFrame, own_salt: Column) -> DataFrame:
+        marked = side.withColumn(hashed, key_hash).join(F.broadcast(hot), hashed, "left")
+        return marked.withColumn(salt, own_salt).drop(hashed, n_salts)
 
-    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    hashable = [identifier(name) for name, data_type in rows.dtypes if "map<" not in data_type]
     dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts))
-    return dealt.join(salted(lookup, _every_part(salts)), [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(salted(lookup, _every_part(salts)), [*keys, salt], how).drop(salt)
 
 
 def tile(left: DataFrame, right: DataFrame, keys: Sequence[str], row_key: str) -> tuple[DataFrame, DataFrame]:

@@ -116,7 +116,7 @@ def _read(output: Output, source: str, dataset: str, kind: str, delimiter: str)
 
 
 def _counts(lines: HeadedLines, dataset: str, kind: str, focus: Mapping[str, str]) -> dict[str, DataFrame]:
-    """One pass over the records feeds all counts. A sheet has no set width, so only its named columns can lack cells."""
+    """One pass feeds all counts. A sheet has no set width, so only its named columns can lack cells."""
     records = lines.records([*HEADER_REGION, LABELS[dataset]], only_named=kind == XLSX)
     counts = counting.tally(records, *HEADER_REGION, LABELS[dataset], "is_complete")
     n_rows, n_complete = counting.total_rows(), counting.rows_where(F.col("is_complete"))

@@ -84,9 +84,8 @@ def load_geometry_csv(
 
 def scan_libsvm(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Read and validate sparse labelled examples, and quarantine malformed lines."""
-    examples, malformed = libsvm.read_examples(tables.numbered_lines(spark, source, tables.LIBSVM))
-    sized = libsvm.with_dimension(scratch_table(examples))
-    return Output(spark, output_dir).tables(examples=sized, quarantine=malformed)["examples"]
+    examples, malformed = libsvm.read_examples(tables.numbered_lines(spark, source, tables.LIBSVM), store=True)
+    return Output(spark, output_dir).tables(examples=libsvm.with_dimension(examples), quarantine=malformed)["examples"]
 
 
 def export_libsvm(

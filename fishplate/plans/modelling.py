@@ -149,11 +149,11 @@ def model_selection_job(
     winner = CLASSIFIERS[best_kind](train, encoder, max_depth=best_depth)
     mllib.save_tree(spark, winner, output.path("model"))
 
-    tested = {best: evaluation.share_correct(winner, held_out_rows(examples))}
-    scores = [
-        (*reversed(candidate), sum(sizes.values()), sizes[None], own, fmean(own), candidate == best, tested.get(candidate))
-        for candidate, own in per_fold.items()
-    ]
+    counts, scores = (sum(sizes.values()), sizes[None]), []
+    for (depth, kind), own in per_fold.items():
+        is_best = (depth, kind) == best
+        test_accuracy = evaluation.share_correct(winner, held_out_rows(examples)) if is_best else None
+        scores.append((kind, depth, *counts, own, fmean(own), is_best, test_accuracy))
     return output.table("scores", storage.small_table(spark, scores, CANDIDATE_SCORES))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fishplate.functions import cells
 from fishplate.operators.cleaning import select_once
+from fishplate.runtime.storage import scratch_table
 from fishplate.sources.staged_csv import ParsedLines
 
 NO_LABEL = -1
@@ -17,8 +18,11 @@ _POSITION = ("line_id", "file_id", "line_no", "line_text")
 _EXAMPLE = rf"\A{cells.NUMBER}(?: ++[0-9]++:{cells.NUMBER})*+\z"
 
 
-def read_examples(lines: DataFrame) -> ParsedLines:
-    """``line_id``, ``label``, ``indices`` and ``feature_values``. Blank and ``#`` lines are skipped."""
+def read_examples(lines: DataFrame, store: bool = False) -> ParsedLines:
+    """``line_id``, ``label``, ``indices`` and ``feature_values``. Blank and ``#`` lines are skipped.
+
+    With ``store`` the lines are parsed once, however often the examples and the malformed lines are read.
+    """
     text = F.trim("line_text")
     written = lines.filter((text != "") & ~text.startswith("#"))
     matched = written.select(*_POSITION, F.when(text.rlike(_EXAMPLE), text).alias("example"))
@@ -36,9 +40,12 @@ def read_examples(lines: DataFrame) -> ParsedLines:
         .when((F.array_min("indices") < 1) | (F.array_max("indices") > MAX_INDEX), "index out of range")
         .when(F.sort_array(F.array_distinct("indices")) != F.col("indices"), "indices are not ascending")
     )
-    checked, indices = parsed.withColumn("problem", problem), F.col("indices").try_cast("array<int>").alias("indices")
+    checked = parsed.withColumn("problem", problem).withColumns(
+        {"indices": F.col("indices").try_cast("array<int>"), "line_text": F.expr("nvl2(problem, line_text, NULL)")}
+    )
+    checked = scratch_table(checked) if store else checked
     return ParsedLines(
-        checked.filter(F.isnull("problem")).select("line_id", "label", indices, "feature_values"),
+        checked.filter(F.isnull("problem")).select("line_id", "label", "indices", "feature_values"),
         checked.filter(F.isnotnull("problem")).select(*_POSITION, "problem"),
     )
 
