@@ -2,34 +2,42 @@
 
 import json
 import os
+import string
+from collections.abc import Callable
 from functools import cached_property
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fishplate.llm.kernels.ragged import from_binaries, to_binaries
+from fishplate.llm.kernels.ragged import from_binaries, offsets_of, to_binaries
+from fishplate.llm.kernels.words import span_hashes
 
 TOKEN = np.dtype("<u4")
-CACHE_BYTES = 128 * 2**20
-BYTES_PER_ENTRY = 130
+CACHE_BYTES = 64 * 2**20
+CACHE_SLOTS = 2**23
 FRAGMENTS_PER_CALL = 4096
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 MAY_BE_WHITE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts.
 
-    A byte-level BPE tokenizer never merges a visible character with white space after it. Texts are cut at such
-    places and the fragments are remembered. Any other kind of tokenizer is given whole texts.
+    A byte-level BPE tokenizer never merges a visible character with white space after it, nor a letter with a
+    punctuation mark after it. Texts are cut at such places and the fragments are remembered. Any other kind of
+    tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
-        self.definition = definition
-        self.cuts_at_spaces = _never_merges_across_spaces(json.loads(definition))
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
+        self.definition, settings = definition, json.loads(definition)
+        self.cuts_at_spaces = _never_merges_across_spaces(settings)
+        in_added_tokens = "".join(token["content"] for token in settings.get("added_tokens", []))
+        self.may_end_word = np.isin(np.arange(256), [*map(ord, set(" \n" + string.punctuation) - set(in_added_tokens))])
+        self.memory = None
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -42,31 +50,48 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         if self.cuts_at_spaces:
-            is_cut[_spaces_after_words(data)] = True
+            is_cut[self._word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         fragments = to_binaries(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(fragments.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        if self.memory is None or self.memory.n_bytes > CACHE_BYTES:
+            self.memory = _Memory()
+        encoded = self.memory.recall(fragments.dictionary, self._tokenize)
         ids, id_offsets = from_binaries(encoded.take(fragments.indices), TOKEN)
         return ids, id_offsets[np.searchsorted(cuts, offsets)]
 
-    def _ids_of(self, fragments: np.ndarray) -> list[bytes]:
-        if self.known_bytes > CACHE_BYTES:
-            self.known, self.known_bytes = {}, 0
-        found = list(map(self.known.get, fragments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), FRAGMENTS_PER_CALL):
-            places = missing[start : start + FRAGMENTS_PER_CALL]
-            texts = [fragment.decode(errors="replace") for fragment in fragments[places]]
-            for place, encoding in zip(places, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[place] = self.known[fragments[place]] = np.array(encoding.ids, TOKEN).tobytes()
-                self.known_bytes += BYTES_PER_ENTRY + len(fragments[place]) + len(found[place])
-        return found
-
-
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    places = 2 + np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
-    last = data[places - 1]
-    return places[(last > ord(" ")) & ((last < 0x80) | ~MAY_BE_WHITE_SPACE[data[places - 2]])]
+    def _word_ends(self, data: np.ndarray) -> np.ndarray:
+        places = 2 + np.flatnonzero(self.may_end_word[data[2:]])
+        last = data[places - 1]
+        is_visible = (last > ord(" ")) & ((last < 0x80) | ~MAY_BE_WHITE_SPACE[data[places - 2]])
+        return places[IS_LETTER[last] | is_visible & (data[places] <= ord(" "))]
+
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        ids = []
+        for batch in batched((fragment.decode(errors="replace") for fragment in fragments.to_pylist()), FRAGMENTS_PER_CALL):
+            ids += [encoding.ids for encoding in self.tokenizer.encode_batch_fast(list(batch), add_special_tokens=False)]
+        return to_binaries(np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(list(map(len, ids))))
+
+
+class _Memory:
+    """Fragments and their ids in flat buffers. A hash proposes an entry, and the fragment's bytes must confirm it."""
+
+    def __init__(self):
+        self.entry_in_slot = np.zeros(CACHE_SLOTS, np.int32)
+        self.fragments = self.ids = pa.array([b""], pa.large_binary())
+
+    @property
+    def n_bytes(self) -> int:
+        return self.fragments.nbytes + self.ids.nbytes
+
+    def recall(self, distinct: pa.Array, tokenize: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        data, offsets = from_binaries(distinct)
+        slots = span_hashes(np.pad(data, (0, 8)), offsets[:-1], np.diff(offsets)) % CACHE_SLOTS
+        entries = self.entry_in_slot[slots]
+        is_new = pc.not_equal(self.fragments.take(entries), distinct).to_numpy(zero_copy_only=False)
+        new, new_entries = distinct.filter(is_new), len(self.fragments) + np.arange(is_new.sum())
+        self.fragments, self.ids = pa.concat_arrays([self.fragments, new]), pa.concat_arrays([self.ids, tokenize(new)])
+        entries[is_new] = self.entry_in_slot[slots[is_new]] = new_entries
+        return self.ids.take(entries)
 
 
 def _never_merges_across_spaces(definition: dict) -> bool:

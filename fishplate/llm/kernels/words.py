@@ -44,6 +44,17 @@ def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(grams)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes. ``data`` must go on for eight bytes after the last span."""
+    hashes = mix(_eight_bytes(data, starts, lengths)) + lengths.astype(np.uint64) * MULTIPLIER
+    long = np.flatnonzero(lengths > 8)
+    blocks = (lengths[long] - 1) // 8
+    skipped = 8 * ranges(1, blocks)
+    rest = _eight_bytes(data, np.repeat(starts[long], blocks) + skipped, np.repeat(lengths[long], blocks) - skipped)
+    hashes[long] += np.add.reduceat(mix(rest + skipped.astype(np.uint64) * MULTIPLIER), offsets_of(blocks)[:-1])
+    return mix(hashes)
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text. Null is empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
@@ -55,7 +66,6 @@ class Words:
     def __init__(self, texts: pa.Array, spelling: bytes):
         self.texts = as_bytes(texts)
         self.text_starts = 1 + offsets_of([len(text) + 1 for text in self.texts])
-        # The spaces at the end let eight bytes be read from any place in a word.
         self.data = np.frombuffer(b" ".join([b"", *self.texts, b" " * 8]).translate(spelling), np.uint8)
         in_word = self.data != SPACE
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])
@@ -71,15 +81,7 @@ class Words:
 
     def hashes(self, words: np.ndarray | slice = slice(None)) -> np.ndarray:
         """A 64-bit hash of all bytes of each chosen word."""
-        starts = self.starts[words]
-        lengths = self.ends[words] - starts
-        hashes = mix(self._eight_bytes(starts, lengths)) + lengths.astype(np.uint64) * MULTIPLIER
-        long = np.flatnonzero(lengths > 8)
-        blocks = (lengths[long] - 1) // 8
-        skipped = 8 * ranges(1, blocks)
-        rest = self._eight_bytes(np.repeat(starts[long], blocks) + skipped, np.repeat(lengths[long], blocks) - skipped)
-        hashes[long] += np.add.reduceat(mix(rest + skipped.astype(np.uint64) * MULTIPLIER), offsets_of(blocks)[:-1])
-        return mix(hashes)
+        return span_hashes(self.data, self.starts[words], self.ends[words] - self.starts[words])
 
     @cached_property
     def single_spaced(self) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +90,7 @@ class Words:
         kept[self.ends] = True
         return self.data[kept], offsets_of(self.ends - self.starts + 1)
 
-    def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        at_every_byte = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        return at_every_byte[starts] & LOW_BYTES[np.minimum(lengths, 8)]
+
+def _eight_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    at_every_byte = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return at_every_byte[starts] & LOW_BYTES[np.minimum(lengths, 8)]
