@@ -16,8 +16,8 @@ from fishplate.llm.kernels.ragged import from_binaries, offsets_of, to_binaries
 from fishplate.llm.kernels.words import span_hashes
 
 TOKEN = np.dtype("<u4")
-CACHE_BYTES = 64 * 2**20
-CACHE_SLOTS = 2**23
+CACHE_BYTES = 48 * 2**20
+CACHE_SLOTS = 2**22
 FRAGMENTS_PER_CALL = 4096
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 MAY_BE_WHITE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -36,7 +36,8 @@ class Encoder:
         self.definition, settings = definition, json.loads(definition)
         self.cuts_at_spaces = _never_merges_across_spaces(settings)
         in_added_tokens = "".join(token["content"] for token in settings.get("added_tokens", []))
-        self.may_end_word = np.isin(np.arange(256), [*map(ord, set(" \n" + string.punctuation) - set(in_added_tokens))])
+        marks = set(" \n" + string.punctuation) - set(in_added_tokens)
+        self.may_end_word = np.isin(np.arange(256), list(map(ord, marks)))
         self.memory = None
 
     @cached_property
@@ -67,8 +68,9 @@ class Encoder:
 
     def _tokenize(self, fragments: pa.Array) -> pa.Array:
         ids = []
-        for batch in batched((fragment.decode(errors="replace") for fragment in fragments.to_pylist()), FRAGMENTS_PER_CALL):
-            ids += [encoding.ids for encoding in self.tokenizer.encode_batch_fast(list(batch), add_special_tokens=False)]
+        for batch in batched(fragments.to_pylist(), FRAGMENTS_PER_CALL):
+            texts = [fragment.decode(errors="replace") for fragment in batch]
+            ids += [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return to_binaries(np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(list(map(len, ids))))
 
 
@@ -77,7 +79,7 @@ class _Memory:
 
     def __init__(self):
         self.entry_in_slot = np.zeros(CACHE_SLOTS, np.int32)
-        self.fragments = self.ids = pa.array([b""], pa.large_binary())
+        self.fragments = self.ids = pa.array([b""])
 
     @property
     def n_bytes(self) -> int:
@@ -89,7 +91,8 @@ class _Memory:
         entries = self.entry_in_slot[slots]
         is_new = pc.not_equal(self.fragments.take(entries), distinct).to_numpy(zero_copy_only=False)
         new, new_entries = distinct.filter(is_new), len(self.fragments) + np.arange(is_new.sum())
-        self.fragments, self.ids = pa.concat_arrays([self.fragments, new]), pa.concat_arrays([self.ids, tokenize(new)])
+        self.ids = pa.concat_arrays([self.ids, tokenize(new).cast(pa.binary())])
+        self.fragments = pa.concat_arrays([self.fragments, new.cast(pa.binary())])
         entries[is_new] = self.entry_in_slot[slots[is_new]] = new_entries
         return self.ids.take(entries)
 

@@ -25,7 +25,7 @@ END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES_PER_POOL = 50_000
 # Larger chunks repeat more of their words.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 
 def cut_into_pieces(

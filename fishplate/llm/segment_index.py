@@ -18,8 +18,8 @@ from fishplate.llm.steps import parts_for, stored, task_per_group
 from fishplate.llm.tasks import map_chunks
 from fishplate.operators.joins import salted_join
 
-SHINGLES_PER_BUCKET = 2_000_000
-ENTRIES_PER_TASK = 500_000
+SHINGLES_PER_BUCKET = 1_500_000
+ENTRIES_PER_TASK = 250_000
 SCREEN_CHUNK_BYTES = 2 * 2**20
 KNOWN_TO_BE_SHARED = 0
 ENTRY = "key long, node long, size int, band int, segment int, is_deletion boolean"

@@ -9,18 +9,26 @@ from fishplate.llm.columns import unused_name
 from fishplate.operators.joins import Lookup
 from fishplate.runtime.storage import scratch_table
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, where they outlive any executor, and free the shuffles behind them."""
+    """Write ``rows`` to the shared folder, where they outlive any executor.
+
+    Python gets small batches meanwhile, and the shuffles behind the rows are freed at once.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in WHILE_STORING}
     try:
+        for name, value in WHILE_STORING.items():
+            settings.set(name, value)
         return scratch_table(rows)
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def total(rows: DataFrame, amount: Column | str) -> int:

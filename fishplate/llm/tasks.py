@@ -18,10 +18,15 @@ CHUNK_BYTES = 2**20
 
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut a column into stretches of whole texts. Each has at most ``chunk_bytes`` before its last text."""
+    """Cut a column into stretches of whole texts. Each has at most ``chunk_bytes`` before its last text.
+
+    Freed memory then goes back to the system, or a worker would carry the peak of every earlier stage with it.
+    """
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     for start, count in zip(*runs(before // chunk_bytes)):
         yield slice(start, start + count)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_function(
