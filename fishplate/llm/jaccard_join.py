@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fishplate.functions.cells import unused_name
 from fishplate.functions.draws import uniform
-from fishplate.llm.columns import digest, unused_name
+from fishplate.llm.columns import digest
 from fishplate.llm.components import roots_of
 from fishplate.llm.kernels.segments import SKETCH_WORDS, Similarity
 from fishplate.llm.kernels.words import as_bytes
@@ -64,9 +65,8 @@ def find_links(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int
     ``find_near_duplicates``, which is far cheaper where large groups of texts all link to each other.
     """
     join = _Join(docs, threshold, shingle_words)
-    tested = join.verify(join.in_short_lists.union(join.close_pairs(join.probes, join.postings, join.longest)))
     digests = join.sets.select("node", "digest")
-    ends = tested.filter("is_link").join(digests, "node").join(_as_partners(digests), "partner")
+    ends = join.verify_all().filter("is_link").join(digests, "node").join(_as_partners(digests), "partner")
     names = ["digest", "partner_digest"]
     return ends.select(F.least(*names), F.greatest(*names)).toDF(*names)
 
@@ -95,7 +95,7 @@ def drop_near_duplicates(
 class _Join:
     """The index of a corpus. ``sets`` numbers the distinct texts that may have a partner, as ``node``.
 
-    ``in_short_lists`` are the candidate pairs of the short lists, and ``probes`` and ``postings`` make up the long ones.
+    ``in_short_lists`` are the likely pairs of the short lists. ``probes`` and ``postings`` make up the long ones.
     """
 
     def __init__(self, docs: DataFrame, threshold: float, shingle_words: int):
@@ -112,18 +112,23 @@ class _Join:
         self.sets = stored(texts.repartition(task_count(docs.sparkSession), "text").withColumns(facts))
 
         (postings, probes), is_short = build_index(self.sets, similarity), F.col("length") <= SHORT_LIST
-        meetings = probes.filter(is_short).join(_as_partners(postings.filter(is_short)), "list")
-        self.in_short_lists = meetings.filter(self._sizes_fit()).select(PAIR)
-        sketches = Lookup.of(self.sets.select("node", "sketch"))
-        probes, postings = probes.filter(~is_short), postings.filter(~is_short)
-        probed = stored(Lookup.of(probes.select("list").distinct()).join_onto(postings, ["list"], "semi"))
-        self.probes, self.postings = (sketches.join_onto(own, ["node"]) for own in (probes, probed))
-        self.n_probes, self.longest = probes.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(0))).first()
+        postings, self.sketches = _as_partners(postings), Lookup.of(self.sets.select("node", "sketch"))
+        meetings = probes.filter(is_short).join(postings.filter(is_short), "list").filter(self._sizes_fit())
+        meetings = meetings.select(*PAIR, "size", "partner_size").distinct()
+        self.in_short_lists = self._likely(_about_partners(self.sketches, _about_nodes(self.sketches, meetings)))
+        self.probes = probes.filter(~is_short)
+        self.postings = stored(_in_lists_of(self.probes, postings.filter(~is_short)))
+        self.n_probes, self.longest = self.probes.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(0))).first()
+
+    def verify_all(self) -> DataFrame:
+        """Verify every likely pair of every list."""
+        sides = _about_nodes(self.sketches, self.probes), _about_partners(self.sketches, self.postings)
+        return self.verify(self.in_short_lists.union(self._close_pairs(*sides, self.longest)))
 
     def roots(self) -> DataFrame:
         """``node`` and ``root`` for every set that is not the lowest of its component."""
         width = FIRST_WIDTH
-        tested = self.verify(self.in_short_lists.union(self._trial_pairs(self.probes, self.postings, width)))
+        tested = self.verify(self.in_short_lists.union(self._trial_pairs(self.probes, width)))
         roots, is_done = roots_of(_links(tested)), not self.n_probes
         while not is_done:
             probes, postings = self._open_probes(roots)
@@ -131,30 +136,16 @@ class _Join:
                 break
             # A set that is still apart after a trial links to hardly one member in ``width``.
             is_done, width = n_comparisons / width <= self.n_probes, width * WIDENING
-            pairs = self.close_pairs(probes, postings, self.longest) if is_done else self._trial_pairs(probes, postings, width)
-            newly_tested = self.verify(pairs, tested)
+            if is_done:
+                newly_tested = self.verify(self._close_pairs(probes, postings, self.longest), tested)
+            else:
+                newly_tested = self.verify(self._trial_pairs(probes, width), tested)
             tested, roots = tested.union(newly_tested), roots_of(roots.union(_links(newly_tested)))
         return roots
 
-    def close_pairs(self, probes: DataFrame, postings: DataFrame, width: int) -> DataFrame:
-        """Hold each probe against about ``width`` members of its list, the same ones in similar lists, or all if fewer.
-
-        A list is cut into tiles, and only the pairs whose sketches allow a link come out of the join.
-        """
-        n_tiles = F.ceil(F.least("length", F.lit(width)) / MEMBERS_PER_TILE)
-        members = postings.filter(uniform("node") * F.col("length") < width)
-        members = _as_partners(members.withColumn("tile", F.pmod(F.xxhash64("node"), n_tiles)))
-        meetings = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1))).join(members, ["list", "tile"])
-        if "component" in probes.columns:
-            meetings = meetings.filter(F.col("component") < F.col("partner_component"))
-        needed, whole = self.similarity.threshold.as_integer_ratio()
-        bits = " + ".join(f"bit_count(sketch[{word}] ^ partner_sketch[{word}])" for word in range(SKETCH_WORDS))
-        may_link = F.expr(f"({bits}) * {whole + needed}L <= (bigint(size) + partner_size) * {whole - needed}")
-        return meetings.filter(self._sizes_fit() & may_link).select(PAIR)
-
     def verify(self, pairs: DataFrame, tested: DataFrame | None = None) -> DataFrame:
         """``node``, ``partner`` and ``is_link`` for the distinct pairs that were not ``tested`` before."""
-        pairs = pairs.filter("node <> partner").select(F.greatest(*PAIR), F.least(*PAIR)).toDF(*PAIR).distinct()
+        pairs = pairs.select(F.greatest(*PAIR), F.least(*PAIR)).toDF(*PAIR).distinct()
         if tested is not None:
             pairs = pairs.join(tested, PAIR, "left_anti")
         texts, links = self.sets.select("node", "text"), self.similarity.links
@@ -162,11 +153,34 @@ class _Join:
         with_texts = pairs.join(texts, "node").join(_as_partners(texts), "partner")
         return stored(with_texts.select(*PAIR, is_link("text", "partner_text").alias("is_link")))
 
-    def _trial_pairs(self, probes: DataFrame, postings: DataFrame, width: int) -> DataFrame:
-        """One likely partner per set, out of ``width`` members of its longest list. All sets prefer the same ones."""
-        longest = first_per_group(probes, ["node"], [F.desc("length"), "list"], 1, "rank")
-        pairs = self.close_pairs(longest, postings, width).filter("node <> partner")
-        return pairs.groupBy("node").agg(F.min_by("partner", uniform("partner")).alias("partner"))
+    def _trial_pairs(self, probes: DataFrame, width: int) -> DataFrame:
+        """Two partners per set out of ``width`` members of its longest list: the closest, and one that all prefer."""
+        probes = first_per_group(probes, ["node"], [F.desc("length"), "list"], 1, "rank")
+        probes = stored(probes.select(self.probes.columns))
+        postings = _in_lists_of(probes, self.postings.filter(uniform("partner") * F.col("length") < width))
+        pairs = self._close_pairs(_about_nodes(self.sketches, probes), _about_partners(self.sketches, postings), width)
+        choices = (F.min_by(F.struct("partner", "gap"), F.struct(by, "partner")) for by in ("gap", uniform("partner")))
+        return pairs.groupBy("node").agg(F.array(*choices).alias("chosen")).select("node", F.inline("chosen"))
+
+    def _close_pairs(self, probes: DataFrame, postings: DataFrame, width: int) -> DataFrame:
+        """Hold each probe against the postings of its list, which are at most about ``width``.
+
+        A list is cut into tiles, and only the pairs whose sketches allow a link come out of the join.
+        """
+        n_tiles = F.ceil(F.least("length", F.lit(width)) / MEMBERS_PER_TILE)
+        probes = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+        meetings = probes.join(postings.withColumn("tile", F.pmod(F.xxhash64("partner"), n_tiles)), ["list", "tile"])
+        if "component" in probes.columns:
+            meetings = meetings.filter(F.col("component") < F.col("partner_component"))
+        return self._likely(meetings)
+
+    def _likely(self, meetings: DataFrame) -> DataFrame:
+        """The pairs whose sketches allow a link, with the least share of their shingles that differ as ``gap``."""
+        needed, whole = self.similarity.threshold.as_integer_ratio()
+        bits = F.expr(" + ".join(f"bit_count(sketch[{word}] ^ partner_sketch[{word}])" for word in range(SKETCH_WORDS)))
+        both = F.col("size").cast("long") + F.col("partner_size")
+        may_link = self._sizes_fit() & (bits.cast("long") * (whole + needed) <= both * (whole - needed))
+        return meetings.filter("node <> partner").filter(may_link).select(*PAIR, (bits / both).alias("gap"))
 
     def _open_probes(self, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The probes whose list holds a larger component than their own, and the postings, both with ``component``.
@@ -174,16 +188,13 @@ class _Join:
         Either set of a pair finds the other, so it is enough that the one in the smaller component looks. The
         members of a large group thus stop probing as soon as they are connected.
         """
-        weights = Lookup.of(roots.groupBy("root").agg((F.count("*") + 1).alias("weight")))
-        everyone = weights.join_onto(roots.union(weights.table.select(F.col("root").alias("node"), "root")), ["root"])
-        components = Lookup.of(everyone.select("node", F.struct("weight", "root").alias("component")))
-        alone = F.struct(F.lit(1).cast("long").alias("weight"), F.col("node").alias("root"))
-        probes, postings = (
-            components.join_onto(own, ["node"]).withColumn("component", F.coalesce("component", alone))
-            for own in (self.probes, self.postings)
-        )
-        largest = Lookup.of(postings.groupBy("list").agg(F.max("component").alias("largest")))
-        return stored(largest.join_onto(probes, ["list"]).filter("component < largest").drop("largest")), postings
+        weights = Lookup.of(roots.groupBy("root").agg(F.count("*").alias("weight")))
+        placed = self.sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        component = F.struct(F.coalesce("weight", F.lit(0)), "root").alias("component")
+        state = Lookup.of(weights.join_onto(placed, ["root"]).select("node", "sketch", component))
+        probes, postings = _about_nodes(state, self.probes), stored(_about_partners(state, self.postings))
+        largest = Lookup.of(postings.groupBy("list").agg(F.max("partner_component").alias("largest")))
+        return stored(largest.join_onto(probes, ["list"]).filter("component < largest")), postings
 
     def _sizes_fit(self) -> Column:
         smaller, larger = (extreme("size", "partner_size").cast("long") for extreme in (F.least, F.greatest))
@@ -191,9 +202,21 @@ class _Join:
 
 
 def _as_partners(rows: DataFrame) -> DataFrame:
-    names = {name: f"partner_{name}" for name in rows.columns if name not in ("list", "tile")}
+    names = {name: f"partner_{name}" for name in rows.columns if name not in ("list", "length")}
     return rows.withColumnsRenamed(names | {"node": "partner"})
 
 
+def _about_nodes(facts: Lookup, rows: DataFrame) -> DataFrame:
+    return facts.join_onto(rows, ["node"], "inner")
+
+
+def _about_partners(facts: Lookup, rows: DataFrame) -> DataFrame:
+    return Lookup(_as_partners(facts.table), facts.is_small).join_onto(rows, ["partner"], "inner")
+
+
+def _in_lists_of(probes: DataFrame, postings: DataFrame) -> DataFrame:
+    return Lookup.of(probes.select("list").distinct()).join_onto(postings, ["list"], "semi")
+
+
 def _links(tested: DataFrame) -> DataFrame:
     return tested.filter("is_link").select("node", F.col("partner").alias("root"))
