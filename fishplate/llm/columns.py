@@ -1,9 +1,9 @@
-"""Column expressions and names that the text operators share. All of them are plain Spark SQL."""
+"""Column expressions that the text operators share. All of them are plain Spark SQL."""
 
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = string.whitespace
@@ -21,11 +21,3 @@ def digest(text: Column | str = "text") -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside a lambda Spark would compute it at every mention."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that hides none of the caller's."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name

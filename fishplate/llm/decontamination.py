@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fishplate.llm.columns import digest, unused_name
+from fishplate.functions.cells import unused_name
+from fishplate.llm.columns import digest
 from fishplate.llm.kernels.ragged import merged_spans, ranges, to_lists, to_structs
 from fishplate.llm.kernels.words import LOWER_CASE_UNPUNCTUATED, Words
 from fishplate.llm.kernels.wu_manber import WuManber
@@ -73,14 +74,12 @@ class _Patterns:
     def __init__(self, items: pa.Table, window: int):
         self.item_ids = items["item_id"].to_pylist()
         words = Words(items["text"].combine_chunks(), LOWER_CASE_UNPUNCTUATED)
-        data, offsets = words.single_spaced
         lengths = np.minimum(words.counts, window)
         self.searches = []
         for length in np.unique(lengths[lengths > 0]).tolist():
             chosen = np.flatnonzero(lengths == length)
             firsts = ranges(words.bounds[chosen], words.counts[chosen] - length + 1)
-            spelt = (data[start:end].tobytes() for start, end in zip(offsets[firsts], offsets[firsts + length]))
-            pattern = pa.array(spelt, pa.large_binary()).dictionary_encode().indices.to_numpy()
+            pattern = words.phrases(firsts, length).dictionary_encode().indices.to_numpy()
             distinct = np.unique(pattern, return_index=True)[1]
             holders = to_lists(pattern, len(distinct), words.text_of(firsts)[np.argsort(pattern)])
             self.searches.append((WuManber(words, firsts[distinct], length), holders))

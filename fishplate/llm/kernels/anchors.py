@@ -6,8 +6,9 @@ After Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from fishplate.llm.kernels.ragged import owners_of, ranges, runs
+from fishplate.llm.kernels.ragged import merged_spans, owners_of, ranges, runs, to_lists
 from fishplate.llm.kernels.words import Words, gram_hashes
 
 PLACE_BITS = np.uint64(2**32 - 1)
@@ -23,6 +24,16 @@ class Stretches(NamedTuple):
     anchor_recurs: np.ndarray
 
 
+class Passages(NamedTuple):
+    """The distinct passages that each text sends to each home, with the words of the text at which they start."""
+
+    text: np.ndarray
+    home: pa.Array
+    passage: pa.Array
+    n_words: np.ndarray
+    starts: pa.Array
+
+
 def anchored_stretches(words: Words, window: int, block: int) -> Stretches:
     """Cover all windows with stretches, none of which crosses a multiple of ``block``.
 
@@ -42,3 +53,24 @@ def anchored_stretches(words: Words, window: int, block: int) -> Stretches:
     first, counts = runs(texts, grams[places], numbers // block)
     recurs = places[first] != places[first + counts - 1]
     return Stretches(texts[first], grams[places[first]].view(np.int64), numbers[first], numbers[first] + counts, recurs)
+
+
+def cut_passages(words: Words, routes: pa.ListArray, window: int) -> Passages:
+    """Join each text's neighbouring stretches of one home into a passage. Without a home, each window is one."""
+    starts, ends, homes = routes.flatten().flatten()
+    homes = homes.dictionary_encode(null_encoding="encode")
+    groups = homes.indices.to_numpy().astype(np.int64) * len(routes) + routes.value_parent_indices().to_numpy()
+    groups, starts, ends = merged_spans(groups, starts.to_numpy(), ends.to_numpy())
+
+    is_homeless = homes.dictionary.is_null().to_numpy(zero_copy_only=False)[groups // len(routes)]
+    n_passages = np.where(is_homeless, ends - starts, 1)
+    n_words = np.repeat((ends - starts) // n_passages, n_passages) + window - 1
+    groups, starts = np.repeat(groups, n_passages), ranges(starts, n_passages)
+    spelt = words.phrases(words.bounds[groups % len(routes)] + starts, n_words)
+
+    numbers = spelt.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((numbers, groups))
+    first, counts = runs(groups[order], numbers[order])
+    distinct, starts = order[first], to_lists(owners_of(counts), len(counts), starts[order])
+    home, text = np.divmod(groups[distinct], len(routes))
+    return Passages(text, homes.dictionary.take(home), spelt.take(distinct), n_words[distinct], starts)

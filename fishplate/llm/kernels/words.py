@@ -83,6 +83,12 @@ class Words:
         """A 64-bit hash of all bytes of each chosen word."""
         return span_hashes(self.data, self.starts[words], self.ends[words] - self.starts[words])
 
+    def phrases(self, firsts: np.ndarray, n_words: np.ndarray | int) -> pa.Array:
+        """The ``single_spaced`` bytes of runs of consecutive words."""
+        data, offsets = self.single_spaced
+        spans = zip(offsets[firsts].tolist(), offsets[firsts + n_words].tolist())
+        return pa.array([data[start:end].tobytes() for start, end in spans], pa.large_binary())
+
     @cached_property
     def single_spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """All words, each followed by one space, and the offsets of the words in that."""

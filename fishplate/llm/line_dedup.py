@@ -10,7 +10,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fishplate.llm.columns import WHITE_SPACE, digest, let, text_or_empty, unused_name
+from fishplate.functions.cells import unused_name
+from fishplate.llm.columns import WHITE_SPACE, digest, let, text_or_empty
 from fishplate.llm.sorted_runs import SortedRuns
 from fishplate.llm.steps import attach, parts_for, stored
 from fishplate.operators.joins import union_all

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fishplate.llm.columns import text_or_empty, unused_name
+from fishplate.functions.cells import unused_name
+from fishplate.llm.columns import text_or_empty
 from fishplate.llm.kernels.ragged import to_structs
 from fishplate.llm.steps import parts_for, stored
 from fishplate.runtime.parallel import task_count
@@ -57,7 +58,7 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = TOLERANCE)
 
     per_shard = max(parts_for(n_bytes, n_shards * BYTES_PER_TASK), task_count(spark) // n_shards)
     n_parts = n_shards * per_shard
-    exact, rough = max(tolerance * n_bytes / n_shards, largest) / 2, n_bytes / n_parts / 4
+    exact, rough = max(tolerance * n_bytes / n_shards, largest) / 2, n_bytes / n_parts / 2
     targets = [(part * n_bytes / n_parts, rough if part % per_shard else exact) for part in range(1, n_parts)]
     splitters = [Boundary(0, 0, 0), *find_splitters(sizes, targets)]
     shard_starts, part_starts = np.array(splitters[::per_shard]), np.array(sorted(splitters))
@@ -93,14 +94,15 @@ def find_splitters(sizes: DataFrame, targets: Sequence[tuple[float, float]]) ->
     unsettled = dict(enumerate(targets))
     probes = _probes(0, 2**62)
     while unsettled and (ranges := _histogram(sizes, sorted({0, *probes}))):
-        probes = set()
+        too_wide = set()
         for number, (wanted, error) in list(unsettled.items()):
             low, high = ranges[bisect_right(ranges, wanted, key=lambda ends: ends[0].n_bytes) - 1]
             found[number] = min(low, high, key=lambda boundary: abs(boundary.n_bytes - wanted))
             if abs(found[number].n_bytes - wanted) <= error or high.key - low.key == 1:
                 del unsettled[number]
             else:
-                probes |= _probes(low.key, high.key)
+                too_wide.add((low.key, high.key))
+        probes = {key for ends in too_wide for key in _probes(*ends)}
     return found
 
 

@@ -37,7 +37,8 @@ class SortedRuns:
             raise ValueError("a level must hold at least two runs")
         self.spark, self.folder, self.runs_per_level = spark, folder, runs_per_level
         markers = storage.glob(spark, folder, "manifest-*/_SUCCESS")
-        state = {"version": 0, "n_buckets": n_buckets, "runs": []}
+        most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        state = {"version": 0, "n_buckets": min(n_buckets, most_buckets), "runs": []}
         if markers:
             state = json.loads(spark.read.text(markers[-1].removesuffix("_SUCCESS")).first()[0])
         self.version, self.n_buckets = state["version"], state["n_buckets"]

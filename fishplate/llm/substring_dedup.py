@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fishplate.llm.columns import digest, unused_name
-from fishplate.llm.kernels.anchors import anchored_stretches
-from fishplate.llm.kernels.ragged import merged_spans, ranges, runs, to_lists, to_structs
+from fishplate.functions.cells import unused_name
+from fishplate.llm.columns import digest
+from fishplate.llm.kernels.anchors import anchored_stretches, cut_passages
+from fishplate.llm.kernels.ragged import merged_spans, runs, to_lists, to_structs
 from fishplate.llm.kernels.suffix_automaton import SuffixAutomaton
 from fishplate.llm.kernels.words import AS_WRITTEN, Words, as_bytes
 from fishplate.llm.steps import attach, parts_for, rows_with_key, stored, task_per_group, total
@@ -31,6 +32,7 @@ AUTOMATON_BYTES_PER_WORD = 400
 # A home is a block of this many windows of one text, and is shared by at most this many stretches per anchor.
 HOME_WINDOWS = 512
 MAX_STRETCHES_PER_ANCHOR = 256
+STRETCH = "anchor long, key long, start int, end int, anchor_recurs boolean"
 SPANS = "array<struct<start: long, end: long>>"
 ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -86,8 +88,7 @@ def _routes(texts: DataFrame, window: int, words_per_shard: int) -> DataFrame:
         return found._asdict() | {"key": chunk["key"].take(found.text)}
 
     keyed = texts.select(F.xxhash64("text").alias("key"), "text")
-    stretches = map_chunks(keyed, stretches_of, "anchor long, key long, start int, end int, anchor_recurs boolean")
-    stretches = stored(stretches)
+    stretches = stored(map_chunks(keyed, stretches_of, STRETCH))
     block, n_stretches = F.shiftleft(F.shiftright("key", 32), 32) + F.expr(f"start DIV {HOME_WINDOWS}"), F.count("*")
     shares_a_home = (n_stretches <= MAX_STRETCHES_PER_ANCHOR) | (F.min(block) == F.max(block))
     fits_a_shard = n_stretches <= words_per_shard // (window + window // 2)
@@ -105,31 +106,8 @@ def _passages(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     """The distinct passages of each distinct text, with the words at which they start in it."""
 
     def passages_of(chunk: pa.RecordBatch) -> dict:
-        words, stretches = Words(chunk["text"], AS_WRITTEN), chunk["routes"]
-        texts_of_stretches = stretches.value_parent_indices().to_numpy()
-        starts, ends, homes = stretches.flatten().flatten()
-        homes = homes.dictionary_encode(null_encoding="encode")
-        groups = homes.indices.to_numpy().astype(np.int64) * len(chunk) + texts_of_stretches
-        groups, starts, ends = merged_spans(groups, starts.to_numpy(), ends.to_numpy())
-
-        is_hot = homes.dictionary.is_null().to_numpy(zero_copy_only=False)[groups // len(chunk)]
-        counts = np.where(is_hot, ends - starts, 1)
-        n_words = np.repeat(np.where(is_hot, 1, ends - starts), counts) + window - 1
-        groups, starts = np.repeat(groups, counts), ranges(starts, counts)
-        data, offsets = words.single_spaced
-        first = words.bounds[groups % len(chunk)] + starts
-        spelt = (data[start:end].tobytes() for start, end in zip(offsets[first], offsets[first + n_words]))
-        spelt = pa.array(spelt, pa.large_binary()).dictionary_encode()
-
-        order = np.lexsort((spelt.indices.to_numpy(), groups))
-        distinct, counts = runs(groups[order], spelt.indices.to_numpy()[order])
-        distinct = order[distinct]
-        return {name: chunk[name].take(groups[distinct] % len(chunk)) for name in ("key", "copies")} | {
-            "home": homes.dictionary.take(groups[distinct] // len(chunk)),
-            "passage": spelt.take(distinct).dictionary_decode(),
-            "n_words": n_words[distinct],
-            "starts": to_lists(np.repeat(np.arange(len(counts)), counts), len(counts), starts[order]),
-        }
+        found = cut_passages(Words(chunk["text"], AS_WRITTEN), chunk["routes"], window)
+        return found._asdict() | {name: chunk[name].take(found.text) for name in ("key", "copies")}
 
     copies = rows_with_key(texts, F.xxhash64("text"), routes)
     distinct_texts = copies.groupBy("text").agg(F.count("*").alias("copies")).withColumn("key", F.xxhash64("text"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fishplate.runtime.storage import small_table
 
 # Names that the operators use for their own working columns.
-CLASHING = "key value hash holder row variant node digest shard_key place order part pool size count home".split()
+CLASHING = "key value hash holder row variant node digest _salt place order part pool size count home".split()
 ODD_TEXTS = [None, "", " \t\n", "\n\n", "1234 ?!", "one", "Ünï  cödé wörds\r\n", "nul\x00inside \x1c here", "😀 " * 3]
 
 
