@@ -17,7 +17,7 @@ from fishplate.llm.columns import digest
 from fishplate.llm.components import roots_of
 from fishplate.llm.kernels.segments import SKETCH_WORDS, Similarity
 from fishplate.llm.kernels.words import as_bytes
-from fishplate.llm.segment_index import build_index, texts_worth_indexing
+from fishplate.llm.segment_index import SHORT_LIST, build_index, lists_of_components, texts_worth_indexing
 from fishplate.llm.steps import attach, rows_with_key, stored, total
 from fishplate.llm.tasks import text_function
 from fishplate.operators.joins import Lookup, salted_join
@@ -26,7 +26,6 @@ from fishplate.runtime.parallel import task_count
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
-SHORT_LIST = 4
 # How many members of a long list the first trial takes, and by what factor each further one takes more.
 FIRST_WIDTH = 64
 WIDENING = 32
@@ -95,7 +94,8 @@ def drop_near_duplicates(
 class _Join:
     """The index of a corpus. ``sets`` numbers the distinct texts that may have a partner, as ``node``.
 
-    ``in_short_lists`` are the likely pairs of the short lists. ``probes`` and ``postings`` make up the long ones.
+    ``in_short_lists`` are the likely pairs of the short lists. ``probes``, ``postings`` and ``seekers`` make up the
+    long ones.
     """
 
     def __init__(self, docs: DataFrame, threshold: float, shingle_words: int):
@@ -111,35 +111,35 @@ class _Join:
         facts = {"node": F.monotonically_increasing_id(), "digest": digest(), "sketch": sketch}
         self.sets = stored(texts.repartition(task_count(docs.sparkSession), "text").withColumns(facts))
 
-        (postings, probes), is_short = build_index(self.sets, similarity), F.col("length") <= SHORT_LIST
+        postings, probes, self.seekers = build_index(self.sets, similarity)
+        is_short = F.col("length") <= SHORT_LIST
         postings, self.sketches = _as_partners(postings), Lookup.of(self.sets.select("node", "sketch"))
         meetings = probes.filter(is_short).join(postings.filter(is_short), "list").filter(self._sizes_fit())
         meetings = meetings.select(*PAIR, "size", "partner_size").distinct()
         self.in_short_lists = self._likely(_about_partners(self.sketches, _about_nodes(self.sketches, meetings)))
-        self.probes = probes.filter(~is_short)
-        self.postings = stored(_in_lists_of(self.probes, postings.filter(~is_short)))
+        self.probes, self.postings = probes.filter(~is_short), postings.filter(~is_short)
         self.n_probes, self.longest = self.probes.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(0))).first()
 
     def verify_all(self) -> DataFrame:
         """Verify every likely pair of every list."""
-        sides = _about_nodes(self.sketches, self.probes), _about_partners(self.sketches, self.postings)
-        return self.verify(self.in_short_lists.union(self._close_pairs(*sides, self.longest)))
+        in_long_lists = self._close_pairs(self.probes, self.sketches, self.longest)
+        return self.verify(self.in_short_lists.union(in_long_lists))
 
     def roots(self) -> DataFrame:
         """``node`` and ``root`` for every set that is not the lowest of its component."""
         width = FIRST_WIDTH
-        tested = self.verify(self.in_short_lists.union(self._trial_pairs(self.probes, width)))
+        tested = self.verify(self.in_short_lists.union(self._trial_pairs(self.probes, self.sketches, width)))
         roots, is_done = roots_of(_links(tested)), not self.n_probes
         while not is_done:
-            probes, postings = self._open_probes(roots)
+            probes, facts = self._open_probes(roots)
             if not (n_comparisons := total(probes, "length")):
                 break
             # A set that is still apart after a trial links to hardly one member in ``width``.
             is_done, width = n_comparisons / width <= self.n_probes, width * WIDENING
             if is_done:
-                newly_tested = self.verify(self._close_pairs(probes, postings, self.longest), tested)
+                newly_tested = self.verify(self._close_pairs(probes, facts, self.longest), tested)
             else:
-                newly_tested = self.verify(self._trial_pairs(probes, width), tested)
+                newly_tested = self.verify(self._trial_pairs(probes, facts, width), tested)
             tested, roots = tested.union(newly_tested), roots_of(roots.union(_links(newly_tested)))
         return roots
 
@@ -153,20 +153,21 @@ class _Join:
         with_texts = pairs.join(texts, "node").join(_as_partners(texts), "partner")
         return stored(with_texts.select(*PAIR, is_link("text", "partner_text").alias("is_link")))
 
-    def _trial_pairs(self, probes: DataFrame, width: int) -> DataFrame:
+    def _trial_pairs(self, probes: DataFrame, facts: Lookup, width: int) -> DataFrame:
         """Two partners per set out of ``width`` members of its longest list: the closest, and one that all prefer."""
-        probes = first_per_group(probes, ["node"], [F.desc("length"), "list"], 1, "rank")
-        probes = stored(probes.select(self.probes.columns))
-        postings = _in_lists_of(probes, self.postings.filter(uniform("partner") * F.col("length") < width))
-        pairs = self._close_pairs(_about_nodes(self.sketches, probes), _about_partners(self.sketches, postings), width)
+        probes = stored(first_per_group(probes, ["node"], [F.desc("length"), "list"], 1, "rank").drop("rank"))
+        pairs = self._close_pairs(probes, facts, width)
         choices = (F.min_by(F.struct("partner", "gap"), F.struct(by, "partner")) for by in ("gap", uniform("partner")))
         return pairs.groupBy("node").agg(F.array(*choices).alias("chosen")).select("node", F.inline("chosen"))
 
-    def _close_pairs(self, probes: DataFrame, postings: DataFrame, width: int) -> DataFrame:
-        """Hold each probe against the postings of its list, which are at most about ``width``.
+    def _close_pairs(self, probes: DataFrame, facts: Lookup, width: int) -> DataFrame:
+        """Hold each probe against about ``width`` members of its list, or against all if there are no more.
 
-        A list is cut into tiles, and only the pairs whose sketches allow a link come out of the join.
+        A list is cut into tiles, and only the pairs whose sketches allow a link come out of the join. ``facts`` has
+        each set's ``sketch``. If it has a ``component`` too, a probe meets only the members of larger ones.
         """
+        postings = _in_lists_of(probes, self.postings.filter(uniform("partner") * F.col("length") <= width))
+        probes, postings = _about_nodes(facts, probes), _about_partners(facts, postings)
         n_tiles = F.ceil(F.least("length", F.lit(width)) / MEMBERS_PER_TILE)
         probes = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
         meetings = probes.join(postings.withColumn("tile", F.pmod(F.xxhash64("partner"), n_tiles)), ["list", "tile"])
@@ -182,19 +183,27 @@ class _Join:
         may_link = self._sizes_fit() & (bits.cast("long") * (whole + needed) <= both * (whole - needed))
         return meetings.filter("node <> partner").filter(may_link).select(*PAIR, (bits / both).alias("gap"))
 
-    def _open_probes(self, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The probes whose list holds a larger component than their own, and the postings, both with ``component``.
+    def _open_probes(self, roots: DataFrame) -> tuple[DataFrame, Lookup]:
+        """The probes whose list holds a larger component than their own, and each seeker's sketch and component.
 
         Either set of a pair finds the other, so it is enough that the one in the smaller component looks. The
         members of a large group thus stop probing as soon as they are connected.
         """
         weights = Lookup.of(roots.groupBy("root").agg(F.count("*").alias("weight")))
-        placed = self.sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        component = F.struct(F.coalesce("weight", F.lit(0)), "root").alias("component")
-        state = Lookup.of(weights.join_onto(placed, ["root"]).select("node", "sketch", component))
-        probes, postings = _about_nodes(state, self.probes), stored(_about_partners(state, self.postings))
-        largest = Lookup.of(postings.groupBy("list").agg(F.max("partner_component").alias("largest")))
-        return stored(largest.join_onto(probes, ["list"]).filter("component < largest")), postings
+        placed = self.seekers.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        placed = weights.join_onto(placed, ["root"]).fillna({"weight": 0})
+        components = placed.select("node", F.struct("weight", "root").alias("component"))
+        facts = Lookup.of(_about_nodes(self.sketches, components))
+
+        lists = stored(lists_of_components(placed))
+        largest = Lookup.of(lists.filter("NOT is_probe").groupBy("list").agg(F.max("component").alias("largest")))
+
+        def outweighed(rows: DataFrame) -> DataFrame:
+            return largest.join_onto(rows, ["list"]).filter("component < largest")
+
+        looking = Lookup.of(outweighed(lists.filter("is_probe")).select("component").distinct())
+        members = Lookup(looking.join_onto(facts.table.drop("sketch"), ["component"], "semi"), facts.is_small)
+        return stored(outweighed(_about_nodes(members, self.probes)).select(self.probes.columns)), facts
 
     def _sizes_fit(self) -> Column:
         smaller, larger = (extreme("size", "partner_size").cast("long") for extreme in (F.least, F.greatest))

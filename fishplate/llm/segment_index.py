@@ -5,13 +5,14 @@ but agree in one of half as many. Every set mixes the two kinds of probe so as t
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fishplate.llm.kernels.ragged import begins_run, offsets_of, ranges, runs
+from fishplate.llm.kernels.ragged import begins_run, offsets_of, owners_of, ranges, runs
 from fishplate.llm.kernels.segments import Segments, Similarity, allocate
 from fishplate.llm.kernels.words import mix
 from fishplate.llm.steps import parts_for, stored, task_per_group
@@ -22,7 +23,22 @@ SHINGLES_PER_BUCKET = 1_500_000
 ENTRIES_PER_TASK = 250_000
 SCREEN_CHUNK_BYTES = 2 * 2**20
 KNOWN_TO_BE_SHARED = 0
+SHORT_LIST = 4
 ENTRY = "key long, node long, size int, band int, segment int, is_deletion boolean"
+ALLOCATION = "list long, length long, node long, size int, probed array<long>, posted array<long>"
+
+
+class Index(NamedTuple):
+    """Of any two alike sets, each has a probe of a list that holds a posting of the other.
+
+    ``postings`` and ``probes`` have ``list``, its ``length``, ``node`` and ``size``. ``seekers`` has a row for each
+    ``node`` that probes a long list, with all the long lists that it has ``probed`` and is ``posted`` in. Two alike
+    sets that meet in no short list are both seekers.
+    """
+
+    postings: DataFrame
+    probes: DataFrame
+    seekers: DataFrame
 
 
 def texts_worth_indexing(docs: DataFrame, n_shingles: int, similarity: Similarity) -> DataFrame:
@@ -45,12 +61,8 @@ def texts_worth_indexing(docs: DataFrame, n_shingles: int, similarity: Similarit
     return per_band.filter("n_shared >= needed").select("key").distinct()
 
 
-def build_index(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The postings and the probes of the rows ``node`` and ``text``.
-
-    Both have ``list``, its ``length``, ``node`` and ``size``. Of any two alike sets, each has a probe of a list
-    that holds a posting of the other.
-    """
+def build_index(sets: DataFrame, similarity: Similarity) -> Index:
+    """Index the rows ``node`` and ``text``, and choose the cheapest probes for each."""
     entries = map_chunks(sets.select("node", "text"), lambda chunk: _entries(chunk, similarity), ENTRY)
     is_deletion = F.col("is_deletion")
     lengths = entries.groupBy("key").agg(
@@ -67,10 +79,21 @@ def build_index(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     )
     n_tasks = parts_for(shared.count(), ENTRIES_PER_TASK)
     dealt = shared.withColumn("task", F.pmod(F.xxhash64("node"), F.lit(n_tasks)).cast("int"))
-    probes = task_per_group(dealt, "task", n_tasks).applyInArrow(
-        lambda own: _probes(own, similarity), "list long, length long, node long, size int"
+    tasks = task_per_group(dealt, "task", n_tasks)
+    chosen = stored(tasks.applyInArrow(lambda own: _with_seekers(_probes(own, similarity), own), ALLOCATION))
+    probes, seekers = chosen.filter(F.isnotnull("list")), chosen.filter(F.isnull("list"))
+    return Index(postings, probes.select(postings.columns), seekers.select("node", "probed", "posted"))
+
+
+def lists_of_components(seekers: DataFrame) -> DataFrame:
+    """From seekers with the ``weight`` and ``root`` of their component: ``component``, ``list`` and ``is_probe``.
+
+    Near copies share most of their lists, and each batch reports a list once per component, not once per member.
+    """
+    found = seekers.select("weight", "root", "probed", "posted").mapInArrow(
+        _distinct_lists, "weight long, root long, list long, is_probe boolean"
     )
-    return postings, stored(probes)
+    return found.select(F.struct("weight", "root").alias("component"), "list", "is_probe")
 
 
 def _packed_keys(chunk: pa.RecordBatch, similarity: Similarity, n_buckets: int) -> dict:
@@ -145,3 +168,37 @@ def _probes(entries: pa.Table, similarity: Similarity) -> pa.Table:
             "size": size[chosen],
         }
     )
+
+
+def _with_seekers(probes: pa.Table, entries: pa.Table) -> pa.Table:
+    """The probes, followed by a row without ``list`` for each set that probes a long one."""
+    lists, lengths, probers = (probes[name].to_numpy() for name in ("list", "length", "node"))
+    key, node, is_deletion, n_subsets, n_deletions = (
+        entries[name].to_numpy() for name in ("key", "node", "is_deletion", "n_subsets", "n_deletions")
+    )
+    is_long = lengths > SHORT_LIST
+    nodes = np.unique(probers[is_long])
+    is_wanted = (np.where(is_deletion, n_deletions, n_subsets) > SHORT_LIST) & np.isin(node, nodes)
+    seekers = {
+        "node": nodes,
+        "probed": _gathered(nodes, probers[is_long], lists[is_long]),
+        "posted": _gathered(nodes, node[is_wanted], np.where(is_deletion, ~key, key)[is_wanted]),
+    }
+    return pa.concat_tables([probes, pa.table(seekers)], promote_options="default")
+
+
+def _gathered(nodes: np.ndarray, owners: np.ndarray, lists: np.ndarray) -> pa.Array:
+    """For each of the ascending ``nodes``, the ``lists`` that it owns."""
+    order = np.argsort(owners, kind="stable")
+    return pa.ListArray.from_arrays(np.append(np.searchsorted(owners[order], nodes), len(order)), lists[order])
+
+
+def _distinct_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name in ("probed", "posted"):
+            lists, rows = batch[name].flatten().to_numpy(), owners_of(batch[name].value_lengths().to_numpy())
+            weights, roots = batch["weight"].to_numpy()[rows], batch["root"].to_numpy()[rows]
+            order = np.lexsort((lists, roots))
+            first = order[begins_run(roots[order], lists[order])]
+            found = {"weight": weights[first], "root": roots[first], "list": lists[first]}
+            yield pa.record_batch(found | {"is_probe": np.full(len(first), name == "probed")})

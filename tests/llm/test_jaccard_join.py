@@ -65,11 +65,18 @@ def test_each_of_two_alike_sets_probes_a_list_that_holds_the_other(spark):
     base = prose("base", 90)
     texts = list(dict.fromkeys(families() + [edited(base, seed, 1 + seed % 5) for seed in range(80)]))
     sets = documents(spark, enumerate(texts)).selectExpr("doc_id AS node", "text")
-    postings, probes = segment_index.build_index(sets, Similarity(5, Fraction(3, 4)))
+    postings, probes, seekers = segment_index.build_index(sets, Similarity(5, Fraction(3, 4)))
     met = set(rows_of(probes.join(postings.selectExpr("list", "node AS partner"), "list").select("node", "partner")))
     assert {pair for a, b in links(texts, 0.75, 5) for pair in ((a, b), (b, a))} <= met
     assert len(met) < len(texts) ** 2 / 10
 
+    is_long = F.col("length") > segment_index.SHORT_LIST
+    probed, posted = (rows_of(side.filter(is_long).select("node", "list")) for side in (probes, postings))
+    assert probed
+    assert_rows(seekers.select("node", F.explode("probed")), probed)
+    nodes = {node for node, _ in probed}
+    assert_rows(seekers.select("node", F.explode("posted")), [row for row in posted if row[0] in nodes])
+
 
 def test_a_large_group_is_connected_without_testing_all_its_pairs(spark, monkeypatch):
     base, tested, verify = prose("hot", 120), [], jaccard_join._Join.verify
