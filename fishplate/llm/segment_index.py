@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fishplate.llm.kernels.ragged import begins_run, offsets_of, owners_of, ranges, runs
-from fishplate.llm.kernels.segments import Segments, Similarity, allocate
+from fishplate.llm.kernels.segments import SMALLEST_BAND, Segments, Similarity, allocate
 from fishplate.llm.kernels.words import mix
 from fishplate.llm.steps import parts_for, stored, task_per_group
 from fishplate.llm.tasks import map_chunks
@@ -65,9 +65,13 @@ def build_index(sets: DataFrame, similarity: Similarity) -> Index:
     """Index the rows ``node`` and ``text``, and choose the cheapest probes for each."""
     entries = map_chunks(sets.select("node", "text"), lambda chunk: _entries(chunk, similarity), ENTRY)
     is_deletion = F.col("is_deletion")
+    # A pair meets in the band of its smaller set, so a key that only sets from higher bands hold serves no pair.
     lengths = entries.groupBy("key").agg(
-        F.count_if(~is_deletion).alias("n_subsets"), F.count_if(is_deletion).alias("n_deletions")
+        F.count_if(~is_deletion).alias("n_subsets"),
+        F.count_if(is_deletion).alias("n_deletions"),
+        F.bool_or(F.expr(f"size <= shiftleft({SMALLEST_BAND}L, band)")).alias("is_at_home"),
     )
+    lengths = lengths.filter("is_at_home").drop("is_at_home")
     n_entries = F.col("n_subsets") + F.col("n_deletions")
     lengths = stored(lengths.filter((F.col("n_subsets") > 0) & (n_entries > 1)))
     shared = stored(salted_join(entries, lengths, ["key"], "inner", n_entries))
