@@ -41,7 +41,7 @@ class Forest:
         self.left_children = np.searchsorted(keys, keys + node)
         self.features, self.thresholds = feature.fill_null(-1).to_numpy(), threshold.to_numpy(zero_copy_only=False)
         codes = left_codes.flatten().to_numpy().astype(np.int64)
-        self.left_codes = (pc.list_parent_indices(left_codes).to_numpy() << 32) + codes
+        self.left_codes = np.sort((pc.list_parent_indices(left_codes).to_numpy() << 32) + codes)
 
     def leaves(self, roots: np.ndarray | int, values: np.ndarray) -> np.ndarray:
         """The row of ``nodes`` at which each row of ``values`` ends, starting from its root."""
@@ -49,9 +49,12 @@ class Forest:
         while len(moving := moving[self.features[at[moving]] >= 0]):
             splits = at[moving]
             tested = values[moving, self.features[splits]]
-            goes_left = tested <= self.thresholds[splits]
+            thresholds = self.thresholds[splits]
+            goes_left = tested <= thresholds
             if len(self.left_codes):
-                goes_left |= np.isin((splits << 32) + tested.astype(np.int64), self.left_codes)
+                by_code = np.flatnonzero(np.isnan(thresholds))
+                codes = (splits[by_code] << 32) + tested[by_code].astype(np.int64)
+                goes_left[by_code] = self.left_codes.take(self.left_codes.searchsorted(codes), mode="clip") == codes
             at[moving] = self.left_children[splits] + ~goes_left
         return at
 

@@ -1,5 +1,6 @@
 """Choosing tree splits by Gini impurity, from label counts per feature value."""
 
+import random
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -40,7 +41,8 @@ class GiniSplitter:
         # Counts are kept only for the labels that reach the node.
         label_row, totals = (totals > 0).cumsum() - 1, totals[totals > 0]
         best_purity = _purity(totals)
-        for feature, (values, labels, weights) in enumerate(features):
+        for feature in self._candidates(node, len(features)):
+            values, labels, weights = features[feature]
             distinct, position = np.unique(values, return_inverse=True)
             if len(distinct) < 2:
                 continue
@@ -62,6 +64,9 @@ class GiniSplitter:
             for child, side in enumerate([left, ~left], start=2 * node):
                 yield from self.grow(child, values[side], labels[side], weights[side])
 
+    def _candidates(self, node: int, n_features: int) -> Iterable[int]:
+        return range(n_features)
+
     def _split_ordered(self, distinct: np.ndarray, counts: np.ndarray) -> tuple[float, dict]:
         purities = _cut_purities(counts)
         below, above = distinct[purities.argmax() :][:2]
@@ -76,6 +81,28 @@ class GiniSplitter:
         return purities.max(), {"left_codes": distinct[orders[order, : cut + 1]].tolist()}
 
 
+@dataclass(frozen=True)
+class SubsetSplitter(GiniSplitter):
+    """Each node chooses among ``per_node`` features, drawn by ``seed`` and its number.
+
+    A split also keeps its label shares, so that the tree can be cut off there.
+    """
+
+    per_node: int
+    seed: int
+
+    def decide(self, node: int, features: Iterable[Observations]) -> dict:
+        features = list(features)
+        decided = super().decide(node, features)
+        if "feature" in decided:
+            totals = np.bincount(*features[0][1:], self.n_labels)
+            decided["scores"] = (totals / totals.sum()).tolist()
+        return decided
+
+    def _candidates(self, node: int, n_features: int) -> Iterable[int]:
+        return sorted(random.Random((self.seed << 32) + node).sample(range(n_features), self.per_node))
+
+
 def _cut_purities(counts: np.ndarray) -> np.ndarray:
     """The purity of both sides together, for each cut along the last axis of counts by label."""
     running = counts.cumsum(axis=-1)

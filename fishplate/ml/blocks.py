@@ -30,9 +30,8 @@ class RowBlocks:
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(shape)
-            for batch in batches:
-                for block in batch["block"]:
-                    total += statistic(np.frombuffer(block.as_buffer()).reshape(-1, width))
+            for block in _unpack(batches, width):
+                total += statistic(block)
             filled = np.flatnonzero(total)
             yield pa.record_batch({"position": filled, "value": total.ravel()[filled]})
 
@@ -42,6 +41,16 @@ class RowBlocks:
         collected = sums.toArrow()
         return np.bincount(collected["position"].to_numpy(), collected["value"].to_numpy(), size).reshape(shape)
 
+    def map(self, work: Callable[[np.ndarray], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The rows that ``work`` makes of every block."""
+        width = self.width
+
+        def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpack(batches, width):
+                yield from work(block)
+
+        return self.packed.mapInArrow(map_partition, schema)
+
 
 @contextmanager
 def row_blocks(rows: DataFrame, columns: Sequence[Column]) -> Iterator[RowBlocks]:
@@ -57,3 +66,9 @@ def row_blocks(rows: DataFrame, columns: Sequence[Column]) -> Iterator[RowBlocks
         yield RowBlocks(packed, len(columns), packed.rdd.getNumPartitions())
     finally:
         packed.unpersist()
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for block in batch["block"]:
+            yield np.frombuffer(block.as_buffer()).reshape(-1, width)

@@ -41,7 +41,7 @@ def grow_by_levels(
             shape = (len(current), offsets[-1], n_classes)
             count = partial(_count, forest, np.array(slots), cuts, classes, offsets[:-1], shape)
             for node, counts in zip(current, blocks.sum(count, shape)):
-                decided.append(node | splitter.decide(node["node"], map(_observed, np.split(counts, offsets[1:-1]))))
+                decided.append(node | splitter.decide(node["node"], map(observed, np.split(counts, offsets[1:-1]))))
                 if "feature" in decided[-1]:
                     waiting += [node | {"node": 2 * node["node"] + side} for side in (0, 1)]
     return TreeSet(encoder, cuts, train.sparkSession.createDataFrame(pa.Table.from_pylist(decided, NODE), NODES))
@@ -64,6 +64,6 @@ def _count(
     return np.bincount(np.concatenate(cells).ravel(), minlength=np.prod(shape)).reshape(shape)
 
 
-def _observed(counts: np.ndarray) -> Observations:
+def observed(counts: np.ndarray) -> Observations:
     values, labels = np.nonzero(counts)
     return values.astype(float), labels, counts[values, labels]

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from fishplate.functions.draws import SEED
 from fishplate.ml.classifier import Classifier, Untrained
+from fishplate.ml.counted_forests import CountedForest
 from fishplate.ml.features import Encoder
+from fishplate.ml.tree_sets import TreeSet
 from fishplate.operators.cleaning import is_complete
 from fishplate.operators.counting import tally
 from fishplate.runtime import storage
@@ -60,7 +62,7 @@ class MllibClassifier(Classifier):
 
 def decision_tree(train: DataFrame, encoder: Encoder, max_depth: int = TREE_DEPTH) -> MllibClassifier:
     """A Gini tree. Categories are split as unordered sets."""
-    tree = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=_bins(encoder), seed=SEED)
+    tree = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=tree_bins(encoder), seed=SEED)
     if not encoder.features.numeric:
         # Categories alone allow few distinct rows, and their counts give the same tree as all the rows.
         train = tally(train, encoder.label, *encoder.features.categorical)
@@ -71,7 +73,7 @@ def decision_tree(train: DataFrame, encoder: Encoder, max_depth: int = TREE_DEPT
 def random_forest(train: DataFrame, encoder: Encoder, trees: int = 10, max_depth: int = TREE_DEPTH) -> MllibClassifier:
     """Gini trees on bootstrap samples, whose probabilities are averaged."""
     forest = RandomForestClassifier(
-        numTrees=trees, featureSubsetStrategy="sqrt", maxDepth=max_depth, maxBins=_bins(encoder), seed=SEED
+        numTrees=trees, featureSubsetStrategy="sqrt", maxDepth=max_depth, maxBins=tree_bins(encoder), seed=SEED
     )
     return MllibClassifier.fit(forest, train, encoder, _tree_vector(encoder))
 
@@ -103,7 +105,9 @@ def any_estimator(train: DataFrame, encoder: Encoder, estimator: Estimator) -> M
 
 def save_tree(spark: SparkSession, tree: Classifier, folder: str) -> None:
     """Save a ``decision_tree`` or a ``random_forest`` with its label and category codes."""
-    if tree.labels:
+    if isinstance(tree, CountedForest):
+        tree.trees.save(storage.join(folder, "counted"))
+    elif tree.labels:
         kind = next(kind for kind, model_type in SAVED_KINDS.items() if isinstance(tree.model, model_type))
         tree.model.save(storage.join(folder, kind))
     tree.encoder.save(spark, folder)
@@ -113,6 +117,8 @@ def load_tree(spark: SparkSession, folder: str) -> Classifier:
     encoder = Encoder.load(spark, folder)
     if not encoder.labels:
         return Untrained(encoder)
+    if storage.exists(spark, storage.join(folder, "counted")):
+        return CountedForest(TreeSet.load(spark, storage.join(folder, "counted")))
     return MllibClassifier(encoder, _tree_vector(encoder), load_model(spark, folder))
 
 
@@ -141,7 +147,7 @@ def _tree_vector(encoder: Encoder) -> Column:
     return _vector(encoder.values()).alias("features", metadata={"ml_attr": described})
 
 
-def _bins(encoder: Encoder) -> int:
+def tree_bins(encoder: Encoder) -> int:
     return max([TREE_BINS, *map(encoder.arity, encoder.features.categorical)])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishplate import railroad
-from fishplate.ml import evaluation, knn, mllib, rules, sparse, svm
+from fishplate.ml import evaluation, knn, mllib, rules, sparse, svm, trees
 from fishplate.ml.classifier import Learner, fit, held_out_rows, training_rows
 from fishplate.ml.features import Encoder, Features
 from fishplate.operators import profiling
@@ -29,14 +29,14 @@ def decision_tree(
     spark: SparkSession, source: str, output_dir: str | None = None, *, max_depth: int = mllib.TREE_DEPTH
 ) -> DataFrame:
     """Train one tree over all rail defect types, and pair each record's label with its prediction."""
-    return _rail_model(spark, source, output_dir, partial(mllib.decision_tree, max_depth=max_depth), "probability")
+    return _rail_model(spark, source, output_dir, partial(trees.decision_tree, max_depth=max_depth), "probability")
 
 
 def random_forest(
     spark: SparkSession, source: str, output_dir: str | None = None, *, max_depth: int = mllib.TREE_DEPTH
 ) -> DataFrame:
     """Predict rail defect types with a forest of ten trees."""
-    return _rail_model(spark, source, output_dir, partial(mllib.random_forest, max_depth=max_depth), "probability")
+    return _rail_model(spark, source, output_dir, partial(trees.random_forest, max_depth=max_depth), "probability")
 
 
 def mlp(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fishplate import railroad
 from fishplate.functions.cells import to_number, to_text
 from fishplate.functions.draws import SEED, uniform
-from fishplate.ml import evaluation, knn, mllib, svm
+from fishplate.ml import evaluation, knn, mllib, svm, trees
 from fishplate.ml.classifier import Learner, fit, held_out_rows, training_rows
 from fishplate.ml.features import Encoder, Features
 from fishplate.ml.grouped_trees import GroupedTrees, grouped_trees
@@ -32,13 +32,14 @@ from fishplate.sources.schemas import ROW_ID
 
 DATASETS = {"rail": tables.rail_defects, "geometry": tables.geometry_defects}
 CLASSIFIERS: dict[str, Learner] = {
-    "decision_tree": mllib.decision_tree,
-    "random_forest": mllib.random_forest,
+    "decision_tree": trees.decision_tree,
+    "random_forest": trees.random_forest,
     "logistic_regression": mllib.logistic_regression,
     "linear_svm": svm.linear_svm,
     "mlp": mllib.perceptron,
     "bagged_knn": partial(knn.BaggedKnn, key=ROW_ID),
 }
+LEARNERS_BY_DEPTH = {"decision_tree": trees.decision_trees, "random_forest": trees.random_forests}
 STANDARD_RUNS = (
     {
         "name": "geometry",
@@ -136,15 +137,17 @@ def model_selection_job(
 
     train = training_rows(examples)
     encoder = Encoder.fit(train, SIX_FEATURES, RAIL_LABEL)
-    candidates = list(product(sorted(set(depths)), ("decision_tree", "random_forest")))
+    depths = sorted(set(depths))
+    candidates = list(product(depths, LEARNERS_BY_DEPTH))
 
-    def validate(depth: int, kind: str, left_out: int) -> float:
-        model = CLASSIFIERS[kind](train.filter(F.col("fold") != left_out), encoder, max_depth=depth)
-        return evaluation.share_correct(model, train.filter(F.col("fold") == left_out))
+    def validate(kind: str, left_out: int) -> dict[int, float]:
+        models = LEARNERS_BY_DEPTH[kind](train.filter(F.col("fold") != left_out), encoder, depths)
+        unseen = train.filter(F.col("fold") == left_out)
+        return {depth: evaluation.share_correct(model, unseen) for depth, model in models.items()}
 
-    trials = [(*candidate, left_out) for candidate in reversed(candidates) for left_out in range(folds)]
+    trials = product(reversed(LEARNERS_BY_DEPTH), range(folds))
     accuracy = concurrently(spark, {trial: partial(validate, *trial) for trial in trials})
-    per_fold = {candidate: [accuracy[*candidate, left_out] for left_out in range(folds)] for candidate in candidates}
+    per_fold = {(depth, kind): [accuracy[kind, out][depth] for out in range(folds)] for depth, kind in candidates}
     best_depth, best_kind = best = max(candidates, key=lambda candidate: fmean(per_fold[candidate]))
     winner = CLASSIFIERS[best_kind](train, encoder, max_depth=best_depth)
     mllib.save_tree(spark, winner, output.path("model"))
@@ -181,8 +184,8 @@ def saved_model_sets_job(
     needed = [RAIL_LABEL, *FOUR_FEATURES.names]
     scored = clean(raw, [ROW_ID, "date_found", *RAIL_REGION, *needed])
     for name, by in REGIONAL_SETS.items():
-        trees = GroupedTrees(TreeSet.load(spark, storage.join(model_dir, name)), by)
-        scored = trees.predict(scored).select(*scored.columns, F.col("prediction").alias(f"{name}_type"))
+        regional = GroupedTrees(TreeSet.load(spark, storage.join(model_dir, name)), by)
+        scored = regional.predict(scored).select(*scored.columns, F.col("prediction").alias(f"{name}_type"))
     scored = LabelDetectors(TreeSet.load(spark, storage.join(model_dir, "detectors"))).with_shortlist(scored)
     trained_on = (is_history & is_complete(scored, needed) & below(railroad.MODEL_BOUNDS)).alias("trained_on")
     predictions = [f"{name}_type" for name in REGIONAL_SETS]
