@@ -22,22 +22,30 @@ from fishplate.ml.features import Encoder
 from fishplate.ml.tree_sets import TreeSet
 from fishplate.operators.cleaning import is_complete
 from fishplate.operators.counting import tally
+from fishplate.operators.ranking import bounded_sample
 from fishplate.runtime import storage
+from fishplate.runtime.parallel import spread
 
 TREE_DEPTH = 8
 TREE_BINS = 32
 # The network stops when twenty iterations gain less than this share of its first loss. The limit is a safety net.
 TOLERANCE = 1e-3
 MAX_ITERATIONS = 2000
+TOLERANCE_ITERATIONS = 20
+# On more than twice as many rows, the network starts from weights that suit this many, instead of random ones.
+WARM_START_ROWS = 100_000
 SAVED_KINDS = {"tree": DecisionTreeClassificationModel, "forest": RandomForestClassificationModel}
 
 
 class MllibClassifier(Classifier):
-    """Any probabilistic MLlib classifier, together with the expression that builds its input vector."""
+    """Any probabilistic MLlib classifier, together with the expression that builds its input vector.
 
-    def __init__(self, encoder: Encoder, vector: Column, model: Model):
+    A network that has just been fitted knows its ``losses``: the first, and that after each iteration.
+    """
+
+    def __init__(self, encoder: Encoder, vector: Column, model: Model, losses: Sequence[float] = ()):
         super().__init__(encoder)
-        self.vector, self.model = vector, model
+        self.vector, self.model, self.losses = vector, model, losses
 
     @classmethod
     def fit(cls, estimator: Estimator, train: DataFrame, encoder: Encoder, vector: Column) -> "MllibClassifier":
@@ -46,8 +54,9 @@ class MllibClassifier(Classifier):
         is_weighted = estimator.hasParam("weightCol") and estimator.isSet("weightCol")
         weight = [estimator.getOrDefault("weightCol")] if is_weighted else []
         model = estimator.fit(train.select(label, vector, *weight))
+        losses = model.summary().objectiveHistory if isinstance(estimator, MultilayerPerceptronClassifier) else ()
         _drop_summary(model, train.sparkSession)
-        return cls(encoder, vector, model)
+        return cls(encoder, vector, model, losses)
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add ``scores``, which are null where a feature is missing."""
@@ -85,12 +94,31 @@ def perceptron(
     tolerance: float = TOLERANCE,
     max_iterations: int = MAX_ITERATIONS,
 ) -> MllibClassifier:
-    """A feed-forward network with sigmoid hidden layers, fitted by L-BFGS on standardized inputs."""
+    """A feed-forward network with sigmoid hidden layers, fitted by L-BFGS on standardized inputs.
+
+    Hundreds of iterations go into leaving the random first weights, and a sample shows that way as well as a large
+    table does. From there the network is trained on all rows, until their loss has converged.
+    """
     inputs = encoder.standardized(train)
     network = MultilayerPerceptronClassifier(
         layers=[len(inputs), *hidden, len(encoder.labels)], maxIter=max_iterations, tol=tolerance, seed=1
     )
-    return MllibClassifier.fit(network, train, encoder, _vector(inputs).alias("features"))
+    vector = _vector(inputs).alias("features")
+    is_large = max_iterations > TOLERANCE_ITERATIONS and train.count() > 2 * WARM_START_ROWS
+    sample = storage.scratch_table(bounded_sample(train, WARM_START_ROWS)) if is_large else None
+    if sample is None or sample.isEmpty():
+        return MllibClassifier.fit(network, train, encoder, vector)
+
+    fitted = MllibClassifier.fit(network, spread(sample), encoder, vector)
+    least_gain = tolerance * fitted.losses[0]
+    # From a good start MLlib's own test would stop after two iterations, so convergence is judged here.
+    for done in range(0, max_iterations, TOLERANCE_ITERATIONS):
+        iterations = min(TOLERANCE_ITERATIONS, max_iterations - done)
+        network.setParams(initialWeights=fitted.model.weights, maxIter=iterations, tol=0.0)
+        fitted = MllibClassifier.fit(network, train, encoder, vector)
+        if fitted.losses[0] - fitted.losses[-1] <= least_gain:
+            break
+    return fitted
 
 
 def logistic_regression(train: DataFrame, encoder: Encoder, max_iterations: int = MAX_ITERATIONS) -> MllibClassifier:

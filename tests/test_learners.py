@@ -116,6 +116,26 @@ def test_every_category_has_an_indicator(spark, learner):
     assert misses(fit(learner, rows, MIXED, "label"), rows) == 0
 
 
+def test_a_network_on_a_large_table_starts_near_its_goal_and_converges_on_all_rows(spark, monkeypatch):
+    rows = table(spark, "string(int((x + pmod(hash(id), 7) + if(kind = 'a', 5, 0)) / 10))", 3000)
+    fits, plain_fit = [], mllib.MllibClassifier.fit
+
+    def recorded_fit(estimator, train, *others):
+        fitted = plain_fit(estimator, train, *others)
+        fits.append((train.count(), fitted.losses))
+        return fitted
+
+    monkeypatch.setattr(mllib, "WARM_START_ROWS", 1000)
+    monkeypatch.setattr(mllib.MllibClassifier, "fit", recorded_fit)
+    network = fit(mllib.perceptron, rows, MIXED, "label")
+    (n_sampled, warm_up), *whole = fits
+    assert n_sampled == 1000 and {n_rows for n_rows, _ in whole} == {3000}
+    first, last = whole[0][1], whole[-1][1]
+    assert first[0] < warm_up[0] / 2
+    assert len(last) > mllib.TOLERANCE_ITERATIONS and 0 < last[0] - last[-1] <= mllib.TOLERANCE * warm_up[0]
+    assert misses(network, rows) < 3000 / 4
+
+
 def test_the_number_of_labels_is_a_setting(spark):
     rows = table(spark, "string(id)")
     assert len(Encoder.fit(rows, MIXED, "label").labels) == 600
