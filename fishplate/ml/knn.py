@@ -29,19 +29,22 @@ class BaggedKnn(Classifier):
         super().__init__(encoder)
         self.key, self.k = key, k
         chance, values = random.Random(seed), encoder.values()
-        views = [F.array(*chance.sample(values, max(len(values) // 2, 1))) for _ in range(voters)]
+        self.dimensions = max(len(values) // 2, 1)
+        views = [F.array(*chance.sample(values, self.dimensions)) for _ in range(voters)]
         self.views = F.posexplode(F.array(*views)).alias("space", "vector")
         labelled = F.struct(F.col(key).alias("key"), encoder.label_code().alias("label_code"))
         self.points = train.select(labelled.alias("id"), self.views).filter(uniform("space", "id.key", seed=seed) < 0.5)
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add ``scores``, and the counts behind them as ``votes``."""
-        views = neighbours.with_place(rows.select("*", self.views))
+        views = neighbours.with_place(rows.select("*", self.views), self.dimensions)
+        place = neighbours.place(self.dimensions)
         # Few features leave few distinct views, so each is searched and counted once.
-        places = scratch_table(views.select("space", "vector").distinct()).withColumn("id", F.col("vector"))
-        found = neighbours.nearest(self.points, places, self.k)
-        answers = neighbours.with_place(found.selectExpr("space", "id AS vector", "neighbours.id.label_code AS codes"))
-        answered = Lookup.of(answers).join_onto(views, neighbours.PLACE)
+        distinct = neighbours.with_vector(views.select(*place).distinct(), self.dimensions)
+        places = scratch_table(distinct.select("space", "vector")).withColumn("id", F.col("vector"))
+        found = neighbours.nearest(self.points, places, self.k, dimensions=self.dimensions)
+        answers = found.selectExpr("space", "id AS vector", "neighbours.id.label_code AS codes")
+        answered = Lookup.of(neighbours.with_place(answers, self.dimensions)).join_onto(views, place)
 
         # Features are carried as aggregates, which Spark drops if nobody reads them, and other columns as keys.
         features, codes = self.encoder.features.names, range(len(self.labels))
@@ -63,7 +66,7 @@ def suggest_labels(
     """
     place = F.lit(0).alias("space"), as_vector(features).alias("vector")
     points = labelled.select(F.struct(F.col(key).alias("key"), F.col(label).alias("label")).alias("id"), *place)
-    found = neighbours.nearest(points, unlabelled.select(F.col(key).alias("id"), *place), k)
+    found = neighbours.nearest(points, unlabelled.select(F.col(key).alias("id"), *place), k, dimensions=len(features))
     votes = F.col("neighbours.id.label")
 
     def ranked(vote: Column) -> Column:

@@ -31,7 +31,8 @@ from fishplate.runtime import limits
 from fishplate.runtime.parallel import group_for_python, group_sizes
 from fishplate.runtime.storage import scratch_table
 
-PLACE = ("place_hash", "space", "vector")
+# More coordinates than this stay in their array.
+MAX_AXES = 16
 SAMPLE_PER_CELL = 256
 # The sample holds at most this many coordinates, whatever the size of the input.
 MAX_SAMPLE_VALUES = 8_000_000
@@ -42,11 +43,13 @@ BATCHES_PER_DESCENT = 50
 Router = Callable[[KdTree, np.ndarray, pa.Table], Iterator[tuple[int, np.ndarray]]]
 
 
-def nearest(points: DataFrame, queries: DataFrame, k: int, metric: Metric = SQUARED_EUCLIDEAN) -> DataFrame:
+def nearest(
+    points: DataFrame, queries: DataFrame, k: int, metric: Metric = SQUARED_EUCLIDEAN, dimensions: int | None = None
+) -> DataFrame:
     """``space``, ``id`` and ``neighbours`` for each query whose space has points.
 
     ``neighbours`` lists the ``id`` and ``distance`` of the ``k`` nearest points (all, if fewer), nearest
-    first and ties to the lower id.
+    first and ties to the lower id. Stating the ``dimensions`` of all vectors makes repeated points cheaper.
     """
 
     def search(tile_points: pa.Table, tile_queries: pa.Table) -> pa.Table:
@@ -62,7 +65,8 @@ def nearest(points: DataFrame, queries: DataFrame, k: int, metric: Metric = SQUA
         return tile_queries.select(["space", "id"]).append_column("neighbours", lists)
 
     # Of identical points only the k lowest ids can ever be chosen, which disarms a hot point.
-    points = scratch_table(first_per_group(with_place(points), PLACE, ["id"], k, "copy").select(*points.columns))
+    firsts = first_per_group(with_place(points, dimensions), place(dimensions), ["id"], k, "copy")
+    points = scratch_table(with_vector(firsts, dimensions).select(*points.columns))
     tiles, is_divided = _cogroup(points, queries, metric, k, lambda tree, at, _: tree.reached(at, tree.radii(at, k)))
     listed = f"array<struct<compared: double, id: {_type(points, 'id')}, distance: double>>"
     found = _apply(tiles, search, space=_type(queries, "space"), id=_type(queries, "id"), neighbours=listed)
@@ -72,9 +76,25 @@ def nearest(points: DataFrame, queries: DataFrame, k: int, metric: Metric = SQUA
     return found.groupBy("space", "id").agg(best_of_all_tiles.alias("neighbours"))
 
 
-def with_place(rows: DataFrame) -> DataFrame:
-    """Complete the ``PLACE`` columns. Sorting by them seldom has to look beyond the leading hash."""
-    return rows.withColumn("place_hash", F.xxhash64("space", "vector"))
+def place(dimensions: int | None = None) -> list[str]:
+    """The columns in which identical points agree. Sorting by them seldom has to look beyond the leading hash."""
+    return ["place_hash", "space", *(_axes(dimensions) or ["vector"])]
+
+
+def with_place(rows: DataFrame, dimensions: int | None = None) -> DataFrame:
+    """Complete the ``place`` columns. A ``vector`` of a few known ``dimensions`` gives way to its coordinates.
+
+    Spark rebuilds an array of doubles each time it compares it as a key, which repeated points make frequent.
+    """
+    hashed = rows.withColumn("place_hash", F.xxhash64("space", "vector"))
+    coordinates = {name: F.get("vector", axis) for axis, name in enumerate(_axes(dimensions))}
+    return hashed.withColumns(coordinates).drop("vector") if coordinates else hashed
+
+
+def with_vector(placed: DataFrame, dimensions: int | None = None) -> DataFrame:
+    """Restore the ``vector`` of rows that went through ``with_place``."""
+    axes = _axes(dimensions)
+    return placed.withColumn("vector", F.array(*axes)) if axes else placed
 
 
 def single_linkage(points: DataFrame, metric: Metric) -> DataFrame:
@@ -169,5 +189,9 @@ def _by_tree(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
     return ((int(key), rows.slice(start, size)) for key, start, size in zip(keys, starts, sizes))
 
 
+def _axes(dimensions: int | None) -> list[str]:
+    return [f"_axis_{axis}" for axis in range(dimensions)] if dimensions and dimensions <= MAX_AXES else []
+
+
 def _type(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fishplate.ml import evaluation, knn, mllib
+from fishplate.ml import evaluation, knn, mllib, trees
 from fishplate.ml.classifier import Learner, fit, training_rows
 from fishplate.ml.features import Features
 from fishplate.operators.encoding import TEST_FRACTION
@@ -17,8 +17,8 @@ from fishplate.sources.outputs import Output
 from fishplate.sources.schemas import ROW_ID
 
 LEARNERS: dict[str, Learner] = {
-    "decision_tree": mllib.decision_tree,
-    "random_forest": mllib.random_forest,
+    "decision_tree": trees.decision_tree,
+    "random_forest": trees.random_forest,
     "bagged_knn": partial(knn.BaggedKnn, key=ROW_ID),
     "mlp": mllib.perceptron,
 }

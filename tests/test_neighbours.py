@@ -12,7 +12,7 @@ from fishplate.kernels.kdtree import CHI_SQUARED, SQUARED_EUCLIDEAN, KdTree
 from fishplate.ml.features import Encoder, Features
 from fishplate.ml.knn import BaggedKnn
 from fishplate.operators import neighbours
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 # Few distinct values, so that repeats and ties abound.
 POINTS = arrays(float, st.tuples(st.integers(1, 60), st.just(3)), elements=st.sampled_from([0, 0.1, 0.2, 0.3, 1, 50]))
@@ -77,3 +77,11 @@ def test_bagged_votes_equal_brute_force(spark):
     counts = {key: [votes[key][code] for code in range(4)] for key in votes}
     expected = [(key, n, "PQRS"[n.index(max(n))], max(n) / 50) for key, n in counts.items()]
     assert_rows(voters.predict(test).select("key", "votes", "prediction", "confidence"), expected)
+
+
+def test_voters_match_repeated_views_by_their_coordinates(spark):
+    rows = spark.range(80).selectExpr("id AS key", "double(id % 2) AS a", "string(id % 2) AS label", "label AS kind")
+    scored = BaggedKnn(rows, Encoder.fit(rows, Features(("a",), ("kind",)), "label"), "key").predict(rows)
+    joins = [line for line in plan_of(scored).splitlines() if "Join" in line or "keys" in line]
+    assert joins and not any("lambdafunction" in line for line in joins)
+    assert_rows(scored.select("label", "votes").distinct(), [("0", [50, 0]), ("1", [0, 50])])
