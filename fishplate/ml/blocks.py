@@ -12,6 +12,9 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 # Partial sums of more bytes than this in all are added up by a shuffle before they are collected.
 MAX_COLLECTED_BYTES = 16 * 2**20
+# Spark hands a task thousands of cached values at once, so their size decides how much memory the task needs.
+PACKED_BYTES = 256
+BLOCK_ROWS = 10_000
 
 _SUMS = StructType().add("position", LongType()).add("value", DoubleType())
 
@@ -19,7 +22,7 @@ Statistic = Callable[[np.ndarray], np.ndarray]
 
 
 class RowBlocks:
-    """Numeric rows packed into matrices of one Arrow batch each, which tasks read without conversion."""
+    """Numeric rows packed into bytes, which tasks read as matrices, a few megabytes at a time."""
 
     def __init__(self, packed: DataFrame, width: int, partitions: int):
         self.packed, self.width, self.partitions = packed, width, partitions
@@ -58,7 +61,9 @@ def row_blocks(rows: DataFrame, columns: Sequence[Column]) -> Iterator[RowBlocks
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"block": [np.column_stack(batch.columns).tobytes()]})
+            matrix = np.column_stack(batch.columns)
+            content, step = matrix.tobytes(), max(PACKED_BYTES // matrix[0].nbytes, 1) * matrix[0].nbytes
+            yield pa.record_batch({"block": [content[start : start + step] for start in range(0, len(content), step)]})
 
     doubles = rows.select(*[column.cast("double").alias(f"c{index}") for index, column in enumerate(columns)])
     packed = doubles.mapInArrow(pack, "block binary").persist()
@@ -70,5 +75,5 @@ def row_blocks(rows: DataFrame, columns: Sequence[Column]) -> Iterator[RowBlocks
 
 def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
     for batch in batches:
-        for block in batch["block"]:
-            yield np.frombuffer(block.as_buffer()).reshape(-1, width)
+        rows = np.frombuffer(b"".join(batch["block"].to_numpy(zero_copy_only=False))).reshape(-1, width)
+        yield from (rows[start : start + BLOCK_ROWS] for start in range(0, len(rows), BLOCK_ROWS))

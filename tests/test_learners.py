@@ -6,6 +6,7 @@ from collections import Counter
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -189,6 +190,17 @@ def test_the_support_vector_weights_are_optimal(spark):
         assert loss <= least * 1.005
 
 
+def test_a_task_reads_a_large_partition_of_blocks_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    n_rows = 200_003
+    with blocks.row_blocks(spark.range(n_rows, numPartitions=1), [F.col("id") * n for n in range(13)]) as cached:
+        assert cached.packed.mapInArrow(sizes, "n_bytes long").agg(F.max("n_bytes")).first()[0] < 4 * 2**20
+        totals = cached.sum(lambda block: block.sum(axis=0), [13])
+    assert totals.tolist() == [n * n_rows * (n_rows - 1) / 2 for n in range(13)]
+
+
 def lloyd(points: np.ndarray, centres: np.ndarray, iterations: int) -> tuple[np.ndarray, float]:
     for step in range(iterations + 1):
         squared = np.square(points[:, None] - centres).sum(axis=2)
