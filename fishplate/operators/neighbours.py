@@ -9,7 +9,6 @@ this reach holds enough points. A cell that is still too full, of points or of q
 """
 
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +35,8 @@ MAX_AXES = 16
 SAMPLE_PER_CELL = 256
 # The sample holds at most this many coordinates, whatever the size of the input.
 MAX_SAMPLE_VALUES = 8_000_000
-# Descending a large tree costs time per node, so many Arrow batches descend together.
-BATCHES_PER_DESCENT = 50
+# Descending a large tree costs time per node, so Arrow batches descend together, up to about this size.
+BYTES_PER_DESCENT = 2 * 2**20
 
 # Given a tree, vectors and the rows they come from: the cells, each with the positions that go there.
 Router = Callable[[KdTree, np.ndarray, pa.Table], Iterator[tuple[int, np.ndarray]]]
@@ -142,7 +141,10 @@ def _apply(tiles: PandasCogroupedOps, work: Callable[[pa.Table, pa.Table], pa.Ta
     arrow_schema = to_arrow_schema(schema)
 
     def run(points: pa.Table, queries: pa.Table) -> pa.Table:
-        return work(points, queries).cast(arrow_schema) if points and queries else arrow_schema.empty_table()
+        found = work(points, queries).cast(arrow_schema) if points and queries else arrow_schema.empty_table()
+        # Otherwise a worker keeps what its earlier tiles have freed.
+        pa.default_memory_pool().release_unused()
+        return found
 
     return tiles.applyInArrow(run, schema)
 
@@ -171,18 +173,34 @@ def _to_cells(rows: DataFrame, trees: dict[int, KdTree], route: Router) -> DataF
         return rows.withColumn("cell", F.lit(0).cast("long"))
 
     def route_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, BATCHES_PER_DESCENT)):
-            for key, part in _by_tree(pa.Table.from_batches(chunk)):
+        for chunk in _gathered(batches):
+            for key, part in _by_tree(chunk):
                 whole = [(0, np.arange(len(part)))]
                 cells, positions = zip(*(route(trees[key], to_matrix(part["vector"]), part) if key in trees else whole))
                 cell = pa.array(np.repeat(cells, list(map(len, positions))))
-                routed = part.take(np.concatenate(positions)).drop_columns("tree").append_column("cell", cell)
-                yield from routed.to_batches()
+                positions, part = np.concatenate(positions), part.drop_columns("tree")
+                # A row can reach many cells, so its copies are made a chunk at a time too.
+                for start in range(0, len(positions), len(chunk)):
+                    copies = slice(start, start + len(chunk))
+                    yield from part.take(positions[copies]).append_column("cell", cell[copies]).to_batches()
 
     schema = StructType(list(rows.schema)).add("cell", LongType())
     return scratch_table(rows.withColumn("tree", F.xxhash64("space")).mapInArrow(route_batches, schema))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Consecutive batches as tables, each of which ends with the batch that fills ``BYTES_PER_DESCENT``."""
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.nbytes
+        if size >= BYTES_PER_DESCENT:
+            yield pa.Table.from_batches(chunk)
+            chunk, size = [], 0
+    if chunk:
+        yield pa.Table.from_batches(chunk)
+
+
 def _by_tree(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
     rows = rows.sort_by("tree")
     keys, starts, sizes = np.unique(rows["tree"].to_numpy(), return_index=True, return_counts=True)

@@ -85,3 +85,14 @@ def test_voters_match_repeated_views_by_their_coordinates(spark):
     joins = [line for line in plan_of(scored).splitlines() if "Join" in line or "keys" in line]
     assert joins and not any("lambdafunction" in line for line in joins)
     assert_rows(scored.select("label", "votes").distinct(), [("0", [50, 0]), ("1", [0, 50])])
+
+
+def test_a_large_partition_is_routed_to_its_cells_a_few_megabytes_at_a_time(spark):
+    def to_size_and_zero(tree, vectors, part):
+        return [(cell, np.arange(len(part))) for cell in (part.nbytes, 0)]
+
+    rows = spark.range(200_000, numPartitions=1).selectExpr("0 AS space", "id", "array_repeat(double(id), 4) AS vector")
+    trees = {rows.selectExpr("xxhash64(space)").first()[0]: KdTree(np.zeros((1, 4)), SQUARED_EUCLIDEAN, 1)}
+    routed = neighbours._to_cells(rows, trees, to_size_and_zero)
+    assert routed.selectExpr("max(cell)").first()[0] < 4 * 2**20
+    assert routed.count() == routed.selectExpr("id", "cell = 0").distinct().count() == 400_000
