@@ -38,24 +38,25 @@ class Forest:
         self.roots = np.flatnonzero(node == 1)
         self.names = tree.take(self.roots)
         keys = (np.cumsum(node == 1) << 32) + node
-        self.left_children = np.searchsorted(keys, keys + node)
         self.features, self.thresholds = feature.fill_null(-1).to_numpy(), threshold.to_numpy(zero_copy_only=False)
+        # Where a row goes from each node: to the right, or to the left. At a leaf it stays.
+        children = np.searchsorted(keys, keys + node)[:, None] + [1, 0]
+        self.next_nodes = np.where(self.features[:, None] >= 0, children, np.arange(len(node))[:, None]).ravel()
         codes = left_codes.flatten().to_numpy().astype(np.int64)
         self.left_codes = np.sort((pc.list_parent_indices(left_codes).to_numpy() << 32) + codes)
 
     def leaves(self, roots: np.ndarray | int, values: np.ndarray) -> np.ndarray:
         """The row of ``nodes`` at which each row of ``values`` ends, starting from its root."""
-        at, moving = np.broadcast_to(roots, len(values)).copy(), np.arange(len(values))
-        while len(moving := moving[self.features[at[moving]] >= 0]):
-            splits = at[moving]
-            tested = values[moving, self.features[splits]]
-            thresholds = self.thresholds[splits]
+        at = np.broadcast_to(roots, len(values)).copy()
+        flat, starts = values.ravel(), np.arange(len(values)) * values.shape[1]
+        while (features := self.features.take(at)).max(initial=-1) >= 0:
+            tested, thresholds = flat.take(starts + features), self.thresholds.take(at)
             goes_left = tested <= thresholds
             if len(self.left_codes):
-                by_code = np.flatnonzero(np.isnan(thresholds))
-                codes = (splits[by_code] << 32) + tested[by_code].astype(np.int64)
+                by_code = np.flatnonzero(np.isnan(thresholds) & (features >= 0))
+                codes = (at[by_code] << 32) + tested[by_code].astype(np.int64)
                 goes_left[by_code] = self.left_codes.take(self.left_codes.searchsorted(codes), mode="clip") == codes
-            at[moving] = self.left_children[splits] + ~goes_left
+            at = self.next_nodes.take(2 * at + goes_left)
         return at
 
     def scores_of(self, trees: pa.Array, values: np.ndarray) -> pa.Array:

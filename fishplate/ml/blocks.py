@@ -29,12 +29,24 @@ class RowBlocks:
 
     def sum(self, statistic: Statistic, shape: Sequence[int]) -> np.ndarray:
         """The sum over all blocks of a statistic of fixed ``shape``. Only that sum leaves the executors."""
+        return self._accumulate(lambda total, block: np.add(total, statistic(block), out=total), shape)
+
+    def count(self, counters: Callable[[np.ndarray], Iterator[np.ndarray]], shape: Sequence[int]) -> np.ndarray:
+        """How often ``counters`` names each flat position of ``shape``. Unnamed positions cost a block nothing."""
+
+        def add(total: np.ndarray, block: np.ndarray) -> None:
+            for positions in counters(block):
+                np.add.at(total.reshape(-1), positions, 1.0)
+
+        return self._accumulate(add, shape)
+
+    def _accumulate(self, add: Callable[[np.ndarray, np.ndarray], object], shape: Sequence[int]) -> np.ndarray:
         width, size = self.width, math.prod(shape)
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(shape)
             for block in _unpack(batches, width):
-                total += statistic(block)
+                add(total, block)
             filled = np.flatnonzero(total)
             yield pa.record_batch({"position": filled, "value": total.ravel()[filled]})
 

@@ -27,7 +27,7 @@ class BaggedKnn(Classifier):
         self, train: DataFrame, encoder: Encoder, key: str, voters: int = 10, k: int = NEIGHBOURS, seed: int = SEED
     ):
         super().__init__(encoder)
-        self.key, self.k = key, k
+        self.key, self.k, self.voters = key, k, voters
         chance, values = random.Random(seed), encoder.values()
         self.dimensions = max(len(values) // 2, 1)
         views = [F.array(*chance.sample(values, self.dimensions)) for _ in range(voters)]
@@ -44,18 +44,33 @@ class BaggedKnn(Classifier):
         places = scratch_table(distinct.select("space", "vector")).withColumn("id", F.col("vector"))
         found = neighbours.nearest(self.points, places, self.k, dimensions=self.dimensions)
         answers = found.selectExpr("space", "id AS vector", "neighbours.id.label_code AS codes")
+        ballots, votes = self._packed_votes()
+        answers = answers.selectExpr("space", "vector", *(f"{ballot} AS {name}" for name, ballot in ballots.items()))
         answered = Lookup.of(neighbours.with_place(answers, self.dimensions)).join_onto(views, place)
 
         # Features are carried as aggregates, which Spark drops if nobody reads them, and other columns as keys.
-        features, codes = self.encoder.features.names, range(len(self.labels))
-        ballots = [" + ".join(f"int(get(codes, {rank}) <=> {code})" for rank in range(self.k)) for code in codes]
+        features = self.encoder.features.names
         counted = answered.groupBy(*(name for name in rows.columns if name not in features)).agg(
-            *(F.any_value(name).alias(name) for name in features),
-            F.array(*(F.expr(f"int(sum({ballot}))") for ballot in ballots)).alias("votes"),
-            F.sum(F.array_size("codes")).alias("_cast"),
+            *(F.any_value(name).alias(name) for name in features), *(F.sum(name).alias(name) for name in ballots)
         )
+        counted = counted.withColumn("votes", votes)
         return counted.select(*rows.columns, "votes", F.expr("transform(votes, n -> n / _cast) AS scores"))
 
+    def _packed_votes(self) -> tuple[dict[str, str], Column]:
+        """Named numbers that count the label ``codes`` of one answer, and the votes that their sums stand for.
+
+        A label's count has just the bits for all votes of a row, so one addition serves many labels.
+        """
+        bits = (self.voters * self.k).bit_length()
+        per_word, ballots, counts = 63 // bits, {"_cast": "array_size(codes)"}, []
+        for first in range(0, len(self.labels), per_word):
+            name, slots = f"_votes_{first}", range(min(per_word, len(self.labels) - first))
+            chosen = [f"(get(codes, {rank}) - {first})" for rank in range(self.k)]
+            marks = [f"if({slot} BETWEEN 0 AND {slots[-1]}, shiftleft(1L, {slot} * {bits}), 0)" for slot in chosen]
+            ballots[name] = " + ".join(marks)
+            counts += [f"int(shiftright(coalesce({name}, 0), {slot * bits}) & {2**bits - 1})" for slot in slots]
+        return ballots, F.expr(f"array({', '.join(counts)})")
+
 
 def suggest_labels(
     labelled: DataFrame, unlabelled: DataFrame, features: tuple[str, ...], label: str, key: str, k: int = NEIGHBOURS

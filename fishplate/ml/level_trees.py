@@ -4,7 +4,7 @@ Tasks count their own rows by node, bin and class, and only the sums of these co
 shuffled or repeated, and the splits are those that ``grouped_trees`` would choose for the same rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -39,15 +39,15 @@ def grow_by_levels(
             slot_of = {(node["tree"], node["node"]): slot for slot, node in enumerate(current)}
             slots = [slot_of.get(key, -1) for key in zip(*forest.nodes.select(["tree", "node"]).to_pydict().values())]
             shape = (len(current), offsets[-1], n_classes)
-            count = partial(_count, forest, np.array(slots), cuts, classes, offsets[:-1], shape)
-            for node, counts in zip(current, blocks.sum(count, shape)):
+            counters = partial(_counters, forest, np.array(slots), cuts, classes, offsets[:-1], shape)
+            for node, counts in zip(current, blocks.count(counters, shape)):
                 decided.append(node | splitter.decide(node["node"], map(observed, np.split(counts, offsets[1:-1]))))
                 if "feature" in decided[-1]:
                     waiting += [node | {"node": 2 * node["node"] + side} for side in (0, 1)]
     return TreeSet(encoder, cuts, train.sparkSession.createDataFrame(pa.Table.from_pylist(decided, NODE), NODES))
 
 
-def _count(
+def _counters(
     forest: Forest,
     slots: np.ndarray,
     cuts: Cuts,
@@ -55,13 +55,15 @@ def _count(
     offsets: np.ndarray,
     shape: tuple[int, int, int],
     block: np.ndarray,
-) -> np.ndarray:
-    values, labels = bin_numbers(block[:, :-1], cuts), block[:, -1:].astype(int)
-    places, cells = values.astype(int) + offsets, []
+) -> Iterator[np.ndarray]:
+    """Per tree and feature: the counter of each row that reaches a node with a slot."""
+    values, labels = bin_numbers(block[:, :-1], cuts), block[:, -1].astype(int)
+    places = np.ascontiguousarray((values.astype(int) + offsets).T) * shape[2]
     for name, root in zip(forest.names.to_pylist(), forest.roots):
-        slot = slots[forest.leaves(root, values)]
-        cells.append(((slot[:, None] * shape[1] + places) * shape[2] + np.take(classes[name], labels))[slot >= 0])
-    return np.bincount(np.concatenate(cells).ravel(), minlength=np.prod(shape)).reshape(shape)
+        slot = slots.take(forest.leaves(root, values))
+        rows = np.flatnonzero(slot >= 0)
+        first = (slot * (shape[1] * shape[2]) + np.take(classes[name], labels)).take(rows)
+        yield from (first + own.take(rows) for own in places)
 
 
 def observed(counts: np.ndarray) -> Observations:

@@ -1,21 +1,26 @@
 """Staged CSV: a header on line 1, and a row number as the first cell of every line."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from fishplate.functions import csv
 from fishplate.functions.cells import identifier, string_array_sql, white_space_sql
-from fishplate.operators.cleaning import select_once, typed_sql
+from fishplate.kernels import csv_cells
+from fishplate.operators.cleaning import select_once
 from fishplate.operators.joins import Lookup
 from fishplate.runtime.storage import scratch_table
 
 # What spreadsheets and data frames write for a missing value.
 MISSING_MARKERS = ("NA", "N/A", "#N/A", "NULL", "NaN", "nan")
+CONVERSIONS = {DoubleType(): csv_cells.to_numbers, DateType(): csv_cells.to_dates}
 
 
 class ParsedLines(NamedTuple):
@@ -30,13 +35,10 @@ def read_positions(lines: DataFrame, width: int, positions: Mapping[str, int], d
 
     ``width`` and ``positions`` (from 0) do not count the row number. Lines of another width are malformed.
     """
-    body = lines.filter(F.col("line_no") > 1)
-    fits = csv.has_width(F.col("line_text"), width + 1, delimiter)
+    whole, malformed = _of_width(lines, width + 1, delimiter)
     picked = F.expr(f"array({', '.join(f'fields[{position + 1}]' for position in positions.values())})")
     named = [f"nullif(cells[{i}], '') AS {identifier(name)}" for i, name in enumerate(positions)]
-    records = _with_cells(body.filter(fits), picked, delimiter).selectExpr("line_id", *named)
-    problem = _problem(csv.field_count(F.col("line_text"), delimiter), F.lit(width + 1)).alias("problem")
-    return ParsedLines(records, body.filter(~fits).select("line_id", "file_id", "line_no", "line_text", problem))
+    return ParsedLines(_with_cells(whole, picked, delimiter).selectExpr("line_id", *named), malformed)
 
 
 def read_typed(
@@ -46,17 +48,24 @@ def read_typed(
 
     A cell that is neither missing nor of its column's type becomes null and counts in ``n_bad_cells``.
     """
-    texts, malformed = read_positions(lines, len(schema), {field.name: i for i, field in enumerate(schema)}, delimiter)
-    names, markers = [identifier(field.name) for field in schema], string_array_sql(missing)
-    unmarked = [f"if(array_contains({markers}, {name}), NULL, {name}) AS {name}" for name in names]
-    texts = texts.selectExpr("line_id", *unmarked)
-
-    # The bad cells are those that are filled before conversion and empty after it.
-    conversions = {identifier(field.name): typed_sql(field) for field in schema if field.dataType != StringType()}
-    n_filled = " + ".join(f"int({name} IS NOT NULL)" for name in conversions) or "0"
-    converted = [f"{conversions.get(name, name)} AS {name}" for name in names]
-    typed = texts.selectExpr("line_id", f"{n_filled} AS filled_before", *converted)
-    return ParsedLines(typed.selectExpr("line_id", *names, f"filled_before - ({n_filled}) AS n_bad_cells"), malformed)
+    width, conversions = len(schema) + 1, [CONVERSIONS.get(field.dataType) for field in schema]
+    names = ["line_id", *schema.names, "n_bad_cells"]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns, n_bad_cells = [], np.zeros(len(batch), np.int32)
+            for fields, convert in zip(csv_cells.split_columns(batch["line_text"], width, delimiter)[1:], conversions):
+                texts = csv_cells.to_texts(fields, missing)
+                columns.append(convert(texts) if convert else texts)
+                # The bad cells are those that are filled before conversion and empty after it.
+                n_bad_cells += pc.and_(texts.is_valid(), columns[-1].is_null()).to_numpy(zero_copy_only=False)
+            yield pa.record_batch([batch["line_id"], *columns, pa.array(n_bad_cells)], names)
+
+    whole, malformed = _of_width(lines, width, delimiter)
+    typed = [StructField(f.name, f.dataType if f.dataType in CONVERSIONS else StringType()) for f in schema]
+    layout = StructType([lines.schema["line_id"], *typed, StructField("n_bad_cells", IntegerType(), False)])
+    records = whole.select("line_id", F.make_valid_utf8("line_text").alias("line_text")).mapInArrow(parse, layout)
+    return ParsedLines(records, malformed)
 
 
 @dataclass(frozen=True)
@@ -111,6 +120,14 @@ class HeadedLines:
         return layouts.join_onto(self.body.filter(F.isnull("problem")), ["file_id"])
 
 
+def _of_width(lines: DataFrame, width: int, delimiter: str) -> tuple[DataFrame, DataFrame]:
+    """The lines after the header that are valid and have ``width`` fields, and the others with their ``problem``."""
+    body = lines.filter(F.col("line_no") > 1)
+    fits = csv.has_width(F.col("line_text"), width, delimiter)
+    problem = _problem(csv.field_count(F.col("line_text"), delimiter), F.lit(width)).alias("problem")
+    return body.filter(fits), body.filter(~fits).select("line_id", "file_id", "line_no", "line_text", problem)
+
+
 def _places(condition: str) -> Column:
     return F.expr(f"array_compact(transform(names, (name, place) -> if({condition}, place, NULL))) AS chosen")
 

@@ -7,12 +7,14 @@ from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fishplate.functions import cells
 from fishplate.functions import csv as strict_csv
 from fishplate.functions.projection import LambertConic
-from fishplate.operators.cleaning import clean, is_complete
-from tests.support import assert_rows
+from fishplate.operators.cleaning import apply_types, clean, is_complete
+from fishplate.sources import staged_csv
+from tests.support import assert_rows, plan_of
 
 
 def texts(spark, values):
@@ -74,6 +76,36 @@ def test_csv_survives_formatting_and_splitting(spark):
             assert next(csv.reader(io.StringIO(row.line))) == row.cells
 
 
+@pytest.mark.parametrize("delimiter", [",", "§"])
+def test_records_are_typed_a_column_at_a_time_by_the_rules_for_cells(spark, delimiter):
+    # Made-up cells and lines, many of them damaged on purpose.
+    numbers = "+.5 7. -0 1e-2 1E+308 1e309 -1e999 1e-999 4.9e-324 0.1234567890123456789 2F inf 0x1p3 . 1e ٣".split()
+    dates = "2012-02-29 2011-02-29 2011-04-31 2011-13-01 2011-01-00 0000-01-01 0001-01-01 1582-10-10 2011-2-3".split()
+    spellings = [*numbers, *dates, "", "NA", "nan", "na", '"', 'é"",§Ž', ",", "§", "1\n2", "\x1f1", "\x00"]
+    chance, pads, written = random.Random(3), [""] * 30 + list(cells.WHITE_SPACE), []
+    for _ in range(1500):
+        record = ["".join(map(chance.choice, [pads, spellings, pads])) for _ in range(4)]
+        fields = ['"' + c.replace('"', '""') + '"' if {*c} & {'"', delimiter, "7", "9"} else c for c in record]
+        written.append(delimiter.join(fields).encode())
+    for line in (b'1,"",,', b'1,"caf\xe9 noir",2,', b'1,"a,2,', b"1,a", b""):
+        written.append(line.replace(b",", delimiter.encode()))
+    lines = spark.createDataFrame(list(enumerate(written)), "line_id long, raw binary")
+    lines = lines.selectExpr("line_id", "0L AS file_id", "line_id + 1 AS line_no", "string(raw) AS line_text")
+
+    schema = StructType.fromDDL("text string, number double, day date")
+    plain = staged_csv.read_positions(lines, 3, {"text": 0, "number": 1, "day": 2}, delimiter).records
+    plain = plain.replace(list(staged_csv.MISSING_MARKERS), None)
+    filled = F.expr("int(number IS NOT NULL) + int(day IS NOT NULL)")
+    expected = apply_types(plain.withColumn("before", filled), schema, ["line_id", "before"])
+    expected = expected.withColumn("n_bad_cells", F.col("before") - filled).drop("before")
+
+    records, malformed = staged_csv.read_typed(lines, schema, delimiter)
+    assert records.dtypes == expected.dtypes
+    assert sorted(map(repr, records.collect())) == sorted(map(repr, expected.collect()))
+    assert_rows(malformed.select("line_id"), [(1502,), (1503,), (1504,)])
+    assert "regexp_extract_all" not in plan_of(records) and "lambdafunction" not in plan_of(records)
+
+
 def test_damaged_csv_is_not_valid(spark):
     lines = texts(spark, ['a,"b', 'a,b"c', 'a,"b"c', 'a, "b"', '"'])
     assert lines.filter(strict_csv.is_valid(F.col("text"))).isEmpty()

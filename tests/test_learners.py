@@ -137,6 +137,13 @@ def test_a_network_on_a_large_table_starts_near_its_goal_and_converges_on_all_ro
     assert misses(network, rows) < 3000 / 4
 
 
+def test_blocks_add_only_to_the_counters_that_they_name(spark):
+    rows = spark.range(25_000, numPartitions=2)
+    with blocks.row_blocks(rows, [F.col("id") % 4, F.lit(5999)]) as cached:
+        counts = cached.count(lambda block: iter(block.T.astype(int)), (2, 3000))
+    assert counts[0, :4].tolist() == [6250] * 4 and counts[1, -1] == 25_000 and counts.sum() == 50_000
+
+
 def test_the_number_of_labels_is_a_setting(spark):
     rows = table(spark, "string(id)")
     assert len(Encoder.fit(rows, MIXED, "label").labels) == 600

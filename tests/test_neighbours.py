@@ -87,6 +87,15 @@ def test_voters_match_repeated_views_by_their_coordinates(spark):
     assert_rows(scored.select("label", "votes").distinct(), [("0", [50, 0]), ("1", [0, 50])])
 
 
+def test_the_votes_for_many_labels_are_added_in_a_few_sums(spark):
+    columns = "id AS key", "double(id % 23) AS a", "char(65 + id % 23) AS label", "label AS kind"
+    rows = spark.range(23 * 60).selectExpr(*columns)
+    scored = BaggedKnn(rows, Encoder.fit(rows, Features(("a",), ("kind",)), "label"), "key").predict(rows)
+    unanimous = [(chr(65 + code), [50 * (other == code) for other in range(23)]) for code in range(23)]
+    assert_rows(scored.select("label", "votes").distinct(), unanimous)
+    assert 0 < plan_of(scored).count("partial_sum") <= 4
+
+
 def test_a_large_partition_is_routed_to_its_cells_a_few_megabytes_at_a_time(spark):
     def to_size_and_zero(tree, vectors, part):
         return [(cell, np.arange(len(part))) for cell in (part.nbytes, 0)]
